@@ -3,7 +3,8 @@
 Expressions over dozens of columns are written as one SQL string, which Spark builds in a single call.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,24 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _is_finite(name: str) -> str:
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return f"abs({quoted(name)}) < double('Infinity')"
+def sql_double(value: float) -> str:
+    """A number as an exact SQL literal."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
 
+def null_non_finite(rows: DataFrame, required: Collection[str] = ()) -> DataFrame:
+    """Turn NaN and infinity into null in every double column, so that they fail comparisons and skip aggregates.
 
-def null_non_finite(rows: DataFrame) -> DataFrame:
-    """Turn NaN and infinity into null in every double column, so that they fail comparisons and skip aggregates."""
+    Rows that would get a null in a `required` column are dropped instead, which takes far less code per row.
+    """
+    if required:
+        # Any finite number times zero is zero. Infinity and NaN give NaN, and null gives null.
+        rows = rows.where(" + ".join(f"{quoted(name)} * 0D" for name in required) + " = 0D")
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    guarded = "if(abs({0}) < double('Infinity'), {0}, NULL) AS {0}"
     return rows.selectExpr(
         *(
-            f"if({_is_finite(name)}, {quoted(name)}, NULL) AS {quoted(name)}" if kind == "double" else quoted(name)
+            guarded.format(quoted(name)) if kind == "double" and name not in required else quoted(name)
             for name, kind in rows.dtypes
         )
     )

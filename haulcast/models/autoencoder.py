@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.draws import SEED, normal
 from haulcast.functions.losses import bernoulli_nll, gaussian_kl, latent_point
-from haulcast.functions.values import quoted, vector
+from haulcast.functions.values import quoted, sql_double, vector
 from haulcast.models.architectures import plain
 from haulcast.models.objectives import Variational
 from haulcast.models.registry import ModelRegistry
@@ -89,6 +89,6 @@ class Autoencoder:
         decoded = points.withColumn("_shares", map_vectors(self.decoder.run_unscaled, vector(self.latent_names)))
         scaler, values = self.decoder.scaler, []
         for number, (name, lo, hi) in enumerate(zip(scaler.features, scaler.lo, scaler.hi, strict=True)):
-            value = f"least(double('{lo!r}') + _shares[{number}] * double('{hi - lo!r}'), double('{hi!r}'))"
+            value = f"least({sql_double(lo)} + _shares[{number}] * {sql_double(hi - lo)}, {sql_double(hi)})"
             values.append(f"{f'double({value} >= 0.5D)' if name in flags else value} AS {quoted(name)}")
         return decoded.selectExpr(*points.columns, *values)

@@ -8,7 +8,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from haulcast.functions.losses import underestimate_factor
-from haulcast.functions.values import all_present
 from haulcast.models.network import Network, adam_state, adam_step
 from haulcast.models.scoring import Model
 from haulcast.operators.matrices import RowBlocks
@@ -25,13 +24,13 @@ def _error_sums(network: Network, weights: Broadcast, block: np.ndarray) -> tupl
 
 
 def refine(model: Model, rows: DataFrame, steps: int, rate: float) -> tuple[Model, list[tuple]]:
-    """Take exact Adam steps on the loss that punishes underestimates; the scaler stays as it is.
+    """Take exact Adam steps over complete rows, on the loss that punishes underestimates. The scaler stays fixed.
 
     The gradient is a sum over rows, so every step is one distributed aggregation and the partitioning does not
-    matter. Returns the new model and rows of `STEP_SCHEMA` from step 0; none if no row has all inputs.
+    matter. Returns the new model and rows of `STEP_SCHEMA` from step 0; none if there are no rows.
     """
     columns = [TARGET, *model.features]
-    scaled = model.scaler.transform(rows.select(*columns).where(all_present(columns)))
+    scaled = model.scaler.transform(rows.select(*columns))
     state, history = adam_state(model.weights), []
     with RowBlocks(scaled, columns) as blocks:
         for step in range(steps + 1):

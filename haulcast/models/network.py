@@ -17,6 +17,11 @@ _ACTIVATIONS = {
 }
 
 
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    """For narrow matrices a product is several times faster than `sum(axis=0)`."""
+    return np.ones(len(matrix), matrix.dtype) @ matrix
+
+
 @dataclass(frozen=True)
 class Learning:
     """Marks a training step: the source of its noise, and the weight of its batch in running averages."""
@@ -42,11 +47,12 @@ class Dense:
     def forward(self, parameters, x, learning):
         kernel, bias = parameters
         activate, slope = _ACTIVATIONS[self.activation]
-        y = activate(x @ kernel + bias)
+        y = x @ kernel
+        y = activate(np.add(y, bias, out=y))
 
         def backward(gradient):
             gradient = gradient * slope(y)
-            return gradient @ kernel.T, (x.T @ gradient, gradient.sum(axis=0))
+            return gradient @ kernel.T, (x.T @ gradient, _column_sums(gradient))
 
         return y, backward
 
@@ -75,7 +81,7 @@ class BatchNorm:
             factor, offset = self.as_affine(parameters)
             return x * factor + offset, None
         gain, shift, running_mean, running_variance = parameters
-        mean = x.mean(axis=0)
+        mean = _column_sums(x) / len(x)
         centred = x - mean
         variance = np.einsum("ij,ij->j", centred, centred) / len(x)
         running_mean += learning.blend * (mean - running_mean)
@@ -83,11 +89,15 @@ class BatchNorm:
         inverse = 1 / np.sqrt(variance + self.epsilon)
 
         def backward(gradient):
-            by_gain, by_shift = np.einsum("ij,ij->j", gradient, centred) * inverse, gradient.sum(axis=0)
-            through_batch = centred * (by_gain * inverse / len(x)) + by_shift / len(x)
-            return (gradient - through_batch) * (gain * inverse), (by_gain, by_shift)
+            by_gain, by_shift = np.einsum("ij,ij->j", gradient, centred) * inverse, _column_sums(gradient)
+            by_input = centred * (by_gain * inverse / -len(x))
+            by_input += gradient
+            by_input -= by_shift / len(x)
+            by_input *= gain * inverse
+            return by_input, (by_gain, by_shift)
 
-        return centred * (gain * inverse) + shift, backward
+        y = centred * (gain * inverse)
+        return np.add(y, shift, out=y), backward
 
 
 class _Weightless:
@@ -104,7 +114,10 @@ class Dropout(_Weightless):
     def forward(self, parameters, x, learning):
         if learning is None:
             return x, None
-        mask = (learning.rng.random(x.shape, dtype=np.float32) >= self.rate) * x.dtype.type(1 / (1 - self.rate))
+        # Sixteen bits per draw are plenty, and drawing floats would cost more than the layer's product.
+        draws = learning.rng.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size].reshape(x.shape)
+        mask = (draws >= round(self.rate * 2**16)).astype(x.dtype)
+        mask *= 1 / (1 - self.rate)
         return x * mask, lambda gradient: (gradient * mask, ())
 
 
@@ -187,7 +200,19 @@ class Network:
         return views
 
     def initial(self, rng: np.random.Generator) -> np.ndarray:
-        return np.concatenate([values.ravel() for layer in self.layers for values in layer.initial(rng)])
+        """Random weights for inputs between 0 and 1, or of unit variance.
+
+        A layer that feeds a normalisation starts small: normalising undoes the scale, so each step moves it further.
+        A quarter of its units bend at a random point among the inputs, and the others start switched on everywhere.
+        They pass the signal through the deep network intact, which makes it useful after tens of steps, not hundreds.
+        """
+        weights = np.concatenate([values.ravel() for layer in self.layers for values in layer.initial(rng)])
+        for parameters, following in zip(self.parameters(weights), self.layers[1:], strict=False):
+            if isinstance(following, BatchNorm):
+                kernel, bias = parameters
+                kernel *= 0.25
+                bias[:] = np.where(np.arange(len(bias)) % 4, 2.0, -(kernel * rng.random(kernel.shape)).sum(axis=0))
+        return weights
 
     def outputs(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
         for layer, parameters in zip(self.layers, self.parameters(weights), strict=True):

@@ -17,6 +17,8 @@ class Schedule:
     ends `patience` epochs after the last improvement and keeps that epoch's weights. After `plateau` epochs without a
     new lowest validation loss, the rate is halved, down to `min_rate`. With `steered` off, the validation loss is
     only reported: all epochs run at one rate and the last weights are kept.
+
+    `enough_steps` lowers the number of epochs for larger tables: the epoch that completes that many steps is the last.
     """
 
     epochs: int = 800
@@ -28,11 +30,15 @@ class Schedule:
     min_rate: float = 0.0005
     nesterov: bool = False
     steered: bool = True
+    enough_steps: int | None = None
 
     def __post_init__(self):
         if min(self.epochs, self.batch_size) < 1:
             raise ValueError("Training needs at least one epoch and one row per batch")
 
+    def epoch_limit(self, steps_per_epoch: int) -> int:
+        return min(self.epochs, math.ceil(self.enough_steps / steps_per_epoch)) if self.enough_steps else self.epochs
+
 
 class Epoch(NamedTuple):
     epoch_no: int
@@ -49,15 +55,17 @@ EPOCH_SCHEMA = "epoch_no int, loss double, val_loss double, learning_rate double
 class Progress:
     """All that is needed to carry on one network's training exactly where it stands.
 
-    `state` holds the weights and the optimiser's moments. `open_loss` is the training loss of an epoch that has been
-    run but not yet validated, and `flat` counts the epochs since the `lowest` validation loss or the last rate cut.
+    `state` holds the weights and the optimiser's moments after `steps` steps. *Open* epochs have been run but not yet
+    validated. `mark` is the last improving validation loss, and `flat` counts the epochs since the `lowest` one or the
+    last cut of the rate.
     """
 
     state: np.ndarray
     best: np.ndarray
     rate: float
     steps: int = 0
-    open_loss: float | None = None
+    open_weights: np.ndarray = field(default_factory=lambda: np.empty(0))
+    open_losses: list[float] = field(default_factory=list)
     mark: float = math.inf
     lowest: float = math.inf
     flat: int = 0
@@ -68,31 +76,44 @@ class Progress:
     def best_epoch(self) -> Epoch | None:
         return next((epoch for epoch in reversed(self.history) if epoch.improved), None)
 
-    def close_epoch(self, val_loss: float | None, schedule: Schedule) -> None:
-        """Record the open epoch and apply the schedule. Without validation rows the training loss steers."""
-        watched = self.open_loss if val_loss is None else val_loss
+    def close_epochs(self, val_losses: list[float | None], schedule: Schedule) -> bool:
+        """Record the open epochs. Returns whether training may go on from their end.
+
+        It may not if one of them ends the training or changes the rate. The epochs after that one are then void, and
+        the weights go back to it.
+        """
+        epochs = zip(self.open_weights, self.open_losses, val_losses, strict=True)
+        self.open_weights, self.open_losses, rate = np.empty(0), [], self.rate
+        for weights, loss, val_loss in epochs:
+            self._record(weights, loss, val_loss, schedule)
+            if self.done or self.rate != rate:
+                self.state[0] = weights
+                return False
+        return True
+
+    def _record(self, weights: np.ndarray, loss: float, val_loss: float | None, schedule: Schedule) -> None:
+        """Without validation rows the training loss steers."""
+        watched = loss if val_loss is None else val_loss
         improved = not self.history or self.mark - watched > schedule.min_gain
-        self.history.append(Epoch(len(self.history), self.open_loss, val_loss, self.rate, improved))
-        self.open_loss = None
-        self.done = len(self.history) >= schedule.epochs
+        self.history.append(Epoch(len(self.history), loss, val_loss, self.rate, improved))
         if improved:
             self.mark = min(self.mark, watched)
         if improved or not schedule.steered:
-            self.best = self.state[0].copy()
+            self.best = weights.copy()
         if schedule.steered:
-            self.done |= self.history[-1].epoch_no - self.best_epoch.epoch_no >= schedule.patience
+            self.done = self.history[-1].epoch_no - self.best_epoch.epoch_no >= schedule.patience
             self.lowest, self.flat = (watched, 0) if watched < self.lowest else (self.lowest, self.flat + 1)
             if self.flat >= schedule.plateau:
                 self.rate, self.flat = min(self.rate, max(self.rate / 2, schedule.min_rate)), 0
 
 
+_ARRAYS = ("state", "best", "open_weights")
+
+
 def dump_progress(progress: list[Progress], shards: int) -> bytes:
     """The progress of networks that train together, as an archive of plain arrays."""
-    arrays, figures = {}, []
-    for number, each in enumerate(progress):
-        values = dict(vars(each))
-        arrays[f"state{number}"], arrays[f"best{number}"] = values.pop("state"), values.pop("best")
-        figures.append(values)
+    arrays = {f"{name}{number}": getattr(each, name) for number, each in enumerate(progress) for name in _ARRAYS}
+    figures = [{name: value for name, value in vars(each).items() if name not in _ARRAYS} for each in progress]
     archive = io.BytesIO()
     np.savez(archive, figures=json.dumps(figures), shards=shards, **arrays)
     return archive.getvalue()
@@ -103,5 +124,5 @@ def load_progress(content: bytes) -> tuple[list[Progress], int]:
     progress = []
     for number, values in enumerate(json.loads(archive["figures"].item())):
         values["history"] = [Epoch(*epoch) for epoch in values["history"]]
-        progress.append(Progress(archive[f"state{number}"], archive[f"best{number}"], **values))
+        progress.append(Progress(**values, **{name: archive[f"{name}{number}"] for name in _ARRAYS}))
     return progress, archive["shards"].item()

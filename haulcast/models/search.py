@@ -2,7 +2,7 @@
 
 import math
 import random
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from haulcast.functions.draws import SEED
@@ -65,4 +65,4 @@ def lowest_val_loss(fit: Trained) -> float | None:
     return min((loss for loss in losses if loss is not None and math.isfinite(loss)), default=None)
 
 
-QUICK_SEARCH = Search(trials=10, fits=2, schedule=Schedule(epochs=10, batch_size=60, patience=25, min_gain=500.0))
+QUICK_SEARCH = Search(trials=10, fits=1, schedule=replace(Search.schedule, enough_steps=100))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.values import quoted
-from haulcast.operators.skew import crowded_groups, salted_join
+from haulcast.operators.skew import crowded_groups, group_limit, salted_join
 
 # An interval that touches more cells than this is matched with the occupied cells instead of being unrolled.
-MAX_UNROLLED_CELLS = 32
+MAX_UNROLLED_CELLS = 400
 
 
 class Timeline:
@@ -26,7 +26,9 @@ class Timeline:
         self._keys = [entity, "_cell"]
         timed = points.where(F.col(entity).isNotNull() & F.col(time).isNotNull())
         self._points = timed.withColumn("_cell", self._cell_of(time))
-        self._crowded = crowded_groups(self._points, self._keys)
+        sizes = self._points.groupBy(*self._keys).count()
+        self._first, self._last, fullest = sizes.agg(F.min("_cell"), F.max("_cell"), F.max("count")).fillna(0).first()
+        self._crowded = crowded_groups(self._points, self._keys) if fullest > group_limit(points.sparkSession) else None
 
     def _cell_of(self, time: str) -> Column:
         return F.expr(f"unix_micros({quoted(time)}) div {self._cell_micros}")
@@ -36,12 +38,14 @@ class Timeline:
 
         Intervals may overlap and be of any length. Apart from the entity, the two tables must share no column name.
         """
-        first, last = self._cell_of(start), self._cell_of(end)
-        proper = intervals.where(F.col(self._entity).isNotNull() & (F.col(start) <= F.col(end)))
-        is_short = last - first < MAX_UNROLLED_CELLS
-        unrolled = proper.where(is_short).withColumn("_cell", F.explode(F.sequence(first, last)))
         # A cycle with a faulty start can span decades, nearly all of them without points.
-        occupied = self._points.select(*self._keys).distinct()
-        matched = proper.where(~is_short).join(occupied, self._entity).where(F.col("_cell").between(first, last))
-        pairs = salted_join(self._points, unrolled.unionByName(matched), self._keys, self._crowded, [self._time])
+        first = F.greatest(self._cell_of(start), F.lit(self._first))
+        last = F.least(self._cell_of(end), F.lit(self._last))
+        proper = intervals.where(F.col(self._entity).isNotNull() & (F.col(start) <= F.col(end)) & (first <= last))
+        is_short = last - first < MAX_UNROLLED_CELLS
+        cells = proper.where(is_short).withColumn("_cell", F.explode(F.sequence(first, last)))
+        if self._last - self._first >= MAX_UNROLLED_CELLS:
+            occupied = proper.where(~is_short).join(self._points.select(*self._keys).distinct(), self._entity)
+            cells = cells.unionByName(occupied.where(F.col("_cell").between(first, last)))
+        pairs = salted_join(self._points, cells, self._keys, self._crowded, [self._time])
         return pairs.where(F.col(self._time).between(F.col(start), F.col(end))).drop("_cell")

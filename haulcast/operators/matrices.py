@@ -77,18 +77,19 @@ def _reduce_partitions(
             summary = summarise(itertools.chain([first], matrices))
             yield pa.record_batch({"slot": [TaskContext.get().partitionId()], "summary": [pickle.dumps(summary)]})
 
+    def merged(group: pa.Table):
+        return reduce(merge, (pickle.loads(group["summary"][row].as_buffer()) for row in np.argsort(group["slot"])))
+
     def branch(group: pa.Table) -> pa.Table:
-        summaries = (pickle.loads(summary.as_py()) for summary in group.sort_by("slot")["summary"])
-        merged = pickle.dumps(reduce(merge, summaries))
-        return pa.table({"slot": [group["slot"][0].as_py() // fan_in], "summary": [merged]})
+        return pa.table({"slot": [group["slot"][0].as_py() // fan_in], "summary": [pickle.dumps(merged(group))]})
 
     level = frame.mapInArrow(leaf, schema)
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
         parents = level.withColumn("parent", F.expr(f"slot div {fan_in}")).repartition(partitions, "parent")
         level = parents.groupBy("parent").applyInArrow(branch, schema)
-    summaries = [pickle.loads(summary) for _, summary in sorted(level.collect())]
-    return reduce(merge, summaries) if summaries else None
+    top = level.toArrow()
+    return merged(top) if top.num_rows else None
 
 
 def reduce_rows(

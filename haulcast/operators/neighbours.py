@@ -30,6 +30,7 @@ _ASSIGNMENT_SITES = 32_768
 _MAX_LEVELS = 12
 _AUDITED_SITES = 400
 _FIRST_TREES, _MAX_TREES = 4, 64
+_SITE_COLUMNS = ["cell", "site", "members", "vector"]
 
 
 def _relative_distances(queries: np.ndarray, sites: np.ndarray) -> np.ndarray:
@@ -65,7 +66,7 @@ def _nearest_pivot(sites: pa.Table, pivots: pa.Table) -> pa.Table:
         vectors = to_matrix(pivots["vector"])
         nearest = in_tiles(lambda tile: _relative_distances(tile, vectors).argmin(axis=1), to_matrix(sites["vector"]))
         chosen = pivots["site"].to_numpy()[nearest]
-    return sites.select(["cell", "site", "members", "vector"]).append_column("pivot", pa.array(chosen))
+    return sites.select(_SITE_COLUMNS).append_column("pivot", pa.array(chosen))
 
 
 def _divide(sites: DataFrame, level: int, max_cell: int, seed: int) -> DataFrame:
@@ -82,10 +83,9 @@ def _divide(sites: DataFrame, level: int, max_cell: int, seed: int) -> DataFrame
             F.col("vector").alias("vector"),
         )
         dealt = sites.withColumn("task", F.pmod(F.xxhash64("site"), tasks)).groupBy("cell", "task")
-        assigned = dealt.cogroup(pivots.groupBy("cell", "task")).applyInArrow(
-            _nearest_pivot, "cell long, site long, members array<long>, vector array<double>, pivot long"
-        )
-    return assigned.select(F.xxhash64("cell", "pivot").alias("cell"), "site", "members", "vector")
+        schema = sites.select(*_SITE_COLUMNS, F.col("site").alias("pivot")).schema
+        assigned = dealt.cogroup(pivots.groupBy("cell", "task")).applyInArrow(_nearest_pivot, schema)
+    return assigned.withColumn("cell", F.xxhash64("cell", "pivot")).select(_SITE_COLUMNS)
 
 
 def _search_trees(sites: DataFrame, trees: range, count: int, max_cell: int, seed: int) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import quoted
+from haulcast.functions.values import quoted, sql_double
 from haulcast.operators.profiles import melt
 from haulcast.session import local_frame
 
@@ -34,7 +34,7 @@ class Scaler:
 
     def _project(self, rows: DataFrame, formula: str) -> DataFrame:
         changed = {
-            name: formula.format(x=quoted(name), lo=f"double('{lo!r}')", span=f"double('{span!r}')")
+            name: formula.format(x=quoted(name), lo=sql_double(lo), span=sql_double(span))
             for name, lo, span in zip(self.features, self.lo, self.span, strict=True)
         }
         names = dict.fromkeys((*rows.columns, *self.features))

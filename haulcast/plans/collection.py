@@ -148,10 +148,10 @@ def archive_snapshots_by_day(
     """
     workspace = Workspace(spark, source_dir, store_dir)
     snapshots = workspace.read("snapshot_history")
-    # Only the keys go through the sort and its checkpoint.
+    # Only the keys go through the sort and its checkpoint, and the hash join spares the wide rows a sort of their own.
     numbers, _ = number_all(snapshots.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "row_no")
     table = workspace.table("snapshot_archive", Layout("snap_ts", SNAPSHOT_KEY, "day", clock.zone))
-    archive = table.replace(join_on(snapshots, numbers, SNAPSHOT_KEY))
+    archive = table.replace(join_on(snapshots, numbers.hint("shuffle_hash"), SNAPSHOT_KEY))
     wall = F.col("wall")
     return archive.withColumn("wall", to_wall_clock(F.col("snap_ts"), clock.zone)).select(
         *SNAPSHOT_KEY,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import all_present, vector
+from haulcast.functions.values import vector
 from haulcast.operators.metrics import error_summary, with_direction
 from haulcast.schema import FEATURES, MEASURES, TARGET
 from haulcast.sources.workspace import Workspace
@@ -20,7 +20,7 @@ def with_measure_list(rows: DataFrame, *last: str) -> DataFrame:
 
 def complete_rows(workspace: Workspace) -> DataFrame:
     """The rows of the prepared data set that have the target and every feature."""
-    return workspace.read("feature_rows").where(all_present((TARGET, *FEATURES)))
+    return workspace.read("feature_rows", required=(TARGET, *FEATURES))
 
 
 def as_scored(rows: DataFrame, *outputs) -> DataFrame:

@@ -23,21 +23,22 @@ from haulcast.operators.quantiles import aggregate_with_quantile
 from haulcast.operators.rules import first_broken, litres_per, plausibility_rules
 from haulcast.plans.common import with_measure_list
 from haulcast.schema import CYCLE_KEY, LABEL_KEY, SNAPSHOT_KEY
-from haulcast.session import checkpointed
-from haulcast.sources.histories import CYCLE_HISTORY, PROVENANCE, SNAPSHOT_HISTORY
+from haulcast.session import checkpointed, concurrently
+from haulcast.sources.histories import CYCLE_HISTORY, SNAPSHOT_HISTORY
+from haulcast.sources.store import Layout
 from haulcast.sources.workspace import Workspace
 
 # Litres that differ by no more than this are the same; the rest is rounding.
 LITRE_TOLERANCE = 1e-6
 
 
-def store_labels(workspace: Workspace, clock: RunClock) -> DataFrame:
+def store_labels(workspace: Workspace, clock: RunClock, layout: Layout | None = None) -> DataFrame:
     """Label the workspace's histories into `labelled_snapshots`, with `label_retention` and its report beside it."""
     labeller = Labeller(workspace.read("snapshot_history").drop("prediction"), clock.label_period)
     eligible = eligible_cycles(workspace.read("cycle_history", *CYCLE_COLUMNS), clock.label_period)
     retention = workspace.table("label_retention").replace(labeller.retention(eligible), clock.run_id)
     workspace.report("usable_cycle_share", usable_share(retention))
-    return workspace.table("labelled_snapshots").replace(labeller.labels(retention), clock.run_id)
+    return workspace.table("labelled_snapshots", layout).replace(labeller.labels(retention), clock.run_id)
 
 
 def label_snapshots(
@@ -53,25 +54,28 @@ def label_snapshots(
 def relabel_after_merge(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, clock: RunClock = SEASON_END
 ) -> DataFrame:
-    """Update `labelled_snapshots` for late and corrected files, and list the labels added, changed or removed.
+    """Merge late and corrected files, update `labelled_snapshots`, and list the labels added, changed or removed.
 
-    Only the weeks in which a new cycle ends, or a cycle that contains a new snapshot, are labelled again.
+    The labels are kept by the month in which their cycle ends. Only the months of new cycles, and of cycles that
+    contain a new snapshot, are labelled again. Running it again changes nothing.
     """
     workspace, period = Workspace(spark, source_dir, store_dir), clock.label_period
-    table = workspace.table("labelled_snapshots")
-    if not table.written_by(clock.run_id):
-        store_labels(workspace, clock)
+    table = workspace.table("labelled_snapshots", Layout("end_ts", SNAPSHOT_KEY))
+    if not (table.written_by(clock.run_id) and table.is_divided()):
+        store_labels(workspace, clock, table.layout)
 
-    new_cycles, new_snapshots = CYCLE_HISTORY.arrivals(workspace, clock), SNAPSHOT_HISTORY.arrivals(workspace, clock)
-    eligible = checkpointed(eligible_cycles(CYCLE_HISTORY.merged(new_cycles, workspace.read("cycle_history")), period))
-    reached = Timeline(new_snapshots, "entity", "snap_ts").within(eligible, "start_ts", "end_ts")
-    weeks = table.parts_of(new_cycles.select("end_ts").union(reached.select("end_ts")))
+    cycles, _ = concurrently(
+        spark, lambda: CYCLE_HISTORY.collect(workspace, clock), lambda: SNAPSHOT_HISTORY.collect(workspace, clock)
+    )
+    eligible = checkpointed(eligible_cycles(cycles, period))
+    new_snapshots = Timeline(SNAPSHOT_HISTORY.arrivals(workspace, clock), "entity", "snap_ts")
+    reached = new_snapshots.within(eligible, "start_ts", "end_ts").select("end_ts")
+    months = table.parts_of(reached.union(CYCLE_HISTORY.arrivals(workspace, clock).select("end_ts")))
 
-    snapshots = SNAPSHOT_HISTORY.merged(new_snapshots, workspace.read("snapshot_history"))
-    labeller = Labeller(snapshots.drop("prediction", *PROVENANCE), period)
-    before = table.read(weeks)
-    retention = labeller.retention(eligible.where(table.layout.part().isin(*weeks)))
-    table.replace(labeller.labels(retention), clock.run_id, weeks)
+    before = table.read(months)
+    labeller = Labeller(workspace.read("snapshot_history").drop("prediction"), period)
+    retention = checkpointed(labeller.retention(eligible.where(table.layout.part().isin(*months))))
+    table.replace(labeller.labels(retention), clock.run_id, months)
 
     old, new = F.col("old.quantity"), F.col("new.quantity")
     change = (
@@ -80,7 +84,7 @@ def relabel_after_merge(
         .when((old.isNull() != new.isNull()) | (F.abs(new - old) > LITRE_TOLERANCE), "changed")
     )
     return (
-        pair_versions(before, table.read(weeks), LABEL_KEY, ["quantity"])
+        pair_versions(before, table.read(months), LABEL_KEY, ["quantity"])
         .select(*LABEL_KEY, change.alias("change_kind"), old.alias("old_quantity"), new.alias("new_quantity"))
         .where(F.col("change_kind").isNotNull())
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.bins import to_grid
 from haulcast.functions.draws import SEED
-from haulcast.functions.values import all_present, vector
+from haulcast.functions.values import vector
 from haulcast.models.architectures import GRID
 from haulcast.models.components import LANDMARKS, fit_components, fit_kernel_components
 from haulcast.models.schedule import Schedule
@@ -25,8 +25,8 @@ def source_feature_vectors(
     """The target and ordered feature vector for the comma-separated sensor `sources`. Unknown names are ignored."""
     workspace = Workspace(spark, source_dir, store_dir)
     chosen = SensorFeatures.from_table(workspace.read("sensor_columns")).combination(sources)
-    rows = workspace.read("feature_rows", "row_id", TARGET, *chosen.features)
-    return rows.where(all_present((TARGET, *chosen.features))).select(
+    columns = (TARGET, *chosen.features)
+    return workspace.read("feature_rows", "row_id", *columns, required=columns).select(
         "row_id", F.lit(chosen.name).alias("model_name"), TARGET, vector(chosen.features).alias("features")
     )
 

@@ -28,6 +28,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def keep_generated_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split generated methods that are too long for the JVM's compiler, unless the session says otherwise.
+
+    A stage over sixty columns exceeds the 8,000 bytes that HotSpot compiles, and interpreted it is ten times slower.
+    This is the only setting that the library changes in a session that it is given.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`, which all executors reach. Only a local session may leave it unset."""
     context = spark.sparkContext

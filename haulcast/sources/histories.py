@@ -10,6 +10,7 @@ from haulcast.clock import RunClock
 from haulcast.operators.merge import upsert
 from haulcast.schema import CYCLE_KEY, SNAPSHOT_KEY
 from haulcast.sources.feeds import CYCLES, SNAPSHOTS, Feed
+from haulcast.sources.store import Layout
 from haulcast.sources.workspace import Workspace
 
 # A stored row remembers the file and line that it came from. Both are null for rows of the source history.
@@ -44,9 +45,10 @@ class History:
     ) -> DataFrame:
         """Store `merge(new, history)` and return it.
 
-        The first update starts from the source history. Later ones read and rewrite only the weeks that `new` touches.
+        The first update starts from the source history. Later ones read and rewrite only the months that `new`
+        touches.
         """
-        table = workspace.table(self.table)
+        table = workspace.table(self.table, Layout(self.key[-1], self.key))
         if not table.exists():
             return table.replace(merge(new, workspace.source(self.table)), run)
         touched = table.parts_of(new)

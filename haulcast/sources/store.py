@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from haulcast.functions.wallclock import local_day
 from haulcast.sources.folders import Folder
@@ -38,22 +37,21 @@ class Commits:
     def commit(self, after: dict | None, **facts) -> None:
         """Publish the successor of commit `after`. Fails if another run has done so in the meantime."""
         number = after["number"] + 1 if after else 1
-        self._log.publish(f"{number:010d}.json", json.dumps({"number": number, **facts}, indent=1).encode())
+        self._log.publish(f"{number:010d}.json", json.dumps({"number": number, **facts}).encode())
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Divides a table into one folder, or *part*, per day, week or month of a timestamp, and orders each file."""
+    """Divides a table into one folder, or *part*, per 'day' or 'month' of a timestamp, and orders each file."""
 
     time: str
     order: tuple[str, ...]
-    grain: str = "week"
+    grain: str = "month"
     zone: str = "UTC"
 
     def part(self) -> Column:
-        day = local_day(F.col(self.time), self.zone)
-        start = day if self.grain == "day" else F.trunc(day, self.grain)
-        return F.coalesce(start.cast("string"), F.lit("unknown"))
+        day = local_day(F.col(self.time), self.zone).cast("string")
+        return F.coalesce(day if self.grain == "day" else F.substring_index(day, "-", 2), F.lit("unknown"))
 
 
 class StoredTable:
@@ -76,6 +74,11 @@ class StoredTable:
         latest = self._commits.latest()
         return latest is not None and latest["run"] == run
 
+    def is_divided(self) -> bool:
+        """Whether the stored rows lie in parts, as reading or replacing single parts requires."""
+        latest = self._commits.latest()
+        return latest is not None and None not in latest["folders"].values()
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some parts of it, as it stands now. Later writes do not affect the returned frame."""
         latest = self._commits.latest()
@@ -85,10 +88,10 @@ class StoredTable:
             (self.folder / name).path for name, part in latest["folders"].items() if parts is None or part in parts
         ]
         reader = self.folder.spark.read.format(self._format).options(**self._options)
-        return reader.schema(StructType.fromJson(latest["schema"])).load(paths)
+        return reader.schema(latest["schema"]).load(paths)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that `rows` belong in: one short name per day, week or month."""
+        """The parts that `rows` belong in: one short name per day or month."""
         return {part for (part,) in rows.select(self.layout.part()).distinct().collect()}
 
     def replace(self, rows: DataFrame, run: str | None = None, parts: Collection[str] | None = None) -> DataFrame:
@@ -127,4 +130,4 @@ class StoredTable:
             arranged = arranged.sortWithinPartitions(grain, *map(F.asc_nulls_last, self.layout.order))
             arranged.write.save(target.path, self._format, partitionBy=grain, **self._options)
             added = {f"{name}/{entry}": entry.removeprefix(f"{grain}=") for entry in target.names()}
-        self._commits.commit(after, run=run, folders={**kept, **added}, schema=rows.schema.jsonValue())
+        self._commits.commit(after, run=run, folders={**kept, **added}, schema=rows.schema.toNullable().toDDL())

@@ -1,6 +1,6 @@
 """Parquet tables read through a declared schema."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -25,21 +25,22 @@ def read_table(
     schema: StructType,
     aliases: Mapping[str, Sequence[str]] | None = None,
     pad: bool = False,
+    required: Collection[str] = (),
 ) -> DataFrame:
     """Read the declared columns of a table, with non-finite numbers as null.
 
     `aliases` lists other spellings under which files may hold a column. A column that is absent under all of its
-    spellings is an error, unless `pad` asks for nulls instead.
+    spellings is an error, unless `pad` asks for nulls instead. Rows that lack a `required` number are left out.
     """
     spellings = {name: (name, *(aliases or {}).get(name, ())) for name in schema.names}
     if not pad:
         stored = set(spark.read.parquet(path).columns)
         require_columns((name for name in spellings if stored.intersection(spellings[name])), spellings, path)
     if not aliases:
-        return null_non_finite(spark.read.schema(schema).parquet(path))
+        return null_non_finite(spark.read.schema(schema).parquet(path), required)
 
     # Spark matches Parquet columns without regard to case, so spellings that differ only in case are one column.
     fields = {name.lower(): StructField(name, field.dataType) for field in schema for name in spellings[field.name]}
     rows = spark.read.schema(StructType(list(fields.values()))).parquet(path)
     merged = (f"coalesce({', '.join(map(quoted, names))}) AS {quoted(name)}" for name, names in spellings.items())
-    return null_non_finite(rows.selectExpr(*merged))
+    return null_non_finite(rows.selectExpr(*merged), required)

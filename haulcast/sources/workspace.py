@@ -1,14 +1,15 @@
 """Where a job finds its inputs and leaves its outputs."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from haulcast.clock import SlotGrid
-from haulcast.schema import CYCLE_KEY, SNAPSHOT_KEY, TABLES
-from haulcast.session import local_frame, scratch_folder
+from haulcast.functions.values import all_present
+from haulcast.schema import TABLES
+from haulcast.session import keep_generated_code_compilable, local_frame, scratch_folder
 from haulcast.sources.feeds import Feed, files_present, rows_in_slots, scan_dated_files
 from haulcast.sources.folders import Folder
 from haulcast.sources.store import Layout, StoredTable
@@ -16,13 +17,6 @@ from haulcast.sources.tables import read_table, require_columns
 
 log = logging.getLogger(__name__)
 
-# Tables that are updated in place are divided by time, so that an update rewrites only the weeks it touches.
-LAYOUTS = {
-    "cycle_history": Layout("end_ts", CYCLE_KEY),
-    "snapshot_history": Layout("snap_ts", SNAPSHOT_KEY),
-    "labelled_snapshots": Layout("end_ts", SNAPSHOT_KEY),
-}
-
 
 class Workspace:
     """A read-only *source* folder of `<table>.parquet` inputs, and a *store* folder for everything that jobs write.
@@ -32,6 +26,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, store_dir: str | None = None):
+        keep_generated_code_compilable(spark)
         self.spark = spark
         self._source = Folder(spark, source_dir)
         self.store = Folder(spark, store_dir or scratch_folder(spark))
@@ -39,23 +34,26 @@ class Workspace:
     def has_source(self, name: str) -> bool:
         return (self._source / f"{name}.parquet").exists()
 
-    def source(self, name: str, *columns: str, pad: bool = False) -> DataFrame:
+    def source(self, name: str, *columns: str, pad: bool = False, required: Collection[str] = ()) -> DataFrame:
         """The named columns of a source table, or all of its declared ones."""
         schema = StructType([TABLES[name][column] for column in columns]) if columns else TABLES[name]
-        return read_table(self.spark, (self._source / f"{name}.parquet").path, schema, pad=pad)
+        return read_table(self.spark, (self._source / f"{name}.parquet").path, schema, pad=pad, required=required)
 
     def table(self, name: str, layout: Layout | None = None) -> StoredTable:
-        return StoredTable(self.store / name, layout or LAYOUTS.get(name))
+        return StoredTable(self.store / name, layout)
+
+    def read(self, name: str, *columns: str, required: Collection[str] = ()) -> DataFrame:
+        """The stored table if there is one, otherwise the source table, without rows that lack a `required` number.
 
-    def read(self, name: str, *columns: str) -> DataFrame:
-        """The stored table if there is one, otherwise the source table. Fails at once if a column is absent."""
+        It fails at once if a column is absent.
+        """
         table = self.table(name)
         if not table.exists():
             require_columns(TABLES[name].names, columns, name)
-            return self.source(name, *columns)
+            return self.source(name, *columns, required=required)
         rows, columns = table.read(), columns or TABLES[name].names
         require_columns(rows.columns, columns, table.folder.path)
-        return rows.select(*columns)
+        return rows.select(*columns).where(all_present(required))
 
     def arrivals(self, feed: Feed, slots: SlotGrid, skip_corrupt: bool = False) -> DataFrame:
         """The rows of the slots' files, from the feed's landing table or else from its tree of dated files."""

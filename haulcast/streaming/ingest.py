@@ -14,15 +14,15 @@ from haulcast.streaming.landing import Landing
 class LiveHistory:
     """A history that takes in a stream.
 
-    Rows can be months late, so nearly every batch touches many weeks, and rewriting those each time would cost far more
-    than the batch. A batch is therefore upserted into a small table of recent rows, which `read` lays over the history,
-    and that table is folded into the history every `fold_every` batches.
+    Rows can be months late, so nearly every batch touches many months, and rewriting those each time would cost far
+    more than the batch. A batch is therefore upserted into a small table of recent rows, which `read` lays over the
+    history, and that table is folded into the history every `fold_every` batches.
 
     Which version of a key wins depends only on its file and line, which are stored with it. So neither the order of
     arrival nor a batch that is replayed after a stop can change the outcome.
     """
 
-    def __init__(self, workspace: Workspace, history: History, fold_every: int = 48):
+    def __init__(self, workspace: Workspace, history: History, fold_every: int):
         self._workspace, self._history, self._fold_every = workspace, history, fold_every
         self._folded = workspace.table(history.table)
         self._recent = workspace.table(f"{history.table}_recent")
@@ -58,20 +58,23 @@ class LiveHistory:
         return self._winners(self._recent.read(), rows) if self._recent.data_folders() else rows
 
     def ingest(self, landing: Landing) -> DataFrame:
-        """Run the stream until it ends, fold, and return the history."""
+        """Run the stream until it ends, and return the history."""
         self.start(landing).awaitTermination()
-        self.fold()
         return self.read()
 
 
-def ingest_cycles(spark: SparkSession, source_dir: str, store_dir: str, landing: Landing) -> DataFrame:
+def ingest_cycles(
+    spark: SparkSession, source_dir: str, store_dir: str, landing: Landing, fold_every: int = 3
+) -> DataFrame:
     """Stream daily cycle files into the cycle history; a later file corrects an earlier one. Nothing is too late."""
-    rows = LiveHistory(Workspace(spark, source_dir, store_dir), CYCLE_HISTORY).ingest(landing)
+    rows = LiveHistory(Workspace(spark, source_dir, store_dir), CYCLE_HISTORY, fold_every).ingest(landing)
     dated = rows.withColumn("file_day", F.col("file_slot").cast("date"))
     return with_measure_list(dated.drop("file_slot", "line_id"), "file_day")
 
 
-def ingest_snapshots(spark: SparkSession, source_dir: str, store_dir: str, landing: Landing) -> DataFrame:
+def ingest_snapshots(
+    spark: SparkSession, source_dir: str, store_dir: str, landing: Landing, fold_every: int = 48
+) -> DataFrame:
     """Stream half-hourly files into the snapshot history; the earliest file's version stands. Nothing is too late."""
-    rows = LiveHistory(Workspace(spark, source_dir, store_dir), SNAPSHOT_HISTORY).ingest(landing)
+    rows = LiveHistory(Workspace(spark, source_dir, store_dir), SNAPSHOT_HISTORY, fold_every).ingest(landing)
     return with_measure_list(rows.drop("line_id"), "file_slot")

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,24 +39,26 @@ class LiveLabels:
 
     def advance(self, arrived: DataFrame | None = None) -> None:
         """Take in newly arrived eligible cycles, if any, and label all that have settled by now."""
-        if arrived is None:
-            arrived = eligible_cycles(local_frame(self._workspace.spark, [], TABLES["cycle_history"]), self._period)
-        known = arrived.unionByName(self._waiting.read()) if self._waiting.exists() else arrived
-        known = checkpointed(first_per_key(known, CYCLE_KEY, known.columns))
         settled = F.col("end_ts") <= F.lit(self._now() - self._settling)
-        self._label(known.where(settled))
-        self._waiting.replace(known.where(~settled))
+        known = self._waiting.read() if self._waiting.exists() else self._no_cycles()
+        if arrived is not None:
+            known = checkpointed(first_per_key(known.unionByName(arrived), CYCLE_KEY, known.columns))
+        due = known.where(settled)
+        n_due, *span = due.agg(F.count("*"), F.min(F.unix_micros("start_ts")), F.max(F.unix_micros("end_ts"))).first()
+        if n_due or not self.labels.exists():
+            self._label(due, *(F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span))
+        if n_due or arrived is not None:
+            self._waiting.replace(known.where(~settled))
 
-    def _label(self, due: DataFrame) -> None:
-        first, last = due.agg(F.min(F.unix_micros("start_ts")), F.max(F.unix_micros("end_ts"))).first()
-        if first is None and self.labels.exists():
-            return
-        # The cycles' span is pushed down to the scans, so a batch reads only the files of those days.
-        span = F.timestamp_micros(F.lit(first).cast("bigint")), F.timestamp_micros(F.lit(last).cast("bigint"))
+    def _no_cycles(self) -> DataFrame:
+        return eligible_cycles(local_frame(self._workspace.spark, [], TABLES["cycle_history"]), self._period)
+
+    def _label(self, due: DataFrame, first: Column, last: Column) -> None:
+        """The span of the due cycles is pushed down to the scans, so a batch reads only the files of that time."""
         if self.labels.exists():
-            labelled = self.labels.read().where(F.col("end_ts").between(*span)).select(*CYCLE_KEY).distinct()
+            labelled = self.labels.read().where(F.col("end_ts").between(first, last)).select(*CYCLE_KEY).distinct()
             due = due.join(labelled, list(CYCLE_KEY), "left_anti")
-        snapshots = self._workspace.read("snapshot_history").where(F.col("snap_ts").between(*span))
+        snapshots = self._workspace.read("snapshot_history").where(F.col("snap_ts").between(first, last))
         labeller = Labeller(snapshots.drop("prediction"), self._period)
         self.labels.append(labeller.labels(labeller.retention(due)))
 
@@ -66,12 +68,10 @@ def label_arriving_cycles(
 ) -> DataFrame:
     """Label snapshots from cycles as they arrive, once they have been closed for three days; returns all labels.
 
-    `now` tells the run time and is asked once per batch.
+    `now` tells the run time and is asked once per batch, and once more when the stream ends, since cycles also settle
+    while no file arrives.
     """
     live = LiveLabels(Workspace(spark, source_dir, store_dir), period, now)
-    query = live.start(landing)
-    query.awaitTermination()
-    # Cycles also settle while no file arrives.
-    if not any(progress.numInputRows for progress in query.recentProgress):
-        live.advance()
+    live.start(landing).awaitTermination()
+    live.advance()
     return with_measure_list(live.labels.read())

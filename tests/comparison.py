@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -47,8 +48,26 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             assert left.is_null().equals(right.is_null()), name
             np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
-            assert left.to_pylist() == right.to_pylist(), name
+            assert left.equals(right), name
 
 
 def assert_matches_sql(result: DataFrame, statement: str, source_dir: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(statement, source_dir))
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's rows in order, with nulls last and instants in UTC."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    rows = [tuple(row.values()) for row in table.to_pylist()]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def by_row_id(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas().set_index("row_id", verify_integrity=True).sort_index()
+
+
+def error_ratio(scored: pd.DataFrame, column: str = "predicted") -> float:
+    """The mean absolute test error, as a share of that of predicting the training mean."""
+    test, mean = scored[scored.split == "test"], scored[scored.split == "train"].actual.mean()
+    assert np.isfinite(scored[column]).all()
+    return (test[column] - test.actual).abs().mean() / (mean - test.actual).abs().mean()
