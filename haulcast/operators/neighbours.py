@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.draws import SEED, uniform
-from haulcast.operators.matrices import in_tiles, to_matrix
+from haulcast.operators.matrices import to_matrix
 from haulcast.operators.skew import crowded_groups, join_lookup, salted_join
 from haulcast.session import checkpointed
 
@@ -33,22 +33,29 @@ _FIRST_TREES, _MAX_TREES = 4, 64
 _SITE_COLUMNS = ["cell", "site", "members", "vector"]
 
 
-def _relative_distances(queries: np.ndarray, sites: np.ndarray) -> np.ndarray:
-    """Squared distances less a constant per query: enough to rank sites, at the price of one matrix product."""
-    centred = sites - sites[0]
-    return np.square(centred).sum(axis=1) - 2 * (queries - sites[0]) @ centred.T
+def _closest_sites(queries: np.ndarray, sites: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the positions of its closest sites and their exact squared distances, in no particular order."""
+    width, shifted, centred = min(count, len(sites)), queries - queries[0], sites - queries[0]
+    # Squared distances less a constant per query are enough to rank sites, and cost only a matrix product.
+    lengths = np.square(centred).sum(axis=1)
+    chunks = np.array_split(-2 * shifted, math.ceil(len(queries) / 256))
+    closest = np.concatenate([np.argpartition(chunk @ centred.T + lengths, width - 1)[:, :width] for chunk in chunks])
+    squares = np.square(sites[closest] - queries[:, None, :]).sum(axis=2)
+
+    # Far from the first query, rounding blurs that ranking among near copies. They are ranked again from close by.
+    offsets = np.square(shifted).sum(axis=1)
+    blurred = np.flatnonzero((squares.max(axis=1) < 1e-12 * offsets) & (width < len(sites)))
+    while len(blurred):
+        near = np.square(queries[blurred] - queries[blurred[0]]).sum(axis=1) <= 1e-6 * offsets[blurred[0]]
+        closest[blurred[near]], squares[blurred[near]] = _closest_sites(queries[blurred[near]], sites, count)
+        blurred = blurred[~near]
+    return closest, squares
 
 
 def _nearest_rows(queries: np.ndarray, sites: pa.Table, count: int) -> pa.Array:
     """For each query, the `count` nearest members of the sites, as a sorted array of (distance, id)."""
-    vectors, width = to_matrix(sites["vector"]), min(count, sites.num_rows)
-    closest = np.concatenate(
-        [
-            np.argpartition(_relative_distances(queries[start : start + 256], vectors), width - 1)[:, :width]
-            for start in range(0, len(queries), 256)
-        ]
-    )
-    distances = np.sqrt(np.square(vectors[closest] - queries[:, None, :]).sum(axis=2)).ravel()
+    closest, squares = _closest_sites(queries, to_matrix(sites["vector"]), count)
+    distances, width = np.sqrt(squares).ravel(), closest.shape[1]
     members = sites["members"].combine_chunks().take(closest.ravel())
     pair, ids = members.value_parent_indices().to_numpy(), members.flatten().to_numpy()
     order = np.lexsort((ids, distances[pair], pair // width))
@@ -62,10 +69,9 @@ def _nearest_pivot(sites: pa.Table, pivots: pa.Table) -> pa.Table:
     """Give each site the `pivot` that is nearest to it; 0 if the draw has left its cell without any."""
     chosen = np.zeros(sites.num_rows, np.int64)
     if sites.num_rows and pivots.num_rows:
-        pivots = pivots.sort_by("site")
-        vectors = to_matrix(pivots["vector"])
-        nearest = in_tiles(lambda tile: _relative_distances(tile, vectors).argmin(axis=1), to_matrix(sites["vector"]))
-        chosen = pivots["site"].to_numpy()[nearest]
+        sites, pivots = sites.sort_by("site"), pivots.sort_by("site")
+        closest, squares = _closest_sites(to_matrix(sites["vector"]), to_matrix(pivots["vector"]), 2)
+        chosen = pivots["site"].to_numpy()[closest[np.arange(len(closest)), squares.argmin(axis=1)]]
     return sites.select(_SITE_COLUMNS).append_column("pivot", pa.array(chosen))
 
 

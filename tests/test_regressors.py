@@ -53,7 +53,7 @@ def test_least_squares_copes_with_dependent_features_and_too_few_rows(spark, tmp
 def least_tube_objective(x: np.ndarray, y: np.ndarray) -> float:
     """The support-vector objective after a long run of the alternating direction method."""
     design, ridge = np.column_stack([x, np.ones(len(x))]), np.diag([1.0] * x.shape[1] + [0.0])
-    solver, outside, pull = np.linalg.solve(ridge / 10 + design.T @ design, design.T), 0 * y, 0 * y
+    solver, outside, pull = np.linalg.pinv(ridge / 10 + design.T @ design) @ design.T, 0 * y, 0 * y
     for _ in range(20_000):
         weights = solver @ (y - outside + pull)
         pushed = y - design @ weights + pull
