@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulcast.functions.draws import SEED, uniform
 from haulcast.functions.values import vector
@@ -115,4 +114,5 @@ def fit_kernel_components(
     chosen = scaler.scale(to_matrix(drawn[0])) if drawn.num_rows else np.zeros((1, len(scaler.features)))
     strengths, directions = np.linalg.eigh(_kernel(chosen, chosen))
     distinct = strengths > 1e-8 * strengths[-1]
-    return _fit(rows, Projection(scaler, landmarks=chosen), directions[:, distinct] / np.sqrt(strengths[distinct]), count)
+    basis = directions[:, distinct] / np.sqrt(strengths[distinct])
+    return _fit(rows, Projection(scaler, landmarks=chosen), basis, count)

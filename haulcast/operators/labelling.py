@@ -14,6 +14,7 @@ from haulcast.operators.merge import first_per_key
 from haulcast.operators.ordered import earlier_max, with_running
 from haulcast.operators.rules import FLEET, FleetLimits, litres_per, passes, plausibility_rules
 from haulcast.schema import CYCLE_KEY, FLAGS, LABEL_KEY, SNAPSHOT_KEY
+from haulcast.session import materialized
 
 # A snapshot that claims more running time than its whole cycle is rejected. A cycle with more rejections than this
 # has an unreliable counter and gives no labels at all.
@@ -87,10 +88,10 @@ class Labeller:
         return labelled.select(*LABEL_COLUMNS, *self._carried)
 
 
-def label(snapshots: DataFrame, cycles: DataFrame, period: Period) -> DataFrame:
-    """Label the snapshots from the eligible ones among `cycles`. Further snapshot columns are carried along."""
+def label(snapshots: DataFrame, eligible: DataFrame, period: Period) -> DataFrame:
+    """Label the snapshots from some eligible cycles. Further snapshot columns are carried along."""
     labeller = Labeller(snapshots, period)
-    return labeller.labels(labeller.retention(eligible_cycles(cycles, period)))
+    return labeller.labels(materialized(labeller.retention(eligible)))
 
 
 def one_label_per_snapshot(labels: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from haulcast.operators.ordered import fold_in_order, number_within
 from haulcast.operators.skew import join_lookup
+from haulcast.session import materialized
 
 FIT_KEY = ("trial_id", "fit_no")
 
@@ -18,7 +19,7 @@ def _epoch_counts(epochs: DataFrame) -> DataFrame:
 
 def tails(log: DataFrame) -> DataFrame:
     """Each fit's last epochs, once for every tail that they fall in."""
-    epochs = log.select(*FIT_KEY, "epoch_no", "loss", "val_loss").distinct()
+    epochs = materialized(log.select(*FIT_KEY, "epoch_no", "loss", "val_loss").distinct())
     numbered = number_within(epochs, FIT_KEY, "epoch_no", "position")
     sizes = [
         F.struct(F.lit(name).alias("tail_name"), F.expr(f"int(n_epochs * {top} div {bottom})").alias("tail_size"))
@@ -56,7 +57,7 @@ def early_stops(log: DataFrame, patience: int, min_gain: float) -> DataFrame:
     An epoch improves only if it beats the last improving one by more than `min_gain`. That mark depends on every
     earlier verdict, so the epochs have to be walked; a running minimum would not do.
     """
-    epochs = log.select(*FIT_KEY, "epoch_no", "val_loss").distinct()
+    epochs = materialized(log.select(*FIT_KEY, "epoch_no", "val_loss").distinct())
     start = F.expr(
         "named_struct('walked', 0L, 'waited', 0, 'best_epoch', bigint(NULL), 'best_val_loss', double(NULL),"
         " 'last_epoch', bigint(NULL))"

@@ -41,8 +41,8 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
 def in_tiles(function: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
     """Apply a row-wise function to tiles of one fixed height.
 
-    BLAS rounds differently for different shapes. With one shape, equal rows give equal results in whichever batch
-    they arrive, and intermediate values stay small enough for the processor's cache.
+    BLAS sums in a different order for different shapes. With one shape, equal rows give equal results in whichever
+    batch they arrive, and intermediate values stay small enough for the processor's cache.
     """
     padded = np.pad(matrix, ((0, -len(matrix) % _TILE_ROWS), (0, 0)))
     return np.concatenate([function(tile) for tile in padded.reshape(-1, _TILE_ROWS, matrix.shape[1])])[: len(matrix)]

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.draws import SEED, uniform
 from haulcast.operators.matrices import to_matrix
-from haulcast.operators.skew import crowded_groups, join_lookup, salted_join
-from haulcast.session import checkpointed
+from haulcast.operators.skew import join_equal_vectors, join_lookup
+from haulcast.session import materialized
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ _MAX_LEVELS = 12
 _AUDITED_SITES = 400
 _FIRST_TREES, _MAX_TREES = 4, 64
 _SITE_COLUMNS = ["cell", "site", "members", "vector"]
+_FOUND = "site long, nearest array<struct<distance: double, id: long>>"
 
 
 def _closest_sites(queries: np.ndarray, sites: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +104,7 @@ def _search_trees(sites: DataFrame, trees: range, count: int, max_cell: int, see
         if large.isEmpty():
             break
         sized = join_lookup(unsettled, large, ["cell"], ["site"], "left")
-        unsettled = checkpointed(_divide(sized.where(F.col("_sites").isNotNull()), len(settled), max_cell, seed))
+        unsettled = materialized(_divide(sized.where(F.col("_sites").isNotNull()), len(settled), max_cell, seed))
         settled.append(sized.where(F.col("_sites").isNull()).drop("_sites"))
 
     def search_cell(cell: pa.Table) -> pa.Table:
@@ -111,7 +112,7 @@ def _search_trees(sites: DataFrame, trees: range, count: int, max_cell: int, see
         return pa.table({"site": cell["site"], "nearest": _nearest_rows(to_matrix(cell["vector"]), cell, count)})
 
     cells = reduce(DataFrame.unionByName, settled, unsettled)
-    return cells.groupBy("cell").applyInArrow(search_cell, "site long, nearest array<struct<distance: double, id: long>>")
+    return cells.groupBy("cell").applyInArrow(search_cell, _FOUND)
 
 
 def _recall(sites: DataFrame, found: DataFrame, count: int, seed: int) -> float:
@@ -123,7 +124,7 @@ def _recall(sites: DataFrame, found: DataFrame, count: int, seed: int) -> float:
         for batch in batches:
             yield pa.record_batch({"site": ids, "nearest": _nearest_rows(queries, pa.table(batch), count)})
 
-    candidates = sites.mapInArrow(search_batches, found.schema).select("site", F.inline("nearest"))
+    candidates = sites.mapInArrow(search_batches, _FOUND).select("site", F.inline("nearest"))
     place = F.row_number().over(Window.partitionBy("site").orderBy("distance", "id"))
     exact = candidates.withColumn("place", place).where(F.col("place") <= count)
     reach = exact.groupBy("site").agg(F.max("distance").alias("reach"), F.count("*").alias("n_true"))
@@ -140,7 +141,7 @@ def _search(sites: DataFrame, count: int, recall: float, max_cell: int, seed: in
     while trees:
         latest = _search_trees(sites, trees, count, max_cell, seed)
         together = latest if found is None else latest.unionByName(found)
-        found = checkpointed(together.groupBy("site").agg(best.alias("nearest")))
+        found = materialized(together.groupBy("site").agg(best.alias("nearest")))
         reached = _recall(sites, found, count, seed)
         log.info("%d trees find %.1f%% of the true neighbours", trees.stop, 100 * reached)
         if reached >= recall and found.where(F.size("nearest") < count).isEmpty():
@@ -162,8 +163,8 @@ def nearest_neighbours(
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     lowest = points.withColumn("place", place).where(F.col("place") <= k + 1)
     sites = lowest.groupBy("vector").agg(F.min("id").alias("site"), F.array_sort(F.collect_list("id")).alias("members"))
-    sites = checkpointed(sites.select("site", "members", "vector"))
+    sites = materialized(sites.select("site", "members", "vector"))
     by_vector = sites.join(_search(sites, k + 1, recall, max_cell, seed), "site").select("vector", "nearest")
-    joined = salted_join(points, by_vector, ["vector"], crowded_groups(points, ["vector"]), ["id"])
+    joined = join_equal_vectors(points, by_vector, "vector", ["id"])
     others = F.filter("nearest", lambda row: row["id"] != F.col("id"))
     return joined.select("id", F.slice(others, 1, k).alias("neighbours"))

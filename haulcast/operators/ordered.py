@@ -14,8 +14,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcast.functions.draws import SEED
 from haulcast.operators.skew import MAX_PIECES, crowded_groups, group_limit, join_on
-from haulcast.session import checkpointed, local_frame
+from haulcast.session import local_frame, materialized
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,11 @@ def _with_slices(rows: DataFrame, crowded: DataFrame, keys: Sequence[str], order
     """Add `_slice`, which rises with the order column in crowded groups and is null in all others."""
     place = F.coalesce(F.col(order).cast("double"), F.lit(math.inf))
     marked = join_on(rows, crowded, keys, "left").withColumn("_place", F.when(F.col("_size").isNotNull(), place))
-    slices = min(math.ceil(crowded.agg(F.sum("_size")).first()[0] / group_limit(rows.sparkSession)), MAX_PIECES)
-    cuts = marked.approxQuantile("_place", [number / slices for number in range(1, slices)], 0.25 / slices)
+    n_crowded = crowded.agg(F.sum("_size")).first()[0]
+    slices = min(math.ceil(n_crowded / group_limit(rows.sparkSession)), MAX_PIECES)
+    # Any cuts give the same result, and a few hundred rows per slice are enough to make them even.
+    probe = marked.select("_place").sample(min(1.0, 200 * slices / n_crowded), seed=SEED)
+    cuts = probe.approxQuantile("_place", [number / slices for number in range(1, slices)], 0.1 / slices)
     slicer = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol="_place", outputCol="_slice")
     return slicer.transform(marked).drop("_size", "_place")
 
@@ -78,12 +82,9 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: str, name: str, ru
     summary = (
         running.summarise(running.value, F.col(order)) if running.summarise else running.accumulate(running.value)
     )
-    carried = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*slice_keys)
-        .agg(summary.alias("_summary"))
-        .select(*slice_keys, running.accumulate(F.col("_summary")).over(_earlier_rows(keys, "_slice")).alias("_carried"))
-    )
+    summaries = sliced.where(F.col("_slice").isNotNull()).groupBy(*slice_keys).agg(summary.alias("_summary"))
+    of_earlier_slices = running.accumulate(F.col("_summary")).over(_earlier_rows(keys, "_slice"))
+    carried = summaries.select(*slice_keys, of_earlier_slices.alias("_carried"))
     within = sliced.withColumn(name, running.accumulate(running.value).over(_earlier_rows(slice_keys, order)))
     whole = join_on(within, carried, slice_keys, "left")
     return whole.withColumn(name, running.combine(F.col("_carried"), F.col(name))).drop("_slice", "_carried")
@@ -97,11 +98,11 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: str, name: str) -
 def number_all(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Add each row's position in the whole table, from 0, and count the rows.
 
-    The table is sorted by ranges and checkpointed, which fixes the ranges. Only one count per partition is collected.
+    The table is sorted by ranges and written out, which fixes the ranges. Only one count per partition is collected.
     """
     columns = [F.asc_nulls_last(column) for column in order]
     ranged = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    ranged = checkpointed(ranged.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    ranged = materialized(ranged.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
     shifts, total = [], 0
     for number, first_id, size in sorted(ranged.groupBy("_range").agg(F.min(name), F.count("*")).collect()):
         shifts.append((number, total - first_id))
@@ -130,14 +131,14 @@ def fold_in_order(
 
     limit = group_limit(rows.sparkSession)
     chunk_no = F.floor(F.col("_position") / limit).alias("_chunk")
-    chunks = checkpointed(number_within(rows, keys, order, "_position").groupBy(*keys, chunk_no).agg(in_order))
+    chunks = materialized(number_within(rows, keys, order, "_position").groupBy(*keys, chunk_no).agg(in_order))
     open_groups = chunks.where(F.col("_chunk") == 0).select(*keys, start.alias("state"))
     closed, number = open_groups.limit(0), 0
     while not open_groups.isEmpty():
         chunk = join_on(open_groups, chunks.where(F.col("_chunk") == number), keys, "left")
         state = F.coalesce(F.aggregate("_rows", F.col("state"), step), "state")
         full = F.coalesce(F.size("_rows") == limit, F.lit(False))
-        walked = checkpointed(chunk.select(*keys, state.alias("state"), full.alias("_full")))
+        walked = materialized(chunk.select(*keys, state.alias("state"), full.alias("_full")))
         goes_on = F.col("_full") & ~finished(F.col("state"))
         closed = closed.unionByName(walked.where(~goes_on).drop("_full"))
         open_groups, number = walked.where(goes_on).drop("_full"), number + 1

@@ -10,7 +10,7 @@ from haulcast.functions.values import quoted, vector
 from haulcast.operators.neighbours import nearest_neighbours
 from haulcast.operators.scaling import statistics
 from haulcast.operators.skew import crowded_groups, salted_join
-from haulcast.session import checkpointed
+from haulcast.session import materialized
 
 NEIGHBOURS = 5
 
@@ -41,7 +41,7 @@ def interpolate(
     columns = [target, *features]
     far_ends = rows.select(F.col("row_id").alias("neighbour_id"), vector(columns).alias("_far"))
     # All copies of a row share the same few neighbours, so the partners can be very unevenly spread.
-    partners = checkpointed(partners)
+    partners = materialized(partners)
     crowded = crowded_groups(partners, ["neighbour_id"])
     pairs = salted_join(rows.join(partners, "row_id"), far_ends, ["neighbour_id"], crowded, ["row_id"])
     values = [

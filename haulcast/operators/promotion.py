@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulcast.operators.metrics import absolute_error, is_real_cycle
 from haulcast.operators.ordered import earlier_min, with_running
+from haulcast.session import materialized
 
 
 def as_recorded(error: Column) -> Column:
@@ -41,7 +42,7 @@ def replay_runs(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     Adds `old_mae`, `n_promotions` and the last `promoted_run_id`.
     """
     passing = decide(candidates, ledger).where(F.col("decision") == "promote").select("model_name", "run_id", "mae")
-    with_bar = with_running(passing, ["model_name"], "run_id", "bar", earlier_min(F.col("mae")))
+    with_bar = with_running(materialized(passing), ["model_name"], "run_id", "bar", earlier_min(F.col("mae")))
     promotions = (
         with_bar.where(F.col("bar").isNull() | (F.col("mae") < F.col("bar")))
         .groupBy("model_name")

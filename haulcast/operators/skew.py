@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.session import materialized
+
 GROUP_LIMIT_SETTING = "spark.haulcast.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
@@ -33,7 +35,7 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on keys in which, as in grouping, nulls equal each other."""
+    """An inner, left or anti join on keys in which, as in grouping, nulls equal each other."""
     twins = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
@@ -50,21 +52,30 @@ def salted_join(
     """`join_on`, with each of the `crowded` groups of `rows` dealt out over several tasks.
 
     Rows go to a piece by the hash of `spread_by`, which should tell them apart; their partners go to every piece.
+    The groups may have been counted by only some of the keys.
     """
     if crowded is None:
         return join_on(rows, others, keys, how)
     needed = F.ceil(F.coalesce("_size", F.lit(1)) / group_limit(rows.sparkSession))
     pieces = F.least(needed, F.lit(MAX_PIECES))
-    dealt = join_on(rows, crowded, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces))
-    copied = join_on(others, crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    counted_by = [key for key in keys if key in crowded.columns]
+    dealt, copied = (join_on(side, crowded, counted_by, "left") for side in (rows, others))
+    dealt = dealt.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces))
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_on(dealt.drop("_size"), copied.drop("_size"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_equal_vectors(rows: DataFrame, others: DataFrame, vector: str, spread_by: Sequence[str]) -> DataFrame:
+    """An inner join on an array column of which `rows` may hold countless copies. Copies are counted by their hash."""
+    rows, others = (side.withColumn("_digest", F.xxhash64(vector)) for side in (rows, others))
+    return salted_join(rows, others, ["_digest", vector], crowded_groups(rows, ["_digest"]), spread_by).drop("_digest")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Attach a few values per group to its rows: by broadcast if the lookup proves small, else by a salted join."""
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS:
-        return join_on(rows, F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), keys, how)
+    lookup = materialized(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return join_on(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, crowded_groups(rows, keys), spread_by, how)

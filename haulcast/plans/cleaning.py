@@ -21,8 +21,8 @@ _VALUES = (TARGET, "prev_quantity", *FLAGS, *MEASURES)
 
 
 def _store_clean_cycles(workspace: Workspace, clock: RunClock) -> DataFrame:
-    cycles = workspace.read("cycle_history", *CYCLE_KEY, *_VALUES)
-    return workspace.table("clean_cycles").replace(clean(cycles, cycle_training_rules(clock.cycles_since)), clock.run_id)
+    cycles = clean(workspace.read("cycle_history", *CYCLE_KEY, *_VALUES), cycle_training_rules(clock.cycles_since))
+    return workspace.table("clean_cycles").replace(cycles, clock.run_id)
 
 
 def _store_clean_snapshots(workspace: Workspace, clock: RunClock) -> DataFrame:

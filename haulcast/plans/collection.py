@@ -120,10 +120,11 @@ def file_slot_delays(
     """Per snapshot file: the instant that its name stands for, and how many rows were over a slot old by then."""
     rows = Workspace(spark, source_dir, store_dir).read("snapshot_files", "file_path", "snap_ts")
     # Trucks report at the same moments, so counting first leaves few names to parse.
-    moments = SNAPSHOTS.with_slots(rows.groupBy("file_path", "snap_ts").count())
+    moments = rows.groupBy("file_path", "snap_ts").count()
     delay = seconds_between(F.col("snap_ts"), F.col("slot_ts"))
     return (
-        moments.withColumn("slot_ts", to_instant(F.col("file_slot"), clock.zone))
+        moments.withColumn("file_slot", SNAPSHOTS.slot_of(F.col("file_path")))
+        .withColumn("slot_ts", to_instant(F.col("file_slot"), clock.zone))
         .groupBy("file_path", "file_slot", "slot_ts")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -148,7 +149,7 @@ def archive_snapshots_by_day(
     """
     workspace = Workspace(spark, source_dir, store_dir)
     snapshots = workspace.read("snapshot_history")
-    # Only the keys go through the sort and its checkpoint, and the hash join spares the wide rows a sort of their own.
+    # Only the keys are sorted and numbered, and the hash join spares the wide rows a sort of their own.
     numbers, _ = number_all(snapshots.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "row_no")
     table = workspace.table("snapshot_archive", Layout("snap_ts", SNAPSHOT_KEY, "day", clock.zone))
     archive = table.replace(join_on(snapshots, numbers.hint("shuffle_hash"), SNAPSHOT_KEY))

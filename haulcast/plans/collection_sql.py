@@ -12,7 +12,8 @@ from haulcast.plans.common_sql import (
 )
 
 _NEW_CYCLES = f"SELECT * FROM {finite('cycle_files')} JOIN {slots('cycles')} USING (file_path)"
-_LATEST_CYCLE = "QUALIFY row_number() OVER (PARTITION BY entity, end_ts ORDER BY file_slot DESC NULLS LAST, line_id) = 1"
+_LATEST_CYCLE = """
+QUALIFY row_number() OVER (PARTITION BY entity, end_ts ORDER BY file_slot DESC NULLS LAST, line_id) = 1"""
 
 MERGED_CYCLE_ROWS = f"""(
 SELECT * FROM ({_NEW_CYCLES} UNION ALL BY NAME SELECT * FROM {finite("cycle_history")}) {_LATEST_CYCLE})"""

@@ -1,14 +1,13 @@
-"""Judging past retraining runs from `holdout_scores`, their test predictions. A *candidate* is a run's model."""
+"""Assessing past retraining runs from `holdout_scores`, their test predictions. A *candidate* is a run's model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulcast.functions.values import vector
 from haulcast.models.schedule import Schedule
 from haulcast.operators import metrics
 from haulcast.operators.promotion import candidate_errors, decide, replay_runs
 from haulcast.operators.quantiles import sketch_quantiles
-from haulcast.operators.skew import crowded_groups, salted_join
+from haulcast.operators.skew import join_equal_vectors
 from haulcast.plans.common import complete_rows
 from haulcast.schema import FEATURES, TARGET
 from haulcast.sources.workspace import Workspace
@@ -64,14 +63,13 @@ def holdout_originals(spark: SparkSession, source_dir: str, store_dir: str | Non
     rows = complete_rows(workspace).select("row_id", "origin", TARGET, vector((TARGET, *FEATURES)).alias("values"))
     cycles, others = rows.where(metrics.is_real_cycle()), rows.where(~metrics.is_real_cycle())
     # A real cycle equals itself, so only the other rows are looked up.
-    crowded = crowded_groups(others, ["values"])
-    twins = salted_join(others, cycles.select("values").distinct(), ["values"], crowded, ["row_id"])
+    twins = join_equal_vectors(others, cycles.select("values").distinct(), "values", ["row_id"])
     tested = workspace.read("holdout_scores", "run_id", "row_id").distinct()
     return tested.join(cycles.unionByName(twins), "row_id").select("run_id", "row_id", "origin", TARGET)
 
 
 def promotion_decisions(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Judge every candidate on its own against its model's limit and the incumbent's recorded error."""
+    """Hold every candidate on its own against its model's limit and the incumbent's recorded error."""
     workspace = Workspace(spark, source_dir, store_dir)
     return decide(candidate_errors(workspace.read("holdout_scores"), CANDIDATE), workspace.read("model_ledger"))
 
@@ -82,6 +80,6 @@ def update_ledger(spark: SparkSession, source_dir: str, store_dir: str | None =
     Logged candidates have no stored weights, so only the recorded errors change, not the versions in production.
     """
     workspace = Workspace(spark, source_dir, store_dir)
-    replayed = replay_runs(candidate_errors(workspace.read("holdout_scores"), CANDIDATE), workspace.read("model_ledger"))
-    ledger = workspace.table("model_ledger").replace(replayed)
+    candidates = candidate_errors(workspace.read("holdout_scores"), CANDIDATE)
+    ledger = workspace.table("model_ledger").replace(replay_runs(candidates, workspace.read("model_ledger")))
     return ledger.select("model_name", "mae_limit", "old_mae", "mae", "n_promotions", "promoted_run_id")

@@ -4,7 +4,8 @@ from haulcast.plans.common_sql import COMPLETE_ROWS, finite
 from haulcast.plans.exploration_sql import histogram
 from haulcast.schema import FEATURES
 
-_ERRORS = "(SELECT *, abs(predicted - actual) AS value FROM holdout_scores WHERE isfinite(actual) AND isfinite(predicted))"
+_ERRORS = """(
+SELECT *, abs(predicted - actual) AS value FROM holdout_scores WHERE isfinite(actual) AND isfinite(predicted))"""
 _CYCLE_ERRORS = f"(SELECT * FROM {_ERRORS} WHERE origin = 'cycle')"
 _ROW_SETS = f"(SELECT *, 'all' AS row_set FROM {_ERRORS} UNION ALL SELECT *, 'cycle' FROM {_CYCLE_ERRORS})"
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from haulcast.clock import SEASON_END, RunClock
 from haulcast.plans.common import with_measure_list
 from haulcast.schema import TABLES
-from haulcast.session import checkpointed
+from haulcast.session import materialized
 from haulcast.sources.folders import Folder
 from haulcast.sources.legacy_text import SPELLINGS, export_problems, parse_exports
 from haulcast.sources.pickled_frames import read_pickled_frames
@@ -45,7 +45,7 @@ def import_serialized_frames(
         Folder(spark, source_dir), in_frames, trusted=trusted, skip_corrupt=skip_corrupt, aliases=SPELLINGS
     )
     if skip_corrupt:
-        rows = checkpointed(rows)
+        rows = materialized(rows)
         workspace.report("corrupt_frames", rows.where(F.col("error").isNotNull()).select("file_path", "error"))
     readable = rows.where(F.col("error").isNull()).select(*declared.names)
     return with_measure_list(workspace.table("imported_cycles").replace(readable))

@@ -23,7 +23,7 @@ from haulcast.operators.quantiles import aggregate_with_quantile
 from haulcast.operators.rules import first_broken, litres_per, plausibility_rules
 from haulcast.plans.common import with_measure_list
 from haulcast.schema import CYCLE_KEY, LABEL_KEY, SNAPSHOT_KEY
-from haulcast.session import checkpointed, concurrently
+from haulcast.session import concurrently, materialized
 from haulcast.sources.histories import CYCLE_HISTORY, SNAPSHOT_HISTORY
 from haulcast.sources.store import Layout
 from haulcast.sources.workspace import Workspace
@@ -32,11 +32,14 @@ from haulcast.sources.workspace import Workspace
 LITRE_TOLERANCE = 1e-6
 
 
+def _eligible(workspace: Workspace, clock: RunClock) -> DataFrame:
+    return eligible_cycles(workspace.read("cycle_history", *CYCLE_COLUMNS), clock.label_period)
+
+
 def store_labels(workspace: Workspace, clock: RunClock, layout: Layout | None = None) -> DataFrame:
     """Label the workspace's histories into `labelled_snapshots`, with `label_retention` and its report beside it."""
     labeller = Labeller(workspace.read("snapshot_history").drop("prediction"), clock.label_period)
-    eligible = eligible_cycles(workspace.read("cycle_history", *CYCLE_COLUMNS), clock.label_period)
-    retention = workspace.table("label_retention").replace(labeller.retention(eligible), clock.run_id)
+    retention = workspace.table("label_retention").replace(labeller.retention(_eligible(workspace, clock)))
     workspace.report("usable_cycle_share", usable_share(retention))
     return workspace.table("labelled_snapshots", layout).replace(labeller.labels(retention), clock.run_id)
 
@@ -59,23 +62,23 @@ def relabel_after_merge(
     The labels are kept by the month in which their cycle ends. Only the months of new cycles, and of cycles that
     contain a new snapshot, are labelled again. Running it again changes nothing.
     """
-    workspace, period = Workspace(spark, source_dir, store_dir), clock.label_period
+    workspace = Workspace(spark, source_dir, store_dir)
     table = workspace.table("labelled_snapshots", Layout("end_ts", SNAPSHOT_KEY))
     if not (table.written_by(clock.run_id) and table.is_divided()):
         store_labels(workspace, clock, table.layout)
 
-    cycles, _ = concurrently(
+    concurrently(
         spark, lambda: CYCLE_HISTORY.collect(workspace, clock), lambda: SNAPSHOT_HISTORY.collect(workspace, clock)
     )
-    eligible = checkpointed(eligible_cycles(cycles, period))
+    eligible = _eligible(workspace, clock)
     new_snapshots = Timeline(SNAPSHOT_HISTORY.arrivals(workspace, clock), "entity", "snap_ts")
     reached = new_snapshots.within(eligible, "start_ts", "end_ts").select("end_ts")
     months = table.parts_of(reached.union(CYCLE_HISTORY.arrivals(workspace, clock).select("end_ts")))
 
     before = table.read(months)
-    labeller = Labeller(workspace.read("snapshot_history").drop("prediction"), period)
-    retention = checkpointed(labeller.retention(eligible.where(table.layout.part().isin(*months))))
-    table.replace(labeller.labels(retention), clock.run_id, months)
+    snapshots = workspace.read("snapshot_history").drop("prediction")
+    labels = label(snapshots, eligible.where(table.layout.part().isin(*months)), clock.label_period)
+    table.replace(labels, clock.run_id, months)
 
     old, new = F.col("old.quantity"), F.col("new.quantity")
     change = (
@@ -96,7 +99,7 @@ def label_repaired_snapshots(
     """Label snapshots after repairing their running time, so that dips and gaps in the counter don't distort labels."""
     workspace = Workspace(spark, source_dir, store_dir)
     repaired = with_repaired_progress(workspace.read("snapshot_history", *SNAPSHOT_COLUMNS))
-    labels = label(repaired, workspace.read("cycle_history", *CYCLE_COLUMNS), clock.label_period)
+    labels = label(materialized(repaired), _eligible(workspace, clock), clock.label_period)
     return labels.select(*LABEL_KEY, "ref_ts", "raw_progress", "progress", "quantity")
 
 
@@ -106,9 +109,9 @@ def live_prediction_error(
     """Per truck, how far the litres predicted live were from the labels that became known after refuelling."""
     workspace = Workspace(spark, source_dir, store_dir)
     snapshots = workspace.read("snapshot_history", *SNAPSHOT_COLUMNS, "prediction")
-    labels = label(snapshots, workspace.read("cycle_history", *CYCLE_COLUMNS), clock.label_period)
+    labels = label(snapshots, _eligible(workspace, clock), clock.label_period)
     errors = one_label_per_snapshot(labels).select("entity", (F.col("prediction") - F.col("quantity")).alias("error"))
-    errors = checkpointed(null_non_finite(errors).dropna()).withColumn("abs_error", F.abs("error"))
+    errors = materialized(null_non_finite(errors).dropna()).withColumn("abs_error", F.abs("error"))
     aggregates = [
         F.count("*").alias("n_rows"),
         F.avg("error").alias("bias"),
@@ -134,14 +137,14 @@ def label_retention(
     """Per eligible cycle, how many of its snapshots labelling keeps and rejects."""
     workspace = Workspace(spark, source_dir, store_dir)
     labeller = Labeller(workspace.read("snapshot_history", *SNAPSHOT_KEY, "progress"), clock.label_period)
-    retention = labeller.retention(eligible_cycles(workspace.read("cycle_history", *CYCLE_COLUMNS), clock.label_period))
+    retention = labeller.retention(_eligible(workspace, clock))
     return retention.select(*CYCLE_KEY, "n_matched", "n_kept", "n_rejected", "kept_pct")
 
 
 def usable_cycle_share(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, clock: RunClock = SEASON_END
 ) -> DataFrame:
-    """The share of eligible cycles that rejected no snapshot. A fall points to trouble with the running-time counters."""
+    """The share of eligible cycles that rejected no snapshot. A fall points to faulty running-time counters."""
     return usable_share(label_retention(spark, source_dir, store_dir, clock))
 
 

@@ -93,7 +93,8 @@ FROM {_CYCLES} WINDOW chain AS (PARTITION BY entity ORDER BY end_ts NULLS LAST)
 PLAUSIBILITY_VERDICTS = f"""
 SELECT entity, end_ts, quantity / nullif(elapsed, 0) AS hourly_rate, quantity / nullif(progress, 0) AS running_rate,
        CASE WHEN (hourly_rate <= 240) IS NOT TRUE THEN 'rate'
-            WHEN ((quantity <= 1500 AND elapsed < 11) OR (quantity > 1500 AND elapsed >= 11)) IS NOT TRUE THEN 'duration'
+            WHEN ((quantity <= 1500 AND elapsed < 11) OR (quantity > 1500 AND elapsed >= 11)) IS NOT TRUE
+                THEN 'duration'
             WHEN (quantity > 1500 OR payload < 4000) IS NOT TRUE THEN 'small_fill_payload'
             WHEN (quantity > 50 AND quantity < 4542) IS NOT TRUE THEN 'quantity'
             WHEN (loaded >= 0) IS NOT TRUE THEN 'loaded'

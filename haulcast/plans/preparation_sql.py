@@ -14,7 +14,8 @@ WHERE quantity IS NOT NULL AND list_count(features) = len(features)
 
 
 def _minmax(name: str) -> str:
-    return f"({name} - min({name}) OVER ()) / coalesce(nullif(max({name}) OVER () - min({name}) OVER (), 0), 1) AS {name}"
+    lo, hi = f"min({name}) OVER ()", f"max({name}) OVER ()"
+    return f"({name} - {lo}) / coalesce(nullif({hi} - {lo}, 0), 1) AS {name}"
 
 
 MINMAX_SCALED = f"SELECT row_id, quantity, {', '.join(map(_minmax, FEATURES))} FROM {finite('feature_rows')}"
@@ -30,6 +31,7 @@ GROUP BY ALL
 
 VALIDATION_TAIL = f"""
 SELECT row_id, split, row_number() OVER (PARTITION BY split ORDER BY row_id) - 1 AS row_no, row_no // 4096 AS batch_no
-FROM (SELECT row_id, if(row_number() OVER (ORDER BY row_id) <= 4 * count(*) OVER () // 5, 'train', 'validation') AS split
+FROM (SELECT row_id,
+             if(row_number() OVER (ORDER BY row_id) <= 4 * count(*) OVER () // 5, 'train', 'validation') AS split
       FROM {COMPLETE_ROWS})
 """

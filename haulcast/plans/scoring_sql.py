@@ -9,7 +9,7 @@ SCALED_INPUTS = """list_transform(features, lambda name, place:
 
 
 def network_outputs(inputs: str) -> str:
-    """Runs stored networks. `inputs` has `item`, `model_name`, `model_version` and the list `signal`, as has the result."""
+    """Runs stored networks. Input and result have `item`, `model_name`, `model_version` and the list `signal`."""
     return f"""(
     WITH RECURSIVE passing AS (
         SELECT item, model_name, model_version, signal, 0 AS depth
@@ -17,7 +17,7 @@ def network_outputs(inputs: str) -> str:
         UNION ALL
         SELECT item, model_name, model_version,
                list_transform(
-                   list_transform(layer.weights, lambda unit, place: layer.bias[place] + list_dot_product(unit, signal)),
+                   list_transform(layer.weights, lambda unit, no: layer.bias[no] + list_dot_product(unit, signal)),
                    lambda z: CASE layer.activation WHEN 'relu' THEN greatest(z, 0)
                                                    WHEN 'sigmoid' THEN 1 / (1 + exp(-z)) ELSE z END),
                depth + 1
@@ -84,7 +84,8 @@ rivals AS (
     FROM model_ledger entry)
 SELECT name AS model_name, candidate_version, incumbent_version, coalesce(candidate.n_rows, 0) AS n_rows,
        candidate.mae AS candidate_mae, incumbent.mae AS incumbent_mae,
-       CASE WHEN incumbent.mae <= candidate.mae THEN 'incumbent' WHEN candidate.n_rows > 0 THEN 'candidate' END AS better
+       CASE WHEN incumbent.mae <= candidate.mae THEN 'incumbent'
+            WHEN candidate.n_rows > 0 THEN 'candidate' END AS better
 FROM rivals
 LEFT JOIN errors candidate ON candidate.model_name = name AND candidate.model_version = candidate_version
 LEFT JOIN errors incumbent ON incumbent.model_name = name AND incumbent.model_version = incumbent_version

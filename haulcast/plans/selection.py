@@ -10,7 +10,7 @@ from haulcast.operators.rules import clean, cycle_training_rules
 from haulcast.operators.scaling import statistics
 from haulcast.operators.splits import BOOSTING_SHARES, side, with_split
 from haulcast.schema import CORE_MEASURES, CYCLE_KEY, FEATURES, FLAGS, TARGET
-from haulcast.session import checkpointed, concurrently, local_frame
+from haulcast.session import concurrently, local_frame, materialized
 from haulcast.sources.workspace import Workspace
 
 CANDIDATES = ("prev_quantity", *FLAGS, *CORE_MEASURES)
@@ -56,7 +56,7 @@ def select_features(
     """
     workspace = Workspace(spark, source_dir, store_dir)
     cycles = workspace.read("cycle_history", *CYCLE_KEY, TARGET, *CANDIDATES)
-    rows = checkpointed(with_split(clean(cycles, cycle_training_rules(clock.cycles_since)), BOOSTING_SHARES, CYCLE_KEY))
+    rows = materialized(with_split(clean(cycles, cycle_training_rules(clock.cycles_since)), BOOSTING_SHARES, CYCLE_KEY))
 
     def rank() -> tuple[dict[str, float], float | None]:
         ranges = statistics(side(rows, "train"), CANDIDATES)
@@ -70,7 +70,7 @@ def select_features(
         return gains, tested.agg(F.avg(F.abs(F.col("predicted") - F.col(TARGET)))).first()[0]
 
     def correlate() -> dict[tuple[str, str], float]:
-        matrix = checkpointed(correlations(rows, CANDIDATES))
+        matrix = materialized(correlations(rows, CANDIDATES))
         workspace.report("correlated_features", ranked_pairs(matrix, threshold).where("is_high").drop("is_high"))
         return as_lookup(matrix)
 

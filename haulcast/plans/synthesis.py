@@ -15,7 +15,7 @@ from haulcast.operators.scaling import statistics
 from haulcast.operators.splits import HOLDOUT_SHARES, side, with_split
 from haulcast.plans.common import as_scored, complete_rows, errors_by_model
 from haulcast.schema import FEATURES, FLAGS, TARGET
-from haulcast.session import checkpointed, concurrently, local_frame
+from haulcast.session import concurrently, local_frame, materialized
 from haulcast.sources.workspace import Workspace
 
 SMALL_LITRES = 2000
@@ -26,7 +26,8 @@ def _is_small(litres: str = TARGET) -> Column:
 
 
 def _small_cycles(workspace: Workspace) -> DataFrame:
-    return complete_rows(workspace).where(_is_small() & is_real_cycle())
+    """The minority. It is a small part of the table and is read several times, so it is set aside first."""
+    return materialized(complete_rows(workspace).where(_is_small() & is_real_cycle()))
 
 
 def _small_rows_and_autoencoder(workspace: Workspace) -> tuple[DataFrame, Autoencoder]:
@@ -84,8 +85,9 @@ def generate_synthetic_rows(
     """Sample new small refuellings from the stored decoder into `decoded_rows`; by default as many as there are."""
     workspace = Workspace(spark, source_dir, store_dir)
     rows, autoencoder = _small_rows_and_autoencoder(workspace)
+    latent = autoencoder.latent_names
     generated = autoencoder.generate(spark, rows.count() if count is None else count, FLAGS, seed)
-    return workspace.table("decoded_rows").replace(generated)
+    return workspace.table("decoded_rows").replace(generated.select("synthetic_no", *latent, TARGET, *FEATURES))
 
 
 def minority_neighbours(
@@ -118,15 +120,16 @@ def oversampling_gain(spark: SparkSession, source_dir: str, store_dir: str | Non
     workspace = Workspace(spark, source_dir, store_dir)
     rows = with_split(complete_rows(workspace), HOLDOUT_SHARES)
     train = side(rows, "train")
-    small = train.where(is_real_cycle() & _is_small())
-    sources = {
-        "real": lambda: train.where(is_real_cycle()),
-        "snapshots": lambda: train.where(F.col("origin") == "snapshot"),
-        "interpolated": lambda: checkpointed(interpolate(small, FEATURES, TARGET, FLAGS)),
-        "decoded": lambda: Autoencoder.load(ModelRegistry(workspace)).generate(spark, small.count(), FLAGS),
-    }
-    real, *extras = concurrently(spark, *(lambda make=make: LeastSquares.of(make(), FEATURES) for make in sources.values()))
-    variants = dict(zip(sources, [real, *map(real.plus, extras)], strict=True))
+    small = materialized(train.where(is_real_cycle() & _is_small()))
+    autoencoder = Autoencoder.load(ModelRegistry(workspace))
+    real, *extras = concurrently(
+        spark,
+        lambda: LeastSquares.of(train.where(is_real_cycle()), FEATURES),
+        lambda: LeastSquares.of(train.where(F.col("origin") == "snapshot"), FEATURES),
+        lambda: LeastSquares.of(materialized(interpolate(small, FEATURES, TARGET, FLAGS)), FEATURES),
+        lambda: LeastSquares.of(autoencoder.generate(spark, small.count(), FLAGS), FEATURES),
+    )
+    variants = dict(zip(("real", "snapshots", "interpolated", "decoded"), [real, *map(real.plus, extras)], strict=True))
     outputs = (problem.solve()[0].prediction().alias(f"predicted_{name}") for name, problem in variants.items())
     scored = workspace.table("oversampling_predictions").replace(as_scored(rows.where(is_real_cycle()), *outputs))
 

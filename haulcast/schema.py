@@ -138,6 +138,19 @@ _LAYER = _struct(
     shape=ArrayType(IntegerType()),
 )
 
+LABELS = _struct(
+    entity=LONG,
+    snap_ts=INSTANT,
+    end_ts=INSTANT,
+    ref_ts=INSTANT,
+    quantity=DOUBLE,
+    prev_quantity=DOUBLE,
+    is_normal=TEXT,
+    prev_normal=TEXT,
+    **dict.fromkeys(MEASURES, DOUBLE),
+)
+
+# The tables of a source folder.
 TABLES = {
     "cycle_history": _struct(**_CYCLE),
     "snapshot_history": _struct(**_SNAPSHOT),

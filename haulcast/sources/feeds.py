@@ -37,9 +37,6 @@ class Feed:
     def _pieces(self) -> list[tuple[str, str | None]]:
         return [(text, part) for text, part, _, _ in Formatter().parse(self.pattern)]
 
-    def _parts(self) -> list[str]:
-        return list(dict.fromkeys(part for _, part in self._pieces() if part))
-
     def regex(self) -> str:
         """Matches proper names: numbers are unpadded, and a part that comes twice is the same both times."""
         regex = ""
@@ -59,18 +56,17 @@ class Feed:
             pieces += [F.lit(text), _TIME_PARTS[part](slot).cast("string")] if part else [F.lit(text)]
         return F.concat(*pieces)
 
-    def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add `file_slot`, the time whose proper name is the row's `file_path`, or null if there is none."""
-        parts, whole_name = self._parts(), rf"^{self.regex()}\z"
-        listed = F.regexp_replace("file_path", whole_name, ",".join(f"${{{part}}}" for part in parts))
-        numbers = F.when(F.col("file_path").rlike(whole_name), F.split(listed, ",").cast("array<int>"))
-        fields = [F.col("_numbers")[parts.index(part)] if part in parts else F.lit(0) for part in _TIME_PARTS]
-        slot = F.when(fields[0] > 0, F.try_make_timestamp_ntz(*fields, F.lit(0)))
-        return rows.withColumn("_numbers", numbers).withColumn("file_slot", slot).drop("_numbers")
+    def slot_of(self, path: Column) -> Column:
+        """The time whose proper name is `path`, or null if there is none."""
+        numbers = {part: f"${{{part}}}" if f"{{{part}}}" in self.pattern else "0" for part in _TIME_PARTS}
+        as_time = "{year}-{month}-{day} {hour}:{minute}:0".format(**numbers)
+        # Any other path matches the second branch, which leaves the numbers empty.
+        return F.regexp_replace(path, rf"(?s)^(?:{self.regex()}\z|.*)", as_time).try_cast("timestamp_ntz")
 
     def on_schedule(self, slot: Column) -> Column:
         """True for slots at which the feed is due."""
-        return (F.hour(slot) * 60 + F.minute(slot)) % (self.step // timedelta(minutes=1)) == 0
+        minutes = F.timestamp_diff("MINUTE", wall_literal(datetime.min), slot)
+        return minutes % (self.step // timedelta(minutes=1)) == 0
 
 
 CYCLES = Feed("cycles", "cycle_files", "{year}/{month}/cycles_{day}-{month}-{year}", timedelta(days=1))

@@ -33,7 +33,7 @@ class LiveHistory:
 
     def start(self, landing: Landing) -> StreamingQuery:
         feed = self._history.feed
-        rows = feed.with_slots(landing.read(self._workspace.spark, feed.table))
+        rows = landing.read(self._workspace.spark, feed.table).withColumn("file_slot", feed.slot_of(F.col("file_path")))
         counted = rows.where(feed.on_schedule(F.col("file_slot"))).drop("file_path")
         return landing.start(counted.writeStream.foreachBatch(self.upsert), self._workspace, self._history.table)
 

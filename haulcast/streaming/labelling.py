@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulcast.clock import Period, RunClock
-from haulcast.operators.labelling import Labeller, eligible_cycles
+from haulcast.operators.labelling import eligible_cycles, label
 from haulcast.operators.merge import first_per_key
 from haulcast.plans.common import with_measure_list
-from haulcast.schema import CYCLE_KEY, TABLES
-from haulcast.session import checkpointed, local_frame
+from haulcast.schema import CYCLE_KEY, LABELS, TABLES
+from haulcast.session import local_frame, materialized
 from haulcast.sources.workspace import Workspace
 from haulcast.streaming.landing import Landing
 
@@ -30,7 +30,7 @@ class LiveLabels:
     ):
         self._workspace, self._period, self._now, self._settling = workspace, period, now, settling
         self._waiting = workspace.table("waiting_cycles")
-        self.labels = workspace.table("live_labels")
+        self._labels = workspace.table("live_labels")
 
     def start(self, landing: Landing) -> StreamingQuery:
         cycles = eligible_cycles(landing.read(self._workspace.spark, "cycle_history"), self._period)
@@ -42,10 +42,10 @@ class LiveLabels:
         settled = F.col("end_ts") <= F.lit(self._now() - self._settling)
         known = self._waiting.read() if self._waiting.exists() else self._no_cycles()
         if arrived is not None:
-            known = checkpointed(first_per_key(known.unionByName(arrived), CYCLE_KEY, known.columns))
+            known = materialized(first_per_key(known.unionByName(arrived), CYCLE_KEY, known.columns))
         due = known.where(settled)
         n_due, *span = due.agg(F.count("*"), F.min(F.unix_micros("start_ts")), F.max(F.unix_micros("end_ts"))).first()
-        if n_due or not self.labels.exists():
+        if n_due:
             self._label(due, *(F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span))
         if n_due or arrived is not None:
             self._waiting.replace(known.where(~settled))
@@ -55,12 +55,15 @@ class LiveLabels:
 
     def _label(self, due: DataFrame, first: Column, last: Column) -> None:
         """The span of the due cycles is pushed down to the scans, so a batch reads only the files of that time."""
-        if self.labels.exists():
-            labelled = self.labels.read().where(F.col("end_ts").between(first, last)).select(*CYCLE_KEY).distinct()
+        if self._labels.exists():
+            labelled = self._labels.read().where(F.col("end_ts").between(first, last)).select(*CYCLE_KEY).distinct()
             due = due.join(labelled, list(CYCLE_KEY), "left_anti")
         snapshots = self._workspace.read("snapshot_history").where(F.col("snap_ts").between(first, last))
-        labeller = Labeller(snapshots.drop("prediction"), self._period)
-        self.labels.append(labeller.labels(labeller.retention(due)))
+        self._labels.append(label(snapshots.drop("prediction"), due, self._period))
+
+    def read(self) -> DataFrame:
+        """All labels so far."""
+        return self._labels.read() if self._labels.exists() else local_frame(self._workspace.spark, [], LABELS)
 
 
 def label_arriving_cycles(
@@ -74,4 +77,4 @@ def label_arriving_cycles(
     live = LiveLabels(Workspace(spark, source_dir, store_dir), period, now)
     live.start(landing).awaitTermination()
     live.advance()
-    return with_measure_list(live.labels.read())
+    return with_measure_list(live.read())

@@ -28,7 +28,7 @@ def _kind(field: pa.Field) -> str:
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [field.name for field in table.schema if not _kind(field).startswith(("double", "list"))]
     return table.sort_by([(name, "ascending") for name in exact])
 
 

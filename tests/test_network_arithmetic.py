@@ -18,7 +18,9 @@ OBJECTIVES = {
     "penalised": Regression(architectures.fuel_network(27, [6, 5, 4]), LITRES, penalised=True),
     "searched": Regression(architectures.normalised(27, [4, 3], ["linear", "relu", "relu"], [0.5, 0.3]), LITRES),
     "convolutional": Regression(architectures.convolutional([2, 3, 4], [5, 3]), LITRES),
-    "variational": Variational(architectures.plain(27, [4], 4), architectures.plain(2, [4], 27, "sigmoid"), (0.4,) * 27),
+    "variational": Variational(
+        architectures.plain(27, [4], 4), architectures.plain(2, [4], 27, "sigmoid"), typical=(0.4,) * 27
+    ),
 }
 
 

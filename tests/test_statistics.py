@@ -59,9 +59,8 @@ def test_ties_and_unknowns_never_promote(spark):
         (299, 300, None): "promote",
         (0.0625, 300, 0.063): "promote",
     }
-    table = local_frame(
-        spark, [(str(no), *case) for no, case in enumerate(cases)], "model_name string, new double, mae_limit double, mae double"
-    )
+    rows = [(str(no), *case) for no, case in enumerate(cases)]
+    table = local_frame(spark, rows, "model_name string, new double, mae_limit double, mae double")
     decisions = decide(table.select("model_name", as_recorded(F.col("new")).alias("mae")), table)
     assert [decision for _, decision in rows_of(decisions, "model_name", "decision")] == list(cases.values())
 

@@ -41,7 +41,8 @@ def test_neighbours_of_a_small_table_are_exact(spark, planted):
 def test_cells_keep_the_recall_among_copies_near_copies_and_outliers(spark, limit_groups):
     limit_groups(200)
     rng = np.random.default_rng(7)
-    vectors = np.vstack([rng.random((1200, 8)), np.full((1000, 8), 0.5), 0.2 + 1e-9 * rng.random((800, 8)), [[1e6] * 8]])
+    scattered, near_copies = rng.random((1200, 8)), 0.2 + 1e-9 * rng.random((800, 8))
+    vectors = np.vstack([scattered, np.full((1000, 8), 0.5), near_copies, [[1e6] * 8]])
     points = local_frame(spark, enumerate(vectors.tolist()), "id long, vector array<double>")
     found = rows_of(nearest_neighbours(points, 5, max_cell=300))
     assert [number for number, _ in found] == list(range(len(vectors)))
@@ -67,7 +68,8 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, planted):
     assert made.index.equals(rows.index) and made.gap.mean() == pytest.approx(0.5, abs=0.04)
     ranks = [(distances[own] < distances[own][other]).sum() for own, other in made.neighbour_id.items()]
     assert set(ranks) == {0, 1, 2, 3, 4}
-    expected = rows[COLUMNS] + made[["gap"]].to_numpy() * (rows.loc[made.neighbour_id, COLUMNS].to_numpy() - rows[COLUMNS])
+    way = rows.loc[made.neighbour_id, COLUMNS].to_numpy() - rows[COLUMNS]
+    expected = rows[COLUMNS] + made[["gap"]].to_numpy() * way
     expected[list(FLAGS)] = rows[list(FLAGS)]
     np.testing.assert_allclose(made[COLUMNS], expected)
 
@@ -83,8 +85,8 @@ def test_the_autoencoder_explains_unseen_rows_better_than_their_mean(spark, plan
     assert (by_mean - result.nll)[result.split == "test"].mean() > 0.3
 
     history = Workspace(spark, planted, store).report_table("autoencoder_history").read().toPandas()
-    assert len(history) == 50
-    assert history.test_loss.iloc[-1] == pytest.approx((result.kl + result.nll)[result.split == "test"].mean(), rel=1e-4)
+    test_loss = (result.kl + result.nll)[result.split == "test"].mean()
+    assert len(history) == 50 and history.test_loss.iloc[-1] == pytest.approx(test_loss, rel=1e-4)
     assert by_row_id(synthesis.encode_latent(spark, planted, store)).loc[rows.index, LATENT].equals(result[LATENT])
 
 
