@@ -202,15 +202,15 @@ class Network:
     def initial(self, rng: np.random.Generator) -> np.ndarray:
         """Random weights for inputs between 0 and 1, or of unit variance.
 
-        A layer that feeds a normalisation starts small: normalising undoes the scale, so each step moves it further.
-        A quarter of its units bend at a random point among the inputs, and the others start switched on everywhere.
-        They pass the signal through the deep network intact, which makes it useful after tens of steps, not hundreds.
+        Normalising undoes the scale of the layer before it, so that scale only sets how far a step moves the layer, and
+        it is the same at any width. A quarter of such a layer's units bend at a random point among the inputs. The
+        others start switched on and pass the signal through intact, so a deep network is useful after tens of steps.
         """
         weights = np.concatenate([values.ravel() for layer in self.layers for values in layer.initial(rng)])
         for parameters, following in zip(self.parameters(weights), self.layers[1:], strict=False):
             if isinstance(following, BatchNorm):
                 kernel, bias = parameters
-                kernel *= 0.25
+                kernel[:] = rng.uniform(-0.07, 0.07, kernel.shape)
                 bias[:] = np.where(np.arange(len(bias)) % 4, 2.0, -(kernel * rng.random(kernel.shape)).sum(axis=0))
         return weights
 

@@ -148,7 +148,7 @@ class ModelRegistry:
             (name, numbers[name], model.features, model.scaler.lo, model.scaler.hi, _layer_rows(model))
             for name, model in models.items()
         ]
-        self._added.append(local_frame(self._workspace.spark, rows, TABLES["model_store"]), run)
+        self._added.append(local_frame(self._workspace.spark, rows, TABLES["model_store"], batch_rows=1), run)
         return numbers
 
     def promote(self, decisions: DataFrame, run: str) -> None:

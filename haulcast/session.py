@@ -67,11 +67,17 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few computed values, such as coefficients. Arrow spares it a pass through Python workers."""
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType, batch_rows: int = 10_000
+) -> DataFrame:
+    """A DataFrame of a few computed values, such as coefficients. Arrow spares it a pass through Python workers.
+
+    A task has to carry its batch with it, so very large rows need a low `batch_rows`.
+    """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(pa.Table.from_batches(table.to_batches(batch_rows)) if records else table, struct)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
