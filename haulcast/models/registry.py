@@ -19,6 +19,7 @@ from haulcast.models.network import Dense, MaxPool, Network, Reshape, RowPairs
 from haulcast.models.scoring import Model
 from haulcast.operators.promotion import apply_decisions
 from haulcast.operators.scaling import Scaler
+from haulcast.operators.sensors import MODEL_NAMES
 from haulcast.schema import TABLES
 from haulcast.session import local_frame
 from haulcast.sources.workspace import Workspace
@@ -126,7 +127,7 @@ class ModelRegistry:
         highest = _highest(self.versions(), names)
         return self.load({name: highest.get(name, 1) for name in names})
 
-    def production(self, names: Collection[str]) -> dict[str, tuple[int, Model]]:
+    def production(self, names: Collection[str] = MODEL_NAMES) -> dict[str, tuple[int, Model]]:
         """Version and model for each of the named models that is in production."""
         entries = self.ledger().where(F.col("model_name").isin(*names) & F.col("model_version").isNotNull())
         numbers = dict(entries.select(*Version._fields).collect())

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import flag, vector
+from haulcast.functions.values import flag, pick, vector
 from haulcast.models.network import Network
 from haulcast.operators.matrices import in_tiles, map_vectors
 from haulcast.operators.scaling import Scaler
@@ -56,7 +56,7 @@ def predictions(models: Sequence[Model]) -> Column:
     def run_all(matrix: np.ndarray) -> np.ndarray:
         return np.hstack([model.run(matrix[:, own]) for model, own in zip(models, places, strict=True)])
 
-    return map_vectors(run_all, vector(names))
+    return map_vectors(run_all, vector(names)) if models else vector([])
 
 
 def score_with_each(rows: DataFrame, models: Sequence[Model], *kept: str | Column) -> DataFrame:
@@ -101,7 +101,7 @@ def estimate_litres(
     versions = [served[mask][0] if mask in served else None for mask in range(len(names))]
     return inputs.withColumn("_sensors", sensors.mask()).select(
         *kept,
-        F.lit(names)[F.col("_sensors")].alias("model_name"),
-        F.lit(versions)[F.col("_sensors")].cast("bigint").alias("model_version"),
+        pick(names, "_sensors").alias("model_name"),
+        pick(versions, "_sensors").cast("bigint").alias("model_version"),
         routed_prediction({mask: model for mask, (_, model) in served.items()}, "_sensors").alias("predicted"),
     )

@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import vector
+from haulcast.functions.values import pick, vector
 from haulcast.operators.matrices import to_matrix
-from haulcast.operators.profiles import column_name
 
 # Two features are redundant from this correlation on.
 REDUNDANT = 0.5
@@ -92,8 +91,8 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = rows.sparkSession.range(width * width).selectExpr(f"int(id div {width}) AS i", f"int(id % {width}) AS j")
     matrix = cells.withColumns({"x": F.least("i", "j"), "y": F.greatest("i", "j")}).join(triangle, ["x", "y"], "left")
     return matrix.select(
-        column_name(columns, "i").alias("var1"),
-        column_name(columns, "j").alias("var2"),
+        pick(columns, "i").alias("var1"),
+        pick(columns, "j").alias("var2"),
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
         "correlation",
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.bins import bin_number
-from haulcast.operators.profiles import column_name, melt
+from haulcast.functions.values import pick
+from haulcast.operators.profiles import melt
 from haulcast.operators.skew import join_lookup
 
 
@@ -51,4 +52,4 @@ def density(rows: DataFrame, features: Sequence[str], target: str, bins: int) ->
         .groupBy("column_no", cell(target).alias("target_bin"), cell("value").alias("feature_bin"))
         .agg(F.count("*").alias("n_rows"), F.avg(target).alias("mean_target"), F.avg("value").alias("mean_feature"))
     )
-    return cells.select(column_name(features).alias("feature"), *cells.columns[1:])
+    return cells.select(pick(features, "column_no").alias("feature"), *cells.columns[1:])

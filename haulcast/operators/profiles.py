@@ -19,10 +19,6 @@ def melt(rows: DataFrame, columns: Sequence[str], *kept: str | Column) -> DataFr
     return rows.select(*kept, F.posexplode(vector(columns)).alias("column_no", "value"))
 
 
-def column_name(columns: Sequence[str], number: str = "column_no") -> Column:
-    return F.lit(list(columns))[F.col(number)]
-
-
 def _for_every_column(summary: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Name the columns of a summary by `column_no`. An empty table still gets one row per column."""
     names = local_frame(summary.sparkSession, enumerate(columns), "column_no int, column_name string")

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ def model_name(sensors: Iterable[str]) -> str:
 
 
 FULL_MODEL = model_name(SENSORS)
+MODEL_NAMES = tuple(model_name(some) for size in range(len(SENSORS)) for some in combinations(SENSORS, size + 1))
 
 
 @dataclass(frozen=True)

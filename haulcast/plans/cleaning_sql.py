@@ -30,9 +30,11 @@ def _earliest(labels: str) -> str:
     return f"(SELECT * FROM {labels} QUALIFY end_ts = min(end_ts) OVER (PARTITION BY entity, snap_ts))"
 
 
+CLEAN_CYCLE_ROWS = _clean(finite("cycle_history"))
+
 CLEAN_CYCLES = f"""
 SELECT entity, end_ts, quantity, prev_quantity, is_normal, prev_normal, {MEASURE_LIST}
-FROM {_clean(finite("cycle_history"))}
+FROM {CLEAN_CYCLE_ROWS}
 """
 
 CLEAN_SNAPSHOTS = f"""

@@ -13,7 +13,7 @@ from haulcast.operators.ordered import number_all
 from haulcast.operators.skew import join_on
 from haulcast.plans.common import with_measure_list
 from haulcast.schema import CYCLE_KEY, SNAPSHOT_KEY, TABLES
-from haulcast.sources.feeds import FEEDS, SNAPSHOTS, STATUS, expected_files
+from haulcast.sources.feeds import CYCLES, FEEDS, SNAPSHOTS, STATUS, Feed, expected_files
 from haulcast.sources.histories import CYCLE_HISTORY, PROVENANCE, SNAPSHOT_HISTORY
 from haulcast.sources.store import Layout
 from haulcast.sources.workspace import Workspace
@@ -79,6 +79,27 @@ def scan_snapshot_grid(
     return with_measure_list(rows.select("line_id", "file_slot", *TABLES["snapshot_history"].names))
 
 
+def _recent_days(workspace: Workspace, feed: Feed, clock: RunClock, skip_corrupt: bool) -> DataFrame:
+    days, file_day = clock.file_slots(feed.step), F.col("file_slot").cast("date")
+    return workspace.arrivals(feed, days, skip_corrupt).select(
+        "line_id",
+        file_day.alias("file_day"),
+        F.datediff(F.lit(days.last.date().isoformat()), file_day).alias("days_back"),
+        *(name for name in TABLES[feed.table].names if name not in ("line_id", "file_path")),
+    )
+
+
+def scan_cycle_days(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    clock: RunClock = SEASON_END,
+    skip_corrupt: bool = False,
+) -> DataFrame:
+    """Every version of every cycle in the last 91 settled daily files, to trace a correction back to its file."""
+    return with_measure_list(_recent_days(Workspace(spark, source_dir, store_dir), CYCLES, clock, skip_corrupt))
+
+
 def scan_status_days(
     spark: SparkSession,
     source_dir: str,
@@ -87,19 +108,7 @@ def scan_status_days(
     skip_corrupt: bool = False,
 ) -> DataFrame:
     """The sensor status reports of the last 91 settled days, with the day and age of each one's file."""
-    days = clock.file_slots(STATUS.step)
-    reports = Workspace(spark, source_dir, store_dir).arrivals(STATUS, days, skip_corrupt)
-    file_day = F.col("file_slot").cast("date")
-    return reports.select(
-        "line_id",
-        file_day.alias("file_day"),
-        F.datediff(F.lit(days.last.date().isoformat()), file_day).alias("days_back"),
-        "entity",
-        "checked_ts",
-        "sensor",
-        "health",
-        "detail",
-    )
+    return _recent_days(Workspace(spark, source_dir, store_dir), STATUS, clock, skip_corrupt)
 
 
 def missing_files_report(

@@ -49,6 +49,10 @@ SELECT line_id, file_slot, {SNAPSHOT_COLUMNS}, {MEASURE_LIST}
 FROM {finite("snapshot_files")} JOIN {slots("snapshots", "2020-02-01", "2020-07-31", 60)} USING (file_path)
 """
 
+_FILE_AGE = "line_id, file_slot::DATE AS file_day, (DATE '2020-05-07' - file_slot::DATE)::INT AS days_back"
+
+RECENT_CYCLE_FILES = f"SELECT {_FILE_AGE}, {CYCLE_COLUMNS}, {MEASURE_LIST} FROM ({_NEW_CYCLES})"
+
 MISSING_FILES = " UNION ALL ".join(
     f"""SELECT '{feed}' AS feed, file_slot, file_path AS expected_path
         FROM {slots(feed)} ANTI JOIN {table} USING (file_path)"""

@@ -2,14 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import vector
+from haulcast.clock import SEASON_END, RunClock
+from haulcast.functions.values import pick, vector
+from haulcast.functions.wallclock import local_day
 from haulcast.models.registry import ModelRegistry, Version, load_models, n_parameters
 from haulcast.models.scoring import estimate_litres, score_with_each
 from haulcast.operators.metrics import absolute_error, is_real_cycle
-from haulcast.operators.profiles import column_name, melt
+from haulcast.operators.profiles import melt
+from haulcast.operators.rules import clean, cycle_training_rules
 from haulcast.operators.scaling import rescale
 from haulcast.operators.sensors import FULL_MODEL, SensorFeatures
 from haulcast.schema import SNAPSHOT_KEY, TARGET
@@ -35,17 +38,40 @@ def score_by_available_sources(spark: SparkSession, source_dir: str, store_dir:
     """Estimate every stored snapshot's litres afresh, with the production model for the sensors that it has."""
     workspace = Workspace(spark, source_dir, store_dir)
     sensors = SensorFeatures.from_table(workspace.read("sensor_columns"))
-    production = ModelRegistry(workspace).production([each.name for each in sensors.combinations()])
+    production = ModelRegistry(workspace).production()
     return estimate_litres(workspace.read("snapshot_history"), sensors, production, *SNAPSHOT_KEY)
 
 
+def production_error_by_month(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, clock: RunClock = SEASON_END
+) -> DataFrame:
+    """Each production model's error on the clean cycles of every local month, beside what the ledger says.
+
+    The gate trusts an error that was recorded at promotion. This shows whether a model still lives up to it.
+    """
+    workspace = Workspace(spark, source_dir, store_dir)
+    registry = ModelRegistry(workspace)
+    production = registry.production()
+    cycles = clean(workspace.read("cycle_history"), cycle_training_rules(clock.cycles_since))
+    month = F.trunc(local_day(F.col("end_ts"), clock.zone), "month").alias("month")
+    scores = score_with_each(cycles, [model for _, model in production.values()], month, F.col(TARGET).alias("actual"))
+    errors = scores.groupBy("model_no", "month").agg(
+        F.count("*").alias("n_rows"),
+        F.avg(F.col("predicted") - F.col("actual")).alias("bias"),
+        F.avg(absolute_error()).alias("mae"),
+    )
+    named = errors.withColumn("model_name", pick(list(production), "model_no")).drop("model_no")
+    recorded = registry.ledger().select("model_name", F.col("mae").alias("ledger_mae"), "mae_limit")
+    return named.join(recorded, "model_name").withColumn("within_limit", F.col("mae") < F.col("mae_limit"))
+
+
 def _errors_on_real_cycles(workspace: Workspace, versions: DataFrame) -> DataFrame:
     """`n_rows`, `mae` and `mse` of each version that can score a real cycle. One scan serves many versions."""
     cycles = workspace.read("feature_rows").where(is_real_cycle() & F.col(TARGET).isNotNull())
     schema = "model_name string, model_version bigint, n_rows bigint, mae double, mse double"
     results = []
     for models in load_models(versions):
-        names, numbers = (F.lit(list(values))[F.col("model_no")] for values in zip(*models, strict=True))
+        names, numbers = (pick(values, "model_no") for values in zip(*models, strict=True))
         errors = (
             score_with_each(cycles, list(models.values()), F.col(TARGET).alias("actual"))
             .groupBy("model_no")
@@ -73,7 +99,7 @@ def compare_with_incumbent(spark: SparkSession, source_dir: str, store_dir: str
     rivals = pairs.withColumn("model_version", F.explode(F.array("candidate_version", "incumbent_version")))
     errors = _errors_on_real_cycles(workspace, versions.join(rivals, _VERSION_KEY, "left_semi"))
 
-    def of(role: str, figure: str):
+    def of(role: str, figure: str) -> Column:
         return F.max(F.when(F.col("model_version") == F.col(f"{role}_version"), F.col(figure)))
 
     compared = (
@@ -106,7 +132,7 @@ def rescale_to_incumbent(
         .where(F.col("value").isNotNull())
         .select(
             "row_id",
-            column_name(features).alias("feature"),
+            pick(features, "column_no").alias("feature"),
             F.col("before")[F.col("column_no")].alias("candidate_scaled"),
             F.col("value").alias("incumbent_scaled"),
         )

@@ -1,5 +1,6 @@
 """What the jobs that use stored networks return, in DuckDB SQL."""
 
+from haulcast.plans.cleaning_sql import CLEAN_CYCLE_ROWS
 from haulcast.plans.common_sql import SENSOR_COMBINATIONS, by_name, finite, flag_number, long_form
 from haulcast.schema import FEATURES
 
@@ -64,6 +65,20 @@ def snapshot_estimates(table: str, kept: str) -> str:
 
 SNAPSHOT_ESTIMATES = snapshot_estimates("snapshot_history", "entity, snap_ts")
 
+_CLEAN_CYCLE_CASES = f"""(
+SELECT item, cells, unnest(versions, recursive := true)
+FROM (SELECT struct_pack(end_ts, quantity) AS item, {CELLS},
+             (SELECT list(struct_pack(model_name, model_version)) FROM model_ledger) AS versions
+      FROM {CLEAN_CYCLE_ROWS}))"""
+
+MONTHLY_PRODUCTION_ERRORS = f"""
+SELECT errors.*, entry.mae AS ledger_mae, mae_limit, errors.mae < mae_limit AS within_limit
+FROM (SELECT model_name, date_trunc('month', timezone('America/Santiago', item.end_ts))::DATE AS month,
+             count(*) AS n_rows, avg(predicted - item.quantity) AS bias, avg(abs(predicted - item.quantity)) AS mae
+      FROM {_predictions(_CLEAN_CYCLE_CASES)} GROUP BY ALL) errors
+JOIN model_ledger entry USING (model_name)
+"""
+
 _REAL_CYCLE_CASES = f"""(
 SELECT item, cells, unnest(versions, recursive := true)
 FROM (SELECT quantity AS item, {CELLS},

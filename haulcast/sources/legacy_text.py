@@ -43,10 +43,12 @@ def _split_lines(files: DataFrame) -> DataFrame:
     )
     keyless = F.col("places.entity").isNull() | F.col("places.end_ts").isNull()
     file_problem = F.when(F.col("body").isNull(), "no body").when(keyless, "header lacks the truck or the time")
-    text = F.when(F.col("file_problem").isNull(), F.regexp_replace("body", r"\r?\n\z", "")).otherwise("")
-    lines = described.withColumn("file_problem", file_problem).select(
-        "file_id", "width", "places", "file_problem", F.posexplode(F.split(text, r"\r?\n")).alias("index", "line")
-    )
+    text = F.when(F.col("file_problem").isNull(), F.replace("body", F.lit("\r\n"), F.lit("\n"))).otherwise("")
+    # What follows the last line break is a line only if it is not empty.
+    n_lines = F.size("pieces") - (F.col("file_problem").isNull() & (F.element_at("pieces", -1) == "")).cast("int")
+    each_line = F.posexplode(F.slice("pieces", 1, n_lines)).alias("index", "line")
+    pieces = described.withColumn("file_problem", file_problem).withColumn("pieces", F.split(text, "\n"))
+    lines = pieces.select("file_id", "width", "places", "file_problem", each_line)
     fields = F.split("line", ",")
     return lines.select(
         "file_id",

@@ -85,6 +85,6 @@ class Workspace:
         log.info("Writing the report %s", table.folder.path)
         return table.replace(rows)
 
-    def report_values(self, name: str, rows: Iterable[Sequence], schema: str) -> None:
+    def report_values(self, name: str, rows: Iterable[Sequence], schema: str) -> DataFrame:
         """Report a few values that a job has at hand, as one file in the given order."""
-        self.report(name, local_frame(self.spark, rows, schema).coalesce(1))
+        return self.report(name, local_frame(self.spark, rows, schema).coalesce(1))

@@ -18,7 +18,7 @@ def score_arriving_snapshots(spark: SparkSession, source_dir: str, store_dir: st
     """
     workspace = Workspace(spark, source_dir, store_dir)
     sensors = SensorFeatures.from_table(workspace.read("sensor_columns"))
-    production = ModelRegistry(workspace).production([each.name for each in sensors.combinations()])
+    production = ModelRegistry(workspace).production()
     scored = estimate_litres(landing.read(spark, "snapshot_files"), sensors, production, "line_id", *SNAPSHOT_KEY)
     path = (workspace.store / "live_predictions").path
     writer = scored.writeStream.format("parquet").option("path", path)

@@ -33,6 +33,7 @@ STATEMENTS = {
     collection.collect_snapshots: collection_sql.MERGED_SNAPSHOTS,
     collection.cycle_merge_changes: collection_sql.CYCLE_MERGE_CHANGES,
     collection.scan_snapshot_grid: collection_sql.HOURLY_SNAPSHOT_FILES,
+    collection.scan_cycle_days: collection_sql.RECENT_CYCLE_FILES,
     collection.missing_files_report: collection_sql.MISSING_FILES,
     collection.file_slot_delays: collection_sql.FILE_SLOT_DELAYS,
     collection.truck_telemetry_gaps: collection_sql.TELEMETRY_GAPS,
@@ -68,6 +69,7 @@ STATEMENTS = {
     tuning.replay_early_stopping: tuning_sql.EARLY_STOPS,
     scoring.score_with_production_model: scoring_sql.PRODUCTION_SCORES,
     scoring.score_by_available_sources: scoring_sql.SNAPSHOT_ESTIMATES,
+    scoring.production_error_by_month: scoring_sql.MONTHLY_PRODUCTION_ERRORS,
     scoring.compare_with_incumbent: scoring_sql.CANDIDATES_AGAINST_INCUMBENTS,
     scoring.rescale_to_incumbent: scoring_sql.RESCALED_CYCLES,
     scoring.model_store_round_trip: scoring_sql.STORED_VERSIONS,

@@ -94,12 +94,18 @@ def test_boosting_stops_early_and_keeps_the_best_trees(spark, planted, store):
     assert np.square(validation.predicted - validation.actual).mean() == pytest.approx(min(curve))
     assert error_ratio(scored) < 0.3
 
-    usage = workspace.report_table("boosting_features").read().toPandas().set_index("feature")
-    assert usage.gain_pct.sum() == pytest.approx(100) and usage.gain_pct[list(FEATURES[1::2])].sum() > 95
     reloaded = TreeModel.load(workspace.store / "boosted_model").transform(complete_rows(workspace), "predicted")
     assert by_row_id(reloaded).predicted.equals(scored.predicted)
 
 
+def test_feature_usage_finds_the_planted_signal(spark, planted, store):
+    usage = regressors.boosted_feature_usage(spark, planted, store, Boosting(max_trees=3)).toPandas()
+    assert list(usage.gain_rank) == list(range(1, 28)) and usage.gain_pct.is_monotonic_decreasing
+    assert usage.gain_pct.sum() == pytest.approx(100) and usage.gain_pct[usage.feature.isin(FEATURES[1::2])].sum() > 95
+    trees = TreeModel.load(Workspace(spark, planted, store).store / "boosted_model").fitted
+    assert trees.totalNumNodes == 2 * usage.n_splits.sum() + trees.getNumTrees
+
+
 def test_every_family_learns_and_is_ranked_on_real_test_cycles(spark, small, store):
     scored = by_row_id(regressors.compare_regressors(spark, small, store, Boosting(max_trees=5)))
     families = ["linear", "tree", "svr", "boosted", "network"]
