@@ -4,7 +4,7 @@ Expressions over dozens of columns are written as one SQL string, which Spark bu
 """
 
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ def vector(names: Iterable[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<double>)")
 
 
-def pick(values: Sequence, number: str) -> Column:
+def pick(values: Iterable, number: str) -> Column:
     """The one among a few constant values that the column `number` counts to, from 0."""
     return F.lit(list(values))[F.col(number)]
 

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOUR_MICROS = 3_600_000_000
 _DAY_FIRST_TIME = r"^\d\d-\d\d-(?!0000)\d{4} \d\d:\d\d:[0-5]\d\z"
 _YEAR_FIRST_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
@@ -18,6 +17,11 @@ def _epoch() -> Column:
     return wall_literal(datetime(1970, 1, 1))
 
 
+def wall_seconds(wall: Column) -> Column:
+    """Exact seconds since the clock showed the start of 1970. `timestamp_diff` would go through the session's zone."""
+    return (wall - _epoch()).cast("decimal(18, 6)")
+
+
 def to_wall_clock(instant: Column, zone: str) -> Column:
     """What a clock in `zone` shows at the instant."""
     in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
@@ -31,12 +35,12 @@ def local_day(instant: Column, zone: str) -> Column:
 def to_instant(wall: Column, zone: str) -> Column:
     """The instant of a wall-clock time. An hour that a clock change repeats or skips is read as standard time."""
 
-    def micros(moment: Column) -> Column:
-        return F.timestamp_diff("MICROSECOND", _epoch(), F.convert_timezone(F.lit(zone), F.lit("UTC"), moment))
+    def seconds(moment: Column) -> Column:
+        return wall_seconds(F.convert_timezone(F.lit(zone), F.lit("UTC"), moment))
 
     # Spark reads a repeated hour as summer time. Stepping back from the hour after it finds the later reading.
-    from_next_hour = micros(wall + F.expr("INTERVAL 1 HOUR")) - _HOUR_MICROS
-    return F.timestamp_micros(F.greatest(micros(wall), from_next_hour))
+    from_next_hour = seconds(wall + F.expr("INTERVAL 1 HOUR")) - 3600
+    return F.timestamp_seconds(F.greatest(seconds(wall), from_next_hour))
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

@@ -14,7 +14,7 @@ from haulcast.models.architectures import plain
 from haulcast.models.objectives import Variational
 from haulcast.models.registry import ModelRegistry
 from haulcast.models.scoring import Model
-from haulcast.models.training import Fit
+from haulcast.models.shards import Fit
 from haulcast.operators.matrices import map_vectors
 from haulcast.operators.scaling import Statistics
 

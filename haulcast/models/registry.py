@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.models.bookkeeping import within_budget
 from haulcast.models.network import Dense, MaxPool, Network, Reshape, RowPairs
 from haulcast.models.scoring import Model
 from haulcast.operators.promotion import apply_decisions
@@ -74,16 +75,8 @@ def _highest(versions: DataFrame, names: Collection[str]) -> dict[str, int]:
 
 def _load_groups(versions: DataFrame) -> list[list[Version]]:
     """Divide versions into groups that may be loaded at once. Spark counts their weights; none is fetched yet."""
-    groups, room = [], 0
-    for name, number, size in sorted(versions.select(*Version._fields, n_parameters()).collect()):
-        if size > MAX_LOADED_PARAMETERS:
-            raise ValueError(f"Version {number} of {name} has {size} weights, too many to load")
-        if size > room:
-            groups.append([])
-            room = MAX_LOADED_PARAMETERS
-        groups[-1].append(Version(name, number))
-        room -= size
-    return groups
+    sizes = sorted(versions.select(*Version._fields, n_parameters()).collect())
+    return within_budget(((Version(name, number), size) for name, number, size in sizes), MAX_LOADED_PARAMETERS)
 
 
 def _fetch(versions: DataFrame, group: Iterable[Version]) -> dict[Version, Model]:

@@ -1,15 +1,19 @@
-"""The space of three-layer architectures that random search draws from."""
+"""Random search over three-layer architectures."""
 
 import math
 import random
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
+from statistics import fmean
 from typing import NamedTuple
 
 from haulcast.functions.draws import SEED
 from haulcast.models.architectures import DROPOUT, normalised
 from haulcast.models.objectives import Regression
 from haulcast.models.schedule import Schedule
-from haulcast.models.training import Fit, Trained
+from haulcast.models.shards import Fit
+from haulcast.models.training import Trained, Trainer
 from haulcast.operators.scaling import Scaler, Spread
 
 # The choices: units of the three layers, activations, and the first layer's dropout.
@@ -17,8 +21,6 @@ UNITS = (range(64, 513, 16), range(32, 257, 16), range(16, 129, 16))
 ACTIVATIONS = ("relu", "linear")
 FIRST_DROPOUTS = (0.1, 0.2, 0.3, 0.4, 0.5)
 
-TRIAL_SCHEMA = "trial_no int, units_1 int, units_2 int, units_3 int, activations string, dropout double"
-
 
 class Trial(NamedTuple):
     """One architecture. `activations` lists those of the three layers and of the output, with commas."""
@@ -31,6 +33,12 @@ class Trial(NamedTuple):
     dropout: float
 
 
+def _lowest_val_loss(fit: Trained) -> float:
+    """Infinite for a fit that was never validated or diverged at once."""
+    losses = (epoch.val_loss for epoch in fit.progress.history)
+    return min((loss for loss in losses if loss is not None and math.isfinite(loss)), default=math.inf)
+
+
 @dataclass(frozen=True)
 class Search:
     """Each of `trials` architectures is fitted `fits` times. Trials train together in waves of `wave`."""
@@ -53,16 +61,21 @@ class Search:
             drawn.setdefault(choice, Trial(len(drawn), *choice))
         return list(drawn.values())
 
-    def fits_of(self, trial: Trial, scaler: Scaler, target: Spread) -> list[Fit]:
+    def _fits_of(self, trial: Trial, scaler: Scaler, target: Spread) -> list[Fit]:
         units, dropouts = (trial.units_1, trial.units_2, trial.units_3), (trial.dropout, DROPOUT, DROPOUT)
         objective = Regression(normalised(len(scaler.features), units, trial.activations.split(","), dropouts), target)
         return [Fit(f"trial_{trial.trial_no}_{no}", objective, scaler, self.seed + no) for no in range(self.fits)]
 
-
-def lowest_val_loss(fit: Trained) -> float | None:
-    """A fit's score; None if it was never validated or diverged at once."""
-    losses = (epoch.val_loss for epoch in fit.progress.history)
-    return min((loss for loss in losses if loss is not None and math.isfinite(loss)), default=None)
+    def try_together(
+        self, trials: Sequence[Trial], trainer: Trainer, scaler: Scaler, target: Spread
+    ) -> list[tuple[float | None, Trained]]:
+        """Per trial, the mean of its fits' lowest validation losses, if any has one, and its best fit."""
+        trained = trainer.train([fit for trial in trials for fit in self._fits_of(trial, scaler, target)])
+        outcomes = []
+        for fits in batched(trained, self.fits):
+            scores = list(filter(math.isfinite, map(_lowest_val_loss, fits)))
+            outcomes.append((fmean(scores) if scores else None, min(fits, key=_lowest_val_loss)))
+        return outcomes
 
 
 QUICK_SEARCH = Search(trials=10, fits=1, schedule=replace(Search.schedule, enough_steps=100))

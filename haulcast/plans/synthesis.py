@@ -52,7 +52,7 @@ def train_autoencoder(
     spreads = statistics(side(rows, "train"), columns)
     # The test rows stand in as validation rows, but an unsteered schedule only reports their loss.
     watched, schedule = rows.replace("test", "validation", "split"), Schedule(epochs, batch_size, steered=False)
-    trainer = Trainer(watched, ["row_id"], spreads[TARGET].count, schedule)
+    trainer = Trainer(watched, ["row_id"], spreads, schedule)
     (trained,) = trainer.train([autoencoder_fit(spreads, columns, hidden, latent)])
     autoencoder = Autoencoder(*trained.model())
     autoencoder.save(ModelRegistry(workspace))

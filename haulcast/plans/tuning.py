@@ -1,17 +1,16 @@
 """Searching for architectures, and learning from the epoch logs of earlier searches."""
 
-import hashlib
-import math
 from dataclasses import replace
 from itertools import batched
-from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.models.bookkeeping import fingerprint
 from haulcast.models.registry import ModelRegistry
 from haulcast.models.scoring import Model
-from haulcast.models.search import QUICK_SEARCH, TRIAL_SCHEMA, Search, lowest_val_loss
+from haulcast.models.search import QUICK_SEARCH, Search, Trial
 from haulcast.models.training import Trainer
 from haulcast.operators import learning_curves
 from haulcast.operators.metrics import is_real_cycle
@@ -25,20 +24,32 @@ from haulcast.sources.workspace import Workspace
 SEARCHED_MODEL = "searched_network"
 REPORTED_TRIALS = 10
 
+_OUTCOME = "units_1 int, units_2 int, units_3 int, activations string, dropout double, val_mse double, test_mse double"
+_RECORD_SCHEMA = f"trial_no int, {_OUTCOME}, model_version bigint"
+_RANKING_SCHEMA = f"trial_no int, trial_rank int, {_OUTCOME}"
 
-def _or_worst(score: float | None) -> float:
-    return math.inf if score is None else score
 
+class _Finished(NamedTuple):
+    """A finished trial. Only one that took the lead has a test error and a stored model."""
 
-def _store_verified(registry: ModelRegistry, model: Model, test: DataFrame) -> tuple[int, float | None]:
-    """Store a model, and return its version and test error once a reloaded copy has given the same error."""
+    trial: Trial
+    val_mse: float | None
+    test_mse: float | None = None
+    model_version: int | None = None
+
+    def standing(self) -> tuple:
+        return self.val_mse is None, self.val_mse, self.trial.trial_no
+
+
+def _store_verified(registry: ModelRegistry, model: Model, test: DataFrame) -> tuple[float | None, int]:
+    """Store a model, and return its test error and version once a reloaded copy has given the same error."""
     versions = registry.add({SEARCHED_MODEL: model})
     both = (model, registry.load(versions)[SEARCHED_MODEL])
     errors = test.select(*((each.prediction() - F.col(TARGET)).alias(f"error{no}") for no, each in enumerate(both)))
     before, after = errors.agg(*(F.avg(F.col(name) ** 2) for name in errors.columns)).first()
     if before != after:
         raise RuntimeError(f"The test error changed from {before} to {after} when the model was reloaded")
-    return versions[SEARCHED_MODEL], after
+    return after, versions[SEARCHED_MODEL]
 
 
 def search_architectures(
@@ -53,39 +64,27 @@ def search_architectures(
     workspace = Workspace(spark, source_dir, store_dir)
     rows = with_split(complete_rows(workspace).where(is_real_cycle()), NETWORK_SHARES)
     spreads = statistics(side(rows, "train"), (TARGET, *FEATURES))
-    scaler, target = spreads.standard_scaler(FEATURES), spreads[TARGET]
-    trainer = Trainer(rows, ["row_id"], target.count, search.schedule)
-
-    conditions = repr((replace(search, trials=0, wave=0), target.count, target.lo, target.hi))
-    record = workspace.table(f"search_trials/{hashlib.sha256(conditions.encode()).hexdigest()[:8]}")
-    finished = record.read().select("trial_no", "val_mse", "test_mse").collect() if record.exists() else []
-    val_mse, test_mse = ({row["trial_no"]: row[name] for row in finished} for name in ("val_mse", "test_mse"))
-
-    def standing(trial_no: int) -> tuple[float, int]:
-        return _or_worst(val_mse[trial_no]), trial_no
-
-    trials = search.draw()
-    for wave in batched([trial for trial in trials if trial.trial_no not in val_mse], search.wave):
-        trained = trainer.train([fit for trial in wave for fit in search.fits_of(trial, scaler, target)])
-        fits = {trial.trial_no: own for trial, own in zip(wave, batched(trained, search.fits), strict=True)}
-        for trial_no, own in fits.items():
-            scores = [score for score in map(lowest_val_loss, own) if score is not None]
-            val_mse[trial_no] = fmean(scores) if scores else None
-        leader, versions = min(val_mse, key=standing), {}
-        if leader in fits:
-            best = min(fits[leader], key=lambda fit: _or_worst(lowest_val_loss(fit))).model()
-            versions[leader], test_mse[leader] = _store_verified(ModelRegistry(workspace), best, side(rows, "test"))
-        results = [(*trial, *(known.get(trial.trial_no) for known in (val_mse, test_mse, versions))) for trial in wave]
-        schema = f"{TRIAL_SCHEMA}, val_mse double, test_mse double, model_version bigint"
-        record.append(local_frame(spark, results, schema).coalesce(1))
+    trainer = Trainer(rows, ["row_id"], spreads, search.schedule)
+    record = workspace.table(f"search_trials/{fingerprint(replace(search, trials=0, wave=0), spreads.signature())}")
+    finished = [_Finished(Trial(*row[:-3]), *row[-3:]) for row in record.read().collect()] if record.exists() else []
+
+    for trials in batched(search.draw()[len(finished) :], search.wave):
+        outcomes = search.try_together(trials, trainer, spreads.standard_scaler(FEATURES), spreads[TARGET])
+        wave = [_Finished(trial, val_mse) for trial, (val_mse, _) in zip(trials, outcomes, strict=True)]
+        leader = min(finished + wave, key=_Finished.standing)
+        if leader in wave:
+            place = wave.index(leader)
+            stored = _store_verified(ModelRegistry(workspace), outcomes[place][1].model(), side(rows, "test"))
+            wave[place] = _Finished(leader.trial, leader.val_mse, *stored)
+        record.append(local_frame(spark, ((*trial, *rest) for trial, *rest in wave), _RECORD_SCHEMA).coalesce(1))
+        finished += wave
 
     ranking = [
-        (trial_no, rank, *shape, val_mse[trial_no], test_mse.get(trial_no) if rank == 1 else None)
-        for rank, (trial_no, *shape) in enumerate(sorted(trials, key=lambda trial: standing(trial.trial_no)), start=1)
+        (each.trial.trial_no, rank, *each.trial[1:], each.val_mse, each.test_mse if rank == 1 else None)
+        for rank, each in enumerate(sorted(finished, key=_Finished.standing), start=1)
     ]
-    schema = TRIAL_SCHEMA.replace(",", ", trial_rank int,", 1) + ", val_mse double, test_mse double"
-    workspace.report_values("best_architectures", ranking[:REPORTED_TRIALS], schema)
-    return local_frame(spark, ranking, schema)
+    workspace.report_values("best_architectures", ranking[:REPORTED_TRIALS], _RANKING_SCHEMA)
+    return local_frame(spark, ranking, _RANKING_SCHEMA)
 
 
 def quick_architecture_search(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

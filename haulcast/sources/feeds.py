@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from haulcast.clock import SlotGrid
 from haulcast.functions.values import null_non_finite
-from haulcast.functions.wallclock import wall_literal
+from haulcast.functions.wallclock import wall_literal, wall_seconds
 from haulcast.operators.skew import MAX_BROADCAST_ROWS
 from haulcast.schema import TABLES
 from haulcast.sources.folders import Folder
@@ -65,8 +65,7 @@ class Feed:
 
     def on_schedule(self, slot: Column) -> Column:
         """True for slots at which the feed is due."""
-        minutes = F.timestamp_diff("MINUTE", wall_literal(datetime.min), slot)
-        return minutes % (self.step // timedelta(minutes=1)) == 0
+        return wall_seconds(slot) % int(self.step.total_seconds()) == 0
 
 
 CYCLES = Feed("cycles", "cycle_files", "{year}/{month}/cycles_{day}-{month}-{year}", timedelta(days=1))

@@ -53,6 +53,15 @@ def store(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def written(spark, monkeypatch) -> list:
+    """The DataFrames that are written during a test, so that their plans can be inspected."""
+    frames, frame_class = [], type(spark.range(0))
+    writer_of = frame_class.write.fget
+    monkeypatch.setattr(frame_class, "write", property(lambda rows: frames.append(rows) or writer_of(rows)))
+    return frames
+
+
 @pytest.fixture
 def limit_groups(spark):
     """A function that lowers the size from which groups count as crowded, for one test."""

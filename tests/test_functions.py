@@ -40,8 +40,9 @@ def test_repeated_and_skipped_hours_are_standard_time(spark):
         datetime(2019, 9, 7, 23, 30): 4,
         datetime(2019, 9, 8, 0, 30): 4,
         datetime(2019, 9, 8, 1, 0): 3,
-        # The session's own zone skips this hour.
+        # The session's own zone skips 02:30 on this day, which is the second time in UTC.
         datetime(2020, 3, 29, 2, 30): 3,
+        datetime(2020, 3, 28, 23, 30, 0, 1): 3,
     }
     found = values(spark, *(wallclock.to_instant(wallclock.wall_literal(wall), ZONE) for wall in hours_behind))
     assert found == tuple(wall.replace(tzinfo=UTC) + timedelta(hours=hours) for wall, hours in hours_behind.items())

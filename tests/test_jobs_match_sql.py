@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is held against that statement."""
+"""Every job whose result SQL can state is held against that statement, and its plans against what cannot scale."""
 
 import pytest
 
@@ -27,6 +27,7 @@ from haulcast.plans import (
     tuning_sql,
 )
 from tests.comparison import assert_matches_sql
+from tests.plan_shapes import assert_scalable
 
 STATEMENTS = {
     collection.collect_cycles: collection_sql.MERGED_CYCLES,
@@ -100,11 +101,15 @@ CROWDED_FROM = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_statement(spark, rough, store, job):
-    assert_matches_sql(job(spark, rough, store), STATEMENTS[job], rough)
+def test_job_matches_its_statement(spark, rough, store, written, job):
+    result = job(spark, rough, store)
+    assert_scalable(*written, result)
+    assert_matches_sql(result, STATEMENTS[job], rough)
 
 
 @pytest.mark.parametrize("job", CROWDED_FROM)
-def test_crowded_groups_change_no_result(spark, rough, store, limit_groups, job):
+def test_crowded_groups_change_no_result(spark, rough, store, written, limit_groups, job):
     limit_groups(CROWDED_FROM[job])
-    assert_matches_sql(job(spark, rough, store), STATEMENTS[job], rough)
+    result = job(spark, rough, store)
+    assert_scalable(*written, result)
+    assert_matches_sql(result, STATEMENTS[job], rough)

@@ -118,5 +118,5 @@ def test_versions_beyond_the_size_bound_are_loaded_in_groups(spark, tiny, monkey
     monkeypatch.setattr(registry_module, "MAX_LOADED_PARAMETERS", 20_000)
     assert_matches_sql(scoring.model_store_round_trip(spark, tiny), STORED_VERSIONS, tiny)
     monkeypatch.setattr(registry_module, "MAX_LOADED_PARAMETERS", 1000)
-    with pytest.raises(ValueError, match="too many to load"):
+    with pytest.raises(ValueError, match="at most 1000 may be sent"):
         scoring.score_with_production_model(spark, tiny)

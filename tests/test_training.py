@@ -32,7 +32,7 @@ def train(spark, planted):
     def run(*seeds: int, partitions: int = 1) -> np.ndarray:
         scaler = spreads.minmax_scaler(FEATURES)
         fits = [replace(recipe, seed=seed).fit(f"seed{seed}", scaler, spreads[TARGET]) for seed in seeds]
-        trainer = Trainer(rows.repartition(partitions), ["row_id"], spreads[TARGET].count, recipe.schedule)
+        trainer = Trainer(rows.repartition(partitions), ["row_id"], spreads, recipe.schedule)
         return np.array([trained.progress.best for trained in trainer.train(fits)])
 
     return run
@@ -45,15 +45,15 @@ def test_weights_depend_neither_on_partitioning_nor_on_company(train):
 
 def test_networks_too_large_to_broadcast_together_take_turns(train, monkeypatch):
     together = train(1, 2)
-    monkeypatch.setattr(training, "MAX_COHORT_BYTES", 200_000)
+    monkeypatch.setattr(training, "MAX_JOINT_WEIGHTS", 10_000)
     assert (train(1, 2) == together).all()
-    monkeypatch.setattr(training, "MAX_COHORT_BYTES", 1000)
-    with pytest.raises(ValueError, match="too many to broadcast"):
+    monkeypatch.setattr(training, "MAX_JOINT_WEIGHTS", 1000)
+    with pytest.raises(ValueError, match="at most 1000 may be sent"):
         train(1)
 
 
 def test_tasks_that_fail_and_run_again_change_nothing(train, monkeypatch):
-    undisturbed, shard_pass = train(1), training._shard_pass
+    undisturbed, shard_pass = train(1), training.shard_pass
 
     def fail_once(*arguments):
         sums = shard_pass(*arguments)
@@ -61,7 +61,7 @@ def test_tasks_that_fail_and_run_again_change_nothing(train, monkeypatch):
             raise ConnectionError("The executor is lost")
         return sums
 
-    monkeypatch.setattr(training, "_shard_pass", fail_once)
+    monkeypatch.setattr(training, "shard_pass", fail_once)
     assert (train(1) == undisturbed).all()
 
 
@@ -79,7 +79,7 @@ def test_a_normalised_network_learns_what_no_line_can(spark, tmp_path):
     spreads = statistics(side(rows, "train"), (TARGET, "t_final"))
     recipe = replace(QUICK_FUEL_NETWORK, schedule=Schedule(epochs=48, batch_size=128), penalised=False)
     fit = recipe.fit("valley", spreads.minmax_scaler(["t_final"]), spreads[TARGET])
-    (trained,) = Trainer(rows, ["row_id"], spreads[TARGET].count, recipe.schedule).train([fit])
+    (trained,) = Trainer(rows, ["row_id"], spreads, recipe.schedule).train([fit])
     assert trained.progress.best_epoch.val_loss < 0.15 * spreads[TARGET].deviation ** 2
 
 
