@@ -19,6 +19,7 @@ class Schedule:
     only reported: all epochs run at one rate and the last weights are kept.
 
     `enough_steps` lowers the number of epochs for larger tables: the epoch that completes that many steps is the last.
+    There are at least two, because shards drift far apart in the first, so that its average is a poor model.
     """
 
     epochs: int = 800
@@ -37,7 +38,9 @@ class Schedule:
             raise ValueError("Training needs at least one epoch and one row per batch")
 
     def epoch_limit(self, steps_per_epoch: int) -> int:
-        return min(self.epochs, math.ceil(self.enough_steps / steps_per_epoch)) if self.enough_steps else self.epochs
+        if self.enough_steps is None:
+            return self.epochs
+        return min(self.epochs, max(2, math.ceil(self.enough_steps / steps_per_epoch)))
 
 
 class Epoch(NamedTuple):

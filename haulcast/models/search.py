@@ -78,4 +78,4 @@ class Search:
         return outcomes
 
 
-QUICK_SEARCH = Search(trials=10, fits=1, schedule=replace(Search.schedule, enough_steps=100))
+QUICK_SEARCH = Search(trials=10, fits=1, schedule=replace(Search.schedule, epochs=12, enough_steps=80))

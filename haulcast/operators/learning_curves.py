@@ -42,8 +42,10 @@ def best_trials(log: DataFrame, count: int) -> DataFrame:
         F.min("fit_no").alias("fit_no"),
         F.min_by("epoch_no", "fit_no").alias("epoch_no"),
     )
-    best = trials.where(F.col("n_fits") > 0).orderBy("val_mse", "trial_id").limit(count)
-    in_order = F.array_sort(F.collect_list(F.struct("val_mse", "trial_id", "n_fits", "fit_no", "epoch_no")))
+    # The last digits of a mean depend on the order of summing, and must not decide a tie.
+    scored = trials.where("n_fits > 0").withColumn("standing", F.format_string("%.12e", "val_mse").cast("double"))
+    best = scored.orderBy("standing", "trial_id").limit(count)
+    in_order = F.array_sort(F.collect_list(F.struct("standing", *trials.columns)))
     ranked = best.agg(in_order.alias("trials")).select(F.posexplode("trials").alias("ahead", "trial"))
     ranked = ranked.select((F.col("ahead") + 1).alias("trial_rank"), "trial.*")
     # Fetching the configurations last keeps them out of the aggregation over the whole log.
