@@ -11,7 +11,7 @@ from haulcast.operators.labelling import one_label_per_snapshot
 from haulcast.operators.merge import union_tagged
 from haulcast.operators.rules import clean, cycle_training_rules, funnel, training_rules
 from haulcast.plans.common import with_measure_list
-from haulcast.plans.labelling import store_labels
+from haulcast.plans.labelling import HISTORIES, store_labels
 from haulcast.schema import CYCLE_KEY, FEATURES, FLAGS, LABEL_KEY, MEASURES, TARGET
 from haulcast.session import concurrently
 from haulcast.sources.histories import CYCLE_HISTORY, SNAPSHOT_HISTORY
@@ -19,15 +19,29 @@ from haulcast.sources.workspace import Workspace
 
 _VALUES = (TARGET, "prev_quantity", *FLAGS, *MEASURES)
 
+# The stored tables that each table is made from.
+_INPUTS = {
+    "cycle_history": (),
+    "snapshot_history": (),
+    "clean_cycles": ("cycle_history",),
+    "labelled_snapshots": HISTORIES,
+    "clean_snapshots": ("labelled_snapshots",),
+    "training_set": ("clean_cycles", "clean_snapshots"),
+}
+
+
+def _store(workspace: Workspace, clock: RunClock, name: str, rows: DataFrame) -> DataFrame:
+    return workspace.table(name).replace(rows, workspace.run_on(clock, _INPUTS[name]))
+
 
 def _store_clean_cycles(workspace: Workspace, clock: RunClock) -> DataFrame:
     cycles = clean(workspace.read("cycle_history", *CYCLE_KEY, *_VALUES), cycle_training_rules(clock.cycles_since))
-    return workspace.table("clean_cycles").replace(cycles, clock.run_id)
+    return _store(workspace, clock, "clean_cycles", cycles)
 
 
 def _store_clean_snapshots(workspace: Workspace, clock: RunClock) -> DataFrame:
     labels = one_label_per_snapshot(workspace.read("labelled_snapshots", *LABEL_KEY, *_VALUES))
-    return workspace.table("clean_snapshots").replace(clean(labels, training_rules()), clock.run_id)
+    return _store(workspace, clock, "clean_snapshots", clean(labels, training_rules()))
 
 
 def _store_training_set(workspace: Workspace, clock: RunClock) -> DataFrame:
@@ -36,7 +50,7 @@ def _store_training_set(workspace: Workspace, clock: RunClock) -> DataFrame:
         return workspace.table(table).read().selectExpr("entity", f"{time} AS row_ts", "end_ts", *values)
 
     origins = {"cycle": examples("clean_cycles", "end_ts"), "snapshot": examples("clean_snapshots", "snap_ts")}
-    return workspace.table("training_set").replace(union_tagged(origins, "origin"), clock.run_id)
+    return _store(workspace, clock, "training_set", union_tagged(origins, "origin"))
 
 
 # Each table on the way to the training set, and the step that stores it. Those in one group are independent.
@@ -97,14 +111,15 @@ def refresh_training_set(
     """Go from raw files to `training_set`: merge, label, clean, and unite real cycles with labelled snapshots.
 
     Every stage is stored. Started again with the same clock and store, it carries on after the last finished stage.
+    A stage counts as finished only while the tables that it was made from are unchanged.
     """
     workspace = Workspace(spark, source_dir, store_dir)
 
     def ensure(name: str, store: Callable[[Workspace, RunClock], DataFrame]) -> None:
-        if not workspace.table(name).written_by(clock.run_id):
+        if not workspace.table(name).written_by(workspace.run_on(clock, _INPUTS[name])):
             store(workspace, clock)
 
     for group in _STAGES:
         concurrently(spark, *(partial(ensure, name, store) for name, store in group.items()))
-    _report_sizes(workspace, "training_set_stages", *(name for group in _STAGES for name in group))
+    _report_sizes(workspace, "training_set_stages", *_INPUTS)
     return workspace.table("training_set").read()

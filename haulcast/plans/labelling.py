@@ -1,5 +1,7 @@
 """Labelling snapshots from the cycles that contain them, and checking how well that goes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,14 @@ from haulcast.plans.common import with_measure_list
 from haulcast.schema import CYCLE_KEY, LABEL_KEY, SNAPSHOT_KEY
 from haulcast.session import concurrently, materialized
 from haulcast.sources.histories import CYCLE_HISTORY, SNAPSHOT_HISTORY
-from haulcast.sources.store import Layout
+from haulcast.sources.store import Layout, StoredTable
 from haulcast.sources.workspace import Workspace
 
 # Litres that differ by no more than this are the same; the rest is rounding.
 LITRE_TOLERANCE = 1e-6
 
+HISTORIES = ("cycle_history", "snapshot_history")
+
 
 def _eligible(workspace: Workspace, clock: RunClock) -> DataFrame:
     return eligible_cycles(workspace.read("cycle_history", *CYCLE_COLUMNS), clock.label_period)
@@ -41,7 +45,8 @@ def store_labels(workspace: Workspace, clock: RunClock, layout: Layout | None =
     labeller = Labeller(workspace.read("snapshot_history").drop("prediction"), clock.label_period)
     retention = workspace.table("label_retention").replace(labeller.retention(_eligible(workspace, clock)))
     workspace.report("usable_cycle_share", usable_share(retention))
-    return workspace.table("labelled_snapshots", layout).replace(labeller.labels(retention), clock.run_id)
+    table = workspace.table("labelled_snapshots", layout)
+    return table.replace(labeller.labels(retention), workspace.run_on(clock, HISTORIES))
 
 
 def label_snapshots(
@@ -54,32 +59,51 @@ def label_snapshots(
     return with_measure_list(store_labels(Workspace(spark, source_dir, store_dir), clock))
 
 
+def _affected_months(workspace: Workspace, clock: RunClock, labels: StoredTable, labelled_until: datetime) -> set[str]:
+    """The months of all cycles that have arrived or settled since, or that contain a snapshot that has."""
+    eligible, since = _eligible(workspace, clock), F.lit(labelled_until)
+    settled = workspace.read("snapshot_history").where(F.col("ref_ts") > since)
+    snapshots = SNAPSHOT_HISTORY.arrivals(workspace, clock).select(*SNAPSHOT_KEY).union(settled.select(*SNAPSHOT_KEY))
+    ends = (
+        Timeline(snapshots, "entity", "snap_ts")
+        .within(eligible, "start_ts", "end_ts")
+        .select("end_ts")
+        .union(CYCLE_HISTORY.arrivals(workspace, clock).select("end_ts"))
+        .union(eligible.where(F.col("end_ts") > since).select("end_ts"))
+    )
+    return labels.parts_of(ends)
+
+
 def relabel_after_merge(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, clock: RunClock = SEASON_END
 ) -> DataFrame:
     """Merge late and corrected files, update `labelled_snapshots`, and list the labels added, changed or removed.
 
-    The labels are kept by the month in which their cycle ends. Only the months of new cycles, and of cycles that
-    contain a new snapshot, are labelled again. Running it again changes nothing.
+    The labels are kept by the month in which their cycle ends, and only the months that the merge or the passing of
+    time can affect are labelled again. If something else has changed the histories since, all months are. Running it
+    again changes nothing.
     """
     workspace = Workspace(spark, source_dir, store_dir)
     table = workspace.table("labelled_snapshots", Layout("end_ts", SNAPSHOT_KEY))
-    if not (table.written_by(clock.run_id) and table.is_divided()):
+    if not table.exists():
         store_labels(workspace, clock, table.layout)
+    labelled_until = datetime.fromisoformat(table.last_run()["settled_until"])
+    in_step = table.last_run()["inputs"] == workspace.run_on(clock, HISTORIES)["inputs"]
 
     concurrently(
         spark, lambda: CYCLE_HISTORY.collect(workspace, clock), lambda: SNAPSHOT_HISTORY.collect(workspace, clock)
     )
-    eligible = _eligible(workspace, clock)
-    new_snapshots = Timeline(SNAPSHOT_HISTORY.arrivals(workspace, clock), "entity", "snap_ts")
-    reached = new_snapshots.within(eligible, "start_ts", "end_ts").select("end_ts")
-    months = table.parts_of(reached.union(CYCLE_HISTORY.arrivals(workspace, clock).select("end_ts")))
-
+    cycles, months = _eligible(workspace, clock), None
+    if in_step and table.is_divided() and labelled_until <= clock.settled_until:
+        months = _affected_months(workspace, clock, table, labelled_until)
+        cycles = cycles.where(table.layout.part().isin(*months))
     before = table.read(months)
-    snapshots = workspace.read("snapshot_history").drop("prediction")
-    labels = label(snapshots, eligible.where(table.layout.part().isin(*months)), clock.label_period)
-    table.replace(labels, clock.run_id, months)
+    labels = label(workspace.read("snapshot_history").drop("prediction"), cycles, clock.label_period)
+    table.replace(labels, workspace.run_on(clock, HISTORIES), months)
+    return _label_changes(before, table.read(months))
+
 
+def _label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old, new = F.col("old.quantity"), F.col("new.quantity")
     change = (
         F.when(F.col("old").isNull(), "added")
@@ -87,7 +111,7 @@ def relabel_after_merge(
         .when((old.isNull() != new.isNull()) | (F.abs(new - old) > LITRE_TOLERANCE), "changed")
     )
     return (
-        pair_versions(before, table.read(months), LABEL_KEY, ["quantity"])
+        pair_versions(before, after, LABEL_KEY, ["quantity"])
         .select(*LABEL_KEY, change.alias("change_kind"), old.alias("old_quantity"), new.alias("new_quantity"))
         .where(F.col("change_kind").isNotNull())
     )

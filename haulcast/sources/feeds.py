@@ -22,12 +22,16 @@ from haulcast.operators.skew import MAX_BROADCAST_ROWS
 from haulcast.schema import TABLES
 from haulcast.sources.folders import Folder
 
+_MAX_PUSHED_MONTHS = 36
 _TIME_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth, "hour": F.hour, "minute": F.minute}
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of dated file: the table that declares its columns, the pattern of its names and their rhythm."""
+    """One kind of dated file: the table that declares its columns, the pattern of its names and their rhythm.
+
+    Every pattern begins with a folder for the year and one for the month.
+    """
 
     name: str
     table: str
@@ -86,6 +90,10 @@ def expected_files(spark: SparkSession, feed: Feed, slots: SlotGrid) -> DataFram
 def rows_in_slots(rows: DataFrame, feed: Feed, slots: SlotGrid) -> DataFrame:
     """The rows of a landing table that came in a file of one of the slots, with that `file_slot`."""
     expected = expected_files(rows.sparkSession, feed, slots)
+    # Parquet can skip row groups by prefix, which spares reading the years of files before the slots.
+    months = range(slots.first.year * 12 + slots.first.month - 1, slots.last.year * 12 + slots.last.month)
+    if 0 < len(months) <= _MAX_PUSHED_MONTHS:
+        rows = rows.where(" OR ".join(f"file_path LIKE '{month // 12}/{month % 12 + 1}/%'" for month in months))
     return rows.join(F.broadcast(expected) if len(slots) <= MAX_BROADCAST_ROWS else expected, "file_path")
 
 

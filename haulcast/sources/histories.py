@@ -10,7 +10,7 @@ from haulcast.clock import RunClock
 from haulcast.operators.merge import upsert
 from haulcast.schema import CYCLE_KEY, SNAPSHOT_KEY
 from haulcast.sources.feeds import CYCLES, SNAPSHOTS, Feed
-from haulcast.sources.store import Layout
+from haulcast.sources.store import Layout, Run
 from haulcast.sources.workspace import Workspace
 
 # A stored row remembers the file and line that it came from. Both are null for rows of the source history.
@@ -41,7 +41,7 @@ class History:
         workspace: Workspace,
         new: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
-        run: str | None = None,
+        run: Run | None = None,
     ) -> DataFrame:
         """Store `merge(new, history)` and return it.
 
@@ -56,7 +56,7 @@ class History:
 
     def collect(self, workspace: Workspace, clock: RunClock) -> DataFrame:
         """Merge the run's files into the stored history."""
-        return self.update(workspace, self.arrivals(workspace, clock), self.merged, clock.run_id)
+        return self.update(workspace, self.arrivals(workspace, clock), self.merged, workspace.run_on(clock, ()))
 
 
 # A later file corrects a cycle. A snapshot is a record of its moment, so its first report stands.

@@ -7,6 +7,7 @@ that make up the table. Nothing is ever deleted.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from haulcast.functions.wallclock import local_day
 from haulcast.sources.folders import Folder
 
+# What a write records of the work that made it: a name, or a dictionary of JSON values.
+type Run = str | dict
+
 _CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
 
 
@@ -31,8 +35,15 @@ class Commits:
         return f"data/{uuid.uuid4().hex}"
 
     def latest(self) -> dict | None:
-        names = self._log.names()
-        return json.loads(self._log.read_bytes(names[-1])) if names else None
+        # A stream commits all day, so the gapless numbers are searched rather than listed.
+        def is_free(number: int) -> bool:
+            return not (self._log / f"{number:010d}.json").exists()
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        number = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+        return json.loads(self._log.read_bytes(f"{number:010d}.json")) if number else None
 
     def commit(self, after: dict | None, **facts) -> None:
         """Publish the successor of commit `after`. Fails if another run has done so in the meantime."""
@@ -67,12 +78,18 @@ class StoredTable:
         self._options = _CSV_OPTIONS if file_format == "csv" else {}
         self._commits = Commits(folder)
 
+    def version(self) -> int:
+        """The number of writes so far."""
+        return (self._commits.latest() or {}).get("number", 0)
+
     def exists(self) -> bool:
-        return self._commits.latest() is not None
+        return self.version() > 0
 
-    def written_by(self, run: str) -> bool:
-        latest = self._commits.latest()
-        return latest is not None and latest["run"] == run
+    def last_run(self) -> Run | None:
+        return (self._commits.latest() or {}).get("run")
+
+    def written_by(self, run: Run) -> bool:
+        return self.last_run() == run
 
     def is_divided(self) -> bool:
         """Whether the stored rows lie in parts, as reading or replacing single parts requires."""
@@ -94,7 +111,7 @@ class StoredTable:
         """The parts that `rows` belong in: one short name per day or month."""
         return {part for (part,) in rows.select(self.layout.part()).distinct().collect()}
 
-    def replace(self, rows: DataFrame, run: str | None = None, parts: Collection[str] | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, run: Run | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """Let `rows` take the place of the whole table, or only of the given parts. Returns the new table."""
         latest = self._commits.latest()
         untouched = {}
@@ -103,7 +120,7 @@ class StoredTable:
         self._write(rows, run, latest, untouched)
         return self.read()
 
-    def append(self, rows: DataFrame, run: str | None = None) -> None:
+    def append(self, rows: DataFrame, run: Run | None = None) -> None:
         latest = self._commits.latest()
         self._write(rows, run, latest, latest["folders"] if latest else {})
 
@@ -117,7 +134,7 @@ class StoredTable:
         latest = self._commits.latest()
         return [(self.folder / name).path for name in latest["folders"]] if latest else []
 
-    def _write(self, rows: DataFrame, run: str | None, after: dict | None, kept: dict[str, str | None]) -> None:
+    def _write(self, rows: DataFrame, run: Run | None, after: dict | None, kept: dict[str, str | None]) -> None:
         name = self._commits.new_data_folder()
         target = self.folder / name
         if self.layout is None:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from haulcast.clock import SlotGrid
+from haulcast.clock import RunClock, SlotGrid
 from haulcast.functions.values import all_present
 from haulcast.schema import TABLES
 from haulcast.session import keep_generated_code_compilable, local_frame, scratch_folder
@@ -68,6 +68,11 @@ class Workspace:
         names = files_present(self._source / feed.table, feed, slots)
         return local_frame(self.spark, zip(names), "file_path string")
 
+    def run_on(self, clock: RunClock, inputs: Iterable[str]) -> dict:
+        """Describes a run over the present versions of some tables. A table made by it is stale once they change."""
+        versions = {name: self.table(name).version() for name in inputs}
+        return {"run_id": clock.run_id, "settled_until": clock.settled_until.isoformat(), "inputs": versions}
+
     def stage(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store `build()` as a table and return it, unless this run has done so before it was stopped."""
         table = self.table(name)

@@ -3,7 +3,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from haulcast.clock import SEASON_END
+from haulcast.clock import RunClock
 from haulcast.plans import cleaning, labelling
 from haulcast.plans.cleaning_sql import TRAINING_SET
 from haulcast.plans.common import with_measure_list
@@ -112,16 +112,32 @@ def test_relabelling_adds_changes_and_removes_labels_once(spark, tmp_path, store
     assert_same_rows(updated, labelling.label_snapshots(spark, source, store).toArrow())
 
 
+def test_a_later_relabelling_adds_what_has_settled_since(spark, tmp_path, store):
+    cycles = [cycle(1, -2000, -1990), cycle(2, -1000, -990), cycle(3, 0, 10)]
+    # The second truck's snapshot wrongly names a refuelling that is still to come.
+    snapshots = [snapshot(1, -1995, 4.0, ref_ts=hour(-2000)), snapshot(2, -995, 4.0), snapshot(3, 5, 4.0)]
+    source = write_source(tmp_path, cycle_history=cycles, snapshot_history=snapshots)
+    table = Workspace(spark, source, store).table("labelled_snapshots")
+    assert labelling.relabel_after_merge(spark, source, store, RunClock(hour(0))).count() == 0
+    (december,) = table.data_folders()
+
+    changes = labelling.relabel_after_merge(spark, source, store, RunClock(hour(100)))
+    assert rows_of(changes, "entity", "change_kind") == [(2, "added"), (3, "added")]
+    assert december in table.data_folders() and table.read().count() == 3
+
+
 def test_a_stopped_refresh_carries_on_after_its_finished_stages(spark, tiny, store, monkeypatch):
     def stop(labels):
         raise InterruptedError
 
+    # Labels from before the merge must not be mistaken for a finished stage.
+    labelling.label_snapshots(spark, tiny, store)
     workspace = Workspace(spark, tiny, store)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(cleaning, "one_label_per_snapshot", stop)
         cleaning.refresh_training_set(spark, tiny, store)
     finished = ("cycle_history", "snapshot_history", "labelled_snapshots", "clean_cycles")
-    assert all(workspace.table(name).written_by(SEASON_END.run_id) for name in finished)
+    assert all(workspace.table(name).exists() for name in finished)
     folders = [workspace.table(name).data_folders() for name in finished]
 
     training_set = cleaning.refresh_training_set(spark, tiny, store)

@@ -64,6 +64,13 @@ def test_the_later_of_two_competing_commits_fails(spark, store):
     assert commits.latest()["writer"] == "first"
 
 
+def test_the_latest_commit_is_found_among_any_number(spark, store):
+    commits = Commits(Folder(spark, store))
+    for number in range(1, 11):
+        commits.commit(commits.latest())
+        assert commits.latest() == {"number": number}
+
+
 def test_a_report_is_one_ordered_csv_file_with_a_header(spark, store):
     workspace = Workspace(spark, store, store)
     workspace.report_values("ranking", [("b, c", 2.5), ("a", None)], "feature string, importance double")

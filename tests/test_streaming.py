@@ -7,9 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from haulcast.clock import SEASON_END
 from haulcast.plans.scoring_sql import snapshot_estimates
+from haulcast.sources.histories import CYCLE_HISTORY
 from haulcast.sources.store import StoredTable
 from haulcast.sources.workspace import Workspace
-from haulcast.streaming.ingest import ingest_cycles, ingest_snapshots
+from haulcast.streaming.ingest import LiveHistory, ingest_cycles, ingest_snapshots
 from haulcast.streaming.labelling import label_arriving_cycles
 from haulcast.streaming.landing import Landing
 from haulcast.streaming.scoring import score_arriving_snapshots
@@ -57,6 +58,20 @@ def test_snapshots_are_current_before_they_are_folded(spark, tmp_path, store, la
     assert not Workspace(spark, source, store).table("snapshot_history").exists()
 
 
+def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, store, landing):
+    live = LiveHistory(Workspace(spark, write_source(tmp_path, cycle_history=[]), store), CYCLE_HISTORY, fold_every=9)
+    query = live.start(Landing(landing.path, poll="200 milliseconds"))
+    try:
+        write_table(tmp_path / "upload", "cycle_files", [cycle(1, 0, 10, file_path="2020/3/cycles_1-3-2020")])
+        Path(landing.path, "first.parquet").hardlink_to(tmp_path / "upload")
+        # The first wait may end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert query.isActive and rows_of(live.read(), "entity") == [(1,)]
+    finally:
+        query.stop()
+
+
 def test_cycles_wait_three_days_and_are_labelled_once(spark, tmp_path, store, landing, monkeypatch):
     source = write_source(tmp_path, snapshot_history=[snapshot(1, 5, 4.0), snapshot(2, 25, 2.0)])
     cycles = [cycle(1, 0, 10), cycle(2, 20, 30)]
