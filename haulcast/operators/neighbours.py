@@ -8,6 +8,7 @@ that fit in one cell are searched exactly.
 
 import logging
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -57,6 +58,7 @@ def _nearest_rows(queries: np.ndarray, sites: pa.Table, count: int) -> pa.Array:
     """For each query, the `count` nearest members of the sites, as a sorted array of (distance, id)."""
     closest, squares = _closest_sites(queries, to_matrix(sites["vector"]), count)
     distances, width = np.sqrt(squares).ravel(), closest.shape[1]
+    # Each pair of query and close site stands for all of that site's members. Of these, each query keeps the first.
     members = sites["members"].combine_chunks().take(closest.ravel())
     pair, ids = members.value_parent_indices().to_numpy(), members.flatten().to_numpy()
     order = np.lexsort((ids, distances[pair], pair // width))
@@ -83,6 +85,7 @@ def _divide(sites: DataFrame, level: int, max_cell: int, seed: int) -> DataFrame
         assigned = sites.withColumn("pivot", F.pmod(F.xxhash64("cell", "site"), wanted))
     else:
         tasks = F.ceil(F.col("_sites") / _ASSIGNMENT_SITES)
+        # The aliases give the pivots columns of their own, which Spark needs to cogroup a table with itself.
         pivots = sites.where(uniform(seed, "pivot", "cell", "site") * F.col("_sites") < wanted).select(
             F.col("cell").alias("cell"),
             F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"),
@@ -120,7 +123,7 @@ def _recall(sites: DataFrame, found: DataFrame, count: int, seed: int) -> float:
     sample = sites.orderBy(uniform(seed, "audit", "site")).limit(_AUDITED_SITES).toArrow()
     ids, queries = sample["site"].to_numpy(), to_matrix(sample["vector"])
 
-    def search_batches(batches):
+    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"site": ids, "nearest": _nearest_rows(queries, pa.table(batch), count)})
 
@@ -134,6 +137,7 @@ def _recall(sites: DataFrame, found: DataFrame, count: int, seed: int) -> float:
 
 
 def _search(sites: DataFrame, count: int, recall: float, max_cell: int, seed: int) -> DataFrame:
+    """The `nearest` rows of each site, from as many trees as the recall takes."""
     if sites.count() <= max_cell:
         return _search_trees(sites, range(1), count, max_cell, seed)
     best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, count)

@@ -16,6 +16,24 @@ from haulcast.session import local_frame, materialized
 from haulcast.sources.workspace import Workspace
 from haulcast.streaming.landing import Landing
 
+# Nearly all cycles of a batch begin within this time before its last one ends.
+RECENT = timedelta(days=7)
+_MAX_LISTED_TRUCKS = 1000
+
+
+def _in_reach(due: DataFrame, first: Column, last: Column) -> Column:
+    """A condition that holds for all snapshots that the cycles contain, and that Parquet can skip files by.
+
+    One late cycle, or one with a faulty start, would stretch the span over the whole history, so the trucks with such
+    cycles are named instead, unless they are too many.
+    """
+    recently = last - F.lit(RECENT)
+    stragglers = due.where(F.col("start_ts") < recently).select("entity").distinct().take(_MAX_LISTED_TRUCKS + 1)
+    in_span = F.col("snap_ts").between(first, last)
+    if len(stragglers) > _MAX_LISTED_TRUCKS:
+        return in_span
+    return in_span & ((F.col("snap_ts") >= recently) | F.col("entity").isin([entity for (entity,) in stragglers]))
+
 
 class LiveLabels:
     """Labels the snapshot history from a stream of cycles, into the table `live_labels`.
@@ -54,11 +72,11 @@ class LiveLabels:
         return eligible_cycles(local_frame(self._workspace.spark, [], TABLES["cycle_history"]), self._period)
 
     def _label(self, due: DataFrame, first: Column, last: Column) -> None:
-        """The span of the due cycles is pushed down to the scans, so a batch reads only the files of that time."""
+        in_reach = _in_reach(due, first, last)
         if self._labels.exists():
-            labelled = self._labels.read().where(F.col("end_ts").between(first, last)).select(*CYCLE_KEY).distinct()
+            labelled = self._labels.read().where(in_reach).select(*CYCLE_KEY).distinct()
             due = due.join(labelled, list(CYCLE_KEY), "left_anti")
-        snapshots = self._workspace.read("snapshot_history").where(F.col("snap_ts").between(first, last))
+        snapshots = self._workspace.read("snapshot_history").where(in_reach)
         self._labels.append(label(snapshots.drop("prediction"), due, self._period))
 
     def read(self) -> DataFrame:

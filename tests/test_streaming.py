@@ -90,6 +90,14 @@ def test_cycles_wait_three_days_and_are_labelled_once(spark, tmp_path, store, la
     assert labels_at(102) == [(1, 500), (2, 250)]
 
 
+def test_late_and_overlong_cycles_find_their_old_snapshots(spark, tmp_path, store, landing):
+    source = write_source(tmp_path, snapshot_history=[snapshot(entity, -995, 4.0) for entity in (1, 2, 3)])
+    cycles = [cycle(1, -1000, -990), cycle(2, -400_000, 10), cycle(3, 0, 10), cycle(None, -1000, 0)]
+    write_table(Path(landing.path, "cycles.parquet"), "cycle_history", cycles)
+    labels = label_arriving_cycles(spark, source, store, landing, SEASON_END.label_period, lambda: hour(100))
+    assert rows_of(labels, "entity", "quantity") == [(1, 500), (2, 500)]
+
+
 def test_every_arriving_snapshot_is_scored_once_across_restarts(spark, tiny, store, landing):
     rows = pq.read_table(f"{tiny}/snapshot_files.parquet")
     for number, delivery in enumerate([rows[100:], rows[:100]]):
