@@ -32,6 +32,8 @@ class Learning:
 
 @dataclass(frozen=True)
 class Dense:
+    """Its parameters are a kernel of inputs by units, and a bias."""
+
     inputs: int
     units: int
     activation: str
@@ -109,6 +111,8 @@ class _Weightless:
 
 @dataclass(frozen=True)
 class Dropout(_Weightless):
+    """Switches off a random share of the units while the network learns."""
+
     rate: float
 
     def forward(self, parameters, x, learning):
@@ -183,6 +187,8 @@ class MaxPool(_Weightless):
 
 @dataclass(frozen=True)
 class Network:
+    """Layers in sequence. It holds no weights, so one network serves many fits."""
+
     layers: tuple
 
     @property

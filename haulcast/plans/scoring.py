@@ -60,7 +60,7 @@ def production_error_by_month(
         F.avg(F.col("predicted") - F.col("actual")).alias("bias"),
         F.avg(absolute_error()).alias("mae"),
     )
-    named = errors.withColumn("model_name", pick(list(production), "model_no")).drop("model_no")
+    named = errors.withColumn("model_name", pick(production, "model_no").cast("string")).drop("model_no")
     recorded = registry.ledger().select("model_name", F.col("mae").alias("ledger_mae"), "mae_limit")
     return named.join(recorded, "model_name").withColumn("within_limit", F.col("mae") < F.col("mae_limit"))
 

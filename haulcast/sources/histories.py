@@ -19,6 +19,8 @@ PROVENANCE = ("file_slot", "line_id")
 
 @dataclass(frozen=True)
 class History:
+    """A table with one row per `key`, a truck and a time, and the feed that supplies it."""
+
     table: str
     feed: Feed
     key: tuple[str, ...]

@@ -10,15 +10,14 @@ from haulcast.models.recipes import QUICK_FUEL_NETWORK
 from haulcast.models.registry import ModelRegistry
 from haulcast.models.training import Trainer
 from haulcast.operators.sensors import FULL_MODEL
-from haulcast.plans import retraining, scoring
+from haulcast.plans import networks, retraining, scoring, scoring_sql
 from haulcast.plans.cleaning_sql import TRAINING_SET
-from haulcast.plans.scoring_sql import STORED_VERSIONS
 from haulcast.schema import FEATURES, TARGET
 from haulcast.sources.store import Commits
 from haulcast.sources.tables import MissingColumnsError
 from haulcast.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql, by_row_id, error_ratio, rows_of, run_sql
-from tests.sample_data import complete_feature_rows, planted_rows, write_source
+from tests.sample_data import complete_feature_rows, cycle, planted_rows, snapshot, write_source
 
 LEDGER = [
     dict(model_name="modelo_gps", mae_limit=500, model_version=1, mae=400),
@@ -101,6 +100,24 @@ def test_the_periodic_run_goes_from_files_to_the_ledger(spark, small, store):
     np.testing.assert_array_equal(ledger.mae[result.index], result.ledger_mae)
 
 
+def test_a_fleet_without_any_promoted_model(spark, tiny, tmp_path, store):
+    ledger = [dict(model_name=FULL_MODEL, mae_limit=500)]
+    histories = dict(snapshot_history=[snapshot(1, 0, 1.0)], cycle_history=[cycle(1, 0, 10)])
+    source = write_source(tmp_path, tiny, model_ledger=ledger, feature_rows=planted_rows(600), **histories)
+    for job, statement in {
+        scoring.score_with_production_model: scoring_sql.PRODUCTION_SCORES,
+        scoring.score_by_available_sources: scoring_sql.SNAPSHOT_ESTIMATES,
+        scoring.production_error_by_month: scoring_sql.MONTHLY_PRODUCTION_ERRORS,
+        scoring.compare_with_incumbent: scoring_sql.CANDIDATES_AGAINST_INCUMBENTS,
+        scoring.rescale_to_incumbent: scoring_sql.RESCALED_CYCLES,
+    }.items():
+        assert_matches_sql(job(spark, source), statement, source)
+    assert networks.continue_network_training(spark, source).count() == 0
+
+    assert by_row_id(retraining.quick_retrain_and_promote(spark, source, store)).incumbent_predicted.isna().all()
+    assert list(ModelRegistry(Workspace(spark, source, store)).production()) == [FULL_MODEL]
+
+
 def test_a_half_written_version_is_never_loaded(spark, tiny, store, monkeypatch):
     registry = ModelRegistry(Workspace(spark, tiny, store))
     model = registry.latest([FULL_MODEL])[FULL_MODEL]
@@ -116,7 +133,7 @@ def test_a_half_written_version_is_never_loaded(spark, tiny, store, monkeypatch)
 
 def test_versions_beyond_the_size_bound_are_loaded_in_groups(spark, tiny, monkeypatch):
     monkeypatch.setattr(registry_module, "MAX_LOADED_PARAMETERS", 20_000)
-    assert_matches_sql(scoring.model_store_round_trip(spark, tiny), STORED_VERSIONS, tiny)
+    assert_matches_sql(scoring.model_store_round_trip(spark, tiny), scoring_sql.STORED_VERSIONS, tiny)
     monkeypatch.setattr(registry_module, "MAX_LOADED_PARAMETERS", 1000)
     with pytest.raises(ValueError, match="at most 1000 may be sent"):
         scoring.score_with_production_model(spark, tiny)
