@@ -94,13 +94,14 @@ class Encoder:
         return ids.take(places)
 
     def _encode_each(self, fragments: Sequence[str]) -> list[bytes]:
-        """One call for all fragments, told apart by a separator, unless one of them contains that separator."""
-        ids = self._encode_whole(_SEPARATOR.join([*fragments, ""]))
+        """One call for all fragments that can stand between separators without touching them."""
+        together = [text for text in fragments if text[0] in " \n" and not text[-1].isspace() and "\x01" not in text]
+        ids = self._encode_whole(_SEPARATOR.join([*together, ""]))
         stops = 4 * (np.flatnonzero(ids == self._separator[-1]) + 1)
-        if len(stops) != len(fragments):
-            return [self._encode_whole(fragment).tobytes() for fragment in fragments]
         data, gap = ids.tobytes(), self._separator.nbytes
-        return [data[start : stop - gap] for start, stop in pairwise([0, *stops.tolist()])]
+        parts = [data[start : stop - gap] for start, stop in pairwise([0, *stops.tolist()])]
+        found = dict(zip(together, parts, strict=True)) if len(parts) == len(together) else {}
+        return [found.get(text) or self._encode_whole(text).tobytes() for text in fragments]
 
     def _encode_whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
