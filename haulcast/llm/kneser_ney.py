@@ -1,10 +1,11 @@
 """An interpolated modified Kneser-Ney language model per language (Chen and Goodman, 1998), counted by Spark.
 
 The symbols are the bytes of UTF-8 text. That needs no tokenizer and serves scripts without spaces. It also suits a
-model that judges its own corpus: word n-grams would memorise every document that has a few copies.
+model that judges its own corpus: word n-grams would memorise every document that has a few copies. For the same
+reason an n-gram that occurs only once hands all of its count to the backoff, or noise would vouch for itself.
 
-Nothing is pruned. The model is a set of *entries* whose weights add up to a log probability, so they can be looked
-up in any order and in different places. For a byte `w` and each context `h` that ends just before it,
+The model's size has no limit. It is a set of *entries* whose weights add up to a log probability, so they can be
+looked up in any order and in different places. For a byte `w` and each context `h` that ends just before it,
 
     log p(w | h) = log p(w | shorter h) + log backoff(h) + gain(h w)
 
@@ -131,14 +132,15 @@ def _discounts(grams: DataFrame) -> DataFrame:
 
 def _entries(grams: DataFrame, order: int) -> DataFrame:
     """The gain of every n-gram and the backoff of every context. No window or join key has over 256 rows."""
-    step, discounts = F.least("count", F.lit(3)).cast("int") - 1, F.col("discounts")
+    step = F.when(F.col("frequency") == 1, 0).otherwise(F.least("count", F.lit(3))).cast("int")
+    discounts = F.array_prepend("discounts", 1.0)
     followers = Window.partitionBy("language", "n", "context")
     total = F.sum("count").over(followers)
     shares = grams.join(sized(_discounts(grams), 40), ["language", "n"]).withColumn("context", F.shiftright("gram", 8))
     shares = shares.withColumns(
         {
             "own": (F.col("count") - discounts[step]) / total,
-            "backoff": sum(discounts[k] * F.count_if(step == k).over(followers) for k in range(3)) / total,
+            "backoff": sum(discounts[k] * F.count_if(step == k).over(followers) for k in range(4)) / total,
             "uses": F.when(F.col("gram") == F.min("gram").over(followers), F.sum("frequency").over(followers)),
         }
     )
@@ -155,7 +157,7 @@ def _entries(grams: DataFrame, order: int) -> DataFrame:
         lower = level.select("language", F.col("gram").alias("suffix"), (F.col("own") + backed_off).alias("lower"))
         level = shares.where(F.col("n") == n + 1).withColumn("suffix", _last_bytes(n))
         level = level.join(lower, ["language", "suffix"])
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).where(F.col("weight") != 0)
 
 
 def _shards(entries: DataFrame, max_broadcast: int) -> DataFrame:

@@ -36,7 +36,7 @@ class Band:
     """How far a log perplexity may lie `below` and `above` its language's median, in spreads.
 
     The spread is the distance between the quartiles, so the defaults match Tukey's outer fences. It is at least
-    `min_spread` times the median, so that a flood of copies cannot close the band. A text shorter than its language's
+    `min_spread` times the median, so that many equal scores cannot close the band. A text shorter than its language's
     median is a noisier sample, and its band widens with the square root of the ratio.
     """
 
@@ -90,7 +90,8 @@ def judge_quality(docs: DataFrame, model: NGramModel | None = None, band: Band =
 
     A document fails the base rules if it has under ten words, as null and empty texts do, or if over a fifth of its
     words repeat. It is kept if it passes them and its perplexity lies within the bounds, ends included. Below them
-    lie templates and filler; above them noise, markup and other languages.
+    lie filler and templates, among them any text whose copies make up several percent of its language. Above them
+    lie noise, markup and other languages.
 
     The bounds come from all documents of the language that pass the base rules, and are null if there are none.
     Without a `model`, one is estimated from the documents themselves.
