@@ -2,8 +2,8 @@
 
 Equal rows are first merged into one *site*, so copies cost nothing. Sites are then divided around random pivots, level
 by level, until every cell is small, and neighbours are looked for inside cells. One such *tree* misses neighbours
-across cell borders, so trees are added until an exact search for a sample of sites confirms the wanted recall. Sites
-that fit in one cell are searched exactly.
+across cell borders, so trees are added until an exact search for a sample of sites confirms the wanted recall. Tables
+of every size take this one route, and get this one guarantee.
 """
 
 import logging
@@ -23,7 +23,7 @@ from haulcast.session import materialized
 
 log = logging.getLogger(__name__)
 
-MAX_CELL_SITES = 4096
+MAX_CELL_SITES = 1024
 # The most pivots per cell and level, and the most sites that one task assigns to them.
 _MAX_PIVOTS = 1024
 _ASSIGNMENT_SITES = 32_768
@@ -120,6 +120,8 @@ def _search_trees(sites: DataFrame, trees: range, count: int, max_cell: int, see
 
 def _recall(sites: DataFrame, found: DataFrame, count: int, seed: int) -> float:
     """The share of true neighbours among those found for a fixed-size sample, which is compared with all sites."""
+    if count == 1:
+        return 1.0
     sample = sites.orderBy(uniform(seed, "audit", "site")).limit(_AUDITED_SITES).toArrow()
     ids, queries = sample["site"].to_numpy(), to_matrix(sample["vector"])
 
@@ -138,8 +140,7 @@ def _recall(sites: DataFrame, found: DataFrame, count: int, seed: int) -> float:
 
 def _search(sites: DataFrame, count: int, recall: float, max_cell: int, seed: int) -> DataFrame:
     """The `nearest` rows of each site, from as many trees as the recall takes."""
-    if sites.count() <= max_cell:
-        return _search_trees(sites, range(1), count, max_cell, seed)
+    count = min(count, sites.agg(F.sum(F.size("members"))).first()[0] or 1)
     best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, count)
     found, trees = None, range(_FIRST_TREES)
     while trees:
