@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from haulcast.sources.folders import Folder
+
 # These make jobs faster. No result depends on them, so any other session works too.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,9 +63,11 @@ def materialized(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a Parquet table is compressed, can be read column by column, and tells Spark its true size.
+    It lies in a new folder of its own, which is removed when the application ends.
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
+    Folder(rows.sparkSession, path).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

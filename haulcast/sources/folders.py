@@ -36,6 +36,11 @@ class Folder:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for folders that the caller has just made."""
+        system, path = self._locate()
+        system.deleteOnExit(path)
+
     def read_bytes(self, name: str) -> bytes:
         system, path = (self / name)._locate()
         stream = system.open(path)
