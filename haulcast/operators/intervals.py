@@ -10,6 +10,8 @@ from haulcast.operators.skew import crowded_groups, group_limit, salted_join
 
 # An interval that touches more cells than this is matched with the occupied cells instead of being unrolled.
 MAX_UNROLLED_CELLS = 400
+# One entity's intervals of that kind are shared among up to this many tasks.
+LONG_INTERVAL_SALTS = 256
 
 
 class Timeline:
@@ -45,7 +47,10 @@ class Timeline:
         is_short = last - first < MAX_UNROLLED_CELLS
         cells = proper.where(is_short).withColumn("_cell", F.explode(F.sequence(first, last)))
         if self._last - self._first >= MAX_UNROLLED_CELLS:
-            occupied = proper.where(~is_short).join(self._points.select(*self._keys).distinct(), self._entity)
-            cells = cells.unionByName(occupied.where(F.col("_cell").between(first, last)))
+            long = proper.where(~is_short).withColumn("_salt", F.pmod(F.xxhash64(start, end), LONG_INTERVAL_SALTS))
+            salts = long.select(self._entity, "_salt").distinct()
+            occupied = self._points.select(*self._keys).distinct().join(salts, self._entity)
+            matched = long.join(occupied, salts.columns).where(F.col("_cell").between(first, last))
+            cells = cells.unionByName(matched.drop("_salt"))
         pairs = salted_join(self._points, cells, self._keys, self._crowded, [self._time])
         return pairs.where(F.col(self._time).between(F.col(start), F.col(end))).drop("_cell")

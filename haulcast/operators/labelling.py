@@ -4,7 +4,7 @@ Litres are known only at a refuelling. Spreading them over the cycle in proporti
 turns every snapshot into a training row and supplies the small quantities that real cycles rarely have.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.clock import Period
@@ -13,6 +13,7 @@ from haulcast.operators.intervals import Timeline
 from haulcast.operators.merge import first_per_key
 from haulcast.operators.ordered import earlier_max, with_running
 from haulcast.operators.rules import FLEET, FleetLimits, litres_per, passes, plausibility_rules
+from haulcast.operators.skew import join_lookup
 from haulcast.schema import CYCLE_KEY, FLAGS, LABEL_KEY, SNAPSHOT_KEY
 from haulcast.session import materialized
 
@@ -99,6 +100,13 @@ def one_label_per_snapshot(labels: DataFrame) -> DataFrame:
     return first_per_key(labels, SNAPSHOT_KEY, ["end_ts"])
 
 
+def without_later_labels(stored: DataFrame) -> DataFrame:
+    """`one_label_per_snapshot` for a wide stored table. The few losers are found on the key columns alone."""
+    place = F.row_number().over(Window.partitionBy(*SNAPSHOT_KEY).orderBy("end_ts"))
+    losers = stored.select(*LABEL_KEY, place.alias("_place")).where(F.col("_place") > 1).drop("_place")
+    return join_lookup(stored, losers, LABEL_KEY, ["snap_ts"], "left_anti")
+
+
 def usable_share(retention: DataFrame, max_rejected: int = MAX_REJECTED) -> DataFrame:
     """The labeller's health in one row. A cycle is usable if it rejected nothing, even if it matched nothing."""
     counts = retention.agg(

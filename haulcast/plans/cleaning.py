@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.clock import SEASON_END, RunClock
-from haulcast.operators.labelling import one_label_per_snapshot
+from haulcast.operators.labelling import without_later_labels
 from haulcast.operators.merge import union_tagged
 from haulcast.operators.rules import clean, cycle_training_rules, funnel, training_rules
 from haulcast.plans.common import with_measure_list
@@ -40,7 +40,7 @@ def _store_clean_cycles(workspace: Workspace, clock: RunClock) -> DataFrame:
 
 
 def _store_clean_snapshots(workspace: Workspace, clock: RunClock) -> DataFrame:
-    labels = one_label_per_snapshot(workspace.read("labelled_snapshots", *LABEL_KEY, *_VALUES))
+    labels = without_later_labels(workspace.read("labelled_snapshots", *LABEL_KEY, *_VALUES))
     return _store(workspace, clock, "clean_snapshots", clean(labels, training_rules()))
 
 
@@ -62,6 +62,18 @@ _STAGES: tuple[dict[str, Callable[[Workspace, RunClock], DataFrame]], ...] = (
 )
 
 
+def _ensure(workspace: Workspace, clock: RunClock, name: str, store: Callable[[Workspace, RunClock], DataFrame]):
+    if not workspace.table(name).written_by(workspace.run_on(clock, _INPUTS[name])):
+        store(workspace, clock)
+
+
+def current_training_set(workspace: Workspace, clock: RunClock, collect: bool = False) -> DataFrame:
+    """`training_set`, after redoing every stale stage. With `collect`, the run's files join the histories first."""
+    for group in _STAGES if collect else _STAGES[1:]:
+        concurrently(workspace.spark, *(partial(_ensure, workspace, clock, *stage) for stage in group.items()))
+    return workspace.table("training_set").read()
+
+
 def _report_sizes(workspace: Workspace, report: str, *names: str) -> None:
     """Report the row count and columns of stored tables. Counting reads only the files' footers."""
     tables = {name: workspace.table(name).read() for name in names}
@@ -87,11 +99,10 @@ def clean_snapshots(
 ) -> DataFrame:
     """Replace `clean_snapshots`: one label per snapshot, complete and within the training bounds, with numeric flags.
 
-    It reads the stored labels, and makes them first if the store has none.
+    It reads the stored labels, and makes them first unless they were made by this run from the present histories.
     """
     workspace = Workspace(spark, source_dir, store_dir)
-    if not workspace.table("labelled_snapshots").exists():
-        store_labels(workspace, clock)
+    _ensure(workspace, clock, "labelled_snapshots", store_labels)
     rows = _store_clean_snapshots(workspace, clock)
     _report_sizes(workspace, "clean_snapshots", "clean_snapshots")
     return with_measure_list(rows)
@@ -114,12 +125,6 @@ def refresh_training_set(
     A stage counts as finished only while the tables that it was made from are unchanged.
     """
     workspace = Workspace(spark, source_dir, store_dir)
-
-    def ensure(name: str, store: Callable[[Workspace, RunClock], DataFrame]) -> None:
-        if not workspace.table(name).written_by(workspace.run_on(clock, _INPUTS[name])):
-            store(workspace, clock)
-
-    for group in _STAGES:
-        concurrently(spark, *(partial(ensure, name, store) for name, store in group.items()))
+    rows = current_training_set(workspace, clock, collect=True)
     _report_sizes(workspace, "training_set_stages", *_INPUTS)
-    return workspace.table("training_set").read()
+    return rows

@@ -14,8 +14,9 @@ from haulcast.operators.skew import join_on
 from haulcast.plans.common import with_measure_list
 from haulcast.schema import CYCLE_KEY, SNAPSHOT_KEY, TABLES
 from haulcast.sources.feeds import CYCLES, FEEDS, SNAPSHOTS, STATUS, Feed, expected_files
-from haulcast.sources.histories import CYCLE_HISTORY, PROVENANCE, SNAPSHOT_HISTORY
+from haulcast.sources.histories import CYCLE_HISTORY, SNAPSHOT_HISTORY
 from haulcast.sources.store import Layout
+from haulcast.sources.versions import PROVENANCE, precedence
 from haulcast.sources.workspace import Workspace
 
 DAY_FIRST = "%d-%m-%Y %H:%M:%S"
@@ -49,7 +50,7 @@ def cycle_merge_changes(
     """A dry run of `collect_cycles`: per local day of refuelling, the cycles it would insert, correct or leave."""
     workspace = Workspace(spark, source_dir, store_dir)
     old = workspace.read("cycle_history")
-    new = first_per_key(CYCLE_HISTORY.arrivals(workspace, clock), CYCLE_KEY, CYCLE_HISTORY.precedence())
+    new = first_per_key(CYCLE_HISTORY.arrivals(workspace, clock), CYCLE_KEY, precedence("cycle_history"))
     before, after = F.col("old"), F.col("new")
     days = (
         pair_versions(old, new, CYCLE_KEY, [name for name in old.columns if name not in CYCLE_KEY])

@@ -27,6 +27,7 @@ from haulcast.plans.common import with_measure_list
 from haulcast.schema import CYCLE_KEY, LABEL_KEY, SNAPSHOT_KEY
 from haulcast.session import concurrently, materialized
 from haulcast.sources.histories import CYCLE_HISTORY, SNAPSHOT_HISTORY
+from haulcast.sources.reach import snapshots_in_reach
 from haulcast.sources.store import Layout, StoredTable
 from haulcast.sources.workspace import Workspace
 
@@ -80,8 +81,8 @@ def relabel_after_merge(
     """Merge late and corrected files, update `labelled_snapshots`, and list the labels added, changed or removed.
 
     The labels are kept by the month in which their cycle ends, and only the months that the merge or the passing of
-    time can affect are labelled again. If something else has changed the histories since, all months are. Running it
-    again changes nothing.
+    time can affect are labelled again, from the snapshots that their cycles reach. If something else has changed the
+    histories since, all months are. Running it again changes nothing.
     """
     workspace = Workspace(spark, source_dir, store_dir)
     table = workspace.table("labelled_snapshots", Layout("end_ts", SNAPSHOT_KEY))
@@ -96,9 +97,9 @@ def relabel_after_merge(
     cycles, months = _eligible(workspace, clock), None
     if in_step and table.is_divided() and labelled_until <= clock.settled_until:
         months = _affected_months(workspace, clock, table, labelled_until)
-        cycles = cycles.where(table.layout.part().isin(*months))
+        cycles = cycles.where(table.layout.within(months))
     before = table.read(months)
-    labels = label(workspace.read("snapshot_history").drop("prediction"), cycles, clock.label_period)
+    labels = label(snapshots_in_reach(workspace, cycles).drop("prediction"), cycles, clock.label_period)
     table.replace(labels, workspace.run_on(clock, HISTORIES), months)
     return _label_changes(before, table.read(months))
 

@@ -21,6 +21,7 @@ FLAGS = ("is_normal", "prev_normal")
 CYCLE_KEY = ("entity", "end_ts")
 SNAPSHOT_KEY = ("entity", "snap_ts")
 LABEL_KEY = ("entity", "snap_ts", "end_ts")
+HISTORY_KEYS = {"cycle_history": CYCLE_KEY, "snapshot_history": SNAPSHOT_KEY}
 
 # The telemetry columns of cycles and snapshots, in table order. subiendo, bajando and plano are uphill,
 # downhill and level; c is loaded and v empty.

@@ -3,40 +3,37 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from haulcast.clock import RunClock
 from haulcast.operators.merge import upsert
-from haulcast.schema import CYCLE_KEY, SNAPSHOT_KEY
+from haulcast.schema import HISTORY_KEYS
 from haulcast.sources.feeds import CYCLES, SNAPSHOTS, Feed
-from haulcast.sources.store import Layout, Run
+from haulcast.sources.store import Layout, Run, StoredTable
+from haulcast.sources.versions import precedence
 from haulcast.sources.workspace import Workspace
 
-# A stored row remembers the file and line that it came from. Both are null for rows of the source history.
-PROVENANCE = ("file_slot", "line_id")
-
 
 @dataclass(frozen=True)
 class History:
-    """A table with one row per `key`, a truck and a time, and the feed that supplies it."""
+    """A table with one row per truck and time, and the feed that supplies it."""
 
     table: str
     feed: Feed
-    key: tuple[str, ...]
-    latest_file_wins: bool
 
-    def precedence(self) -> list[Column]:
-        """Orders the versions of one key, the winner first."""
-        by_slot = F.desc_nulls_last if self.latest_file_wins else F.asc_nulls_last
-        return [by_slot("file_slot"), F.asc("line_id")]
+    @property
+    def key(self) -> tuple[str, ...]:
+        return HISTORY_KEYS[self.table]
+
+    def stored(self, workspace: Workspace) -> StoredTable:
+        return workspace.table(self.table, Layout(self.key[-1], self.key))
 
     def arrivals(self, workspace: Workspace, clock: RunClock) -> DataFrame:
         """The rows of the settled files that a run looks back on."""
         return workspace.arrivals(self.feed, clock.file_slots(self.feed.step)).drop("file_path")
 
     def merged(self, new: DataFrame, old: DataFrame) -> DataFrame:
-        return upsert(new, old, self.key, self.precedence())
+        return upsert(new, old, self.key, precedence(self.table))
 
     def update(
         self,
@@ -44,15 +41,16 @@ class History:
         new: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         run: Run | None = None,
+        origin: DataFrame | None = None,
     ) -> DataFrame:
         """Store `merge(new, history)` and return it.
 
-        The first update starts from the source history. Later ones read and rewrite only the months that `new`
-        touches.
+        The first update starts from `origin`, by default the source history. Later ones read and rewrite only the
+        months that `new` touches.
         """
-        table = workspace.table(self.table, Layout(self.key[-1], self.key))
+        table = self.stored(workspace)
         if not table.exists():
-            return table.replace(merge(new, workspace.source(self.table)), run)
+            return table.replace(merge(new, workspace.source(self.table) if origin is None else origin), run)
         touched = table.parts_of(new)
         return table.replace(merge(new, table.read(touched)), run, touched)
 
@@ -61,6 +59,5 @@ class History:
         return self.update(workspace, self.arrivals(workspace, clock), self.merged, workspace.run_on(clock, ()))
 
 
-# A later file corrects a cycle. A snapshot is a record of its moment, so its first report stands.
-CYCLE_HISTORY = History("cycle_history", CYCLES, CYCLE_KEY, latest_file_wins=True)
-SNAPSHOT_HISTORY = History("snapshot_history", SNAPSHOTS, SNAPSHOT_KEY, latest_file_wins=False)
+CYCLE_HISTORY = History("cycle_history", CYCLES)
+SNAPSHOT_HISTORY = History("snapshot_history", SNAPSHOTS)

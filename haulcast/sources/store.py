@@ -8,8 +8,11 @@ that make up the table. Nothing is ever deleted.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +48,9 @@ class Commits:
         number = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
         return json.loads(self._log.read_bytes(f"{number:010d}.json")) if number else None
 
+    def newest_first(self) -> Iterator[dict]:
+        return (json.loads(self._log.read_bytes(name)) for name in reversed(self._log.names()))
+
     def commit(self, after: dict | None, **facts) -> None:
         """Publish the successor of commit `after`. Fails if another run has done so in the meantime."""
         number = after["number"] + 1 if after else 1
@@ -64,6 +70,15 @@ class Layout:
         day = local_day(F.col(self.time), self.zone).cast("string")
         return F.coalesce(day if self.grain == "day" else F.substring_index(day, "-", 2), F.lit("unknown"))
 
+    def within(self, parts: Collection[str]) -> Column:
+        """The rows of some parts, as ranges of time by which Parquet can skip row groups."""
+        condition = F.col(self.time).isNull() if "unknown" in parts else F.lit(False)
+        for part in sorted(set(parts) - {"unknown"}):
+            first = datetime.fromisoformat(f"{part}-01"[:10]).replace(tzinfo=ZoneInfo(self.zone))
+            after = first + timedelta(days=1) if self.grain == "day" else (first + timedelta(days=31)).replace(day=1)
+            condition |= (F.col(self.time) >= first) & (F.col(self.time) < after)
+        return condition
+
 
 class StoredTable:
     """A Parquet or CSV table whose readers see each write entirely or not at all.
@@ -91,6 +106,10 @@ class StoredTable:
     def written_by(self, run: Run) -> bool:
         return self.last_run() == run
 
+    def runs(self) -> Iterator[Run]:
+        """The runs of all writes so far, the latest first."""
+        return (commit["run"] for commit in self._commits.newest_first() if commit["run"] is not None)
+
     def is_divided(self) -> bool:
         """Whether the stored rows lie in parts, as reading or replacing single parts requires."""
         latest = self._commits.latest()
@@ -124,6 +143,12 @@ class StoredTable:
         latest = self._commits.latest()
         self._write(rows, run, latest, latest["folders"] if latest else {})
 
+    def compact(self, max_folders: int) -> None:
+        """Rewrite as one folder every part that appending has spread over more than `max_folders`."""
+        latest = self._commits.latest()
+        if scattered := {part for part, count in Counter(latest["folders"].values()).items() if count > max_folders}:
+            self.replace(self.read(scattered), latest["run"], scattered)
+
     def clear(self) -> None:
         """Leave the table without rows."""
         latest = self._commits.latest()

@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from haulcast.clock import RunClock, SlotGrid
 from haulcast.functions.values import all_present
-from haulcast.schema import TABLES
+from haulcast.schema import HISTORY_KEYS, TABLES
 from haulcast.session import keep_generated_code_compilable, local_frame, scratch_folder
 from haulcast.sources.feeds import Feed, files_present, rows_in_slots, scan_dated_files
 from haulcast.sources.folders import Folder
 from haulcast.sources.store import Layout, StoredTable
 from haulcast.sources.tables import read_table, require_columns
+from haulcast.sources.versions import overlaid
 
 log = logging.getLogger(__name__)
 
@@ -42,16 +43,26 @@ class Workspace:
     def table(self, name: str, layout: Layout | None = None) -> StoredTable:
         return StoredTable(self.store / name, layout)
 
-    def read(self, name: str, *columns: str, required: Collection[str] = ()) -> DataFrame:
+    def recent(self, history: str) -> StoredTable:
+        """The rows that a stream has taken in and not yet folded into a history."""
+        return self.table(f"{history}_recent")
+
+    def read(
+        self, name: str, *columns: str, required: Collection[str] = (), parts: Collection[str] | None = None
+    ) -> DataFrame:
         """The stored table if there is one, otherwise the source table, without rows that lack a `required` number.
 
-        It fails at once if a column is absent.
+        A history includes its recent rows. Naming the `parts` of interest allows others to be left out. It fails at
+        once if a column is absent.
         """
-        table = self.table(name)
-        if not table.exists():
+        table, is_streamed = self.table(name), name in HISTORY_KEYS and self.recent(name).data_folders()
+        if not (table.exists() or is_streamed):
             require_columns(TABLES[name].names, columns, name)
             return self.source(name, *columns, required=required)
-        rows, columns = table.read(), columns or TABLES[name].names
+        rows = table.read(parts if table.is_divided() else None) if table.exists() else self.source(name)
+        if is_streamed:
+            rows = overlaid(name, self.recent(name).read(), rows)
+        columns = columns or TABLES[name].names
         require_columns(rows.columns, columns, table.folder.path)
         return rows.select(*columns).where(all_present(required))
 
@@ -70,7 +81,7 @@ class Workspace:
 
     def run_on(self, clock: RunClock, inputs: Iterable[str]) -> dict:
         """Describes a run over the present versions of some tables. A table made by it is stale once they change."""
-        versions = {name: self.table(name).version() for name in inputs}
+        versions = {name: self.table(name).version() + self.recent(name).version() for name in inputs}
         return {"run_id": clock.run_id, "settled_until": clock.settled_until.isoformat(), "inputs": versions}
 
     def stage(self, name: str, run: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -1,12 +1,14 @@
 """Keeping the histories current as files arrive, late, repeated or out of order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulcast.operators.merge import first_per_key
 from haulcast.plans.common import with_measure_list
 from haulcast.sources.histories import CYCLE_HISTORY, SNAPSHOT_HISTORY, History
+from haulcast.sources.versions import overlaid, winners
 from haulcast.sources.workspace import Workspace
 from haulcast.streaming.landing import Landing
 
@@ -15,8 +17,8 @@ class LiveHistory:
     """A history that takes in a stream.
 
     Rows can be months late, so nearly every batch touches many months, and rewriting those each time would cost far
-    more than the batch. A batch is therefore upserted into a small table of recent rows, which `read` lays over the
-    history, and that table is folded into the history every `fold_every` batches.
+    more than the batch. A batch is therefore upserted into a small table of recent rows, which all readers lay over
+    the history. That table is folded into the history every `fold_every` batches, and when the stream ends.
 
     Which version of a key wins depends only on its file and line, which are stored with it. So neither the order of
     arrival nor a batch that is replayed after a stop can change the outcome.
@@ -25,11 +27,8 @@ class LiveHistory:
     def __init__(self, workspace: Workspace, history: History, fold_every: int):
         self._workspace, self._history, self._fold_every = workspace, history, fold_every
         self._folded = workspace.table(history.table)
-        self._recent = workspace.table(f"{history.table}_recent")
-
-    def _winners(self, new: DataFrame, old: DataFrame | None = None) -> DataFrame:
-        versions = new if old is None else new.unionByName(old, allowMissingColumns=True)
-        return first_per_key(versions, self._history.key, self._history.precedence())
+        self._recent = workspace.recent(history.table)
+        self._winners = partial(winners, history.table)
 
     def start(self, landing: Landing) -> StreamingQuery:
         feed = self._history.feed
@@ -43,7 +42,7 @@ class LiveHistory:
             self.fold()
 
     def fold(self) -> None:
-        """Move the recent rows into the history proper, where batch jobs see them."""
+        """Move the recent rows into the history proper."""
         if self._recent.data_folders():
             self._history.update(self._workspace, self._recent.read(), self._winners)
             self._recent.clear()
@@ -55,11 +54,12 @@ class LiveHistory:
         else:
             unknown = {"line_id": F.lit(None).cast("bigint"), "file_slot": F.lit(None).cast("timestamp_ntz")}
             rows = self._workspace.source(self._history.table).withColumns(unknown)
-        return self._winners(self._recent.read(), rows) if self._recent.data_folders() else rows
+        return overlaid(self._history.table, self._recent.read(), rows) if self._recent.data_folders() else rows
 
     def ingest(self, landing: Landing) -> DataFrame:
         """Run the stream until it ends, and return the history."""
         self.start(landing).awaitTermination()
+        self.fold()
         return self.read()
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,32 +11,19 @@ from haulcast.clock import Period, RunClock
 from haulcast.operators.labelling import eligible_cycles, label
 from haulcast.operators.merge import first_per_key
 from haulcast.plans.common import with_measure_list
-from haulcast.schema import CYCLE_KEY, LABELS, TABLES
+from haulcast.schema import CYCLE_KEY, LABELS, SNAPSHOT_KEY, TABLES
 from haulcast.session import local_frame, materialized
+from haulcast.sources.reach import snapshots_in_reach
+from haulcast.sources.store import Layout
 from haulcast.sources.workspace import Workspace
 from haulcast.streaming.landing import Landing
 
-# Nearly all cycles of a batch begin within this time before its last one ends.
-RECENT = timedelta(days=7)
-_MAX_LISTED_TRUCKS = 1000
-
-
-def _in_reach(due: DataFrame, first: Column, last: Column) -> Column:
-    """A condition that holds for all snapshots that the cycles contain, and that Parquet can skip files by.
-
-    One late cycle, or one with a faulty start, would stretch the span over the whole history, so the trucks with such
-    cycles are named instead, unless they are too many.
-    """
-    recently = last - F.lit(RECENT)
-    stragglers = due.where(F.col("start_ts") < recently).select("entity").distinct().take(_MAX_LISTED_TRUCKS + 1)
-    in_span = F.col("snap_ts").between(first, last)
-    if len(stragglers) > _MAX_LISTED_TRUCKS:
-        return in_span
-    return in_span & ((F.col("snap_ts") >= recently) | F.col("entity").isin([entity for (entity,) in stragglers]))
+# A month of labels is rewritten as one folder when batches have spread it over more than this many.
+MAX_FOLDERS_PER_MONTH = 8
 
 
 class LiveLabels:
-    """Labels the snapshot history from a stream of cycles, into the table `live_labels`.
+    """Labels the snapshot history from a stream of cycles, into the table `live_labels`, divided by month.
 
     Eligible cycles wait in the table `waiting_cycles` until `now()` is `settling` past their end. Labels are committed
     before their cycles leave that table, and a cycle that already has labels is passed over. So whatever is replayed
@@ -48,7 +35,7 @@ class LiveLabels:
     ):
         self._workspace, self._period, self._now, self._settling = workspace, period, now, settling
         self._waiting = workspace.table("waiting_cycles")
-        self._labels = workspace.table("live_labels")
+        self._labels = workspace.table("live_labels", Layout("end_ts", SNAPSHOT_KEY))
 
     def start(self, landing: Landing) -> StreamingQuery:
         cycles = eligible_cycles(landing.read(self._workspace.spark, "cycle_history"), self._period)
@@ -62,22 +49,22 @@ class LiveLabels:
         if arrived is not None:
             known = materialized(first_per_key(known.unionByName(arrived), CYCLE_KEY, known.columns))
         due = known.where(settled)
-        n_due, *span = due.agg(F.count("*"), F.min(F.unix_micros("start_ts")), F.max(F.unix_micros("end_ts"))).first()
+        n_due = due.count()
         if n_due:
-            self._label(due, *(F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span))
+            self._label(due)
         if n_due or arrived is not None:
             self._waiting.replace(known.where(~settled))
 
     def _no_cycles(self) -> DataFrame:
         return eligible_cycles(local_frame(self._workspace.spark, [], TABLES["cycle_history"]), self._period)
 
-    def _label(self, due: DataFrame, first: Column, last: Column) -> None:
-        in_reach = _in_reach(due, first, last)
+    def _label(self, due: DataFrame) -> None:
+        snapshots = snapshots_in_reach(self._workspace, due).drop("prediction")
         if self._labels.exists():
-            labelled = self._labels.read().where(in_reach).select(*CYCLE_KEY).distinct()
+            labelled = self._labels.read(self._labels.parts_of(due)).select(*CYCLE_KEY).distinct()
             due = due.join(labelled, list(CYCLE_KEY), "left_anti")
-        snapshots = self._workspace.read("snapshot_history").where(in_reach)
-        self._labels.append(label(snapshots.drop("prediction"), due, self._period))
+        self._labels.append(label(snapshots, due, self._period))
+        self._labels.compact(MAX_FOLDERS_PER_MONTH)
 
     def read(self) -> DataFrame:
         """All labels so far."""

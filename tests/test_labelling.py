@@ -1,15 +1,18 @@
+import re
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from haulcast.clock import RunClock
-from haulcast.plans import cleaning, labelling
+from haulcast.plans import cleaning, collection, labelling
 from haulcast.plans.cleaning_sql import TRAINING_SET
 from haulcast.plans.common import with_measure_list
+from haulcast.sources import reach
 from haulcast.sources.tables import MissingColumnsError
 from haulcast.sources.workspace import Workspace
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.plan_shapes import plan_of
 from tests.sample_data import cycle, hour, snapshot, write_source
 
 # Truck 1 has two cycles that share a snapshot, the second with two rejections. Truck 2 rejects three snapshots, truck 3
@@ -126,6 +129,35 @@ def test_a_later_relabelling_adds_what_has_settled_since(spark, tmp_path, store)
     assert december in table.data_folders() and table.read().count() == 3
 
 
+def test_relabelling_opens_only_the_months_that_its_cycles_reach(spark, tmp_path, store, written):
+    cycles = [cycle(1, -2000, -1990), cycle(3, 0, 10)]
+    snapshots = [snapshot(1, -1995, 4.0, ref_ts=hour(-2000)), snapshot(3, 5, 4.0)]
+    source = write_source(tmp_path, cycle_history=cycles, snapshot_history=snapshots)
+    for run_hour in (0, 100):
+        labelling.relabel_after_merge(spark, source, store, RunClock(hour(run_hour)))
+    (opened,) = [path for path in written[-1].inputFiles() if "/snapshot_history/" in path]
+    assert "month=2020-03" in opened and re.search(r"PushedFilters: .*LessThan\(snap_ts", plan_of(written[-1]))
+
+
+def test_any_number_of_trucks_with_overlong_cycles_find_their_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reach, "_MAX_LISTED_TRUCKS", 1)
+    monkeypatch.setattr(reach, "_MAX_RANGES", 2)
+    cycles = [cycle(1, -400_000, 10), cycle(2, -5000, 10), cycle(3, 0, 10), cycle(3, 50, 60), cycle(3, 500, 510)]
+    snapshots = [snapshot(entity, at, at) for entity in (1, 2, 3) for at in (-995.0, 5.0, 30.0, 55.0, 200.0, 505.0)]
+    workspace = Workspace(spark, write_source(tmp_path, cycle_history=cycles, snapshot_history=snapshots))
+    found = rows_of(reach.snapshots_in_reach(workspace, workspace.read("cycle_history")), "entity", "progress")
+    everything = [(row["entity"], row["progress"]) for row in snapshots]
+    assert found == [row for row in everything if row not in [(3, -995), (3, 200)]]
+
+
+def test_clean_snapshots_are_never_made_from_stale_labels(spark, tiny, store):
+    before = cleaning.clean_snapshots(spark, tiny, store).count()
+    collection.collect_cycles(spark, tiny, store)
+    collection.collect_snapshots(spark, tiny, store)
+    expected = run_sql(f"SELECT * FROM ({TRAINING_SET}) WHERE origin = 'snapshot'", tiny).num_rows
+    assert before < cleaning.clean_snapshots(spark, tiny, store).count() == expected
+
+
 def test_a_stopped_refresh_carries_on_after_its_finished_stages(spark, tiny, store, monkeypatch):
     def stop(labels):
         raise InterruptedError
@@ -134,7 +166,7 @@ def test_a_stopped_refresh_carries_on_after_its_finished_stages(spark, tiny, sto
     labelling.label_snapshots(spark, tiny, store)
     workspace = Workspace(spark, tiny, store)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(cleaning, "one_label_per_snapshot", stop)
+        patch.setattr(cleaning, "without_later_labels", stop)
         cleaning.refresh_training_set(spark, tiny, store)
     finished = ("cycle_history", "snapshot_history", "labelled_snapshots", "clean_cycles")
     assert all(workspace.table(name).exists() for name in finished)

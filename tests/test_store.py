@@ -51,6 +51,16 @@ def test_replacing_parts_leaves_the_other_files_alone(spark, store):
     assert len(untouched) == 2 and untouched < set(table.data_folders())
 
 
+def test_fifty_appends_with_compaction_leave_few_folders(spark, store):
+    table = StoredTable(Folder(spark, store), Layout("time", ("no",)))
+    for no in range(50):
+        table.append(timed(spark, (no, 20 * no)))
+        table.compact(8)
+        assert len(table.data_folders()) <= 8 * 2
+    assert rows_of(table.read(), "no") == list(zip(range(50)))
+    assert rows_of(table.read().where(table.layout.within({"2020-04"}))) == rows_of(table.read({"2020-04"}))
+
+
 def test_an_empty_table_keeps_its_columns(spark, store):
     stored = StoredTable(Folder(spark, store), Layout("time", ("no",))).replace(timed(spark))
     assert stored.columns == ["no", "time"] and stored.count() == 0

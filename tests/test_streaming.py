@@ -6,10 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from haulcast.clock import SEASON_END
+from haulcast.operators.labelling import eligible_cycles
 from haulcast.plans.scoring_sql import snapshot_estimates
+from haulcast.schema import TABLES
 from haulcast.sources.histories import CYCLE_HISTORY
 from haulcast.sources.store import StoredTable
 from haulcast.sources.workspace import Workspace
+from haulcast.streaming import labelling
 from haulcast.streaming.ingest import LiveHistory, ingest_cycles, ingest_snapshots
 from haulcast.streaming.labelling import label_arriving_cycles
 from haulcast.streaming.landing import Landing
@@ -48,18 +51,22 @@ def test_a_late_older_file_and_a_replayed_batch_change_nothing(spark, tmp_path,
     assert rows_of(seen_by_batch_jobs, "entity", "quantity") == [row[:2] for row in expected]
 
 
-def test_snapshots_are_current_before_they_are_folded(spark, tmp_path, store, landing):
+def test_a_stream_that_ends_folds_its_rows_into_the_history(spark, tmp_path, store, landing):
     source = write_source(tmp_path, snapshot_history=[snapshot(1, 0, 0.0), snapshot(2, 0, 0.0)])
     for number, time in enumerate(["2_0", "0_30", "0_15"]):
         row = snapshot(1, 0, 0.0, quantity=number + 1.0, line_id=number, file_path=f"2020/3/1/1_3_2020_{time}")
         write_table(Path(landing.path, f"{number}.parquet"), "snapshot_files", [row])
     history = ingest_snapshots(spark, source, store, landing)
     assert rows_of(history, "quantity", "file_slot") == [(2.0, datetime(2020, 3, 1, 0, 30)), (900.0, None)]
-    assert not Workspace(spark, source, store).table("snapshot_history").exists()
+    workspace = Workspace(spark, source, store)
+    assert rows_of(workspace.table("snapshot_history").read(), "quantity") == [(2.0,), (900.0,)]
+    assert not workspace.recent("snapshot_history").data_folders()
 
 
-def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, store, landing):
-    live = LiveHistory(Workspace(spark, write_source(tmp_path, cycle_history=[]), store), CYCLE_HISTORY, fold_every=9)
+def test_batch_jobs_see_what_a_polling_stream_has_taken_in(spark, tmp_path, store, landing):
+    history = [cycle(entity, 0, 10, quantity=5.0) for entity in (1, 2)]
+    workspace = Workspace(spark, write_source(tmp_path, cycle_history=history), store)
+    live, before = LiveHistory(workspace, CYCLE_HISTORY, fold_every=9), workspace.run_on(SEASON_END, ["cycle_history"])
     query = live.start(Landing(landing.path, poll="200 milliseconds"))
     try:
         write_table(tmp_path / "upload", "cycle_files", [cycle(1, 0, 10, file_path="2020/3/cycles_1-3-2020")])
@@ -67,7 +74,9 @@ def test_a_polling_stream_takes_in_files_while_it_runs(spark, tmp_path, store, l
         # The first wait may end with a look at the folder that began before the file was there.
         query.processAllAvailable()
         query.processAllAvailable()
-        assert query.isActive and rows_of(live.read(), "entity") == [(1,)]
+        assert query.isActive and rows_of(live.read(), "entity", "quantity") == [(1, 1000), (2, 5)]
+        assert rows_of(workspace.read("cycle_history", "entity", "quantity")) == [(1, 1000), (2, 5)]
+        assert workspace.run_on(SEASON_END, ["cycle_history"]) != before
     finally:
         query.stop()
 
@@ -98,6 +107,17 @@ def test_late_and_overlong_cycles_find_their_old_snapshots(spark, tmp_path, stor
     assert rows_of(labels, "entity", "quantity") == [(1, 500), (2, 500)]
 
 
+def test_live_labels_stay_in_few_folders(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(labelling, "MAX_FOLDERS_PER_MONTH", 2)
+    source = write_source(tmp_path, snapshot_history=[snapshot(entity, 5, 4.0) for entity in range(5)])
+    workspace, period = Workspace(spark, source, store), SEASON_END.label_period
+    live = labelling.LiveLabels(workspace, period, lambda: hour(100))
+    for entity in range(5):
+        live.advance(eligible_cycles(spark.createDataFrame([cycle(entity, 0, 10)], TABLES["cycle_history"]), period))
+        assert len(workspace.table("live_labels").data_folders()) <= 2
+    assert rows_of(live.read(), "entity", "quantity") == [(entity, 500) for entity in range(5)]
+
+
 def test_every_arriving_snapshot_is_scored_once_across_restarts(spark, tiny, store, landing):
     rows = pq.read_table(f"{tiny}/snapshot_files.parquet")
     for number, delivery in enumerate([rows[100:], rows[:100]]):
