@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from haulcast.clock import SITE_ZONE, Period, RunClock
 from haulcast.plans import (
+    backtesting,
     cleaning,
     collection,
     evaluation,
@@ -43,6 +44,7 @@ _MODULES = (
     selection,
     preparation,
     retraining,
+    backtesting,
     networks,
     regressors,
     tuning,

@@ -3,12 +3,22 @@
 import hashlib
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
+from haulcast.functions.values import quoted
+
 
 def fingerprint(*facts: object) -> str:
     """A short name that changes with any of the facts, so that saved work is resumed only by the same work."""
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:12]
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A fingerprint of every value in a table. It adds up exact row hashes, so their order does not matter."""
+    values = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in rows.columns)
+    return fingerprint(rows.columns, *rows.selectExpr("count(*)", f"sum(xxhash64({values})::decimal(20))").first())
+
+
 def within_budget[Item](sized: Iterable[tuple[Item, int]], budget: int) -> list[list[Item]]:
     """Divide models, in order, into groups of at most `budget` weights."""
     groups, room = [], 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from haulcast.models.bookkeeping import within_budget
 from haulcast.models.network import Dense, MaxPool, Network, Reshape, RowPairs
 from haulcast.models.scoring import Model
-from haulcast.operators.promotion import apply_decisions
+from haulcast.operators.promotion import with_promotions
 from haulcast.operators.scaling import Scaler
 from haulcast.operators.sensors import MODEL_NAMES
 from haulcast.schema import TABLES
@@ -129,25 +129,32 @@ class ModelRegistry:
     def add(self, models: Mapping[str, Model], run: str | None = None) -> dict[str, int]:
         """Store each model as the next version of its name, all in one commit, and return the version numbers.
 
-        A `run` that has stored its models before gets the same numbers again.
+        A `run` that has stored its models before gets the same numbers again, whatever has been stored since.
         """
+        for earlier in self._added.runs() if run else ():
+            if isinstance(earlier, dict) and earlier["name"] == run:
+                return earlier["versions"]
         numbered = self.versions().select(*Version._fields)
         if self._workspace.has_source("model_ledger"):
             numbered = numbered.unionByName(self._workspace.source("model_ledger", *Version._fields, pad=True))
         highest = _highest(numbered, models)
-        if run is not None and self._added.written_by(run):
-            return highest
         numbers = {name: (highest.get(name) or 0) + 1 for name in models}
         rows = [
             (name, numbers[name], model.features, model.scaler.lo, model.scaler.hi, _layer_rows(model))
             for name, model in models.items()
         ]
-        self._added.append(local_frame(self._workspace.spark, rows, TABLES["model_store"], batch_rows=1), run)
+        versions = local_frame(self._workspace.spark, rows, TABLES["model_store"], batch_rows=1)
+        self._added.append(versions, {"name": run, "versions": numbers})
         return numbers
 
-    def promote(self, decisions: DataFrame, run: str) -> None:
-        """Put the candidates with the decision 'promote' into production, unless this run has already done so."""
-        self._workspace.stage("model_ledger", run, lambda: apply_decisions(self.ledger(), decisions))
+    def has_promoted(self, run: str) -> bool:
+        """Whether the run has had its turn at the ledger, at any time."""
+        return run in self._workspace.table("model_ledger").runs()
+
+    def promote(self, candidates: DataFrame, run: str) -> None:
+        """Put into production the candidates that pass the gate of the ledger as it stands now, once per run."""
+        if not self.has_promoted(run):
+            self._workspace.table("model_ledger").replace(with_promotions(self.ledger(), candidates), run)
 
     def export(self, folder: str) -> "ModelRegistry":
         """Copy the ledger and all versions of its models to a self-contained registry, and open that."""

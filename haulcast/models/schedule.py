@@ -18,8 +18,8 @@ class Schedule:
     new lowest validation loss, the rate is halved, down to `min_rate`. With `steered` off, the validation loss is
     only reported: all epochs run at one rate and the last weights are kept.
 
-    `enough_steps` lowers the number of epochs for larger tables: the epoch that completes that many steps is the last.
-    There are at least two, because shards drift far apart in the first, so that its average is a poor model.
+    Up to `shards` copies of the network each take `sync_steps` steps of `batch_size` rows, and are then averaged.
+    None of these settings yields to the size of the table or of the cluster.
     """
 
     epochs: int = 800
@@ -31,16 +31,12 @@ class Schedule:
     min_rate: float = 0.0005
     nesterov: bool = False
     steered: bool = True
-    enough_steps: int | None = None
+    shards: int = 32
+    sync_steps: int = 3
 
     def __post_init__(self):
-        if min(self.epochs, self.batch_size) < 1:
-            raise ValueError("Training needs at least one epoch and one row per batch")
-
-    def epoch_limit(self, steps_per_epoch: int) -> int:
-        if self.enough_steps is None:
-            return self.epochs
-        return min(self.epochs, max(2, math.ceil(self.enough_steps / steps_per_epoch)))
+        if min(self.epochs, self.batch_size, self.shards, self.sync_steps) < 1:
+            raise ValueError("Epochs, batch size, shards and steps between averages must all be at least 1")
 
 
 class Epoch(NamedTuple):
@@ -58,17 +54,18 @@ EPOCH_SCHEMA = "epoch_no int, loss double, val_loss double, learning_rate double
 class Progress:
     """All that is needed to carry on one network's training exactly where it stands.
 
-    `state` holds the weights and the optimiser's moments after `steps` steps. *Open* epochs have been run but not yet
-    validated. `mark` is the last improving validation loss, and `flat` counts the epochs since the `lowest` one or the
-    last cut of the rate.
+    `state` holds the weights and the optimiser's moments after `steps` steps. The epoch under way has come to its
+    pass `pass_no`, and has met `loss_sum` on `n_trained` rows; back at pass 0, it awaits validation. `mark` is the last
+    improving validation loss, and `flat` counts the epochs since the `lowest` one or the last cut of the rate.
     """
 
     state: np.ndarray
     best: np.ndarray
     rate: float
     steps: int = 0
-    open_weights: np.ndarray = field(default_factory=lambda: np.empty(0))
-    open_losses: list[float] = field(default_factory=list)
+    pass_no: int = 0
+    loss_sum: float = 0.0
+    n_trained: int = 0
     mark: float = math.inf
     lowest: float = math.inf
     flat: int = 0
@@ -79,53 +76,37 @@ class Progress:
     def best_epoch(self) -> Epoch | None:
         return next((epoch for epoch in reversed(self.history) if epoch.improved), None)
 
-    def close_epochs(self, val_losses: list[float | None], schedule: Schedule) -> bool:
-        """Record the open epochs. Returns whether training may go on from their end.
-
-        It may not if one of them ends the training or changes the rate. The epochs after that one are then void, and
-        the weights go back to it.
-        """
-        epochs = zip(self.open_weights, self.open_losses, val_losses, strict=True)
-        self.open_weights, self.open_losses, rate = np.empty(0), [], self.rate
-        for weights, loss, val_loss in epochs:
-            self._record(weights, loss, val_loss, schedule)
-            if self.done or self.rate != rate:
-                self.state[0] = weights
-                return False
-        return True
-
-    def _record(self, weights: np.ndarray, loss: float, val_loss: float | None, schedule: Schedule) -> None:
-        """Without validation rows the training loss steers."""
+    @property
+    def awaits_validation(self) -> bool:
+        return self.pass_no == 0 and self.n_trained > 0
+
+    def close_epoch(self, val_loss: float | None, schedule: Schedule) -> None:
+        """Record the epoch that has just been trained. Without validation rows the training loss steers."""
+        loss, self.loss_sum, self.n_trained = self.loss_sum / self.n_trained, 0.0, 0
         watched = loss if val_loss is None else val_loss
         improved = not self.history or self.mark - watched > schedule.min_gain
         self.history.append(Epoch(len(self.history), loss, val_loss, self.rate, improved))
+        self.done = len(self.history) >= schedule.epochs
         if improved:
             self.mark = min(self.mark, watched)
         if improved or not schedule.steered:
-            self.best = weights.copy()
+            self.best = self.state[0].copy()
         if schedule.steered:
-            self.done = self.history[-1].epoch_no - self.best_epoch.epoch_no >= schedule.patience
+            self.done |= self.history[-1].epoch_no - self.best_epoch.epoch_no >= schedule.patience
             self.lowest, self.flat = (watched, 0) if watched < self.lowest else (self.lowest, self.flat + 1)
             if self.flat >= schedule.plateau:
                 self.rate, self.flat = min(self.rate, max(self.rate / 2, schedule.min_rate)), 0
 
-
-_ARRAYS = ("state", "best", "open_weights")
-
-
-def dump_progress(progress: list[Progress], shards: int) -> bytes:
-    """The progress of networks that train together, as an archive of plain arrays."""
-    arrays = {f"{name}{number}": getattr(each, name) for number, each in enumerate(progress) for name in _ARRAYS}
-    figures = [{name: value for name, value in vars(each).items() if name not in _ARRAYS} for each in progress]
-    archive = io.BytesIO()
-    np.savez(archive, figures=json.dumps(figures), shards=shards, **arrays)
-    return archive.getvalue()
-
-
-def load_progress(content: bytes) -> tuple[list[Progress], int]:
-    archive = np.load(io.BytesIO(content))
-    progress = []
-    for number, values in enumerate(json.loads(archive["figures"].item())):
-        values["history"] = [Epoch(*epoch) for epoch in values["history"]]
-        progress.append(Progress(**values, **{name: archive[f"{name}{number}"] for name in _ARRAYS}))
-    return progress, archive["shards"].item()
+    def to_bytes(self) -> bytes:
+        """An archive of plain arrays."""
+        figures = {name: value for name, value in vars(self).items() if name not in ("state", "best")}
+        archive = io.BytesIO()
+        np.savez(archive, figures=json.dumps(figures), state=self.state, best=self.best)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "Progress":
+        archive = np.load(io.BytesIO(content))
+        figures = json.loads(archive["figures"].item())
+        figures["history"] = [Epoch(*epoch) for epoch in figures["history"]]
+        return cls(archive["state"], archive["best"], **figures)

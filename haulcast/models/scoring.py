@@ -83,6 +83,13 @@ def routed_prediction(models: Mapping[int, Model], route: str) -> Column:
     return map_vectors(run_chosen, vector([*names, route]))[0]
 
 
+def live_inputs(snapshots: DataFrame) -> DataFrame:
+    """A snapshot's litres and flag describe the last refuelling. The coming one is taken to be normal."""
+    return snapshots.withColumns(
+        {"prev_quantity": F.col("quantity"), "prev_normal": flag(F.col("is_normal")).cast("int"), "is_normal": F.lit(1)}
+    )
+
+
 def estimate_litres(
     snapshots: DataFrame, sensors: SensorFeatures, production: Mapping[str, tuple[int, Model]], *kept: str
 ) -> DataFrame:
@@ -93,13 +100,9 @@ def estimate_litres(
     """
     combinations = sensors.combinations()
     served = {each.mask: production[each.name] for each in combinations if each.name in production}
-    # A snapshot's litres and flag describe the last refuelling. The coming one is taken to be normal.
-    inputs = snapshots.withColumns(
-        {"prev_quantity": F.col("quantity"), "prev_normal": flag(F.col("is_normal")).cast("int"), "is_normal": F.lit(1)}
-    )
     names = [None, *(each.name for each in combinations)]
     versions = [served[mask][0] if mask in served else None for mask in range(len(names))]
-    return inputs.withColumn("_sensors", sensors.mask()).select(
+    return live_inputs(snapshots).withColumn("_sensors", sensors.mask()).select(
         *kept,
         pick(names, "_sensors").alias("model_name"),
         pick(versions, "_sensors").cast("bigint").alias("model_version"),

@@ -2,9 +2,9 @@
 
 import math
 import random
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
 from statistics import fmean
 from typing import NamedTuple
 
@@ -39,14 +39,18 @@ def _lowest_val_loss(fit: Trained) -> float:
     return min((loss for loss in losses if loss is not None and math.isfinite(loss)), default=math.inf)
 
 
+def _outcome(fits: Sequence[Trained]) -> tuple[float | None, Trained]:
+    scores = list(filter(math.isfinite, map(_lowest_val_loss, fits)))
+    return fmean(scores) if scores else None, min(fits, key=_lowest_val_loss)
+
+
 @dataclass(frozen=True)
 class Search:
-    """Each of `trials` architectures is fitted `fits` times. Trials train together in waves of `wave`."""
+    """Each of `trials` architectures is fitted `fits` times."""
 
     trials: int = 150
     fits: int = 3
-    schedule: Schedule = Schedule(epochs=150, batch_size=60, patience=25, min_gain=500.0)
-    wave: int = 15
+    schedule: Schedule = Schedule(epochs=150, batch_size=60, patience=25, min_gain=500.0, sync_steps=20)
     seed: int = SEED
 
     def draw(self) -> list[Trial]:
@@ -66,16 +70,17 @@ class Search:
         objective = Regression(normalised(len(scaler.features), units, trial.activations.split(","), dropouts), target)
         return [Fit(f"trial_{trial.trial_no}_{no}", objective, scaler, self.seed + no) for no in range(self.fits)]
 
-    def try_together(
+    def run(
         self, trials: Sequence[Trial], trainer: Trainer, scaler: Scaler, target: Spread
-    ) -> list[tuple[float | None, Trained]]:
-        """Per trial, the mean of its fits' lowest validation losses, if any has one, and its best fit."""
-        trained = trainer.train([fit for trial in trials for fit in self._fits_of(trial, scaler, target)])
-        outcomes = []
-        for fits in batched(trained, self.fits):
-            scores = list(filter(math.isfinite, map(_lowest_val_loss, fits)))
-            outcomes.append((fmean(scores) if scores else None, min(fits, key=_lowest_val_loss)))
-        return outcomes
-
-
-QUICK_SEARCH = Search(trials=10, fits=1, schedule=replace(Search.schedule, epochs=12, enough_steps=80))
+    ) -> Iterator[dict[Trial, tuple[float | None, Trained]]]:
+        """Whenever trials end: for each the mean of its fits' lowest validation losses, if any, and its best fit."""
+        fits = {fit.name: (trial, fit) for trial in trials for fit in self._fits_of(trial, scaler, target)}
+        pending = defaultdict(list)
+        for ended in trainer.train_as_they_end([fit for _, fit in fits.values()]):
+            for run in ended:
+                pending[fits[run.fit.name][0]].append(run)
+            if whole := [trial for trial, runs in pending.items() if len(runs) == self.fits]:
+                yield {trial: _outcome(pending.pop(trial)) for trial in whole}
+
+
+QUICK_SEARCH = Search(trials=10, fits=1, schedule=replace(Search.schedule, epochs=10))

@@ -38,6 +38,11 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
+def split_by_column(matrix: np.ndarray, column: int) -> list[np.ndarray]:
+    """The runs of consecutive rows that agree in one column."""
+    return np.split(matrix, np.flatnonzero(np.diff(matrix[:, column])) + 1)
+
+
 def in_tiles(function: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
     """Apply a row-wise function to tiles of one fixed height.
 
@@ -114,17 +119,19 @@ def reduce_rows(
 class RowBlocks:
     """Columns cached on the executors as ready-made matrices, for algorithms that pass over them many times.
 
-    The cache keeps its lineage, so Spark rebuilds the blocks of a lost executor. Use it in a `with` statement.
+    The cache keeps its lineage, so Spark rebuilds the blocks of a lost executor. Use it in a `with` statement. If one
+    of the columns is named as `part`, and the partitions are sorted by it, a pass may read the rows of one value only.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+    def __init__(self, rows: DataFrame, columns: Sequence[str], part: str | None = None):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    yield pa.record_batch({"block": [to_matrix(batch["values"]).tobytes()]})
+            for matrix in (to_matrix(batch["values"]) for batch in batches if batch.num_rows):
+                for block in split_by_column(matrix, columns.index(part)) if part else [matrix]:
+                    number = int(block[0, columns.index(part)]) if part else 0
+                    yield pa.record_batch({"part": [number], "block": [block.tobytes()]})
 
         self._width = len(columns)
-        self._blocks = rows.select(vector(columns).alias("values")).mapInArrow(pack, "block binary")
+        self._blocks = rows.select(vector(columns).alias("values")).mapInArrow(pack, "part long, block binary")
 
     def __enter__(self) -> "RowBlocks":
         self._partitions = self._blocks.persist(StorageLevel.MEMORY_AND_DISK).rdd.getNumPartitions()
@@ -134,7 +141,11 @@ class RowBlocks:
         self._blocks.unpersist()
 
     def reduce_partitions(
-        self, summarise: Callable[[Iterator[np.ndarray]], object], merge: Callable, summary_bytes: int = 0
+        self,
+        summarise: Callable[[Iterator[np.ndarray]], object],
+        merge: Callable,
+        summary_bytes: int = 0,
+        part: int | None = None,
     ):
         """One pass, in which `summarise` sees all blocks of a partition in order. None if there are no rows."""
         width = self._width
@@ -144,7 +155,8 @@ class RowBlocks:
                 for block in batch["block"]:
                     yield np.frombuffer(block.as_buffer()).reshape(-1, width)
 
-        return _reduce_partitions(self._blocks, self._partitions, decode, summarise, merge, summary_bytes)
+        blocks = self._blocks if part is None else self._blocks.where(f"part = {part}")
+        return _reduce_partitions(blocks, self._partitions, decode, summarise, merge, summary_bytes)
 
     def total(self, summarise: Callable[[np.ndarray], tuple], summary_bytes: int = 0) -> tuple | None:
         """One pass that adds up a tuple of sums over all blocks."""

@@ -56,7 +56,8 @@ def replay_runs(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     return updated.withColumns({"old_mae": F.col("mae"), "mae": F.coalesce("new_mae", "mae")}).drop("new_mae")
 
 
-def apply_decisions(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The ledger with the `model_version` and `mae` of every promoted candidate. Other entries stay as they are."""
+def with_promotions(ledger: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ledger with the `model_version` and `mae` of every candidate that passes its gate. Other entries stay."""
+    decisions = decide(candidates.select("model_name", "model_version", "mae"), ledger)
     promoted = decisions.where(F.col("decision") == "promote").select(*ledger.columns)
     return ledger.join(promoted, "model_name", "left_anti").unionByName(promoted)

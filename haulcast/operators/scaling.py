@@ -87,10 +87,6 @@ class Statistics(dict[str, Spread]):
         names = dict.fromkeys(name for group in groups for name in group)
         return cls({name: reduce(Spread.pooled, (group[name] for group in groups)) for name in names})
 
-    def signature(self) -> list[tuple]:
-        """Counts and ranges. They tell one data set from another, and unlike sums they repeat to the last digit."""
-        return [(name, each.count, each.lo, each.hi) for name, each in self.items()]
-
     def minmax_scaler(self, features: Sequence[str]) -> Scaler:
         spreads = [self[name] for name in features]
         return Scaler(tuple(features), tuple(each.lo for each in spreads), tuple(each.hi for each in spreads))

@@ -9,6 +9,11 @@ from haulcast.schema import FEATURES, MEASURES, TARGET
 from haulcast.sources.workspace import Workspace
 
 
+def rehearsal_store(store_dir: str | None) -> str | None:
+    """Where a run with reduced settings writes. It starts from the source alone, and production never reads it."""
+    return store_dir and f"{store_dir}/rehearsal"
+
+
 def with_measure_list(rows: DataFrame, *last: str) -> DataFrame:
     """Fold the 58 measures into the one column `measures`, placed before the columns `last`.
 

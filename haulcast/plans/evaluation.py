@@ -10,6 +10,7 @@ from haulcast.operators.quantiles import sketch_quantiles
 from haulcast.operators.skew import join_equal_vectors
 from haulcast.plans.common import complete_rows
 from haulcast.schema import FEATURES, TARGET
+from haulcast.session import materialized
 from haulcast.sources.workspace import Workspace
 
 CANDIDATE = ("run_id", "model_name")
@@ -81,5 +82,7 @@ def update_ledger(spark: SparkSession, source_dir: str, store_dir: str | None =
     """
     workspace = Workspace(spark, source_dir, store_dir)
     candidates = candidate_errors(workspace.read("holdout_scores"), CANDIDATE)
-    ledger = workspace.table("model_ledger").replace(replay_runs(candidates, workspace.read("model_ledger")))
-    return ledger.select("model_name", "mae_limit", "old_mae", "mae", "n_promotions", "promoted_run_id")
+    ledger = workspace.read("model_ledger")
+    replayed = materialized(replay_runs(candidates, ledger))
+    workspace.table("model_ledger").replace(replayed.select(*ledger.columns))
+    return replayed.select("model_name", "mae_limit", "old_mae", "mae", "n_promotions", "promoted_run_id")

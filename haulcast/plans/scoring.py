@@ -1,6 +1,6 @@
 """Using the stored fuel networks."""
 
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from haulcast.clock import SEASON_END, RunClock
 from haulcast.functions.values import pick, vector
 from haulcast.functions.wallclock import local_day
 from haulcast.models.registry import ModelRegistry, Version, load_models, n_parameters
-from haulcast.models.scoring import estimate_litres, score_with_each
+from haulcast.models.scoring import Model, estimate_litres, score_with_each
 from haulcast.operators.metrics import absolute_error, is_real_cycle
 from haulcast.operators.profiles import melt
 from haulcast.operators.rules import clean, cycle_training_rules
@@ -66,23 +66,19 @@ def production_error_by_month(
 
 
 def _errors_on_real_cycles(workspace: Workspace, versions: DataFrame) -> DataFrame:
-    """`n_rows`, `mae` and `mse` of each version that can score a real cycle. One scan serves many versions."""
+    """`n_rows`, `mae` and `mse` of each version that can score a real cycle.
+
+    One scan serves a whole group of versions, and a group's weights are let go before the next is loaded.
+    """
     cycles = workspace.read("feature_rows").where(is_real_cycle() & F.col(TARGET).isNotNull())
+
+    def evaluate(models: dict[Version, Model]) -> list[tuple]:
+        scores = score_with_each(cycles, list(models.values()), F.col(TARGET).alias("actual"))
+        errors = scores.groupBy("model_no").agg(F.count("*"), F.avg(absolute_error()), F.avg(absolute_error() ** 2))
+        return [(*list(models)[number], *figures) for number, *figures in errors.collect()]
+
     schema = "model_name string, model_version bigint, n_rows bigint, mae double, mse double"
-    results = []
-    for models in load_models(versions):
-        names, numbers = (pick(values, "model_no") for values in zip(*models, strict=True))
-        errors = (
-            score_with_each(cycles, list(models.values()), F.col(TARGET).alias("actual"))
-            .groupBy("model_no")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.avg(absolute_error()).alias("mae"),
-                F.avg(absolute_error() ** 2).alias("mse"),
-            )
-        )
-        results.append(errors.withColumns({"model_name": names, "model_version": numbers}).drop("model_no"))
-    return reduce(DataFrame.unionByName, results, local_frame(workspace.spark, [], schema))
+    return local_frame(workspace.spark, chain.from_iterable(map(evaluate, load_models(versions))), schema)
 
 
 def compare_with_incumbent(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Synthetic rows for small refuellings, which are rare: from an autoencoder, or between near neighbours."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +42,7 @@ def train_autoencoder(
     store_dir: str | None = None,
     hidden: int = 14,
     latent: int = 5,
-    epochs: int = 50,
-    batch_size: int = 100,
+    schedule: Schedule = Schedule(epochs=50, batch_size=100, sync_steps=10),
 ) -> DataFrame:
     """Fit a variational autoencoder to the small real refuellings, and place each in its latent space.
 
@@ -51,8 +52,7 @@ def train_autoencoder(
     rows = with_split(_small_cycles(workspace), HOLDOUT_SHARES)
     spreads = statistics(side(rows, "train"), columns)
     # The test rows stand in as validation rows, but an unsteered schedule only reports their loss.
-    watched, schedule = rows.replace("test", "validation", "split"), Schedule(epochs, batch_size, steered=False)
-    trainer = Trainer(watched, ["row_id"], spreads, schedule)
+    trainer = Trainer(rows.replace("test", "validation", "split"), ["row_id"], replace(schedule, steered=False))
     (trained,) = trainer.train([autoencoder_fit(spreads, columns, hidden, latent)])
     autoencoder = Autoencoder(*trained.model())
     autoencoder.save(ModelRegistry(workspace))

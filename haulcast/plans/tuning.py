@@ -1,13 +1,12 @@
 """Searching for architectures, and learning from the epoch logs of earlier searches."""
 
 from dataclasses import replace
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.models.bookkeeping import fingerprint
+from haulcast.models.bookkeeping import content_digest, fingerprint
 from haulcast.models.registry import ModelRegistry
 from haulcast.models.scoring import Model
 from haulcast.models.search import QUICK_SEARCH, Search, Trial
@@ -16,7 +15,7 @@ from haulcast.operators import learning_curves
 from haulcast.operators.metrics import is_real_cycle
 from haulcast.operators.scaling import statistics
 from haulcast.operators.splits import NETWORK_SHARES, side, with_split
-from haulcast.plans.common import complete_rows
+from haulcast.plans.common import complete_rows, rehearsal_store
 from haulcast.schema import FEATURES, TARGET
 from haulcast.session import local_frame
 from haulcast.sources.workspace import Workspace
@@ -41,9 +40,9 @@ class _Finished(NamedTuple):
         return self.val_mse is None, self.val_mse, self.trial.trial_no
 
 
-def _store_verified(registry: ModelRegistry, model: Model, test: DataFrame) -> tuple[float | None, int]:
+def _store_verified(registry: ModelRegistry, model: Model, test: DataFrame, run: str) -> tuple[float | None, int]:
     """Store a model, and return its test error and version once a reloaded copy has given the same error."""
-    versions = registry.add({SEARCHED_MODEL: model})
+    versions = registry.add({SEARCHED_MODEL: model}, run)
     both = (model, registry.load(versions)[SEARCHED_MODEL])
     errors = test.select(*((each.prediction() - F.col(TARGET)).alias(f"error{no}") for no, each in enumerate(both)))
     before, after = errors.agg(*(F.avg(F.col(name) ** 2) for name in errors.columns)).first()
@@ -57,27 +56,29 @@ def search_architectures(
 ) -> DataFrame:
     """Try random three-layer architectures on the real cycles, and rank them by validation error.
 
-    Finished trials are recorded, so a search that is started again on the same store, also with more trials, repeats
-    none. Each new leader is added to the registry as `searched_network`, so the highest version is the best model.
-    The report `best_architectures` lists the top ten.
+    Trials are recorded as they end, so a search that is started again on the same store and the same rows, also with
+    more trials, repeats none. Each new leader is added to the registry as `searched_network`, so the highest version
+    is the best model. The report `best_architectures` lists the top ten.
     """
     workspace = Workspace(spark, source_dir, store_dir)
     rows = with_split(complete_rows(workspace).where(is_real_cycle()), NETWORK_SHARES)
     spreads = statistics(side(rows, "train"), (TARGET, *FEATURES))
-    trainer = Trainer(rows, ["row_id"], spreads, search.schedule)
-    record = workspace.table(f"search_trials/{fingerprint(replace(search, trials=0, wave=0), spreads.signature())}")
+    trainer = Trainer(rows, ["row_id"], search.schedule, workspace.store / "training_state")
+    work = fingerprint(replace(search, trials=0), content_digest(rows))
+    record = workspace.table(f"search_trials/{work}")
     finished = [_Finished(Trial(*row[:-3]), *row[-3:]) for row in record.read().collect()] if record.exists() else []
 
-    for trials in batched(search.draw()[len(finished) :], search.wave):
-        outcomes = search.try_together(trials, trainer, spreads.standard_scaler(FEATURES), spreads[TARGET])
-        wave = [_Finished(trial, val_mse) for trial, (val_mse, _) in zip(trials, outcomes, strict=True)]
-        leader = min(finished + wave, key=_Finished.standing)
-        if leader in wave:
-            place = wave.index(leader)
-            stored = _store_verified(ModelRegistry(workspace), outcomes[place][1].model(), side(rows, "test"))
-            wave[place] = _Finished(leader.trial, leader.val_mse, *stored)
-        record.append(local_frame(spark, ((*trial, *rest) for trial, *rest in wave), _RECORD_SCHEMA).coalesce(1))
-        finished += wave
+    untried = sorted(set(search.draw()) - {each.trial for each in finished})
+    for outcomes in search.run(untried, trainer, spreads.standard_scaler(FEATURES), spreads[TARGET]):
+        latest = {trial: _Finished(trial, val_mse) for trial, (val_mse, _) in outcomes.items()}
+        leader = min([*finished, *latest.values()], key=_Finished.standing).trial
+        if leader in latest:
+            (val_mse, best), run = outcomes[leader], f"{work}-{leader.trial_no}"
+            stored = _store_verified(ModelRegistry(workspace), best.model(), side(rows, "test"), run)
+            latest[leader] = _Finished(leader, val_mse, *stored)
+        entries = [(*trial, *rest) for trial, *rest in latest.values()]
+        record.append(local_frame(spark, entries, _RECORD_SCHEMA).coalesce(1))
+        finished += latest.values()
 
     ranking = [
         (each.trial.trial_no, rank, *each.trial[1:], each.val_mse, each.test_mse if rank == 1 else None)
@@ -88,8 +89,8 @@ def search_architectures(
 
 
 def quick_architecture_search(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """`search_architectures` with few trials, fits and epochs, to try the data before a full run."""
-    return search_architectures(spark, source_dir, store_dir, QUICK_SEARCH)
+    """A rehearsal of `search_architectures` with few trials, fits and epochs, in the store's folder `rehearsal`."""
+    return search_architectures(spark, source_dir, rehearsal_store(store_dir), QUICK_SEARCH)
 
 
 def top_trials(

@@ -7,7 +7,7 @@ from haulcast.models import architectures
 from haulcast.models.network import Dense, Learning, MaxPool, Network, Reshape, RowPairs, adam_state
 from haulcast.models.objectives import Regression, Variational
 from haulcast.models.recipes import ConvolutionalRecipe, FuelRecipe
-from haulcast.models.schedule import Progress, Schedule, dump_progress, load_progress
+from haulcast.models.schedule import Progress, Schedule
 from haulcast.models.search import Search
 from haulcast.operators.scaling import Scaler, Spread
 from haulcast.schema import FEATURES
@@ -79,9 +79,9 @@ def walked(val_losses: list[float], schedule: Schedule) -> Progress:
     progress = Progress(adam_state(np.zeros(1)), np.zeros(1), schedule.rate)
     for number, val_loss in enumerate(val_losses):
         if not progress.done:
-            progress.open_weights, progress.open_losses = np.array([[number]]), [0.0]
-            progress.close_epochs([val_loss], schedule)
-            (progress,), _ = load_progress(dump_progress([progress], 1))
+            progress.state[0], progress.n_trained = number, 1
+            progress.close_epoch(val_loss, schedule)
+            progress = Progress.from_bytes(progress.to_bytes())
     return progress
 
 

@@ -1,8 +1,11 @@
-from datetime import timedelta
+import gc
+import weakref
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from haulcast.clock import SEASON_END, RunClock
 from haulcast.models import registry as registry_module
@@ -10,14 +13,15 @@ from haulcast.models.recipes import QUICK_FUEL_NETWORK
 from haulcast.models.registry import ModelRegistry
 from haulcast.models.training import Trainer
 from haulcast.operators.sensors import FULL_MODEL
-from haulcast.plans import networks, retraining, scoring, scoring_sql
+from haulcast.plans import backtesting, evaluation, networks, retraining, scoring, scoring_sql
 from haulcast.plans.cleaning_sql import TRAINING_SET
 from haulcast.schema import FEATURES, TARGET
 from haulcast.sources.store import Commits
 from haulcast.sources.tables import MissingColumnsError
 from haulcast.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql, by_row_id, error_ratio, rows_of, run_sql
-from tests.sample_data import complete_feature_rows, cycle, planted_rows, snapshot, write_source
+from tests.plan_shapes import operators
+from tests.sample_data import complete_feature_rows, cycle, hour, planted_rows, snapshot, write_source
 
 LEDGER = [
     dict(model_name="modelo_gps", mae_limit=500, model_version=1, mae=400),
@@ -32,13 +36,15 @@ def stop(*_, **__):
 
 
 def test_the_better_candidate_takes_over_production(spark, small, store):
+    workspace = Workspace(spark, small, store)
+    beatable = workspace.read("model_ledger").withColumns({"mae": F.lit(400.0), "mae_limit": F.lit(500.0)})
+    workspace.table("model_ledger").replace(beatable)
     before = by_row_id(scoring.score_with_production_model(spark, small, store))
-    scored = by_row_id(retraining.quick_retrain_and_promote(spark, small, store))
+    scored = by_row_id(retraining.retrain_and_promote(spark, small, store, recipe=QUICK_FUEL_NETWORK))
     assert scored.index.equals(complete_feature_rows(small, (TARGET, *FEATURES[:-1])).index)
     assert error_ratio(scored) < 0.3
     assert scored.incumbent_predicted.equals(before.predicted[scored.index])
 
-    workspace = Workspace(spark, small, store)
     real = scored[(scored.split == "test") & (scored.origin == "cycle")]
     errors = (real.predicted - real.actual).abs()
     verdict = workspace.table("retraining_decisions").read().first()
@@ -46,9 +52,8 @@ def test_the_better_candidate_takes_over_production(spark, small, store):
     assert (verdict.mae, verdict.error_std, verdict.error_q95) == pytest.approx(expected, abs=0.00051)
     assert workspace.report_table("retraining_histogram").read().count() == 15
 
-    assert (verdict.decision == "promote") == (verdict.mae < min(verdict.mae_limit, verdict.incumbent_mae))
-    serving = scored.predicted if verdict.decision == "promote" else scored.incumbent_predicted
-    assert by_row_id(scoring.score_with_production_model(spark, small, store)).predicted[scored.index].equals(serving)
+    serving = by_row_id(scoring.score_with_production_model(spark, small, store)).predicted[scored.index]
+    assert verdict.decision == "promote" and serving.equals(scored.predicted)
 
 
 def test_a_stopped_run_leaves_production_alone_and_a_rerun_promotes_once(spark, small, tmp_path, store, monkeypatch):
@@ -81,6 +86,31 @@ def test_a_stopped_run_leaves_production_alone_and_a_rerun_promotes_once(spark,
     assert next_day[0][2:] == (result[0][-1], "keep", result[0][-1])
 
 
+@pytest.mark.parametrize("stopped", [False, True], ids=["finished", "stopped before the ledger"])
+def test_a_rerun_after_other_writes_changes_nothing(spark, tiny, tmp_path, store, monkeypatch, stopped):
+    better = dict(score_id=1, run_id=1, model_name="modelo_gps", row_id=1, origin="cycle", actual=9.0, predicted=4.0)
+    source = write_source(tmp_path, tiny, feature_rows=planted_rows(600), model_ledger=LEDGER, holdout_scores=[better])
+    workspace = Workspace(spark, source, store)
+    registry = ModelRegistry(workspace)
+
+    def decision() -> str:
+        verdicts = retraining.retrain_source_models(spark, source, store, SEASON_END, QUICK_FUEL_NETWORK, "gps")
+        return verdicts.first().decision
+
+    with monkeypatch.context() as patch:
+        if stopped:
+            patch.setattr(ModelRegistry, "promote", lambda *_: None)
+        assert decision() == "promote"
+    evaluation.update_ledger(spark, source, store)
+    registry.add(registry.latest(["modelo_gps"]))
+    ledger, n_versions = rows_of(workspace.table("model_ledger").read()), registry.versions().count()
+    assert ledger[0] == ("modelo_gps", 500, 1 if stopped else 3, 5.0)
+
+    assert decision() == ("keep" if stopped else "promote")
+    registry.promote(workspace.table("retraining_decisions").read(), "another run with the same candidate")
+    assert (rows_of(registry.ledger()), registry.versions().count()) == (ledger, n_versions)
+
+
 def test_an_absent_column_stops_the_run_before_training(spark, small, tmp_path, store):
     source = write_source(tmp_path, small)
     planted_rows(50).drop(columns="rpm").to_parquet(f"{source}/feature_rows.parquet")
@@ -90,13 +120,14 @@ def test_an_absent_column_stops_the_run_before_training(spark, small, tmp_path,
     assert not Path(store).exists()
 
 
-def test_the_periodic_run_goes_from_files_to_the_ledger(spark, small, store):
+def test_a_rehearsal_goes_from_files_to_a_ledger_of_its_own(spark, small, store):
     result = retraining.quick_retrain_from_files(spark, small, store).toPandas().set_index("model_name")
+    assert [path.name for path in Path(store).iterdir()] == ["rehearsal"]
     rows = run_sql(TRAINING_SET, small).to_pandas()
     for name, usable in {"modelo_gps_loads_mems": rows, "modelo_specto": rows.dropna(subset=list(FEATURES))}.items():
         assert list(result.loc[name, ["n_cycles", "n_snapshots"]]) == list(usable.groupby("origin").size())
     assert len(result) == 15 and (result.mae < 0.45 * result.baseline_mae).all()
-    ledger = ModelRegistry(Workspace(spark, small, store)).ledger().toPandas().set_index("model_name")
+    ledger = ModelRegistry(Workspace(spark, small, f"{store}/rehearsal")).ledger().toPandas().set_index("model_name")
     np.testing.assert_array_equal(ledger.mae[result.index], result.ledger_mae)
 
 
@@ -114,7 +145,8 @@ def test_a_fleet_without_any_promoted_model(spark, tiny, tmp_path, store):
         assert_matches_sql(job(spark, source), statement, source)
     assert networks.continue_network_training(spark, source).count() == 0
 
-    assert by_row_id(retraining.quick_retrain_and_promote(spark, source, store)).incumbent_predicted.isna().all()
+    scored = by_row_id(retraining.retrain_and_promote(spark, source, store, recipe=QUICK_FUEL_NETWORK))
+    assert scored.incumbent_predicted.isna().all()
     assert list(ModelRegistry(Workspace(spark, source, store)).production()) == [FULL_MODEL]
 
 
@@ -131,9 +163,37 @@ def test_a_half_written_version_is_never_loaded(spark, tiny, store, monkeypatch)
     assert (copy.scaler, copy.network) == (model.scaler, model.network) and (copy.weights == model.weights).all()
 
 
-def test_versions_beyond_the_size_bound_are_loaded_in_groups(spark, tiny, monkeypatch):
+def test_versions_beyond_the_size_bound_are_loaded_one_group_at_a_time(spark, tiny, monkeypatch):
+    fetch, loaded, held = registry_module._fetch, weakref.WeakSet(), []
+
+    def watched_fetch(*arguments):
+        gc.collect()
+        held.append(len(loaded))
+        models = fetch(*arguments)
+        loaded.update(models.values())
+        return models
+
+    monkeypatch.setattr(registry_module, "_fetch", watched_fetch)
     monkeypatch.setattr(registry_module, "MAX_LOADED_PARAMETERS", 20_000)
-    assert_matches_sql(scoring.model_store_round_trip(spark, tiny), scoring_sql.STORED_VERSIONS, tiny)
+    result = scoring.model_store_round_trip(spark, tiny)
+    assert_matches_sql(result, scoring_sql.STORED_VERSIONS, tiny)
+    assert len(held) > 1 and not any(held) and "ArrowEvalPython" not in operators(result)
     monkeypatch.setattr(registry_module, "MAX_LOADED_PARAMETERS", 1000)
     with pytest.raises(ValueError, match="at most 1000 may be sent"):
         scoring.score_with_production_model(spark, tiny)
+
+
+def test_a_backtest_knows_only_what_had_settled_when_each_month_began(spark, tiny, tmp_path, store):
+    def backtest(name: str, unsettled_litres: float) -> list[tuple]:
+        # March begins at hour 3 on the site's clock, so a cycle that ends at hour -69 has just settled.
+        ends = {-900: 100.0, -69: 300.0, -68.9: unsettled_litres, 3: 700.0}
+        cycles = [cycle(1, end - 10, end, quantity=litres, rpm=litres) for end, litres in ends.items()]
+        histories = dict(cycle_history=cycles, snapshot_history=[snapshot(1, -905, 4.0)])
+        source = write_source(tmp_path / name, tiny, **histories)
+        recipe = QUICK_FUEL_NETWORK.reduced(epochs=3)
+        return rows_of(backtesting.backtest_retraining(spark, source, f"{store}/{name}", recipe=recipe))
+
+    ((*described, predicted),) = found = backtest("first", 500.0)
+    assert described == [1, hour(3), date(2020, 3, 1), 3, (100 + 300 + 50) / 3, 700] and np.isfinite(predicted)
+    assert backtest("second", 2000.0) == found
+    assert not {"model_store", "model_ledger"} & {path.name for path in Path(store, "first").iterdir()}

@@ -1,38 +1,53 @@
+from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import SparkContext, TaskContext
+from pyspark.sql import DataFrame
 
 from haulcast.models import training
+from haulcast.models.architectures import plain
 from haulcast.models.components import Projection
-from haulcast.models.recipes import QUICK_FUEL_NETWORK, Recipe
+from haulcast.models.objectives import Regression
+from haulcast.models.recipes import QUICK_CONVOLUTIONAL_NETWORK, QUICK_FUEL_NETWORK, Recipe
 from haulcast.models.registry import ModelRegistry
 from haulcast.models.schedule import Schedule
 from haulcast.models.search import QUICK_SEARCH
+from haulcast.models.shards import Fit
 from haulcast.models.training import Trainer
 from haulcast.operators import matrices
-from haulcast.operators.scaling import statistics
+from haulcast.operators.scaling import Scaler, Spread, Statistics, statistics
 from haulcast.operators.sensors import FULL_MODEL
 from haulcast.operators.splits import NETWORK_SHARES, side, with_split
 from haulcast.plans import networks, tuning
 from haulcast.plans.common import complete_rows
 from haulcast.schema import FEATURES, TARGET
+from haulcast.sources.folders import Folder
 from haulcast.sources.workspace import Workspace
 from tests.comparison import by_row_id, error_ratio, rows_of
 from tests.sample_data import complete_feature_rows, planted_rows, write_source
 
 
+# Nine hands for four shards, so that an epoch has three passes.
+IN_SMALL_HANDS = replace(QUICK_FUEL_NETWORK, schedule=Schedule(epochs=2, batch_size=128, shards=4, sync_steps=2))
+
+
+def split_rows(spark, source: str) -> tuple[DataFrame, Statistics]:
+    rows = with_split(complete_rows(Workspace(spark, source)), NETWORK_SHARES)
+    return rows, statistics(side(rows, "train"), (TARGET, *FEATURES))
+
+
 @pytest.fixture(scope="module")
 def train(spark, planted):
     """A function that trains networks on the planted rows, one per seed, and returns their weights."""
-    rows = with_split(complete_rows(Workspace(spark, planted)), NETWORK_SHARES)
-    spreads, recipe = statistics(side(rows, "train"), (TARGET, *FEATURES)), QUICK_FUEL_NETWORK.reduced(steps=4)
+    rows, spreads = split_rows(spark, planted)
 
-    def run(*seeds: int, partitions: int = 1) -> np.ndarray:
+    def run(*seeds: int, partitions: int = 1, state: Folder | None = None) -> np.ndarray:
         scaler = spreads.minmax_scaler(FEATURES)
-        fits = [replace(recipe, seed=seed).fit(f"seed{seed}", scaler, spreads[TARGET]) for seed in seeds]
-        trainer = Trainer(rows.repartition(partitions), ["row_id"], spreads, recipe.schedule)
+        fits = [replace(IN_SMALL_HANDS, seed=seed).fit(f"seed{seed}", scaler, spreads[TARGET]) for seed in seeds]
+        trainer = Trainer(rows.repartition(partitions), ["row_id"], IN_SMALL_HANDS.schedule, state)
         return np.array([trained.progress.best for trained in trainer.train(fits)])
 
     return run
@@ -43,30 +58,94 @@ def test_weights_depend_neither_on_partitioning_nor_on_company(train):
     assert (together[1] == train(2)[0]).all() and (together[0] != together[1]).any()
 
 
-def test_networks_too_large_to_broadcast_together_take_turns(train, monkeypatch):
-    together = train(1, 2)
+def test_weights_do_not_depend_on_the_number_of_cores(train, monkeypatch):
+    weights = []
+    for cores in (1, 4, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        weights.append(train(1, 2))
+    assert (weights[0] == weights[1]).all() and (weights[0] == weights[2]).all()
+
+
+@pytest.mark.parametrize("count", [1000, 1_000_000])
+def test_epochs_batches_and_their_divisor_are_the_same_at_any_size(spark, tmp_path, count):
+    log = str(tmp_path / "steps.txt")
+
+    class Watched(Regression):
+        def evaluate(self, weights, x, y, full_size, learning):
+            with open(log, "a") as file:
+                file.write(f"{len(y)} of {full_size}\n")
+            return super().evaluate(weights, x, y, full_size, learning)
+
+    rows = spark.range(count).selectExpr("id", "'train' AS split", "id % 7 AS x", f"id % 7 * 100 AS {TARGET}")
+    fit = Fit("watched", Watched(plain(1, [2]), Spread(count, 0, 600, 300, 200), True), Scaler(("x",), (0,), (6,)))
+    (trained,) = Trainer(rows, ["id"], Schedule(epochs=3)).train([fit])
+    assert len(trained.progress.history) == 3
+    full, rest = divmod(count, 4096)
+    assert Counter(Path(log).read_text().splitlines()) == Counter({"4096 of 4096": 3 * full, f"{rest} of 4096": 3})
+
+
+def test_a_run_stopped_inside_an_epoch_resumes_exactly(spark, train, store, monkeypatch):
+    unbroken, run_pass, passes = train(1, 2), Trainer._run_pass, []
+
+    def stop_at_the_fifth(self, deal, runs):
+        passes.append([(len(run.progress.history), run.progress.pass_no) for run in runs])
+        if len(passes) == 5:
+            raise InterruptedError
+        run_pass(self, deal, runs)
+
+    monkeypatch.setattr(training, "SAVE_EVERY_SECONDS", 0)
+    monkeypatch.setattr(Trainer, "_run_pass", stop_at_the_fifth)
+    with pytest.raises(InterruptedError):
+        train(1, state=Folder(spark, store))
+    assert (train(1, 2, state=Folder(spark, store)) == unbroken).all()
+    assert passes[5] == [(1, 1), (0, 0)]
+
+
+def test_many_epochs_in_one_job_equal_one_job_per_pass(spark, planted, monkeypatch):
+    rows, spreads = split_rows(spark, planted)
+    schedule = Schedule(epochs=8, rate=0.05, plateau=1, patience=4)
+    fit = QUICK_FUEL_NETWORK.fit("network", spreads.minmax_scaler(FEATURES), spreads[TARGET])
+    (at_once,) = Trainer(rows, ["row_id"], schedule).train([fit])
+    monkeypatch.setattr(Trainer, "_run_epochs", lambda self, deal, runs, _: self._run_pass(deal, runs))
+    (by_pass,) = Trainer(rows, ["row_id"], schedule).train([fit])
+    assert at_once.progress.history == by_pass.progress.history and by_pass.progress.rate < 0.05
+    assert (at_once.progress.state == by_pass.progress.state).all()
+
+
+@pytest.mark.parametrize("recipe", [QUICK_FUEL_NETWORK, QUICK_CONVOLUTIONAL_NETWORK], ids=["dense", "convolutional"])
+def test_the_fuel_networks_halve_their_rate_and_stop_early(spark, tmp_path, recipe):
+    rows, spreads = split_rows(spark, write_source(tmp_path, feature_rows=planted_rows(200)))
+    schedule = replace(recipe.schedule, epochs=800)
+    fit = recipe.fit("network", spreads.standard_scaler(FEATURES), spreads[TARGET])
+    progress = Trainer(rows, ["row_id"], schedule).train([fit])[0].progress
+    assert len(progress.history) == progress.best_epoch.epoch_no + 1 + schedule.patience < 800
+    assert (progress.history[0].learning_rate, progress.rate) == (0.001, 0.0005)
+
+
+def test_networks_too_large_to_broadcast_together_take_turns_on_one_shuffle(train, monkeypatch):
+    together, deal, deals = train(1, 2), Trainer._deal, []
+    monkeypatch.setattr(Trainer, "_deal", lambda *arguments: deals.append(arguments) or deal(*arguments))
     monkeypatch.setattr(training, "MAX_JOINT_WEIGHTS", 10_000)
-    assert (train(1, 2) == together).all()
+    assert (train(1, 2) == together).all() and len(deals) == 1
     monkeypatch.setattr(training, "MAX_JOINT_WEIGHTS", 1000)
     with pytest.raises(ValueError, match="at most 1000 may be sent"):
         train(1)
 
 
 def test_tasks_that_fail_and_run_again_change_nothing(train, monkeypatch):
-    undisturbed, shard_pass = train(1), training.shard_pass
+    undisturbed, learn_from = train(1), training.learn_from
 
     def fail_once(*arguments):
-        sums = shard_pass(*arguments)
+        sums = learn_from(*arguments)
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("The executor is lost")
         return sums
 
-    monkeypatch.setattr(training, "shard_pass", fail_once)
+    monkeypatch.setattr(training, "learn_from", fail_once)
     assert (train(1) == undisturbed).all()
 
 
 def test_averaging_in_a_tree_equals_averaging_at_once(train, monkeypatch):
-    monkeypatch.setattr(training, "MAX_SHARD_ROWS", 250)
     at_once = train(1)
     monkeypatch.setattr(matrices, "MAX_FAN_IN", 2)
     np.testing.assert_allclose(train(1), at_once, atol=1e-5)
@@ -77,14 +156,14 @@ def test_a_normalised_network_learns_what_no_line_can(spark, tmp_path):
     rows[TARGET] = (rows.t_final - 10).abs() * 200
     rows = with_split(complete_rows(Workspace(spark, write_source(tmp_path, feature_rows=rows))), NETWORK_SHARES)
     spreads = statistics(side(rows, "train"), (TARGET, "t_final"))
-    recipe = replace(QUICK_FUEL_NETWORK, schedule=Schedule(epochs=48, batch_size=128), penalised=False)
+    recipe = replace(QUICK_FUEL_NETWORK, schedule=Schedule(epochs=48, batch_size=128, sync_steps=8), penalised=False)
     fit = recipe.fit("valley", spreads.minmax_scaler(["t_final"]), spreads[TARGET])
-    (trained,) = Trainer(rows, ["row_id"], spreads, recipe.schedule).train([fit])
+    (trained,) = Trainer(rows, ["row_id"], recipe.schedule).train([fit])
     assert trained.progress.best_epoch.val_loss < 0.15 * spreads[TARGET].deviation ** 2
 
 
 def test_a_resumed_run_gives_the_history_of_an_unbroken_one(spark, planted, store):
-    recipe = Recipe((32, 16), Schedule(batch_size=64, patience=12, rate=0.02, plateau=2, min_rate=0.01))
+    recipe = Recipe((32, 16), Schedule(batch_size=64, patience=12, rate=0.02, plateau=2, min_rate=0.01, sync_steps=20))
     unbroken = rows_of(networks.resumable_network_training(spark, planted, None, recipe, pause_after=None))
     resumed = networks.resumable_network_training(spark, planted, store, recipe, pause_after=5)
     assert rows_of(resumed) == unbroken
@@ -116,7 +195,7 @@ def test_full_batch_steps_equal_those_taken_in_one_place(spark, rough, store):
 
 
 def test_the_convolutional_model_learns_and_survives_the_registry(spark, small, store):
-    scored = by_row_id(networks.quick_cnn_regressor(spark, small, store))
+    scored = by_row_id(networks.train_cnn_regressor(spark, small, store, QUICK_CONVOLUTIONAL_NETWORK))
     assert scored.index.equals(complete_feature_rows(small).index)
     assert error_ratio(scored) < 0.4 and scored.predicted.min() >= 0
     workspace = Workspace(spark, small, store)
@@ -127,6 +206,16 @@ def test_the_convolutional_model_learns_and_survives_the_registry(spark, small,
     assert report.std_sample == pytest.approx(scored.abs_error[scored.split == "test"].std())
 
 
+def test_both_recipes_are_compared_at_their_best_epochs(spark, planted, store):
+    recipes = QUICK_FUEL_NETWORK.reduced(epochs=12), QUICK_CONVOLUTIONAL_NETWORK.reduced(epochs=6)
+    epochs = networks.compare_production_recipes(spark, planted, store, *recipes).toPandas()
+    assert epochs.groupby("network").epoch_no.agg(sorted).to_dict() == {"cnn": [*range(6)], "dense": [*range(12)]}
+    assert epochs.test_mae.notna().equals(epochs.is_best) and epochs.is_best.sum() == 2
+    real = by_row_id(Workspace(spark, planted, store).table("recipe_predictions").read()).query("origin == 'cycle'")
+    for best in epochs[epochs.is_best].itertuples():
+        assert best.baseline_mae / 2 > best.test_mae == pytest.approx((real[best.network] - real.actual).abs().mean())
+
+
 def test_both_losses_learn_and_test_rows_influence_neither(spark, planted, tmp_path):
     scored = by_row_id(networks.compare_loss_functions(spark, planted))
     assert max(error_ratio(scored, "predicted_plain"), error_ratio(scored, "predicted_penalised")) < 0.3
@@ -149,9 +238,9 @@ def test_component_networks_learn_and_are_stored_with_their_projection(spark, sm
 
 
 def test_a_search_ranks_its_trials_and_repeats_none_when_extended(spark, small, store, monkeypatch):
-    first = tuning.search_architectures(spark, small, store, replace(QUICK_SEARCH, trials=3, fits=2, wave=2))
-    trained, train = [], Trainer.train
-    monkeypatch.setattr(Trainer, "train", lambda self, fits: trained.extend(fits) or train(self, fits))
+    first = tuning.search_architectures(spark, small, store, replace(QUICK_SEARCH, trials=3, fits=2))
+    trained, train = [], Trainer.train_as_they_end
+    monkeypatch.setattr(Trainer, "train_as_they_end", lambda self, fits: trained.extend(fits) or train(self, fits))
     longer = tuning.search_architectures(spark, small, store, replace(QUICK_SEARCH, trials=4, fits=2))
     assert [fit.name for fit in trained] == ["trial_3_0", "trial_3_1"]
     assert rows_of(longer, "trial_no", "val_mse")[:3] == rows_of(first, "trial_no", "val_mse")
@@ -163,3 +252,37 @@ def test_a_search_ranks_its_trials_and_repeats_none_when_extended(spark, small,
     test = by_row_id(side(with_split(complete_rows(workspace), NETWORK_SHARES), "test").where("origin = 'cycle'"))
     mse = np.square(best.run(test[list(FEATURES)].to_numpy())[:, 0] - test[TARGET]).mean()
     assert mse == pytest.approx(ranking.test_mse.iloc[0]) and mse < 0.25 * test[TARGET].var()
+
+
+def test_a_search_stopped_midway_repeats_no_finished_trial(spark, planted, store, monkeypatch):
+    schedule = replace(QUICK_SEARCH.schedule, epochs=30, patience=1, sync_steps=5)
+    search = replace(QUICK_SEARCH, trials=4, schedule=schedule)
+    run_pass, passes = Trainer._run_pass, []
+
+    def stop_once_a_trial_has_ended(self, deal, runs):
+        passes.append({run.fit.name for run in runs})
+        if len(runs) < 4 and None not in passes:
+            passes.append(None)
+            raise InterruptedError
+        run_pass(self, deal, runs)
+
+    unbroken = rows_of(tuning.search_architectures(spark, planted, None, search))
+    monkeypatch.setattr(Trainer, "_run_pass", stop_once_a_trial_has_ended)
+    with pytest.raises(InterruptedError):
+        tuning.search_architectures(spark, planted, store, search)
+    unfinished, stopped_at = passes[-2], len(passes)
+    (record,) = Path(store, "search_trials").iterdir()
+    assert Workspace(spark, planted, store).table(f"search_trials/{record.name}").read().count() == 4 - len(unfinished)
+    assert rows_of(tuning.search_architectures(spark, planted, store, search)) == unbroken
+    assert set().union(*passes[stopped_at:]) == unfinished
+
+
+def test_a_search_notices_changes_that_keep_counts_and_ranges(spark, tmp_path, store):
+    search = replace(QUICK_SEARCH, trials=1, schedule=replace(QUICK_SEARCH.schedule, epochs=4))
+    rows = planted_rows(1500)
+    source = write_source(tmp_path, feature_rows=rows)
+    before = tuning.search_architectures(spark, source, store, search).first().val_mse
+    trains = rows.row_id.isin(by_row_id(side(split_rows(spark, source)[0], "train").where("origin = 'cycle'")).index)
+    rows.loc[trains, TARGET] = rows[TARGET][trains].to_numpy()[::-1]
+    source = write_source(tmp_path / "corrected", feature_rows=rows)
+    assert tuning.search_architectures(spark, source, store, search).first().val_mse > 3 * before
