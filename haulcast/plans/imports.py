@@ -1,19 +1,39 @@
-"""One-off migrations of data kept in older formats."""
+"""Taking in data that is kept in older formats, or under older column names."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulcast.clock import SEASON_END, RunClock
+from haulcast.functions.values import vector
+from haulcast.operators.merge import union_tagged
 from haulcast.plans.common import with_measure_list
-from haulcast.schema import TABLES
-from haulcast.session import materialized
+from haulcast.schema import FEATURES, FLAGS, MEASURES, TABLES, TARGET
+from haulcast.session import concurrently, materialized
+from haulcast.sources.feeds import rows_in_slots
 from haulcast.sources.folders import Folder
-from haulcast.sources.legacy_text import SPELLINGS, export_problems, parse_exports
-from haulcast.sources.pickled_frames import read_pickled_frames
+from haulcast.sources.histories import CYCLE_HISTORY, SNAPSHOT_HISTORY, History
+from haulcast.sources.legacy_text import export_problems, parse_exports
+from haulcast.sources.pickled_frames import SUFFIX, read_pickled_frames
+from haulcast.sources.spellings import SPELLINGS
+from haulcast.sources.tables import read_table
 from haulcast.sources.workspace import Workspace
 
 
+def _columns_but(table: str, name: str) -> StructType:
+    return StructType([field for field in TABLES[table] if field.name != name])
+
+
+def _corrupt_files(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("error").isNotNull()).select("file_path", "error")
+
+
+def _readable(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("error").isNull()).drop("error")
+
+
 def import_legacy_exports(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, clock: RunClock = SEASON_END
 ) -> DataFrame:
@@ -39,13 +59,76 @@ def import_serialized_frames(
     It refuses a folder that is not declared `trusted`. With `skip_corrupt`, files that cannot be decoded go to the
     report `corrupt_frames` instead of failing the job.
     """
-    workspace, declared = Workspace(spark, source_dir, store_dir), TABLES["cycle_files"]
-    in_frames = StructType([field for field in declared if field.name != "file_path"])
+    workspace, in_frames = Workspace(spark, source_dir, store_dir), _columns_but("cycle_files", "file_path")
     rows = read_pickled_frames(
         Folder(spark, source_dir), in_frames, trusted=trusted, skip_corrupt=skip_corrupt, aliases=SPELLINGS
     )
     if skip_corrupt:
         rows = materialized(rows)
-        workspace.report("corrupt_frames", rows.where(F.col("error").isNotNull()).select("file_path", "error"))
-    readable = rows.where(F.col("error").isNull()).select(*declared.names)
+        workspace.report("corrupt_frames", _corrupt_files(rows))
+    readable = _readable(rows).select(*TABLES["cycle_files"].names)
     return with_measure_list(workspace.table("imported_cycles").replace(readable))
+
+
+def collect_pickled_feeds(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    clock: RunClock = SEASON_END,
+    trusted: bool = False,
+    skip_corrupt: bool = False,
+) -> DataFrame:
+    """Do `collect_cycles` and `collect_snapshots` from pickled frames under any spelling; returns both histories.
+
+    The source holds the dated trees `cycle_files` and `snapshot_files`. A store without histories starts from its
+    `cycle_history` and `snapshot_history`, each a pickle or a folder of pickles. The source must be declared `trusted`.
+    A corrupt file fails the job before anything is stored, or with `skip_corrupt` goes to the report `corrupt_frames`.
+    """
+    workspace, source = Workspace(spark, source_dir, store_dir), Folder(spark, source_dir)
+    read = partial(read_pickled_frames, trusted=trusted, skip_corrupt=skip_corrupt, aliases=SPELLINGS)
+    histories, pickles = (CYCLE_HISTORY, SNAPSHOT_HISTORY), {}
+    for history in histories:
+        feed, schema, single = history.feed, TABLES[history.table], source / f"{history.table}{SUFFIX}"
+        names = [feed.file_name(slot) for slot in clock.file_slots(feed.step)]
+        pickles[feed.table] = read(source / feed.table, schema, names=names)
+        if not history.stored(workspace).exists():
+            pickles[history.table] = read(single if single.exists() else source / history.table, schema)
+    frames = concurrently(spark, *(partial(materialized, rows) for rows in pickles.values()))
+    frames = dict(zip(pickles, frames, strict=True))
+    if skip_corrupt:
+        corrupt = {name: _corrupt_files(rows) for name, rows in frames.items()}
+        workspace.report("corrupt_frames", union_tagged(corrupt, "folder"))
+
+    def collect(history: History) -> DataFrame:
+        feed, old = history.feed, frames.get(history.table)
+        new = rows_in_slots(_readable(frames[feed.table]), feed, clock.file_slots(feed.step))
+        new = new.withColumnRenamed("row_no", "line_id").drop("file_path")
+        origin = None if old is None else _readable(old).drop("file_path", "row_no")
+        merged = history.update(workspace, new, history.merged, workspace.run_on(clock, ()), origin)
+        return merged.withColumnRenamed(history.key[-1], "row_ts")
+
+    merged = concurrently(spark, *(partial(collect, history) for history in histories))
+    both = union_tagged({history.feed.name: rows for history, rows in zip(histories, merged, strict=True)}, "feed")
+    columns = ("feed", "entity", "row_ts", "start_ts", "ref_ts", TARGET, "prev_quantity", *FLAGS, "prediction")
+    return with_measure_list(both.select(*columns, *MEASURES))
+
+
+def unite_legacy_training_tables(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    cycles: str = "prepared_cycles.parquet",
+    snapshots: str = "prepared_snapshots.parquet",
+) -> DataFrame:
+    """Unite the source's prepared tables of real `cycles` and of labelled `snapshots` as the stored `feature_rows`.
+
+    Each may use any old spelling or today's, in any order. A column that is absent fails the job before it writes.
+    The report `feature_rows` gives the columns and the number of rows of each origin.
+    """
+    workspace, schema = Workspace(spark, source_dir, store_dir), _columns_but("feature_rows", "origin")
+    places = {"cycle": cycles, "snapshot": snapshots}
+    tables = {origin: read_table(spark, f"{source_dir}/{name}", schema, SPELLINGS) for origin, name in places.items()}
+    rows = workspace.table("feature_rows").replace(union_tagged(tables, "origin").select(*TABLES["feature_rows"].names))
+    sizes = rows.groupBy("origin").agg(F.count("*").alias("n_rows"), F.lit(" ".join(rows.columns)).alias("columns"))
+    workspace.report("feature_rows", sizes)
+    return rows.select("row_id", "cycle_id", "origin", TARGET, vector(FEATURES).alias("features"))

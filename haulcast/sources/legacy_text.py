@@ -5,18 +5,7 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.values import flag, null_non_finite
 from haulcast.functions.wallclock import parse_wall_clock, to_instant
-
-# The spellings that old files use for each column.
-SPELLINGS = {
-    "entity": ("equipo", "Equipo"),
-    "end_ts": ("date", "Date"),
-    "quantity": ("cantidad", "Cantidad"),
-    "prev_quantity": ("cantidad_anterior", "Cantidad_A"),
-    "is_normal": ("carga_normal",),
-    "prev_normal": ("carga_normal_anterior", "carga_normal_A"),
-    "elapsed": ("diff_hrs", "diff hrs"),
-    "payload": ("suma_toneladas", "suma toneladas"),
-}
+from haulcast.sources.spellings import EXPORT_SPELLINGS
 
 # Spark's casts trim blanks and accept suffixes such as '1d', so a field has to match one of these first.
 _INTEGER = r"^[+-]?\d+\z"
@@ -25,7 +14,7 @@ _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 def _place(header: Column, name: str) -> Column:
     """The position, from 1, of the leftmost header field that names the column; null if none does."""
-    places = [F.nullif(F.array_position(header, spelling), F.lit(0)) for spelling in SPELLINGS[name]]
+    places = [F.nullif(F.array_position(header, spelling), F.lit(0)) for spelling in EXPORT_SPELLINGS[name]]
     return F.array_min(F.array(*places)).cast("int")
 
 
@@ -39,7 +28,7 @@ def _split_lines(files: DataFrame) -> DataFrame:
         "file_id",
         "body",
         F.size("header").alias("width"),
-        F.struct(*(_place(F.col("header"), name).alias(name) for name in SPELLINGS)).alias("places"),
+        F.struct(*(_place(F.col("header"), name).alias(name) for name in EXPORT_SPELLINGS)).alias("places"),
     )
     keyless = F.col("places.entity").isNull() | F.col("places.end_ts").isNull()
     file_problem = F.when(F.col("body").isNull(), "no body").when(keyless, "header lacks the truck or the time")
@@ -63,7 +52,9 @@ def parse_exports(files: DataFrame, zone: str) -> DataFrame:
     """Typed rows for the well-shaped lines of `(file_id, body)` files. A field that cannot be read becomes null."""
     lines = _split_lines(files).where(F.col("problem").isNull() & (F.col("line_no") > 1))
     texts = lines.select(
-        "file_id", "line_no", *(F.try_element_at("fields", F.col("places")[name]).alias(name) for name in SPELLINGS)
+        "file_id",
+        "line_no",
+        *(F.try_element_at("fields", F.col("places")[name]).alias(name) for name in EXPORT_SPELLINGS),
     )
 
     def number(name: str, shape: str, kind: str) -> Column:

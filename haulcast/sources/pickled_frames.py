@@ -1,14 +1,16 @@
 """Folders of small pickled pandas frames, the format in which the fleet's tables used to be kept."""
 
 import io
-from collections.abc import Iterator, Mapping, Sequence
+import posixpath
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from haulcast.functions.values import null_non_finite
 from haulcast.sources.folders import Folder
@@ -31,6 +33,18 @@ def _aligned(frame: pd.DataFrame, schema: pa.Schema, aliases: Mapping[str, Seque
     return columns
 
 
+def _files(folder: Folder, names: Collection[str] | None) -> DataFrame:
+    """The URI and content of the pickles. Names, which must need no escaping, are matched before any file is opened."""
+    reader = folder.spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
+    if names is None:
+        return reader.option("recursiveFileLookup", True).load(folder.path).select("_metadata.file_path", "content")
+    parents = [folder / parent for parent in sorted(set(map(posixpath.dirname, names)))]
+    depths, listed = {name.count("/") + 1 for name in names}, ", ".join(f"'{name}{SUFFIX}'" for name in names)
+    is_named = " OR ".join(f"substring_index(_metadata.file_path, '/', -{depth}) IN ({listed})" for depth in depths)
+    files = reader.load([parent.path for parent in parents if parent.exists()])
+    return files.where(is_named or "false").select("_metadata.file_path", "content")
+
+
 def read_pickled_frames(
     folder: Folder,
     schema: StructType,
@@ -38,18 +52,19 @@ def read_pickled_frames(
     trusted: bool = False,
     skip_corrupt: bool = False,
     aliases: Mapping[str, Sequence[str]] | None = None,
+    names: Collection[str] | None = None,
 ) -> DataFrame:
-    """Decode every `.pkl` file below `folder` on the executors.
+    """Decode every `.pkl` file below `folder` on the executors, or only those of the given `names` that exist.
 
-    Rows have `file_path` (relative, without the suffix), `error` and the columns of `schema`. A file that cannot
-    be decoded fails the job; with `skip_corrupt` it gives a single row that has an `error` instead.
+    Rows have `file_path` (relative, without the suffix), `error`, their `row_no` in the file and the columns of
+    `schema`. A file that cannot be decoded fails the job; with `skip_corrupt` it gives one row with an `error` instead.
 
     Unpickling runs whatever code a file contains, so the caller has to declare the folder `trusted`.
     """
     if not trusted:
         raise PermissionError(f"Loading a pickle can run arbitrary code; pass trusted=True if {folder.path} is safe")
     root = folder.absolute_path().rstrip("/") + "/"
-    result = StructType([StructField("file_path", StringType()), StructField("error", StringType()), *schema])
+    result = StructType([*StructType.fromDDL("file_path string, error string, row_no long"), *schema])
     declared = to_arrow_schema(schema)
 
     def decode_file(uri: str, content: bytes) -> pa.Table:
@@ -62,13 +77,11 @@ def read_pickled_frames(
                 raise ValueError(f"{name}{SUFFIX} is not a readable data frame") from cause
             columns, error = [pa.nulls(1, field.type) for field in declared], repr(cause)
         origin = [pa.repeat(pa.scalar(text, pa.string()), len(columns[0])) for text in (name, error)]
-        return pa.table(origin + columns, names=result.names)
+        return pa.table([*origin, np.arange(len(columns[0])), *columns], names=result.names)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
             tables = [decode_file(uri.as_py(), content.as_py()) for uri, content in zip(*files.columns, strict=True)]
             yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
-    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{SUFFIX}")
-    files = reader.load(folder.path).select("_metadata.file_path", "content")
-    return null_non_finite(files.mapInArrow(decode, result))
+    return null_non_finite(_files(folder, names).mapInArrow(decode, result))

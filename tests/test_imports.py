@@ -1,15 +1,18 @@
 from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 
-from haulcast.plans import imports
+from haulcast.plans import collection, imports
 from haulcast.plans.imports_sql import LEGACY_CYCLES
+from haulcast.sources.spellings import SPELLINGS
+from haulcast.sources.tables import MissingColumnsError
 from haulcast.sources.workspace import Workspace
-from tests.comparison import assert_matches_sql, rows_of
-from tests.sample_data import write_source
+from tests.comparison import assert_matches_sql, by_row_id, rows_of
+from tests.sample_data import cycle, planted_rows, snapshot, write_source, write_table
 
 
 def test_legacy_files_are_read_as_far_as_they_can_be(spark, tmp_path, store):
@@ -78,3 +81,61 @@ def test_pickled_frames_are_aligned_by_name_without_losing_precision(spark, fram
         ("2020/3/cycles 1%2+ñ", None, None, None, 2.0, None, None),
     ]
     assert rows_of(Workspace(spark, frames, store).report_table("corrupt_frames").read(), "file_path") == [("broken",)]
+
+
+def test_dated_pickles_give_the_history_that_parquet_gives(spark, tmp_path, store):
+    tables = {
+        "cycle_history": [cycle(2**60 + 1, 0, 10), cycle(None, 0, 10), cycle(3, 0, 10, quantity=np.inf)],
+        "snapshot_history": [snapshot(1, 0, 1.0), snapshot(2, 0, 1.0, is_normal=None)],
+    }
+    files = {
+        "cycle_files/2020/3/cycles_1-3-2020": [cycle(None, 0, 10, quantity=1.0), cycle(4, 0, 10)],
+        "cycle_files/2020/3/cycles_2-3-2020": [cycle(None, 0, 10, quantity=2.0), cycle(None, 0, 10, quantity=3.0)],
+        "snapshot_files/2020/3/1/1_3_2020_0_30": [snapshot(1, 0, 5.0)],
+        "snapshot_files/2020/3/1/1_3_2020_1_0": [snapshot(1, 0, 6.0), snapshot(1, 1, 6.0)],
+    }
+    parquet, pickles = write_source(tmp_path, **tables), tmp_path / "pickles"
+    for name, rows in files.items():
+        write_table(Path(parquet, name), name.split("/")[0], rows)
+    histories = {"cycle_history": tables["cycle_history"], "snapshot_history/only part": tables["snapshot_history"]}
+    for number, (name, rows) in enumerate((files | histories).items()):
+        (pickles / name).parent.mkdir(parents=True, exist_ok=True)
+        frame = pd.DataFrame(rows).assign(entity=pd.array([row["entity"] for row in rows], "Int64"))
+        frame.columns = [(column, *SPELLINGS.get(column, [column]) * 2)[number % 3] for column in frame]
+        frame.to_pickle(pickles / f"{name}.pkl")
+    # The corrupt files are made up for the test. Only the first lies in the run's window under a proper name.
+    for name in ("2020/3/cycles_9-3-2020", "2020/3/cycles_8-3-2020_copy", "2020/2/cycles_6-2-2020"):
+        (pickles / "cycle_files" / name).parent.mkdir(exist_ok=True)
+        (pickles / f"cycle_files/{name}.pkl").write_bytes(b"not a pickle")
+
+    workspace = Workspace(spark, str(pickles), store)
+    with pytest.raises(PermissionError):
+        imports.collect_pickled_feeds(spark, str(pickles), store)
+    with pytest.raises(PythonException, match="cycles_9-3-2020.pkl"):
+        imports.collect_pickled_feeds(spark, str(pickles), store, trusted=True)
+    assert not Path(store).exists()
+    for _ in range(2):
+        both = imports.collect_pickled_feeds(spark, str(pickles), store, trusted=True, skip_corrupt=True)
+    assert rows_of(workspace.report_table("corrupt_frames").read(), "file_path") == [("2020/3/cycles_9-3-2020",)]
+    for feed, job in {"cycles": collection.collect_cycles, "snapshots": collection.collect_snapshots}.items():
+        expected = job(spark, parquet)
+        assert rows_of(both.where(both.feed == feed), "entity", "row_ts", *expected.columns[2:]) == rows_of(expected)
+
+
+def test_prepared_tables_are_united_whatever_their_spelling_and_order(spark, tmp_path, store):
+    rows, source = planted_rows(30), str(tmp_path)
+    for origin, which in {"cycle": -1, "snapshot": 0}.items():
+        own = rows[rows.origin == origin].drop(columns="origin").iloc[:, :: which or 1]
+        own = own.rename(columns={name: spellings[which] for name, spellings in SPELLINGS.items()})
+        own.to_parquet(tmp_path / f"prepared_{origin}s.parquet")
+    own.drop(columns="diff_hrs").to_parquet(tmp_path / "incomplete")
+    with pytest.raises(MissingColumnsError, match="elapsed"):
+        imports.unite_legacy_training_tables(spark, source, store, snapshots="incomplete")
+    assert not Path(store).exists()
+
+    imports.unite_legacy_training_tables(spark, source, store)
+    workspace = Workspace(spark, source, store)
+    stored = by_row_id(workspace.read("feature_rows"))
+    assert stored.equals(rows.set_index("row_id").replace(np.inf, np.nan)[stored.columns])
+    sizes = workspace.report_table("feature_rows").read()
+    assert rows_of(sizes, "origin", "n_rows") == [("cycle", 15), ("snapshot", 15)]
