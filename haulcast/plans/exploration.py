@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulcast.functions.values import flag
+from haulcast.clock import SEASON_END, RunClock
+from haulcast.functions.values import flag, pick
+from haulcast.functions.wallclock import local_day
+from haulcast.models.scoring import live_inputs
 from haulcast.operators.correlation import correlations
+from haulcast.operators.drift import drift
 from haulcast.operators.histograms import density, histogram
 from haulcast.operators.merge import union_tagged
 from haulcast.operators.profiles import profile, typical_ranges
@@ -49,6 +53,21 @@ def correlation_matrix(spark: SparkSession, source_dir: str, store_dir: str | No
     return correlations(Workspace(spark, source_dir, store_dir).read("cycle_history", *columns), columns)
 
 
+def live_input_drift(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, clock: RunClock = SEASON_END
+) -> DataFrame:
+    """Per local month and model input, how far the snapshots have moved from the prepared data set.
+
+    A growing `distance`, or many values outside the training range, says that retraining is due.
+    """
+    workspace = Workspace(spark, source_dir, store_dir)
+    features = SensorFeatures.from_table(workspace.read("sensor_columns")).combination().features
+    month = F.trunc(local_day(F.col("snap_ts"), clock.zone), "month")
+    live = live_inputs(workspace.read("snapshot_history")).withColumn("month_start", month)
+    found = drift(live, workspace.read("feature_rows", *features), features, "month_start")
+    return found.withColumn("column_no", pick(features, "column_no")).withColumnRenamed("column_no", "feature")
+
+
 def source_model_coverage(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """The model of each sensor combination, with its inputs and the number of cycles that have them all."""
     workspace = Workspace(spark, source_dir, store_dir)

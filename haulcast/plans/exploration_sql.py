@@ -79,3 +79,32 @@ SELECT model_name, array_to_string(features, ',') AS feature_list, len(features)
 FROM {SENSOR_COMBINATIONS} LEFT JOIN filled ON list_has_all(names, features)
 GROUP BY model_name, features
 """
+
+_LIVE_ROWS = f"""(
+SELECT * EXCLUDE (quantity, is_normal), quantity AS prev_quantity, {flag_number("is_normal")} AS prev_normal,
+       1 AS is_normal, date_trunc('month', timezone('America/Santiago', snap_ts))::DATE AS month_start
+FROM {finite("snapshot_history")})"""
+
+INPUT_DRIFT = f"""
+WITH live AS (
+    SELECT * FROM {long_form(_LIVE_ROWS, FEATURES, "month_start")}
+    WHERE name IN (SELECT unnest(features) FROM sensor_columns)),
+sides AS (
+    SELECT month_start, name, value, true AS is_live FROM live
+    UNION ALL
+    SELECT month_start, name, value, false
+    FROM {long_form(finite("feature_rows"), FEATURES, "row_id")} JOIN (SELECT DISTINCT month_start, name FROM live)
+    USING (name)),
+shares AS (
+    SELECT *, count(value) FILTER (is_live) OVER so_far / nullif(count(value) FILTER (is_live) OVER whole, 0)
+              - count(value) FILTER (NOT is_live) OVER so_far / nullif(count(value) FILTER (NOT is_live) OVER whole, 0)
+              AS gap,
+           value NOT BETWEEN min(value) FILTER (NOT is_live) OVER whole AND max(value) FILTER (NOT is_live) OVER whole
+              AS is_outside
+    FROM sides WINDOW whole AS (PARTITION BY month_start, name), so_far AS (whole ORDER BY value))
+SELECT month_start, name AS feature, count(*) FILTER (is_live) AS n_rows,
+       count(*) FILTER (is_live AND value IS NULL) AS n_missing, avg(value) FILTER (is_live) AS live_mean,
+       avg(value) FILTER (NOT is_live) AS training_mean, (sum(is_outside::INT) FILTER (is_live))::BIGINT AS n_outside,
+       max(abs(gap)) AS distance
+FROM shares GROUP BY month_start, name
+"""

@@ -58,6 +58,7 @@ STATEMENTS = {
     exploration.target_histogram: exploration_sql.TARGET_HISTOGRAM,
     exploration.feature_target_density: exploration_sql.FEATURE_TARGET_DENSITY,
     exploration.correlation_matrix: exploration_sql.CORRELATION_MATRIX,
+    exploration.live_input_drift: exploration_sql.INPUT_DRIFT,
     exploration.source_model_coverage: exploration_sql.SOURCE_MODEL_COVERAGE,
     selection.ranked_correlations: selection_sql.RANKED_CORRELATIONS,
     selection.prune_correlated_features: selection_sql.PRUNED_FEATURES,
@@ -91,6 +92,7 @@ CROWDED_FROM = {
     labelling.label_repaired_snapshots: 30,
     labelling.live_prediction_error: 30,
     labelling.two_back_refuellings: 10,
+    exploration.live_input_drift: 1000,
     tuning.loss_history_tails: 40,
     tuning.replay_early_stopping: 40,
     evaluation.error_metrics: 100,
