@@ -39,6 +39,8 @@ def numbered(texts: Iterable[str | None]) -> list[Doc]:
     return [Doc(no, text) for no, text in enumerate(texts)]
 
 
+_ODD_CHARACTERS = "Ünï\N{NO-BREAK SPACE}cödé 中文\N{IDEOGRAPHIC SPACE}  😀 \x00 \x01 \x1c İ ΟΔΟΣ e\u0301 <|endoftext|> "
+
 ODD_ROWS = [
     Doc(None, prose(60, "no id")),
     Doc(None, None, None, None),
@@ -53,7 +55,7 @@ ODD_ROWS = [
     Doc(9007, prose(70, "copied")),
     Doc(9008, "a " + prose(30, "lesser text")),
     Doc(9008, "b " + prose(30, "greater text"), source="wiki"),
-    Doc(9009, "Ünï\N{NO-BREAK SPACE}cödé 中文\N{IDEOGRAPHIC SPACE}  😀 \x00 \x01 \x1c İ ΟΔΟΣ é <|endoftext|> " * 3, "zh", ""),
+    Doc(9009, _ODD_CHARACTERS * 3, "zh", ""),
     Doc(9010, prose(200_000, "very long")),
     Doc(9011, "ka" * 20_000),
     Doc(2**62, prose(60, "no id") + "\n\n" + prose(70, "copied").replace(" ", "\t ")),

@@ -34,8 +34,8 @@ def test_the_job_matches_its_statement(spark, small):
 @pytest.mark.parametrize("skip_own", [True, False])
 def test_ties_copies_and_odd_vectors(spark, skip_own):
     rng = np.random.default_rng(9)
-    vectors = [*rng.normal(0, 0.2, (100, 7)).tolist(), *(rng.integers(-1, 2, (100, 7)) / 256).tolist(), *[[0.3] * 7] * 90]
-    vectors += [[0.0] * 7, [], [-0.001], [0.1] * 12, [1e6, -1e6] * 3]
+    vectors = [*rng.normal(0, 0.2, (100, 7)).tolist(), *(rng.integers(-1, 2, (100, 7)) / 256).tolist()]
+    vectors += [*[[0.3] * 7] * 90, [0.0] * 7, [], [-0.001], [0.1] * 12, [1e6, -1e6] * 3]
     usable = dict(zip(rng.permutation(len(vectors)).tolist(), vectors, strict=True)) | {-5: [0.5] * 7}
     unusable = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (None, [1.0]), (-5, [0.4] * 7)]
     assert search_all(spark, [*usable.items(), *unusable], 5, skip_own) == by_brute_force(usable, 5, skip_own)

@@ -26,7 +26,8 @@ def runs_by_brute_force(docs: list[Doc], min_lines: int, min_chars: int) -> list
 
 
 def texts_by_brute_force(docs: list[Doc]) -> list[tuple]:
-    deleted = {(doc_id, no) for doc_id, first, last, *_ in runs_by_brute_force(docs, 1, 50) for no in range(first, last + 1)}
+    runs = runs_by_brute_force(docs, 1, 50)
+    deleted = {(doc_id, no) for doc_id, first, last, *_ in runs for no in range(first, last + 1)}
     rows = []
     for doc in distinct(docs):
         lines = [] if doc.text is None else doc.text.split("\n")

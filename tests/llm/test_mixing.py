@@ -25,7 +25,11 @@ def reshared(sizes: dict, weights: dict) -> dict:
 
 @pytest.mark.parametrize(
     "targets, n_blocks",
-    [([53.0, 24.0, 23.0], 7), ([1.0] * 6, 9), ([1000.0, *(random.Random(no).uniform(0.1, 4) for no in range(80))], 300)],
+    [
+        ([53.0, 24.0, 23.0], 7),
+        ([1.0] * 6, 9),
+        ([1000.0, *(random.Random(no).uniform(0.1, 4) for no in range(80))], 300),
+    ],
     ids=["textbook", "ties", "one large source"],
 )
 def test_quotas_are_those_of_handing_out_block_after_block(spark, targets, n_blocks):

@@ -46,7 +46,8 @@ def test_every_odd_row_can_be_read_back_from_the_sequences(spark, vocabulary):
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
         restored[piece.doc_id, piece.text_hash, piece.copy] += ids[piece.offset :][: piece.length].tolist()
         filled[piece.sequence_id] += piece.length
-    expected = zip((doc.doc_id for doc in docs), map(tuple, token_ids(vocabulary, (doc.text for doc in docs))), strict=True)
+    encoded = token_ids(vocabulary, (doc.text for doc in docs))
+    expected = [(doc.doc_id, tuple(ids)) for doc, ids in zip(docs, encoded, strict=True)]
     assert Counter((key[0], tuple(ids)) for key, ids in restored.items()) == Counter(expected)
     for row in sequences.values():
         padding = np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist()

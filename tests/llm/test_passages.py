@@ -53,7 +53,8 @@ def test_a_patchwork_of_owners_with_hot_passages_and_many_automata(spark, nothin
     monkeypatch.setattr(passages, "AUTOMATON_BYTES", 1000)
     rng = random.Random(7)
     texts = [" ".join(rng.choices("ab", k=rng.randrange(80))) for _ in range(300)]
-    texts += [f"{rng.choice(texts)} {span(rng.randrange(5), 30 - rng.randrange(5))} {rng.choice(texts)}" for _ in range(150)]
+    hot = (span(rng.randrange(5), 30 - rng.randrange(5)) for _ in range(150))
+    texts += [f"{rng.choice(texts)} {passage} {rng.choice(texts)}" for passage in hot]
     rng.shuffle(texts)
     assert_equals_brute_force(spark, numbered(texts), 15)
 

@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD_ROWS, distinct, frame, numbered, prose
 
 
 def shards_of(spark, sizes: list[tuple], links: list[tuple], **settings) -> pd.DataFrame:
-    nodes, edges = local_frame(spark, sizes, "doc_id int, size int"), local_frame(spark, links, "doc_id int, neighbour int")
+    nodes = local_frame(spark, sizes, "doc_id int, size int")
+    edges = local_frame(spark, links, "doc_id int, neighbour int")
     return assign_shards(nodes.coalesce(2), edges.coalesce(2), **settings).toPandas().set_index("doc_id").sort_index()
 
 
@@ -32,7 +33,8 @@ def test_propagation_uncuts_most_links_of_a_fully_linked_graph(spark):
     rng = random.Random(2)
     links = [(no, no - no % 6 + other) for no in range(600) for other in range(no % 6)]
     links += [(rng.randrange(600), rng.randrange(600)) for _ in range(60)]
-    placed = shards_of(spark, [(no, rng.randint(5, 15)) for no in range(600)], links, n_shards=4, slack=0.05, max_sweeps=5)
+    sizes = [(no, rng.randint(5, 15)) for no in range(600)]
+    placed = shards_of(spark, sizes, links, n_shards=4, slack=0.05, max_sweeps=5)
     cut = sum(placed.shard[left] != placed.shard[right] for left, right in links) / len(links)
     loads = placed.groupby("shard")["size"].sum()
     assert cut < 0.15 and loads.max() <= 1.05 * loads.mean()
@@ -40,7 +42,8 @@ def test_propagation_uncuts_most_links_of_a_fully_linked_graph(spark):
 
 
 def test_equal_texts_stay_together_unless_they_overfill_a_shard(spark, tmp_path):
-    texts = [prose(20, "hot")] * 400 + [prose(20, no // 3) for no in range(150)] + [prose(no % 40, -no) for no in range(650)]
+    texts = [prose(20, "hot")] * 400 + [prose(20, no // 3) for no in range(150)]
+    texts += [prose(no % 40, -no) for no in range(650)]
     frame(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     placed = queries.balanced_shards(spark, str(tmp_path)).toPandas().set_index("doc_id").sort_index()
     loads = placed.groupby("shard")["size"].sum()

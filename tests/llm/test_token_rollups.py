@@ -41,7 +41,8 @@ def test_inserts_revisions_and_deletions_add_up(spark, store):
 
     revised = counts(spark, (1, "web", "en", "v1", 12), (2, "web", "fr", "v1", None), (3, "web", "de", "v1", 8))
     rollup.apply("second", revised, deleted=ids(spark, 3, 3, 404, None))
-    assert rows_of(rollup.totals()) == [("web", "en", "v1", 1, 12), ("web", "en", "v2", 1, 7), ("web", "fr", "v1", 1, 0)]
+    expected = [("web", "en", "v1", 1, 12), ("web", "en", "v2", 1, 7), ("web", "fr", "v1", 1, 0)]
+    assert rows_of(rollup.totals()) == expected
 
     rollup.compact()
     rollup.apply("third", counts(spark, (3, "web", "fr", "v1", 6)), deleted=ids(spark, 1))
