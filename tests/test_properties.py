@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulcast.models.bookkeeping import within_budget
-from haulcast.models.shards import batch_slices
-from haulcast.operators.scaling import Spread
+from haulcast.models.recipes import Recipe
+from haulcast.models.shards import batches
+from haulcast.operators.scaling import Scaler, Spread
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
 numbers = st.lists(st.floats(-1e6, 1e6), max_size=20)
@@ -25,10 +26,11 @@ def test_pooled_spreads_are_those_of_all_values(left, right):
 
 @repeatable
 @given(st.integers(0, 2000), st.integers(1, 300))
-def test_batches_cover_every_row_once_and_none_is_tiny(rows, size):
-    batches = [range(rows)[batch] for batch in batch_slices(rows, size)]
-    assert [row for batch in batches for row in batch] == list(range(rows))
-    assert all(min(rows, size // 2) <= len(batch) <= size for batch in batches)
+def test_batches_cover_every_usable_row_once_and_all_but_the_last_are_full(rows, size):
+    numbers, fit = np.arange(rows), Recipe().fit("network", Scaler(("x",), (0,), (1,)), Spread())
+    found = [y.tolist() for _, y in batches(fit, size, np.where(numbers % 7, 1.0, np.nan)[:, None], numbers)]
+    assert [row for batch in found for row in batch] == [row for row in range(rows) if row % 7]
+    assert all(len(batch) == size for batch in found[:-1]) and all(0 < len(batch) <= size for batch in found)
 
 
 @repeatable

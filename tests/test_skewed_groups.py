@@ -1,5 +1,7 @@
 """The operators for crowded groups, against brute force, on rows of which one key holds a third."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from haulcast.operators.intervals import Timeline
 from haulcast.operators.quantiles import aggregate_with_quantile
 from haulcast.session import local_frame
 from tests.comparison import rows_of
+from tests.plan_shapes import plan_of
 from tests.sample_data import hour
 
 RNG = np.random.default_rng(1)
@@ -114,3 +117,11 @@ def test_interval_join_finds_every_pair_once(spark, either_plan, stray_point):
         for owner, start, end in spans
         if entity is not None and entity == owner and start <= at <= end
     )
+
+
+def test_the_overlong_intervals_of_one_key_are_shared_among_tasks(spark):
+    points = local_frame(spark, [("hot", hour(-20_000)), ("hot", hour(0))], "key string, time timestamp")
+    spans = [("hot", hour(-400_000), hour(end)) for end in range(-50, 50)]
+    spans = local_frame(spark, spans, "key string, start timestamp, stop timestamp")
+    pairs = Timeline(points, "key", "time").within(spans, "start", "stop")
+    assert pairs.count() == 150 and re.search(r"Left keys \[2\]: \[key#\d+, _salt#", plan_of(pairs))
