@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 
 from haulcast.llm import queries, queries_sql
-from haulcast.llm.components import connected_components
+from haulcast.llm.components import connected_components, large_star
 from haulcast.llm.minhash import Similarity, near_duplicates, signatures
 from haulcast.session import local_frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, Doc, assert_matches_statement, distinct, frame, numbered, words_of
+from tests.plan_shapes import plan_of
 
 
 def roots_of(nodes, links) -> dict[int, int]:
@@ -81,5 +82,14 @@ def test_components_of_a_long_path_a_hub_and_odd_links(spark):
     assert dict(rows_of(found)) == {node: root for node, root in roots.items() if node != root}
 
 
+def test_the_edges_of_a_hub_are_split_among_tasks(spark):
+    session = spark.newSession()
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    moved = large_star(session.range(2, 50_000).selectExpr("id AS node", "if(id % 50 = 0, id - 1, 1) AS parent"))
+    assert {parent for _, parent in moved.collect()} == {1} and "skew=true" in plan_of(moved)
+
+
 def test_no_documents_give_no_classes(spark):
     assert rows_of(near_duplicates(frame(spark, []))) == []
