@@ -92,7 +92,7 @@ def _owners(stretches: DataFrame) -> DataFrame:
 
 def _borrowed(stretches: DataFrame, owners: DataFrame) -> DataFrame:
     """Which `borrower` repeats which windows of an earlier document."""
-    recurring = sized(owners.where("recurs").select(*_SAME, "first.*"))
+    recurring = materialized(owners.where("recurs").select(*_SAME, "first.*"))
     copies = stretches.select(*_SAME, F.col("doc_id").alias("borrower"), F.col("start").alias("at"))
     later = copies.join(recurring, _SAME).where(F.col("borrower") > F.col("doc_id"))
     return later.select("borrower", "doc_id", "start", "n_windows", (F.col("at") - F.col("start")).alias("shift"))
