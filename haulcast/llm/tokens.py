@@ -1,7 +1,8 @@
 """Token ids from a `tokenizers` vocabulary, at several times the library's own speed.
 
-A BPE tokenizer never merges across the start of a white-space run. So texts are cut there into *fragments*, each
-distinct fragment goes through the tokenizer once, and the ids of a text are put together from those of its fragments.
+The usual BPE tokenizers never merge across the start of a white-space run, nor a letter with a following comma or
+full stop. So texts are cut there into *fragments*, each distinct fragment goes through the tokenizer once, and the ids
+of a text are put together from those of its fragments.
 """
 
 import hashlib
@@ -24,7 +25,7 @@ MEMORY_BYTES = 64 << 20
 
 _FRAGMENTS_PER_CALL = 200
 _SEPARATOR = " \x01"
-_PROBE = " It's 3.14,  or\tso:\n\nÉté   中文 a\N{NO-BREAK SPACE}  b \r\n  Σ x \n"
+_PROBE = " It's 3.14,  or.\tso,:\n\nÉté   中文 a\N{NO-BREAK SPACE}  b \r\n  Σ x \n"
 # The last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -42,6 +43,8 @@ def _fragments(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     is_cut[2:-1] = spaces[2:] & ~spaces[1:-1]
     for value in _WIDE_SPACE_BYTES:
         is_cut[2:-1] &= values[:-2] != value
+    after_letter = (values[:-1] >= ord("a")) & (values[:-1] <= ord("z"))
+    is_cut[1:-1] |= after_letter & ((values[1:] == ord(",")) | (values[1:] == ord(".")))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -60,8 +63,16 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known = self._ids = pa.array([], pa.large_binary())
         self._separator = self._encode_whole(_SEPARATOR)
-        self._may_cut = len(self._separator) > 0 and np.array_equal(
-            self._encode_by_fragments([_PROBE.encode()])[0], self._encode_whole(_PROBE)
+        self._may_cut = self._ignores_cuts()
+
+    def _ignores_cuts(self) -> bool:
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        return (
+            splitter is not None
+            and len(splitter.pre_tokenize_str("so, it ends.")) == 5
+            and all(len(_fragments([token.content.encode()])[0]) == 1 for token in added)
+            and len(self._separator) > 0
+            and np.array_equal(self._encode_by_fragments([_PROBE.encode()])[0], self._encode_whole(_PROBE))
         )
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:

@@ -9,7 +9,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from haulcast.llm import tokens
 from haulcast.llm.tokens import Encoder, tokenizer_file
 
-TRICKY = [*" \t\n\r\v\f\x00\x01\x1c\x85\xa0    　́aAΣİ1.'s中😀", "  ", "'ll", "<|endoftext|>"]
+SPACES = " \t\n\r\v\f\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+TRICKY = [*SPACES, *"\x00\x01\u0301aAΣİ1.,'s中😀", "  ", "'ll", "<|endoftext|>"]
 
 
 @cache
@@ -34,6 +35,14 @@ def test_texts_that_start_with_punctuation_or_hold_the_separator(name):
     assert_same_ids(*encoders(name), ["'s odd \x01 then", "...and so", "'ll do"])
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_known_fragments_never_reach_the_tokenizer_again(name, monkeypatch):
+    encoder, tokenizer = encoders(name)
+    encoder.encode([b"One two, three."])
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    assert_same_ids(encoder, tokenizer, ["One three, two. two"])
+
+
 def test_a_full_memory_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 0)
     for _ in range(2):
