@@ -1,6 +1,7 @@
 """The tables of a corpus, and column expressions over its texts."""
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The DataFrames that have been found free of repeats, each with its key.
+_DISTINCT_BY: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
@@ -20,13 +24,15 @@ def read_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """The long `key` and the other columns, once per non-null key: the greatest row, comparing column by column.
 
-    The keys are counted first, so that a table without repeats is not shuffled.
+    The keys are counted first, once per DataFrame, so that a table without repeats is not shuffled.
     """
     named = rows.select(F.col(key).cast("long"), *columns).where(F.col(key).isNotNull())
-    n_rows, n_keys = named.agg(F.count("*"), F.count_distinct(key)).first()
-    if n_rows == n_keys:
-        return named
-    return named.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
+    if _DISTINCT_BY.get(rows) == key or named.groupBy(key).count().where(F.col("count") > 1).count() == 0:
+        _DISTINCT_BY[rows] = key
+    else:
+        named = named.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
+    _DISTINCT_BY[named] = key
+    return named
 
 
 def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
