@@ -108,17 +108,16 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
 
 
-def _last_bytes(n: int) -> Column:
-    return F.col("gram").bitwiseAND((1 << 8 * n) - 1)
+def _last_bytes(n: str) -> Column:
+    return F.expr(f"gram & (shiftleft(1L, 8 * ({n})) - 1) AS gram")
 
 
 def _all_orders(counts: DataFrame, order: int) -> DataFrame:
     """Add the lower orders `n`. Their `count` is the number of different bytes seen before them."""
-    levels = {order: counts.withColumn("frequency", F.col("count"))}
-    for n in range(order - 1, 0, -1):
-        suffixes = levels[n + 1].groupBy("language", _last_bytes(n).alias("gram"))
-        levels[n] = suffixes.agg(F.count("*").alias("count"), F.sum("frequency").alias("frequency"))
-    return reduce(DataFrame.unionByName, (level.withColumn("n", F.lit(n)) for n, level in levels.items()))
+    levels = counts.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(order))))
+    extended = levels.groupBy("language", "n", _last_bytes("n + 1")).agg(F.sum("count").alias("frequency"))
+    count = F.when(F.col("n") == order, F.sum("frequency")).otherwise(F.count("*")).alias("count")
+    return extended.groupBy("language", "n", _last_bytes("n")).agg(count, F.sum("frequency").alias("frequency"))
 
 
 def _discounts(grams: DataFrame) -> DataFrame:
@@ -155,7 +154,7 @@ def _entries(grams: DataFrame, order: int) -> DataFrame:
         gain = F.log1p(F.col("own") / backed_off)
         parts.append(level.select("language", "n", F.lit(False), "gram", gain, "frequency").toDF(*names))
         lower = level.select("language", F.col("gram").alias("suffix"), (F.col("own") + backed_off).alias("lower"))
-        level = shares.where(F.col("n") == n + 1).withColumn("suffix", _last_bytes(n))
+        level = shares.where(F.col("n") == n + 1).withColumn("suffix", _last_bytes("n - 1"))
         level = level.join(lower, ["language", "suffix"])
     return reduce(DataFrame.unionByName, parts).where(F.col("weight") != 0)
 
@@ -184,7 +183,7 @@ def fit_model(docs: DataFrame, order: int = ORDER, max_broadcast: int = MAX_BROA
     """Estimate one model per `lang` from all bytes of all documents. `max_broadcast` has no effect on any score."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 1 and {MAX_ORDER}")
-    grams = materialized(_all_orders(materialized(_count(_texts(docs), order)), order))
+    grams = materialized(_all_orders(_count(_texts(docs), order), order))
     return NGramModel(order, materialized(_shards(materialized(_entries(grams, order)), max_broadcast)))
 
 
