@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The DataFrames that have been found free of repeats, each with its key.
 _DISTINCT_BY: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -40,6 +42,17 @@ def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
     return one_per_id(docs, "doc_id", "text", *columns)
 
 
+def for_python(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """The columns and the `text_bytes`, to be read by Python tasks.
+
+    Unless the session says otherwise, this lowers its Arrow batches to 8 MB. Batches of texts fill the default of
+    64 MB, of which a task holds several copies outside the heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, "8m")
+    return docs.select(*columns, text_bytes())
+
+
 def text_bytes() -> Column:
     """The column `text` as UTF-8, empty where it is null."""
     return F.coalesce("text", F.lit("")).cast("binary").alias("text")

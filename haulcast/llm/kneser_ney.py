@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.llm.corpus import distinct_documents, text_bytes
+from haulcast.llm.corpus import distinct_documents, for_python
 from haulcast.llm.frames import sized
 from haulcast.llm.words import MIN_ROW_BYTES, chunks, mix, octets, offsets, ranges, run_starts
 from haulcast.session import materialized
@@ -56,7 +56,7 @@ class NGramModel:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return distinct_documents(docs, "lang").select("doc_id", F.xxhash64("lang").alias("language"), text_bytes())
+    return for_python(distinct_documents(docs, "lang"), "doc_id", F.xxhash64("lang").alias("language"))
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.draws import SEED
 from haulcast.llm.components import connected_components
-from haulcast.llm.corpus import distinct_documents, text_bytes
+from haulcast.llm.corpus import distinct_documents, for_python
 from haulcast.llm.frames import map_small_groups, sized
 from haulcast.llm.words import Words, chunks, mix, offsets, run_hashes, sliding
 from haulcast.session import materialized
@@ -215,7 +215,7 @@ def near_duplicates(
     The document that names its component is the one kept. A null or wordless text has no shingles and is linked with
     nothing, not even with another such text. `tile_documents` sizes the tasks and has no effect on the result.
     """
-    texts = distinct_documents(docs).select("doc_id", text_bytes())
+    texts = for_python(distinct_documents(docs), "doc_id")
     sketches = materialized(_sketches(texts, similarity))
     filled = sketches.where(F.col("fingerprint").isNotNull())
     classes = materialized(filled.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))

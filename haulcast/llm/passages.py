@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from haulcast.llm.corpus import distinct_documents, text_bytes
+from haulcast.llm.corpus import distinct_documents, for_python
 from haulcast.llm.frames import sized
 from haulcast.llm.words import MIN_ROW_BYTES, Words, chunks, covered, ranges, run_hashes, run_starts, sliding
 from haulcast.session import materialized
@@ -178,7 +178,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, shard_b
     short texts. `shard_bytes` sizes the tasks and has no effect on the result.
     """
     docs = distinct_documents(docs)
-    texts = docs.select("doc_id", text_bytes())
+    texts = for_python(docs, "doc_id")
     size = docs.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(MIN_ROW_BYTES)))).first()[0] or 0
     n_shards = max(size // shard_bytes, 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 

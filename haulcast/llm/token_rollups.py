@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.llm.corpus import distinct_documents, text_bytes
+from haulcast.llm.corpus import distinct_documents, for_python
 from haulcast.llm.tokens import SLAB_BYTES, Vocabulary
 from haulcast.llm.words import chunks
 from haulcast.session import materialized
@@ -31,8 +31,8 @@ def count_tokens(docs: DataFrame, tokenizer_paths: Sequence[str]) -> DataFrame:
                 versions = pa.repeat(vocabulary.version, len(slab))
                 yield labels.append_column("tokenizer", versions).append_column("n_tokens", pa.array(counts))
 
-    texts = distinct_documents(docs, "source", "lang").select("doc_id", "source", "lang", text_bytes())
-    return texts.mapInArrow(count, _COUNTS)
+    cell = [F.col(name).cast("string") for name in ("source", "lang")]
+    return for_python(distinct_documents(docs, "source", "lang"), "doc_id", *cell).mapInArrow(count, _COUNTS)
 
 
 def _net(entries: DataFrame, *keys: str) -> DataFrame:
