@@ -29,7 +29,7 @@ from haulcast.session import materialized
 
 # A side of a tile holds about this many shingles, and no more than about this many documents.
 TILE_SHINGLES = 1 << 19
-TILE_DOCUMENTS = 512
+TILE_DOCUMENTS = 128
 
 _TILE = ["group", "row", "column"]
 # The shingles of this much text stay in the processor's cache while all hashes pass over them.
