@@ -35,7 +35,7 @@ def keep_generated_code_compilable(spark: SparkSession) -> None:
     """Have Spark split generated methods that are too long for the JVM's compiler, unless the session says otherwise.
 
     A stage over sixty columns exceeds the 8,000 bytes that HotSpot compiles, and interpreted it is ten times slower.
-    This is the only setting that the library changes in a session that it is given.
+    This is the only setting that the fleet's jobs change in a session that they are given.
     """
     if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
         spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
