@@ -17,7 +17,7 @@ def run_watched(spark, docs: list[Doc], folder, monkeypatch) -> list[list]:
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
-    footer, one_line = " ".join(words_of(prose(15, "footer"))), " ".join(words_of(prose(200, "near")))
+    footer, one_line = "\n".join(words_of(prose(15, "footer"))), " ".join(words_of(prose(200, "near")))
     clean = [Doc(no, f"{prose(200, no)}\n{footer}", source="abc"[no % 3]) for no in range(60)]
     planted = [Doc(100, clean[0].text), Doc(101, one_line), Doc(102, one_line + " ka"), Doc(103, "ka to " * 99)]
     planted.append(Doc(104, " ".join(f"{hash((no, 1)):x}" for no in range(200))))
