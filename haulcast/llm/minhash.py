@@ -41,12 +41,12 @@ class Similarity:
     """Documents are linked if they share at least `percent` of their distinct shingles, with A-Z in lower case.
 
     A pair of similarity s shares no bucket with probability `(1 - s ** band_size) ** bands`. The defaults make that
-    three in a million at 80%, and two in a billion at 85%. A lower threshold needs more or smaller bands.
+    four in a hundred million at 80%, and under 1e-13 at 85%. A lower threshold needs more or smaller bands.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    bands: int = 42
+    bands: int = 64
     band_size: int = 6
     seed: int = SEED
 
@@ -56,9 +56,9 @@ class Similarity:
 
     @property
     def min_agreement(self) -> float:
-        """How many minima must agree for a pair to be looked at: five deviations fewer than at the threshold."""
+        """How many minima must agree for a pair to be looked at: seven deviations fewer than at the threshold."""
         share = self.percent / 100
-        return self.n_hashes * share - 5 * math.sqrt(self.n_hashes * share * (1 - share))
+        return self.n_hashes * share - 7 * math.sqrt(self.n_hashes * share * (1 - share))
 
 
 def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
