@@ -9,17 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from haulcast.schema import TABLES
-
 
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            path = Path(source_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(source_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement).arrow())
 
 
