@@ -44,8 +44,9 @@ def _pour(nodes: DataFrame, amount: int, loads: list[int]) -> DataFrame:
 
 def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """The placed nodes, each with the `target` that holds most of its neighbours and the `gain` of moving there."""
-    votes = edges.join(placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target")), "neighbour")
-    votes = votes.groupBy("doc_id", "target").agg(F.count("*").alias("votes"))
+    # Without the rebalance this join would reuse the partitions of `placed`, and Spark could not split a hub's.
+    labels = placed.select("doc_id", "shard").toDF("neighbour", "target").hint("rebalance")
+    votes = edges.join(labels, "neighbour").groupBy("doc_id", "target").agg(F.count("*").alias("votes"))
     tallies = votes.groupBy("doc_id").agg(
         F.map_from_entries(F.collect_list(F.struct("target", "votes"))).alias("tally"),
         F.max_by("target", F.struct("votes", F.xxhash64("doc_id", "target"))).alias("target"),
