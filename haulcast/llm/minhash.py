@@ -41,7 +41,7 @@ class Similarity:
     """Documents are linked if they share at least `percent` of their distinct shingles, with A-Z in lower case.
 
     A pair of similarity s shares no bucket with probability `(1 - s ** band_size) ** bands`. The defaults make that
-    four in a hundred million at 80%, and under 1e-13 at 85%. A lower threshold needs more or smaller bands.
+    four in a billion at 80%, and under 1e-13 at 85%. A lower threshold needs more or smaller bands.
     """
 
     shingle_words: int = 5

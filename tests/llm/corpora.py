@@ -5,13 +5,10 @@ import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.session import local_frame
-from tests.comparison import assert_same_rows
 
 # Names that operators use for columns of their own.
 CLASHING = "kept size row shard runs n_words words copies start plan kind language group component_id n_tokens".split()
@@ -73,10 +70,3 @@ def frame(spark: SparkSession, docs: Iterable[Doc]) -> DataFrame:
     rows = [(*doc, None if doc.text is None else len(doc.text)) for doc in docs]
     table = local_frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
     return table.withColumns(dict.fromkeys(CLASHING, F.create_map(F.lit("in the"), F.lit("way")))).coalesce(2)
-
-
-def assert_matches_statement(result: DataFrame, statement: str, source_dir: str) -> None:
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{source_dir}/{name}.parquet')")
-        assert_same_rows(result.toArrow(), pa.table(connection.sql(statement).arrow()))

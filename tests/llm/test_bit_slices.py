@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from haulcast.llm import queries, queries_sql
 from haulcast.llm.bit_slices import build_index, quantised, search_index
 from haulcast.session import local_frame
-from tests.comparison import rows_of
-from tests.llm.corpora import assert_matches_statement
+from tests.comparison import assert_matches_sql, rows_of
 
 
 def by_brute_force(vectors: dict[int, list[float]], k: int, skip_own: bool) -> list[tuple]:
@@ -28,7 +27,7 @@ def search_all(spark, rows: list[tuple], k: int, skip_own: bool = True) -> list[
 
 
 def test_the_job_matches_its_statement(spark, small):
-    assert_matches_statement(queries.nearest_vectors(spark, small), queries_sql.NEAREST_VECTORS, small)
+    assert_matches_sql(queries.nearest_vectors(spark, small), queries_sql.NEAREST_VECTORS, small)
 
 
 @pytest.mark.parametrize("skip_own", [True, False])

@@ -8,8 +8,8 @@ from haulcast.llm import queries, queries_sql
 from haulcast.llm.components import connected_components, large_star
 from haulcast.llm.minhash import Similarity, near_duplicates, signatures
 from haulcast.session import local_frame
-from tests.comparison import rows_of
-from tests.llm.corpora import ODD_ROWS, Doc, assert_matches_statement, distinct, frame, numbered, words_of
+from tests.comparison import assert_matches_sql, rows_of
+from tests.llm.corpora import ODD_ROWS, Doc, distinct, frame, numbered, words_of
 from tests.plan_shapes import plan_of
 
 
@@ -37,7 +37,7 @@ def span(start: int, stop: int, tag: str = "w") -> str:
 
 
 def test_the_job_matches_its_statement(spark, small):
-    assert_matches_statement(queries.near_duplicate_classes(spark, small), queries_sql.NEAR_DUPLICATE_CLASSES, small)
+    assert_matches_sql(queries.near_duplicate_classes(spark, small), queries_sql.NEAR_DUPLICATE_CLASSES, small)
 
 
 def test_thresholds_chains_short_texts_and_odd_rows(spark):
