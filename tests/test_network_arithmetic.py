@@ -9,6 +9,7 @@ from haulcast.models.objectives import Regression, Variational
 from haulcast.models.recipes import ConvolutionalRecipe, FuelRecipe
 from haulcast.models.schedule import Progress, Schedule
 from haulcast.models.search import Search
+from haulcast.models.shards import Start, learn_from
 from haulcast.operators.scaling import Scaler, Spread
 from haulcast.schema import FEATURES
 
@@ -74,6 +75,15 @@ def test_production_shapes():
         ConvolutionalRecipe().network(FEATURES[:26])
 
 
+def test_a_last_hand_of_one_row_hardly_moves_the_running_statistics():
+    recipe = FuelRecipe(widths=(4,))
+    fit = recipe.fit("network", Scaler(("x",), (0,), (1,)), LITRES)
+    start = Start(adam_state(fit.objective.initial(np.random.default_rng(0))), 100, 0.001, 0, False)
+    sums = learn_from(fit, recipe.schedule, start, recipe.schedule.shards, np.ones((1, 1)), np.ones(1))
+    *_, variance = fit.objective.network.parameters(sums.state[0])[1]
+    assert variance == pytest.approx(np.ones(4), abs=0.001)
+
+
 def walked(val_losses: list[float], schedule: Schedule) -> Progress:
     """The progress after epochs with these validation losses, in each of which the weight is the epoch's number."""
     progress = Progress(adam_state(np.zeros(1)), np.zeros(1), schedule.rate)
