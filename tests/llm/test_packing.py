@@ -6,11 +6,13 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from haulcast.llm import queries
+from haulcast.llm import packing, queries
 from haulcast.llm.packing import assemble_sequences, cut_pieces, first_fit, pack_pieces
 from haulcast.llm.tokens import tokenizer_file
+from haulcast.llm.words import chunks
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, Doc, frame, numbered, prose
 
@@ -55,7 +57,12 @@ def test_every_odd_row_can_be_read_back_from_the_sequences(spark, vocabulary):
         assert padding == ([] if row.n_tokens.bit_count() == 1 else [7] * (200 - row.n_tokens))
 
 
-def test_places_depend_on_the_seed_and_not_on_row_order_or_crowding(spark, vocabulary, limit_groups):
+def test_places_depend_on_the_seed_and_not_on_order_crowding_or_retries(spark, vocabulary, limit_groups, monkeypatch):
+    def fail_once(*arguments):
+        yield from chunks(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The executor is lost")
+
     def places(docs: list[Doc], seed: int) -> list[tuple]:
         packed = pack_pieces(cut_pieces(frame(spark, docs), vocabulary, 64), 64, group_pieces=20, seed=seed)
         return rows_of(packed, "doc_id", "copy", "start", "sequence_id", "offset")
@@ -64,6 +71,7 @@ def test_places_depend_on_the_seed_and_not_on_row_order_or_crowding(spark, vocab
     first = places(docs, 1)
     assert first != places(docs, 2)
     limit_groups(7)
+    monkeypatch.setattr(packing, "chunks", fail_once)
     assert first == places(docs[::-1], 1)
 
 
