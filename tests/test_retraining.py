@@ -13,7 +13,7 @@ from haulcast.models.recipes import QUICK_FUEL_NETWORK
 from haulcast.models.registry import ModelRegistry
 from haulcast.models.training import Trainer
 from haulcast.operators.sensors import FULL_MODEL
-from haulcast.plans import backtesting, evaluation, networks, retraining, scoring, scoring_sql
+from haulcast.plans import backtesting, backtesting_sql, evaluation, networks, retraining, scoring, scoring_sql
 from haulcast.plans.cleaning_sql import TRAINING_SET
 from haulcast.schema import FEATURES, TARGET
 from haulcast.sources.store import Commits
@@ -183,6 +183,13 @@ def test_versions_beyond_the_size_bound_are_loaded_one_group_at_a_time(spark, ti
         scoring.score_with_production_model(spark, tiny)
 
 
+def test_a_backtest_beats_the_baselines_that_sql_gives(spark, small):
+    result = backtesting.quick_backtest_retraining(spark, small)
+    assert_matches_sql(result.drop("predicted"), backtesting_sql.MONTHLY_BASELINES, small)
+    rows = result.where("n_known >= 1000").toPandas()
+    assert (rows.predicted - rows.actual).abs().mean() < 0.4 * (rows.baseline - rows.actual).abs().mean()
+
+
 def test_a_backtest_knows_only_what_had_settled_when_each_month_began(spark, tiny, tmp_path, store):
     def backtest(name: str, unsettled_litres: float) -> list[tuple]:
         # March begins at hour 3 on the site's clock, so a cycle that ends at hour -69 has just settled.
