@@ -196,15 +196,25 @@ def _around_first_members(buckets: DataFrame) -> DataFrame:
     return members.withColumns({"band": F.lit(0), "component": F.col("doc_id"), "is_probe": is_probe})
 
 
-def _unsettled_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """One group per bucket whose later members lie in several components. All but the largest of those probe."""
-    later = buckets.where(F.col("doc_id") != F.col("first")).withColumnRenamed("bucket", "group")
+def _unsettled_buckets(buckets: DataFrame, components: DataFrame, crowd: int) -> DataFrame:
+    """One group per bucket whose later members lie in several components. All but the largest of those probe.
+
+    A `crowd` of near copies fills a bucket in every band. Those buckets make one group, so that it is listed once.
+    """
+    later = buckets.where(F.col("doc_id") != F.col("first"))
     later = later.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    later = later.select("group", "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    parts = later.groupBy("group", "component").count().groupBy("group")
-    parts = parts.agg(F.count("*").alias("parts"), F.max(F.struct("count", "component"))["component"].alias("largest"))
-    members = later.join(sized(parts.where(F.col("parts") > 1).drop("parts")), "group")
-    return members.withColumn("is_probe", F.col("component") != F.col("largest")).drop("largest")
+    later = later.withColumn("component", F.coalesce("component", "doc_id"))
+    parts = later.groupBy("bucket", "component").count().groupBy("bucket")
+    parts = parts.agg(F.count("*").alias("parts"), F.max(F.struct("count", "component")).alias("largest"))
+    members = later.join(sized(parts.where(F.col("parts") > 1), 24), "bucket")
+    is_crowded, largest = F.col("largest.count") >= crowd, F.col("largest.component")
+    return members.select(
+        F.when(is_crowded, F.xxhash64(largest)).otherwise(F.col("bucket")).alias("group"),
+        F.when(is_crowded, 0).otherwise(F.col("band")).alias("band"),
+        "doc_id",
+        "component",
+        (F.col("component") != largest).alias("is_probe"),
+    ).distinct()
 
 
 def near_duplicates(
@@ -226,7 +236,8 @@ def near_duplicates(
         return _links(members, sketches, texts, similarity, tile_documents)
 
     components = connected_components(links(_around_first_members(buckets)))
-    components = connected_components(components.union(links(_unsettled_buckets(buckets, components))))
+    further_links = links(_unsettled_buckets(buckets, components, crowd=tile_documents))
+    components = connected_components(components.union(further_links))
 
     component = F.coalesce("component", "node", "doc_id")
     return sketches.join(classes.join(components, "node", "left"), "fingerprint", "left").select(
