@@ -58,11 +58,11 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _without_waiting(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     """Leave out those who would follow a better linked neighbour that wants to leave. Pairs would swap forever."""
-    ranked = wishes.withColumn("rank", F.struct("degree", "draw", "doc_id"))
-    leaders = ranked.select("doc_id", "shard", "rank").toDF("neighbour", "target", "leader")
-    following = edges.join(ranked.select("doc_id", "target", "rank"), "doc_id").join(leaders, ["neighbour", "target"])
-    waiting = following.where(F.col("rank") < F.col("leader")).select("doc_id").distinct()
-    return wishes.join(waiting, "doc_id", "left_anti")
+    rank = F.struct("degree", "draw", "doc_id")
+    leaving = edges.join(wishes.select("doc_id", "shard", rank).toDF("neighbour", "target", "rank"), "neighbour")
+    leaders = leaving.groupBy("doc_id", "target").agg(F.max("rank").alias("leader"))
+    compared = wishes.join(leaders, ["doc_id", "target"], "left")
+    return compared.where(F.col("leader").isNull() | (rank > F.col("leader"))).drop("leader")
 
 
 def grant_moves(lots: list[Row], loads: list[int], capacity: float) -> tuple[list[Row], list[int]]:
