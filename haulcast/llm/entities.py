@@ -39,6 +39,11 @@ ALPHABETS = {
     "]": "бвгдзклмнпрст",
     "{": "αεηιο",
     "}": "βγδθκλμνπρτφχ",
+    # Last letters that complete none of the `NAME_ENDINGS`.
+    "<": "eiu",
+    ">": "еиоу",
+    "^": "бгдзклмпрст",
+    "~": "ειο",
 }
 
 # Replacements, applied in order to the lower-case text, that turn it into a template.
@@ -54,6 +59,8 @@ _PRONOUNCEABLE = (
     ("[aeiouyà-åè-ïò-öù-ü]", "("),
     (r"\p{L}", ")"),
 )
+# A stem with an ending of its own would suggest another gender, and could equal a shorter stem with its kept ending.
+_NAME_STEM = (*_PRONOUNCEABLE, (r"\($", "<"), (r"\[$", ">"), (r"\]$", "^"), (r"\{$", "~"))
 
 
 def _with_luhn_digit(digits: Column) -> Column:
@@ -80,7 +87,8 @@ def _with_iban_checksum(code: Column) -> Column:
 class Kind:
     """Text that matches `pattern`, where `context` holds. A matching `head` and `tail` of it are left as they are.
 
-    `finish` repairs the check digits of a filled template.
+    `finish` repairs the check digits of a filled template. Where `grouping_counts`, the same characters are another
+    entity if they are punctuated otherwise.
     """
 
     name: str
@@ -90,6 +98,7 @@ class Kind:
     tail: str = ""
     context: str = ""
     finish: Callable[[Column], Column] | None = None
+    grouping_counts: bool = False
 
 
 _LETTER = r"A-Za-zÀ-ÖØ-öø-ɏΈ-ώЀ-џ"
@@ -127,6 +136,7 @@ IDENTIFIERS = (
         rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
         ((r"\d\d\d", "x##"), (r"\d\d", "!#"), *_DIGITS, ("x", "1")),
         context=_NO_DECIMALS,
+        grouping_counts=True,
     ),
     Kind("ipv6_address", rf"[0-9A-Fa-f]{{4}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})", _HEXADECIMAL),
     Kind("social_security", r"\d{3}-\d\d-\d{4}", _DIGITS),
@@ -150,7 +160,7 @@ IDENTIFIERS = (
         context=rf"""{_AFTER_SIGN}(?:(?<={_SECRET_NAME}(?:= ?["']?|: ?["']))|(?<={_SECRET_NAME}: ?)(?=\w*\d))""",
     ),
 )
-NAME = Kind("name", NAME_WORD, _PRONOUNCEABLE, tail=f"(?<=..)(?:{'|'.join(NAME_ENDINGS.split())})")
+NAME = Kind("name", NAME_WORD, _NAME_STEM, tail=f"(?<=..)(?:{'|'.join(NAME_ENDINGS.split())})")
 
 IDENTIFIER = "(?<![A-Za-z0-9])(?:{})(?![A-Za-z0-9])".format(
     "|".join(f"{kind.context}(?:{kind.pattern})" for kind in IDENTIFIERS)

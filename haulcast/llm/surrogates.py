@@ -1,8 +1,9 @@
 """Replacing personal data and secrets by keyed surrogates of the same kind, in built-in Spark functions only.
 
 A *mention* is reduced to its *core*: the letters and digits to replace, in lower case. Mentions of one kind with the
-same core are one *entity*, however they are spaced or capitalised and in whichever document. Every entity gets one
-surrogate core, which is set back into the punctuation and capitals of each mention.
+same core are one *entity*, however they are spaced or capitalised and in whichever document; only in an IPv4 address
+do the dots count too. Every entity gets one surrogate core, which is set back into the punctuation and capitals of
+each mention.
 
 Intermediate tables hold keyed digests and templates, never the entities themselves.
 """
@@ -79,7 +80,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 
 
 def _described(mentions: DataFrame, key: str) -> DataFrame:
-    """Exchange each mention for its `entity`, the `template` of its core, and what is needed to restore its form."""
+    """Exchange each mention for its `entity`, the `claim` and `template` of its core, and what restores its form."""
     mention, body = F.col("mention"), F.col("body")
     parts = mentions.withColumns(
         {
@@ -91,6 +92,8 @@ def _described(mentions: DataFrame, key: str) -> DataFrame:
     length = F.length(mention) - F.length("head") - F.length("tail")
     parts = parts.withColumn("body", F.substr(mention, F.length("head") + 1, length))
     parts = parts.withColumn("spaced", F.regexp_replace(F.lower(body), r"[^\p{L}\d]", " "))
+    core = F.replace("spaced", F.lit(" "))
+    grouping_counts = F.col("kind").isin([kind.name for kind in _KINDS if kind.grouping_counts])
 
     def template(kind: Kind) -> Column:
         return reduce(lambda text, rule: F.regexp_replace(text, *rule), kind.template, F.col("spaced"))
@@ -105,7 +108,8 @@ def _described(mentions: DataFrame, key: str) -> DataFrame:
         "head",
         "tail",
         _handle(key, mention).alias("handle"),
-        _entity(key, F.replace("spaced", F.lit(" "))).alias("entity"),
+        _entity(key, F.when(grouping_counts, F.col("spaced")).otherwise(core)).alias("entity"),
+        _entity(key, core).alias("claim"),
         F.replace(_by_kind(template), F.lit(" ")).alias("template"),
         F.split(body, _REPLACED).alias("gaps"),
         F.transform(F.regexp_extract_all(body, F.lit(_REPLACED), 0), is_capital).alias("capitals"),
@@ -131,9 +135,9 @@ def _assign(mentions: DataFrame, key: str) -> DataFrame:
 
     All entities draw at once. Of those that draw the same free value the least digest wins, and the rest draw again.
     """
-    entities = mentions.where(F.col("swap").isNull()).groupBy("entity", "kind").agg(F.min("template").alias("template"))
-    waiting = materialized(entities)
-    taken, settled = waiting.select(F.col("entity").alias("claim")), []
+    entities = mentions.where(F.col("swap").isNull()).groupBy("entity", "kind", "claim")
+    waiting = materialized(entities.agg(F.min("template").alias("template")))
+    taken, settled = waiting.select("claim"), []
     stems = {name.lower()[:stop] for name in given_name_swaps(key) for stop in (-3, -2, -1, None)}
     is_listed = (F.col("kind") == NAME.name) & F.col("surrogate").isin(sorted(stems))
     for attempt in count():
