@@ -16,6 +16,19 @@ MAX_BROADCAST_BYTES = 32 << 20
 # What a row costs in a hash table, besides its values.
 _ROW_OVERHEAD = 32
 _ROWS_AT_ONCE = 256
+# The size of one of Spark's bitmaps.
+_PAGE_BITS = 1 << 15
+# A sieve has this many bits per id, which lets one other id in 64 through, but never more than 32 MB.
+_SIEVE_BITS_PER_ID = 64
+MAX_SIEVE_BITS = 8 * MAX_BROADCAST_BYTES
+
+
+def _measured(rows: DataFrame, extra_bytes: Column | int) -> tuple[DataFrame, int, bool]:
+    """The rows in the shared folder, their number, and whether they are few enough to broadcast."""
+    stored = materialized(rows)
+    row_bytes = F.lit(_ROW_OVERHEAD + 8 * len(rows.columns)).cast("long") + extra_bytes
+    n_rows, size = stored.agg(F.count("*"), F.sum(row_bytes)).first()
+    return stored, n_rows, (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def sized(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
@@ -24,9 +37,42 @@ def sized(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     A larger side is shuffled afresh, which lets Spark split the partition of a hot key on the other side. It could
     not do so if this side came straight out of an aggregation on the same key.
     """
-    stored = materialized(rows)
-    size = stored.agg(F.sum(F.lit(_ROW_OVERHEAD + 8 * len(rows.columns)).cast("long") + extra_bytes)).first()[0]
-    return F.broadcast(stored) if (size or 0) <= MAX_BROADCAST_BYTES else stored
+    stored, _, is_small = _measured(rows, extra_bytes)
+    return F.broadcast(stored) if is_small else stored
+
+
+def sieved(rows: DataFrame, ids: DataFrame, key: str, n_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose `key` may be among the `ids` and those whose key is not, without a shuffle.
+
+    The ids are hashed into a bitmap of about `n_bits`, which is broadcast in pages.
+    """
+    hashed = F.xxhash64(F.col(key).cast("long"))
+    page = F.pmod(F.shiftright(hashed, 32), max(n_bits // _PAGE_BITS, 1))
+    bit = F.pmod(hashed, _PAGE_BITS).cast("int")
+    pages = ids.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bitmap"))
+    byte = F.conv(F.hex(F.substr("_bitmap", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.bit_get(byte, bit % 8).eqNullSafe(1)
+    paged = rows.withColumn("_page", page).join(F.broadcast(pages), "_page", "left")
+    return paged.where(is_set).drop(*pages.columns), paged.where(~is_set).drop(*pages.columns)
+
+
+def join_decisions(
+    rows: DataFrame, decisions: DataFrame, how: str = "inner", extra_bytes: Column | int = 0, key: str = "doc_id"
+) -> DataFrame:
+    """An inner, left or left_anti join of heavy rows, such as texts, with decisions about some of them.
+
+    Decisions that prove small are broadcast, as by `sized`. Otherwise the rows are `sieved` first, so that those which
+    no decision concerns stay out of the shuffle. That costs a left or anti join a second scan, and is left out once
+    the decisions would clog the largest sieve. The result is the same in all three cases.
+    """
+    stored, n_decisions, is_small = _measured(decisions, extra_bytes)
+    if is_small:
+        return rows.join(F.broadcast(stored), key, how)
+    if 2 * n_decisions > MAX_SIEVE_BITS:
+        return rows.join(stored, key, how)
+    concerned, others = sieved(rows, stored, key, min(_SIEVE_BITS_PER_ID * n_decisions, MAX_SIEVE_BITS))
+    joined = concerned.join(stored, key, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:

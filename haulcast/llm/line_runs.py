@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import WORD, distinct_documents, let
-from haulcast.llm.frames import sized
+from haulcast.llm.frames import join_decisions, sized
 from haulcast.llm.suffix_array import BLOCK_SUFFIXES, longest_repeats, ranked
 from haulcast.session import materialized
 
@@ -103,10 +103,10 @@ def delete_repeated_runs(
     docs = distinct_documents(docs, *carry)
     run = F.struct("first_line", "last_line", "source_id")
     runs = repeated_runs(docs, min_lines, min_chars).groupBy("doc_id")
-    runs = sized(runs.agg(F.sort_array(F.collect_list(run)).alias("runs")), 40 * F.size("runs"))
+    runs = runs.agg(F.sort_array(F.collect_list(run)).alias("runs"))
 
     lines = F.split("text", "\n")
-    marked = docs.join(runs, "doc_id", "left").withColumns(
+    marked = join_decisions(docs, runs, "left", 40 * F.size("runs")).withColumns(
         {
             "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
             "left": F.when(F.col("runs").isNotNull(), let(lines, lambda split: _outside(split, F.col("runs")))),

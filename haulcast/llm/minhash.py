@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from haulcast.functions.draws import SEED
 from haulcast.llm.components import connected_components
 from haulcast.llm.corpus import distinct_documents, for_python
-from haulcast.llm.frames import map_small_groups, sized
+from haulcast.llm.frames import join_decisions, map_small_groups, sized
 from haulcast.llm.words import Words, chunks, mix, offsets, run_hashes, sliding
 from haulcast.session import materialized
 
@@ -184,8 +184,8 @@ def _links(
 
     members = materialized(members.join(sketches.select("doc_id", "n_shingles", "signature"), "doc_id"))
     tiles = _tiles(members, tile_documents)
-    screened = sized(map_small_groups(tiles, _TILE, screen, tiles.schema), similarity.n_hashes)
-    filled = texts.join(screened, "doc_id")
+    screened = map_small_groups(tiles, _TILE, screen, tiles.schema)
+    filled = join_decisions(texts, screened, extra_bytes=similarity.n_hashes)
     return map_small_groups(filled, _TILE, lambda tile: _confirmed_links(tile, similarity), "left long, right long")
 
 

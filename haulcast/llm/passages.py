@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haulcast.llm.corpus import distinct_documents, for_python
-from haulcast.llm.frames import sized
+from haulcast.llm.frames import join_decisions, sized
 from haulcast.llm.words import MIN_ROW_BYTES, Words, chunks, covered, ranges, run_hashes, run_starts, sliding
 from haulcast.session import materialized
 
@@ -66,7 +66,7 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
 def _with_ranges(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts in which ranges of windows are wanted, each with the list of those `ranges`."""
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows")).alias("ranges"))
-    return texts.join(sized(lists, 32 * F.size("ranges")), "doc_id")
+    return join_decisions(texts, lists, extra_bytes=32 * F.size("ranges"))
 
 
 def _single_windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataFrame:

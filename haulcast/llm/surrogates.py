@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import distinct_documents, let
 from haulcast.llm.entities import ALPHABETS, GIVEN_NAMES, IDENTIFIER, IDENTIFIERS, NAME, NAME_WORD, PERSON, Kind
-from haulcast.llm.frames import sized
+from haulcast.llm.frames import join_decisions, sized
 from haulcast.session import materialized
 
 # After this many collisions a format counts as exhausted, and each further attempt is one character longer.
@@ -178,7 +178,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("handle", _replacement()))).alias("plan"),
         F.sort_array(F.collect_set("kind")).alias("kinds"),
     )
-    plans = sized(plans, F.aggregate(F.map_values("plan"), F.lit(200), lambda n, text: n + 24 + F.octet_length(text)))
+    plan_bytes = F.aggregate(F.map_values("plan"), F.lit(200), lambda n, text: n + 24 + F.octet_length(text))
 
     # Any capitalised word is looked up, but only those in the document's plan change.
     pattern, plan = f"{IDENTIFIER}|{NAME_WORD}", F.col("plan")
@@ -186,7 +186,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         F.regexp_extract_all("text", F.lit(pattern), 0),
         lambda old: F.struct(old.alias("old"), F.try_element_at(plan, _handle(key, old)).alias("new")),
     )
-    marked = docs.join(plans, "doc_id", "left").withColumn("found", F.when(plan.isNotNull(), found))
+    marked = join_decisions(docs, plans, "left", plan_bytes).withColumn("found", F.when(plan.isNotNull(), found))
     fillings = F.transform("found", lambda it: F.coalesce(it["new"], it["old"]))
     return marked.select(
         "doc_id",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.session import local_frame
+from tests.plan_shapes import plan_of
 
 # Names that operators use for columns of their own.
 CLASHING = "kept size row shard runs n_words words copies start plan kind language group component_id n_tokens".split()
@@ -70,3 +71,8 @@ def frame(spark: SparkSession, docs: Iterable[Doc]) -> DataFrame:
     rows = [(*doc, None if doc.text is None else len(doc.text)) for doc in docs]
     table = local_frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
     return table.withColumns(dict.fromkeys(CLASHING, F.create_map(F.lit("in the"), F.lit("way")))).coalesce(2)
+
+
+def text_shuffles(rows: DataFrame) -> int:
+    """How many shuffles in the plan carry the column `text`."""
+    return len(re.findall(r"\) Exchange\nInput .*\btext#", plan_of(rows)))
