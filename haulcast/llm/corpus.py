@@ -6,13 +6,16 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.llm.frames import join_decisions
+from haulcast.session import materialized
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# The DataFrames that have been found free of repeats, each with its key.
-_DISTINCT_BY: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# For the DataFrames whose keys have been counted: per key column, the values that repeat, or None if none does.
+_REPEATED: WeakKeyDictionary[DataFrame, dict[str, DataFrame | None]] = WeakKeyDictionary()
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,17 +26,27 @@ def read_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/embeddings.parquet")
 
 
+def _repeated_ids(rows: DataFrame, key: str) -> DataFrame | None:
+    known = _REPEATED.setdefault(rows, {})
+    if key not in known:
+        repeated = rows.select(F.col(key).cast("long")).dropna().groupBy(key).count().where(F.col("count") > 1)
+        known[key] = materialized(repeated.select(key)) if repeated.count() else None
+    return known[key]
+
+
 def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """The long `key` and the other columns, once per non-null key: the greatest row, comparing column by column.
 
-    The keys are counted first, once per DataFrame, so that a table without repeats is not shuffled.
+    The keys are counted first, once per DataFrame. Only rows whose key repeats are compared, and their winners are
+    stored, so that later scans of the result need not settle them again.
     """
     named = rows.select(F.col(key).cast("long"), *columns).where(F.col(key).isNotNull())
-    if _DISTINCT_BY.get(rows) == key or named.groupBy(key).count().where(F.col("count") > 1).count() == 0:
-        _DISTINCT_BY[rows] = key
-    else:
-        named = named.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
-    _DISTINCT_BY[named] = key
+    repeated = _repeated_ids(rows, key)
+    if repeated is not None:
+        rivals = join_decisions(named, repeated, key=key).groupBy(key)
+        winners = materialized(rivals.agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*"))
+        named = join_decisions(named, repeated, "left_anti", key=key).unionByName(winners)
+    _REPEATED[named] = {key: None}
     return named
 
 
