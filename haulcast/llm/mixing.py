@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.draws import SEED
-from haulcast.llm.corpus import distinct_documents, word_count
+from haulcast.llm.corpus import WORD, distinct_documents, word_count
 from haulcast.llm.frames import running_total, sized
 from haulcast.operators.skew import join_on
 from haulcast.session import materialized
@@ -46,7 +46,7 @@ class MixRecipe:
 
 @dataclass(frozen=True)
 class Mix:
-    """The tables of a planned mix.
+    """The `recipe` and the tables of a planned mix.
 
     - `sizes`: `doc_id`, `source` and `size` in words of every document.
     - `sources`: `source`, `source_no`, `source_size`, `weight` and `target`.
@@ -54,6 +54,7 @@ class Mix:
     - `spans`: what each `shard` reads: `n_words` from the `first_word` on of a `doc_id`, in some `epoch`.
     """
 
+    recipe: MixRecipe
     sizes: DataFrame
     sources: DataFrame
     quotas: DataFrame
@@ -65,6 +66,27 @@ class Mix:
         whole = join_on(self.sizes, self.sources, ["source"]).join(taken, "doc_id", "left").fillna(0, ["taken"])
         return whole.select("doc_id", "size", "source_size", "target", "taken", "source")
 
+    def whole_documents(self, docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """`doc_id`, `text`, `source` and the `carry` columns of the planned documents, as often as the mix takes each.
+
+        The one document per source at which the quota ends counts if at least half of it is taken. In seeded order a
+        source's documents are taken equally often up to some place, and once less after it. So each text has to meet
+        only one row per source, and stays where it is however large the corpus.
+        """
+        place = F.struct(_draw(self.recipe), "doc_id").alias("place")
+        copies = F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
+        step = F.struct(F.max(F.struct(copies, place)).alias("last"), F.min(copies).alias("after")).alias("_step")
+        steps = self.by_document().where(F.col("size") > 0).groupBy("source").agg(step)
+
+        docs = distinct_documents(docs, "source", *carry).where(F.col("text").rlike(WORD))
+        stepped = join_on(docs, sized(steps, 64 + F.coalesce(F.octet_length("source"), F.lit(0))), ["source"])
+        times = F.when(place <= F.col("_step.last.place"), F.col("_step.last.copies")).otherwise(F.col("_step.after"))
+        return stepped.withColumn("_step", F.explode(F.array_repeat(F.lit(0), times))).drop("_step")
+
+
+def _draw(recipe: MixRecipe) -> Column:
+    return F.xxhash64(F.lit(f"mixing:{recipe.seed}"), "doc_id").alias("draw")
+
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if not isinstance(weights, Mapping):
@@ -130,8 +152,7 @@ def select_blocks(sizes: DataFrame, sources: DataFrame, quotas: DataFrame, recip
     claims = quotas.where(F.col("quota") > 0).groupBy("source_no").agg(F.collect_list(claim).alias("claims"))
 
     docs = join_on(sizes.where(F.col("size") > 0), sources, ["source"])
-    draw = F.xxhash64(F.lit(f"mixing:{recipe.seed}"), "doc_id").alias("draw")
-    docs = docs.select("doc_id", "size", "source_no", "source_size", draw)
+    docs = docs.select("doc_id", "size", "source_no", "source_size", _draw(recipe))
     docs = running_total(docs, ["source_no"], ["draw", "doc_id"], F.col("size"), "before")
     docs = docs.join(sized(claims, 40 * F.size("claims")), "source_no")
     passes = docs.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
@@ -156,4 +177,4 @@ def mix_sources(docs: DataFrame, recipe: MixRecipe = MixRecipe()) -> Mix:
     sources = sized(source_targets(sizes, recipe), F.coalesce(F.octet_length("source"), F.lit(0)))
     n_words = round(sources.agg(F.sum("target")).first()[0] or 0)
     quotas = apportion(sources, math.ceil(n_words / recipe.block_words), recipe.n_shards)
-    return Mix(sizes, sources, quotas, select_blocks(sizes, sources, quotas, recipe))
+    return Mix(recipe, sizes, sources, quotas, select_blocks(sizes, sources, quotas, recipe))

@@ -7,7 +7,7 @@ from haulcast.llm import queries
 from haulcast.llm.mixing import MixRecipe, apportion, mix_sources
 from haulcast.session import local_frame
 from tests.comparison import rows_of
-from tests.llm.corpora import ODD_ROWS, Doc, distinct, frame, prose, words_of
+from tests.llm.corpora import ODD_ROWS, Doc, distinct, frame, prose, text_shuffles, words_of
 from tests.plan_shapes import operators
 
 
@@ -77,6 +77,17 @@ def test_every_shard_reads_exactly_its_quota_and_the_seed_picks_the_text(spark):
     assert {doc_id for (doc_id,) in rows_of(other.spans, "doc_id")} != set(spans.doc_id)
 
 
+def test_whole_documents_come_as_often_as_planned_and_are_not_shuffled(spark):
+    docs = [Doc(no, prose(no % 50, no), source=["a", None, "c", "c", "d", "d", "d"][no % 7]) for no in range(400)]
+    table = frame(spark, docs + [doc for doc in ODD_ROWS if len(doc.text or "") < 1000])
+    mix = mix_sources(table)
+    planned = rows_of(mix.by_document(), "doc_id", "size", "taken")
+    expected = Counter({doc_id: (2 * taken + size) // (2 * size) for doc_id, size, taken in planned if size})
+    mixed = mix.whole_documents(table, carry=["lang"])
+    assert mixed.columns == ["doc_id", "text", "source", "lang"] and text_shuffles(mixed) == 0
+    assert Counter(row.doc_id for row in mixed.collect()) == expected and set(expected.values()) == {0, 1, 2, 3}
+
+
 def test_the_job_meets_its_targets_without_python(spark, small, written):
     result = queries.source_mix(spark, small)
     assert not [name for rows in (*written, result) for name in operators(rows) if "Python" in name or "Arrow" in name]
