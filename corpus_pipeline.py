@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import DOCUMENT_COLUMNS, WORD, one_per_id, read_documents
-from haulcast.llm.frames import sized
+from haulcast.llm.frames import join_decisions
 from haulcast.llm.line_runs import delete_repeated_runs
 from haulcast.llm.minhash import near_duplicates
 from haulcast.llm.mixing import mix_sources
@@ -23,8 +23,8 @@ MIN_RUN_LINES = 5
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rejected = sized(verdicts.where(~F.col("kept")).select("doc_id"))
-    return one_per_id(docs, *DOCUMENT_COLUMNS).join(rejected, "doc_id", "left_anti")
+    rejected = verdicts.where(~F.col("kept")).select("doc_id")
+    return join_decisions(one_per_id(docs, *DOCUMENT_COLUMNS), rejected, "left_anti")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Texts without words are never taken.
     """
     docs = one_per_id(docs, *DOCUMENT_COLUMNS)
-    taken = mix_sources(docs).by_document().where(F.col("taken") > 0)
-    copies = sized(taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")))
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))
-    return repeated.select(*DOCUMENT_COLUMNS)
+    return mix_sources(docs).whole_documents(docs, carry=("lang", "n_chars")).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
