@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulcast.clock import SEASON_END, RunClock
 from haulcast.operators.labelling import without_later_labels
 from haulcast.operators.merge import union_tagged
-from haulcast.operators.rules import clean, cycle_training_rules, funnel, training_rules
+from haulcast.operators.rules import TRAINING_BOUNDED, clean, cycle_training_rules, funnel, training_rules
 from haulcast.plans.common import with_measure_list
 from haulcast.plans.labelling import HISTORIES, store_labels
 from haulcast.schema import CYCLE_KEY, FEATURES, FLAGS, LABEL_KEY, MEASURES, TARGET
@@ -35,8 +35,8 @@ def _store(workspace: Workspace, clock: RunClock, name: str, rows: DataFrame) ->
 
 
 def _store_clean_cycles(workspace: Workspace, clock: RunClock) -> DataFrame:
-    cycles = clean(workspace.read("cycle_history", *CYCLE_KEY, *_VALUES), cycle_training_rules(clock.cycles_since))
-    return _store(workspace, clock, "clean_cycles", cycles)
+    cycles = workspace.read("cycle_history", *CYCLE_KEY, *_VALUES, required=TRAINING_BOUNDED)
+    return _store(workspace, clock, "clean_cycles", clean(cycles, cycle_training_rules(clock.cycles_since)))
 
 
 def _store_clean_snapshots(workspace: Workspace, clock: RunClock) -> DataFrame:
