@@ -58,11 +58,11 @@ def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
 def for_python(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """The columns and the `text_bytes`, to be read by Python tasks.
 
-    Unless the session says otherwise, this lowers its Arrow batches to 8 MB. Batches of texts fill the default of
+    Unless the session says otherwise, this lowers its Arrow batches to 4 MB. Batches of texts fill the default of
     64 MB, of which a task holds several copies outside the heap.
     """
     if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        docs.sparkSession.conf.set(_BATCH_SETTING, "8m")
+        docs.sparkSession.conf.set(_BATCH_SETTING, "4m")
     return docs.select(*columns, text_bytes())
 
 

@@ -95,6 +95,31 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return whole.select(*rows.columns, (F.col(name) + F.col("_carried")).alias(name))
 
 
+def _return_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """`mapInArrow` that hands freed memory back to the system after every batch.
+
+    Spark reuses its Python workers, and their allocators would otherwise keep the peak of one job through the next.
+    """
+
+    def fed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            _return_memory()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(fed(batches))
+        _return_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_small_groups(
     rows: DataFrame, keys: Sequence[str], step: Callable[[list[dict]], Iterable[dict]], schema: str | StructType
 ) -> DataFrame:
@@ -112,4 +137,4 @@ def map_small_groups(
         for part in batched(results, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(part), arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, struct)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, struct)

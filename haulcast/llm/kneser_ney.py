@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import distinct_documents, for_python
-from haulcast.llm.frames import sized
+from haulcast.llm.frames import map_batches, sized
 from haulcast.llm.words import MIN_ROW_BYTES, chunks, mix, octets, offsets, ranges, run_starts
 from haulcast.session import materialized
 
@@ -104,7 +104,7 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
                 n_pending = 0
         yield from merged(pending)
 
-    partial = texts.select("language", "text").mapInArrow(count, "language long, gram long, count long")
+    partial = map_batches(texts.select("language", "text"), count, "language long, gram long, count long")
     return partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -235,7 +235,7 @@ def log_probabilities(docs: DataFrame, model: NGramModel) -> DataFrame:
         for language, chunk in _by_language(batches):
             yield _score_chunk(chunk, language, order, *frequent.value)
 
-    partial = materialized(_texts(docs).mapInArrow(score, "doc_id long, known double, rest array<long>"))
+    partial = materialized(map_batches(_texts(docs), score, "doc_id long, known double, rest array<long>"))
     rare = model.shards.where(~F.col("frequent")).select(F.inline(F.arrays_zip("keys", "weights")))
     found = partial.select("doc_id", F.explode("rest").alias("keys")).join(rare, "keys")
     whole = partial.join(found.groupBy("doc_id").agg(F.sum("weights").alias("rare")), "doc_id", "left")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from haulcast.functions.draws import SEED
 from haulcast.llm.components import connected_components
 from haulcast.llm.corpus import distinct_documents, for_python
-from haulcast.llm.frames import join_decisions, map_small_groups, sized
+from haulcast.llm.frames import join_decisions, map_batches, map_small_groups, sized
 from haulcast.llm.words import Words, chunks, mix, offsets, run_hashes, sliding
 from haulcast.session import materialized
 
@@ -102,7 +102,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, signature binary")
+    return map_batches(texts, sketch, "doc_id long, n_shingles long, fingerprint binary, signature binary")
 
 
 def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:

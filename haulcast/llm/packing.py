@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.draws import SEED
 from haulcast.llm.corpus import for_python, text_bytes
-from haulcast.llm.frames import map_small_groups, running_total, sized
+from haulcast.llm.frames import map_batches, map_small_groups, running_total, sized
 from haulcast.llm.tokens import SLAB_BYTES, Vocabulary
 from haulcast.llm.words import chunks, ranges
 from haulcast.operators.ordered import number_within
@@ -55,7 +55,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, e
             )
 
     texts = for_python(docs, F.col("doc_id").cast("long"), F.xxhash64(text_bytes()).alias("text_hash"))
-    return texts.mapInArrow(cut, "doc_id long, text_hash long, start long, length long, doc_tokens long, ids binary")
+    return map_batches(texts, cut, "doc_id long, text_hash long, start long, length long, doc_tokens long, ids binary")
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> Iterator[tuple[int, int]]:

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haulcast.llm.corpus import distinct_documents, for_python
-from haulcast.llm.frames import join_decisions, sized
+from haulcast.llm.frames import join_decisions, map_batches, sized
 from haulcast.llm.words import MIN_ROW_BYTES, Words, chunks, covered, ranges, run_hashes, run_starts, sliding
 from haulcast.session import materialized
 
@@ -60,7 +60,7 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
             starts = starts[firsts] - words.bounds[rows]
             yield _stretch_rows(chunk["doc_id"].take(rows), starts, sizes, anchors[firsts], run_hashes(hashes, sizes))
 
-    return texts.mapInArrow(cut, _STRETCHES)
+    return map_batches(texts, cut, _STRETCHES)
 
 
 def _with_ranges(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def _single_windows(texts: DataFrame, stretches: DataFrame, width: int) -> DataF
             anchors, hashes = (values[words.bounds[rows] + starts] for values in _window_hashes(words, width))
             yield _stretch_rows(chunk["doc_id"].take(rows), starts, np.ones_like(starts), anchors, hashes)
 
-    return _with_ranges(texts, stretches).mapInArrow(cut, _STRETCHES)
+    return map_batches(_with_ranges(texts, stretches), cut, _STRETCHES)
 
 
 def _owners(stretches: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def _passage_texts(texts: DataFrame, passages: DataFrame, width: int) -> DataFra
             names = ["doc_id", "start", "n_windows", "text"]
             yield pa.record_batch([chunk["doc_id"].take(rows), starts, sizes, cuts], names)
 
-    return _with_ranges(texts, passages).mapInArrow(cut, "doc_id long, start int, n_windows int, text binary")
+    return map_batches(_with_ranges(texts, passages), cut, "doc_id long, start int, n_windows int, text binary")
 
 
 def _occurrences(docs: list[dict], passages: pa.Table) -> dict[int, list[tuple[int, int]]]:

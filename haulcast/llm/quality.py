@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import distinct_documents, for_python
-from haulcast.llm.frames import sized
+from haulcast.llm.frames import map_batches, sized
 from haulcast.llm.kneser_ney import NGramModel, fit_model, log_probabilities
 from haulcast.llm.words import Words, chunks, covered, offsets, pair_hashes, sliding
 from haulcast.operators.skew import join_on
@@ -82,7 +82,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([chunk["doc_id"], chunk["lang"], *measures], ["doc_id", "lang", *_MEASURES])
 
     texts = for_python(distinct_documents(docs, "lang"), "doc_id", F.col("lang").cast("string"))
-    return texts.mapInArrow(measure, "doc_id long, lang string, " + ", ".join(f"{name} long" for name in _MEASURES))
+    return map_batches(texts, measure, "doc_id long, lang string, " + ", ".join(f"{name} long" for name in _MEASURES))
 
 
 def judge_quality(docs: DataFrame, model: NGramModel | None = None, band: Band = Band()) -> DataFrame:

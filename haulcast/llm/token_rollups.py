@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import distinct_documents, for_python
+from haulcast.llm.frames import map_batches
 from haulcast.llm.tokens import SLAB_BYTES, Vocabulary
 from haulcast.llm.words import chunks
 from haulcast.session import materialized
@@ -32,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_paths: Sequence[str]) -> DataFrame:
                 yield labels.append_column("tokenizer", versions).append_column("n_tokens", pa.array(counts))
 
     cell = [F.col(name).cast("string") for name in ("source", "lang")]
-    return for_python(distinct_documents(docs, "source", "lang"), "doc_id", *cell).mapInArrow(count, _COUNTS)
+    return map_batches(for_python(distinct_documents(docs, "source", "lang"), "doc_id", *cell), count, _COUNTS)
 
 
 def _net(entries: DataFrame, *keys: str) -> DataFrame:

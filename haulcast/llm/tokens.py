@@ -20,9 +20,11 @@ from tokenizers import Tokenizer
 from haulcast.llm.words import is_space, offsets
 
 # How much text to encode at once, and how much a worker may remember per vocabulary.
-SLAB_BYTES = 8 << 20
+SLAB_BYTES = 2 << 20
 MEMORY_BYTES = 64 << 20
 
+_MEMORY = pa.schema([("fragment", pa.large_binary()), ("ids", pa.large_binary())])
+_MAX_MEMORY_CHUNKS = 256
 _FRAGMENTS_PER_CALL = 200
 _SEPARATOR = " \x01"
 _PROBE = " It's 3.14,  or.\tso,:\n\nÉté   中文 a\N{NO-BREAK SPACE}  b \r\n  Σ x \n"
@@ -61,7 +63,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = self._ids = pa.array([], pa.large_binary())
+        self._memory = _MEMORY.empty_table()
         self._separator = self._encode_whole(_SEPARATOR)
         self._may_cut = self._ignores_cuts()
 
@@ -90,19 +92,20 @@ class Encoder:
         return [ids[start:stop] for start, stop in pairwise(stops)]
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each fragment, as bytes."""
-        wanted_as = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(wanted_as >= 0)
+        """The ids of each fragment, as bytes. The memory grows by chunks, which spares copying it for every slab."""
+        wanted_as = pc.index_in(self._memory["fragment"], distinct)
+        remembered = self._memory["ids"].filter(wanted_as.is_valid())
         places = np.full(len(distinct), -1)
-        places[wanted_as[remembered]] = remembered
+        places[wanted_as.drop_null().to_numpy()] = np.arange(len(remembered))
         unknown = distinct.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(unknown))
+        places[places < 0] = len(remembered) + np.arange(len(unknown))
 
         calls = batched((fragment.decode(errors="replace") for fragment in unknown.to_pylist()), _FRAGMENTS_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *(pa.array(self._encode_each(call), pa.large_binary()) for call in calls)])
-        if ids.nbytes + self._known.nbytes + unknown.nbytes <= MEMORY_BYTES:
-            self._known, self._ids = pa.concat_arrays([self._known, unknown]), ids
-        return ids.take(places)
+        learnt = pa.array((ids for call in calls for ids in self._encode_each(call)), pa.large_binary())
+        if len(unknown) and self._memory.nbytes + unknown.nbytes + learnt.nbytes <= MEMORY_BYTES:
+            grown = pa.concat_tables([self._memory, pa.table([unknown, learnt], schema=_MEMORY)])
+            self._memory = grown.combine_chunks() if grown["ids"].num_chunks > _MAX_MEMORY_CHUNKS else grown
+        return pa.concat_arrays([*remembered.chunks, learnt]).take(places)
 
     def _encode_each(self, fragments: Sequence[str]) -> list[bytes]:
         """One call for all fragments that can stand between separators without touching them."""
