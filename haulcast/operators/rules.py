@@ -39,7 +39,7 @@ class FleetLimits:
 
 
 FLEET = FleetLimits()
-# Training rows must have these numbers. Read as required they need no guard against NaN, so their bounds reach the scan.
+# Training rows must have these. Read as required, they need no guard against NaN, so their bounds reach the scan.
 TRAINING_BOUNDED = ("quantity", "payload", "elapsed")
 
 
