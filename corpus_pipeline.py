@@ -18,9 +18,6 @@ from haulcast.llm.queries import PACKING_TOKENIZER
 from haulcast.llm.tokens import tokenizer_file
 from haulcast.session import materialized
 
-# A lightly edited copy shares shorter runs with its original. Deleting those would disguise it from the next stage.
-MIN_RUN_LINES = 5
-
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = verdicts.where(~F.col("kept")).select("doc_id")
@@ -33,8 +30,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of five lines or more, and recount `n_chars`. A document left wordless goes."""
-    cleaned = delete_repeated_runs(docs, MIN_RUN_LINES, carry=("lang", "source"))
+    """Delete later copies of repeated runs of lines, and recount `n_chars`. A document left wordless goes."""
+    cleaned = delete_repeated_runs(docs, carry=("lang", "source"))
     left = cleaned.where((F.size("runs") == 0) | F.col("text").rlike(WORD))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*DOCUMENT_COLUMNS)
 

@@ -17,7 +17,7 @@ def run_watched(spark, docs: list[Doc], folder, monkeypatch) -> list[list]:
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
-    footer, one_line = "\n".join(words_of(prose(15, "footer"))), " ".join(words_of(prose(200, "near")))
+    footer, one_line = " ".join(words_of(prose(15, "footer"))), " ".join(words_of(prose(200, "near")))
     clean = [Doc(no, f"{prose(200, no)}\n{footer}", source="abc"[no % 3]) for no in range(60)]
     planted = [Doc(100, clean[0].text), Doc(101, one_line), Doc(102, one_line + " ka"), Doc(103, "ka to " * 99)]
     planted.append(Doc(104, " ".join(f"{hash((no, 1)):x}" for no in range(200))))
@@ -35,6 +35,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert all(len(piece.ids) == 4 * piece.length and piece.offset + piece.length <= 4096 for piece in pieces)
 
 
+def test_footers_of_one_to_four_lines_stay_only_in_their_first_document(spark):
+    footers = ["\n".join(" ".join(words_of(prose(30, (size, no)))) for no in range(size)) for size in range(1, 5)]
+    docs = [Doc(no, f"body {no}\n{footers[no % 4]}") for no in range(12)]
+    left = sorted(corpus_pipeline.dedup_lines(spark, frame(spark, docs), "").collect())
+    assert [row.text for row in left] == [doc.text for doc in docs[:4]] + [f"body {no}" for no in range(4, 12)]
+
+
 def test_later_stages_take_odd_rows_that_the_first_would_have_rejected(spark):
     docs = frame(spark, [doc for doc in ODD_ROWS if len(doc.text or "") < 1000])
     unique = sorted(row.doc_id for row in corpus_pipeline.dedup_near_copies(spark, docs, "").collect())
