@@ -107,7 +107,9 @@ def _recurring_passages(texts: DataFrame, width: int) -> DataFrame:
 
     across_documents = F.min("first.doc_id") < F.max("first.doc_id")
     contested = owners.groupBy("anchor").agg(across_documents.alias("contested")).where("contested").select("anchor")
-    windows = materialized(_single_windows(texts, owners.join(sized(contested), "anchor").select("first.*"), width))
+    # Every copy in the owner is split, since a passage merged around the first need not match at the others.
+    owned = owners.join(sized(contested), "anchor").select(*_SAME, "first.doc_id")
+    windows = materialized(_single_windows(texts, stretches.join(sized(owned), [*_SAME, "doc_id"]), width))
     borrowed = _borrowed(stretches, owners).unionByName(_borrowed(windows, _owners(windows)))
 
     # Within one alignment of two documents, adjacent ranges have the same number of other windows before them.

@@ -49,6 +49,16 @@ def test_window_edges_and_odd_rows(spark):
     assert found[1].text == " new\nline\tend "
 
 
+def test_a_shorter_or_diverging_second_copy_in_one_document_goes_too(spark):
+    texts = []
+    for at in range(0, 20_000, 1000):
+        passage, lead_in, filler = span(at, at + 120), span(at + 200, at + 240), span(at + 300, at + 360)
+        tail = span(at + 400, at + 460) if at % 2000 else ""
+        texts += [passage, f"{lead_in} {passage} {filler} {lead_in} {span(at, at + 80)} {tail}"]
+    found = assert_equals_brute_force(spark, numbered(texts), 50)
+    assert [found[no].n_removed for no in range(len(texts))] == [0, 200] * 20
+
+
 def test_a_patchwork_of_owners_with_hot_passages_and_many_automata(spark, nothing_broadcast, monkeypatch):
     monkeypatch.setattr(passages, "AUTOMATON_BYTES", 1000)
     rng = random.Random(7)
