@@ -16,7 +16,7 @@ from haulcast.llm.suffix_array import BLOCK_SUFFIXES, longest_repeats, ranked
 from haulcast.session import materialized
 
 MIN_LINES = 1
-MIN_CHARS = 50
+MIN_CHARS = 0
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
@@ -64,8 +64,8 @@ def repeated_runs(
     """The maximal runs of lines that also start earlier: in a document with a smaller id, or higher up in their own.
 
     Returns `doc_id`, `first_line` and `last_line`, counted from 0, `n_lines`, `n_chars`, and as `source_id` a document
-    with an earlier copy. Runs under `min_lines` lines or `min_chars` characters are left out, so a short line such as
-    a closing brace counts only as part of a longer run. Runs may overlap, but none contains another.
+    with an earlier copy. Runs under `min_lines` lines or `min_chars` characters are left out, which by default none
+    is. Runs may overlap, but none contains another.
     """
     lines = materialized(_repeated_lines(distinct_documents(docs)))
     repeats = _repeats(lines, block_suffixes).groupBy("doc_id", (F.col("pos") + F.col("length") - 1).alias("last"))

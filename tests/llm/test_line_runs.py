@@ -25,8 +25,8 @@ def runs_by_brute_force(docs: list[Doc], min_lines: int, min_chars: int) -> list
     return runs
 
 
-def texts_by_brute_force(docs: list[Doc]) -> list[tuple]:
-    runs = runs_by_brute_force(docs, 1, 50)
+def texts_by_brute_force(docs: list[Doc], min_chars: int = 0) -> list[tuple]:
+    runs = runs_by_brute_force(docs, 1, min_chars)
     deleted = {(doc_id, no) for doc_id, first, last, *_ in runs for no in range(first, last + 1)}
     rows = []
     for doc in distinct(docs):
@@ -61,13 +61,22 @@ def test_maximal_runs_across_many_small_blocks(spark, nothing_broadcast, monkeyp
         assert source_id <= doc_id and f" {run} " in f" {' '.join(words_of(docs[source_id].text))} "
 
 
-def test_short_lines_go_only_within_long_runs_and_odd_rows_are_whole(spark):
+def test_with_a_floor_short_lines_go_only_within_long_runs_and_odd_rows_are_whole(spark):
     long, other = "x" * 50, "é" * 49
     texts = [f"{long}\n}}\n{other}", f"new\n}}\nnewer\n{other}", f"\n{long}\n \n}}\n\nend", f"{long}y\n" * 3]
     docs = numbered(texts) + ODD_ROWS
+    found = rows_of(delete_repeated_runs(frame(spark, docs), min_chars=50), "doc_id", "text", "n_lines", "n_deleted")
+    assert found == texts_by_brute_force(docs, min_chars=50)
+    assert [text for _, text, _, _ in found[1:5]] == [*texts[:2], "\n\nend", f"{long}y\n"]
+
+
+def test_by_default_later_copies_go_however_short_or_rare(spark):
+    # The licence line is made up for the test.
+    texts = ["one\nAll rights reserved.\n}", "two\nAll rights reserved.", "All rights reserved.\nthree\n}"]
+    docs = numbered(texts) + ODD_ROWS
     found = rows_of(delete_repeated_runs(frame(spark, docs)), "doc_id", "text", "n_lines", "n_deleted")
+    assert [text for _, text, _, _ in found[1:4]] == [texts[0], "two", "three"]
     assert found == texts_by_brute_force(docs)
-    assert [text for _, text, _, _ in found[1:5]] == [*texts[:2], "\n\nend", f"{long}y\n"]
 
 
 def test_the_job_equals_brute_force(spark, tiny):
