@@ -7,7 +7,7 @@ of a text are put together from those of its fragments.
 
 import hashlib
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -22,12 +22,13 @@ from haulcast.llm.words import is_space, offsets
 # How much text to encode at once, and how much a worker may remember per vocabulary.
 SLAB_BYTES = 2 << 20
 MEMORY_BYTES = 64 << 20
+# A text on which encoding by fragments must agree with the tokenizer itself.
+PROBE = " It's 3.14,  or.\tso,:\n\nÉté   中文 a\N{NO-BREAK SPACE}  b \r\n  Σ x \n"
 
 _MEMORY = pa.schema([("fragment", pa.large_binary()), ("ids", pa.large_binary())])
 _MAX_MEMORY_CHUNKS = 256
 _FRAGMENTS_PER_CALL = 200
 _SEPARATOR = " \x01"
-_PROBE = " It's 3.14,  or.\tso,:\n\nÉté   中文 a\N{NO-BREAK SPACE}  b \r\n  Σ x \n"
 # The last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -37,7 +38,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def _fragments(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _fragments(texts: Sequence[bytes], joined: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
     """The fragments of all texts, and where each text's fragments begin and end."""
     data, bounds = b"".join(texts), offsets([len(text) for text in texts])
     values = np.frombuffer(data, np.uint8)
@@ -47,44 +48,27 @@ def _fragments(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
         is_cut[2:-1] &= values[:-2] != value
     after_letter = (values[:-1] >= ord("a")) & (values[:-1] <= ord("z"))
     is_cut[1:-1] |= after_letter & ((values[1:] == ord(",")) | (values[1:] == ord(".")))
+    if joined is not None:
+        places = np.flatnonzero(is_cut)
+        is_cut[places] = ~joined[values[places - 1], values[places]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, bounds)
 
 
-class Encoder:
-    """Encodes texts without adding special tokens, and remembers the ids of the fragments that it has met.
+class FragmentMemory:
+    """Puts the ids of texts together from those of their fragments, and remembers the fragments that it has met.
 
-    A tokenizer whose ids turn out to depend on the cuts is given whole texts instead.
+    `encode_each` gives the ids of new fragments as bytes. No cut falls between bytes x and y where `joined[x, y]`.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, encode_each: Callable[[Sequence[str]], list[bytes]], joined: np.ndarray | None = None):
+        self._encode_each, self._joined = encode_each, joined
         self._memory = _MEMORY.empty_table()
-        self._separator = self._encode_whole(_SEPARATOR)
-        self._may_cut = self._ignores_cuts()
-
-    def _ignores_cuts(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            splitter is not None
-            and len(splitter.pre_tokenize_str("so, it ends.")) == 5
-            and all(len(_fragments([token.content.encode()])[0]) == 1 for token in added)
-            and len(self._separator) > 0
-            and np.array_equal(self._encode_by_fragments([_PROBE.encode()])[0], self._encode_whole(_PROBE))
-        )
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
-        if self._may_cut:
-            return self._encode_by_fragments(texts)
-        return [self._encode_whole(text.decode(errors="replace")) for text in texts]
-
-    def _encode_by_fragments(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        fragments, bounds = _fragments(texts)
+        fragments, bounds = _fragments(texts, self._joined)
         coded = fragments.dictionary_encode()
         encoded = self._ids_of(coded.dictionary).take(coded.indices)
         stops = offsets(pc.binary_length(encoded).to_numpy())[bounds] // 4
@@ -107,6 +91,37 @@ class Encoder:
             self._memory = grown.combine_chunks() if grown["ids"].num_chunks > _MAX_MEMORY_CHUNKS else grown
         return pa.concat_arrays([*remembered.chunks, learnt]).take(places)
 
+
+class Encoder:
+    """Encodes texts by fragments, without adding special tokens.
+
+    A tokenizer whose ids turn out to depend on the cuts is given whole texts instead.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._fragments = FragmentMemory(self._encode_each)
+        self._separator = self._encode_whole(_SEPARATOR)
+        self._may_cut = self._ignores_cuts()
+
+    def _ignores_cuts(self) -> bool:
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        return (
+            splitter is not None
+            and len(splitter.pre_tokenize_str("so, it ends.")) == 5
+            and all(len(_fragments([token.content.encode()])[0]) == 1 for token in added)
+            and len(self._separator) > 0
+            and np.array_equal(self._fragments.encode([PROBE.encode()])[0], self._encode_whole(PROBE))
+        )
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
+        if self._may_cut:
+            return self._fragments.encode(texts)
+        return [self._encode_whole(text.decode(errors="replace")) for text in texts]
+
     def _encode_each(self, fragments: Sequence[str]) -> list[bytes]:
         """One call for all fragments that can stand between separators without touching them."""
         together = [text for text in fragments if text[0] in " \n" and not text[-1].isspace() and "\x01" not in text]
