@@ -3,14 +3,19 @@
 Where only the decisions are of interest, a job reports checksums in place of the operator's texts or token ids.
 """
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.llm.alignment import align_tokenizers
 from haulcast.llm.bit_slices import build_index, quantised, search_index
 from haulcast.llm.corpus import distinct_documents, read_documents, read_embeddings, single_spaced, text_bytes
+from haulcast.llm.hash_trees import siblings
+from haulcast.llm.language_id import fit_languages, label_languages
 from haulcast.llm.line_runs import delete_repeated_runs
+from haulcast.llm.manifest import build_manifest
 from haulcast.llm.minhash import Similarity, near_duplicates
 from haulcast.llm.mixing import mix_sources
 from haulcast.llm.packing import cut_pieces, pack_pieces
@@ -24,6 +29,7 @@ from haulcast.session import materialized
 log = logging.getLogger(__name__)
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 KEY_SETTING = "spark.haulcast.surrogateSecret"
 _PUBLIC_KEY = "haulcast"
 
@@ -105,3 +111,36 @@ def nearest_vectors(spark: SparkSession, source_dir: str, k: int = 5, query_ever
     """For each vector whose id is a multiple of `query_every`, the k others with the highest inner product."""
     vectors = materialized(quantised(read_embeddings(spark, source_dir)))
     return search_index(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and label the spans and main language of all.
+
+    The other third, chosen by a checksum of the id, is marked `held_out`, so that the accuracy can be measured on it.
+    """
+    docs = distinct_documents(read_documents(spark, source_dir), "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labelled = label_languages(docs, fit_languages(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def verified_documents(spark: SparkSession, source_dir: str, copy: DataFrame | str | None = None) -> DataFrame:
+    """Build the Merkle manifest of the documents, and check each document of a copy against its root.
+
+    The `copy` is a table or another source folder, and by default the documents themselves, read a second time.
+    """
+    if not isinstance(copy, DataFrame):
+        copy = read_documents(spark, copy or source_dir)
+    checked = build_manifest(read_documents(spark, source_dir)).verify(copy)
+    return checked.withColumn("proof", F.sha2(siblings(), 256)).withColumnRenamed("proof", "proof_sha256")
+
+
+def _digest(groups: bytes) -> str:
+    return hashlib.sha256(groups).hexdigest() if groups else ""
+
+
+def token_alignments(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and say how usual its links are in the corpus."""
+    paths = (tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    aligned = align_tokenizers(read_documents(spark, source_dir), *paths, keep=_digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
