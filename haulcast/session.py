@@ -2,8 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,6 +28,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folder behind each frame that `materialized` has returned, and the folders made in the innermost open scope.
+_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[Folder]] = ContextVar("scratch scope")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings. Leave `master` out under spark-submit."""
@@ -32,6 +39,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def twin_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, which thus reach no other work."""
+    twin = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - twin.conf.getAll.items():
+        twin.conf.set(key, value)
+    return twin
+
+
 def keep_generated_code_compilable(spark: SparkSession) -> None:
     """Have Spark split generated methods that are too long for the JVM's compiler, unless the session says otherwise.
 
@@ -60,16 +75,60 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/haulcast-{uuid.uuid4().hex}"
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, where they outlive any executor.
+def write_scratch(rows: DataFrame, **options) -> Folder:
+    """Write Parquet to a new scratch folder, which is removed with the open `scratch_scope` or else the application."""
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
+    rows.write.save(folder.path, "parquet", **options)
+    folder.remove_at_exit()
+    _SCOPE.get([]).append(folder)
+    return folder
+
+
+def materialized(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    """Compute `rows` once and keep them as a scratch table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a Parquet table is compressed, can be read column by column, and tells Spark its true size.
-    It lies in a new folder of its own, which is removed when the application ends.
+    An iteration names the table that it is `replacing`, which is released once its successor is written.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    Folder(rows.sparkSession, path).remove_at_exit()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = write_scratch(rows)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    if replacing is not None:
+        release(replacing)
+    return stored
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialized` returned and that nothing will read again. Other frames are left alone."""
+    if table in _FOLDERS:
+        _FOLDERS.pop(table).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that are made inside the block when it ends. No frame over them may leave it."""
+    made = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def distilled(build: Callable[[], DataFrame], replacing: DataFrame | None = None) -> DataFrame:
+    """`materialized(build())`, without the scratch tables that were made on the way."""
+    with scratch_scope():
+        result = materialized(build(), replacing)
+        _SCOPE.get().remove(_FOLDERS[result])
+    _SCOPE.get([]).append(_FOLDERS[result])
+    return result
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    """The schema of the batches that a Python task must return for these Spark columns."""
+    return to_arrow_schema(StructType.fromDDL(columns))
 
 
 def local_frame(
@@ -88,5 +147,5 @@ def local_frame(
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that the jobs of one fill the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -41,6 +41,12 @@ class Folder:
         system, path = self._locate()
         system.deleteOnExit(path)
 
+    def remove(self) -> None:
+        """Remove the folder or file now. Only for one that the caller has made in this run."""
+        system, path = self._locate()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
     def read_bytes(self, name: str) -> bytes:
         system, path = (self / name)._locate()
         stream = system.open(path)

@@ -2,7 +2,7 @@
 
 Spark's own overwrite deletes before it writes, so a stopped job would lose the table, and it cannot write to a
 table that it reads. Here every write goes to a new folder, and a small commit file, written last, names the folders
-that make up the table. Nothing is ever deleted.
+that make up the table. Nothing is deleted, except that a `StateTable` clears away its own earlier writes.
 """
 
 import json
@@ -173,3 +173,23 @@ class StoredTable:
             arranged.write.save(target.path, self._format, partitionBy=grain, **self._options)
             added = {f"{name}/{entry}": entry.removeprefix(f"{grain}=") for entry in target.names()}
         self._commits.commit(after, run=run, folders={**kept, **added}, schema=rows.schema.toNullable().toDDL())
+
+
+class StateTable(StoredTable):
+    """A table that one long-running job rewrites again and again, and that nobody else reads.
+
+    Once a write is committed, the data that this very object wrote before is removed. That of earlier runs stays.
+    """
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self._own: set[str] = set()
+
+    def replace(self, rows: DataFrame, run: Run | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        before = set(self.data_folders())
+        table = super().replace(rows, run, parts)
+        now = set(self.data_folders())
+        for path in self._own - now:
+            Folder(self.folder.spark, path).remove()
+        self._own = (self._own & now) | (now - before)
+        return table

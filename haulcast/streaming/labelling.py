@@ -12,9 +12,9 @@ from haulcast.operators.labelling import eligible_cycles, label
 from haulcast.operators.merge import first_per_key
 from haulcast.plans.common import with_measure_list
 from haulcast.schema import CYCLE_KEY, LABELS, SNAPSHOT_KEY, TABLES
-from haulcast.session import local_frame, materialized
+from haulcast.session import local_frame, materialized, scratch_scope
 from haulcast.sources.reach import snapshots_in_reach
-from haulcast.sources.store import Layout
+from haulcast.sources.store import Layout, StateTable
 from haulcast.sources.workspace import Workspace
 from haulcast.streaming.landing import Landing
 
@@ -28,13 +28,15 @@ class LiveLabels:
     Eligible cycles wait in the table `waiting_cycles` until `now()` is `settling` past their end. Labels are committed
     before their cycles leave that table, and a cycle that already has labels is passed over. So whatever is replayed
     after a stop, or delivered twice, each cycle's labels are written exactly once.
+
+    A batch leaves neither scratch tables nor an old list of waiting cycles behind, so the stream can run for good.
     """
 
     def __init__(
         self, workspace: Workspace, period: Period, now: Callable[[], datetime], settling: timedelta = RunClock.settling
     ):
         self._workspace, self._period, self._now, self._settling = workspace, period, now, settling
-        self._waiting = workspace.table("waiting_cycles")
+        self._waiting = StateTable(workspace.store / "waiting_cycles")
         self._labels = workspace.table("live_labels", Layout("end_ts", SNAPSHOT_KEY))
 
     def start(self, landing: Landing) -> StreamingQuery:
@@ -42,6 +44,7 @@ class LiveLabels:
         writer = cycles.writeStream.foreachBatch(lambda batch, _: self.advance(batch))
         return landing.start(writer, self._workspace, "live_labels")
 
+    @scratch_scope()
     def advance(self, arrived: DataFrame | None = None) -> None:
         """Take in newly arrived eligible cycles, if any, and label all that have settled by now."""
         settled = F.col("end_ts") <= F.lit(self._now() - self._settling)

@@ -9,12 +9,13 @@ from tests.sample_data import planted_rows, roughened_copy, write_source
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a time zone with clock changes of its own, since no result may depend on that zone.
 
     A task may fail once, as it does on a cluster when an executor is lost.
     """
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.ui.showConsoleProgress": "false",
@@ -62,6 +63,15 @@ def written(spark, monkeypatch) -> list:
     return frames
 
 
+@pytest.fixture
+def jobs_run(spark, request):
+    """A function that tells how many Spark jobs the test has started so far."""
+    context = spark.sparkContext
+    context.setJobGroup(request.node.nodeid, "")
+    yield lambda: len(context.statusTracker().getJobIdsForGroup(request.node.nodeid))
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def limit_groups(spark):
     """A function that lowers the size from which groups count as crowded, for one test."""

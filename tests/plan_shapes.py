@@ -1,10 +1,13 @@
-"""Reading physical plans."""
+"""Reading physical plans, and what running them leaves behind."""
 
 import contextlib
 import io
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from haulcast.session import shared_folder
+from haulcast.sources.folders import Folder
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -23,3 +26,7 @@ def assert_scalable(*frames: DataFrame) -> None:
         plan = plan_of(rows)
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
         assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan), plan
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    return set(Folder(spark, shared_folder(spark)).names())

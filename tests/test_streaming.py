@@ -18,6 +18,7 @@ from haulcast.streaming.labelling import label_arriving_cycles
 from haulcast.streaming.landing import Landing
 from haulcast.streaming.scoring import score_arriving_snapshots
 from tests.comparison import assert_matches_sql, rows_of
+from tests.plan_shapes import scratch_tables
 from tests.sample_data import cycle, hour, snapshot, write_source, write_table
 
 
@@ -107,14 +108,16 @@ def test_late_and_overlong_cycles_find_their_old_snapshots(spark, tmp_path, stor
     assert rows_of(labels, "entity", "quantity") == [(1, 500), (2, 500)]
 
 
-def test_live_labels_stay_in_few_folders(spark, tmp_path, store, monkeypatch):
+def test_live_labels_stay_in_few_folders_and_leave_nothing_behind(spark, tmp_path, store, monkeypatch):
     monkeypatch.setattr(labelling, "MAX_FOLDERS_PER_MONTH", 2)
     source = write_source(tmp_path, snapshot_history=[snapshot(entity, 5, 4.0) for entity in range(5)])
     workspace, period = Workspace(spark, source, store), SEASON_END.label_period
     live = labelling.LiveLabels(workspace, period, lambda: hour(100))
+    before = scratch_tables(spark)
     for entity in range(5):
         live.advance(eligible_cycles(spark.createDataFrame([cycle(entity, 0, 10)], TABLES["cycle_history"]), period))
         assert len(workspace.table("live_labels").data_folders()) <= 2
+        assert scratch_tables(spark) == before and len(list(Path(store, "waiting_cycles", "data").iterdir())) == 1
     assert rows_of(live.read(), "entity", "quantity") == [(entity, 500) for entity in range(5)]
 
 
