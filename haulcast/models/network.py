@@ -1,7 +1,8 @@
 """The arithmetic that one task does on one batch: a feed-forward network and its gradient.
 
 All weights of a network lie in one flat vector, which makes them easy to broadcast, average and save. A layer's
-`forward` returns its output and a function from the output's gradient to those of its input and parameters.
+`forward` returns its output and a function from the output's gradient to those of its input and parameters. That
+function may be called once, and may overwrite its argument: narrow layers spend more time on memory than on products.
 """
 
 import math
@@ -12,7 +13,7 @@ import numpy as np
 # Each activation, and its slope in terms of its own output.
 _ACTIVATIONS = {
     "linear": (lambda z: z, lambda y: 1),
-    "relu": (lambda z: np.maximum(z, 0, out=z), lambda y: y > 0),
+    "relu": (lambda z: z.clip(0, np.inf, out=z), lambda y: y > 0),
     "sigmoid": (lambda z: np.exp(-np.logaddexp(0, -z)), lambda y: y * (1 - y)),
 }
 
@@ -53,8 +54,8 @@ class Dense:
         y = activate(np.add(y, bias, out=y))
 
         def backward(gradient):
-            gradient = gradient * slope(y)
-            return gradient @ kernel.T, (x.T @ gradient, _column_sums(gradient))
+            gradient *= slope(y)
+            return gradient.dot(kernel.T), (x.T @ gradient, _column_sums(gradient))
 
         return y, backward
 
@@ -92,11 +93,10 @@ class BatchNorm:
 
         def backward(gradient):
             by_gain, by_shift = np.einsum("ij,ij->j", gradient, centred) * inverse, _column_sums(gradient)
-            by_input = centred * (by_gain * inverse / -len(x))
-            by_input += gradient
-            by_input -= by_shift / len(x)
-            by_input *= gain * inverse
-            return by_input, (by_gain, by_shift)
+            gradient -= np.multiply(centred, by_gain * inverse / len(x), out=centred)
+            gradient -= by_shift / len(x)
+            gradient *= gain * inverse
+            return gradient, (by_gain, by_shift)
 
         y = centred * (gain * inverse)
         return np.add(y, shift, out=y), backward
@@ -111,7 +111,7 @@ class _Weightless:
 
 @dataclass(frozen=True)
 class Dropout(_Weightless):
-    """Switches off a random share of the units while the network learns."""
+    """Switches off a random share of the units while the network learns. It overwrites a normalisation's output."""
 
     rate: float
 
@@ -120,9 +120,13 @@ class Dropout(_Weightless):
             return x, None
         # Sixteen bits per draw are plenty, and drawing floats would cost more than the layer's product.
         draws = learning.rng.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size].reshape(x.shape)
-        mask = (draws >= round(self.rate * 2**16)).astype(x.dtype)
-        mask *= 1 / (1 - self.rate)
-        return x * mask, lambda gradient: (gradient * mask, ())
+        is_on = draws >= round(self.rate * 2**16)
+
+        def thinned(values):
+            values *= is_on
+            return np.multiply(values, 1 / (1 - self.rate), out=values)
+
+        return thinned(x), lambda gradient: (thinned(gradient), ())
 
 
 @dataclass(frozen=True)

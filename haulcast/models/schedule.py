@@ -31,13 +31,18 @@ class Schedule:
     min_rate: float = 0.0005
     nesterov: bool = False
     steered: bool = True
-    shards: int = 32
+    shards: int = 256
     sync_steps: int = 3
 
     def __post_init__(self):
         if min(self.epochs, self.batch_size, self.shards, self.sync_steps) < 1:
             raise ValueError("Epochs, batch size, shards and steps between averages must all be at least 1")
 
+    @property
+    def hand_rows(self) -> int:
+        """The rows that one shard learns from between two averages."""
+        return self.sync_steps * self.batch_size
+
 
 class Epoch(NamedTuple):
     epoch_no: int

@@ -38,11 +38,6 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
-def split_by_column(matrix: np.ndarray, column: int) -> list[np.ndarray]:
-    """The runs of consecutive rows that agree in one column."""
-    return np.split(matrix, np.flatnonzero(np.diff(matrix[:, column])) + 1)
-
-
 def in_tiles(function: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
     """Apply a row-wise function to tiles of one fixed height.
 
@@ -68,10 +63,13 @@ def add_up(left: tuple, right: tuple) -> tuple:
     return tuple(a + b for a, b in zip(left, right, strict=True))
 
 
-def _reduce_partitions(
+def reduce_partitions(
     frame: DataFrame, partitions: int, decode: Callable, summarise: Callable, merge: Callable, summary_bytes: int
 ):
-    """Summarise each partition and merge the summaries in a tree, always in partition order, so that runs repeat."""
+    """Summarise each partition and merge the summaries in a tree, always in partition order, so that runs repeat.
+
+    `decode` turns a partition's Arrow batches into what `summarise` takes. Returns None if no partition has any.
+    """
     schema = "slot long, summary binary"
     fan_in = max(2, min(MAX_FAN_IN, MAX_MERGE_BYTES // max(summary_bytes, 1)))
 
@@ -106,7 +104,7 @@ def reduce_rows(
 ):
     """Reduce a table to one summary in a single pass; None if it is empty. `summarise` sees one batch at a time."""
     frame = rows.select(vector(columns).alias("values"))
-    return _reduce_partitions(
+    return reduce_partitions(
         frame,
         frame.rdd.getNumPartitions(),
         lambda batches: (to_matrix(batch["values"]) for batch in batches if batch.num_rows),
@@ -119,19 +117,17 @@ def reduce_rows(
 class RowBlocks:
     """Columns cached on the executors as ready-made matrices, for algorithms that pass over them many times.
 
-    The cache keeps its lineage, so Spark rebuilds the blocks of a lost executor. Use it in a `with` statement. If one
-    of the columns is named as `part`, and the partitions are sorted by it, a pass may read the rows of one value only.
+    The cache keeps its lineage, so Spark rebuilds the blocks of a lost executor. Use it in a `with` statement.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str], part: str | None = None):
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for matrix in (to_matrix(batch["values"]) for batch in batches if batch.num_rows):
-                for block in split_by_column(matrix, columns.index(part)) if part else [matrix]:
-                    number = int(block[0, columns.index(part)]) if part else 0
-                    yield pa.record_batch({"part": [number], "block": [block.tobytes()]})
+            for batch in batches:
+                if batch.num_rows:
+                    yield pa.record_batch({"block": [to_matrix(batch["values"]).tobytes()]})
 
         self._width = len(columns)
-        self._blocks = rows.select(vector(columns).alias("values")).mapInArrow(pack, "part long, block binary")
+        self._blocks = rows.select(vector(columns).alias("values")).mapInArrow(pack, "block binary")
 
     def __enter__(self) -> "RowBlocks":
         self._partitions = self._blocks.persist(StorageLevel.MEMORY_AND_DISK).rdd.getNumPartitions()
@@ -140,14 +136,8 @@ class RowBlocks:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def reduce_partitions(
-        self,
-        summarise: Callable[[Iterator[np.ndarray]], object],
-        merge: Callable,
-        summary_bytes: int = 0,
-        part: int | None = None,
-    ):
-        """One pass, in which `summarise` sees all blocks of a partition in order. None if there are no rows."""
+    def total(self, summarise: Callable[[np.ndarray], tuple], summary_bytes: int = 0) -> tuple | None:
+        """One pass that adds up a tuple of sums over all blocks. None if there are no rows."""
         width = self._width
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -155,9 +145,7 @@ class RowBlocks:
                 for block in batch["block"]:
                     yield np.frombuffer(block.as_buffer()).reshape(-1, width)
 
-        blocks = self._blocks if part is None else self._blocks.where(f"part = {part}")
-        return _reduce_partitions(blocks, self._partitions, decode, summarise, merge, summary_bytes)
+        def add_blocks(blocks: Iterator[np.ndarray]) -> tuple:
+            return reduce(add_up, map(summarise, blocks))
 
-    def total(self, summarise: Callable[[np.ndarray], tuple], summary_bytes: int = 0) -> tuple | None:
-        """One pass that adds up a tuple of sums over all blocks."""
-        return self.reduce_partitions(lambda blocks: reduce(add_up, map(summarise, blocks)), add_up, summary_bytes)
+        return reduce_partitions(self._blocks, self._partitions, decode, add_blocks, add_up, summary_bytes)

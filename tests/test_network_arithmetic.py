@@ -79,7 +79,7 @@ def test_a_last_hand_of_one_row_hardly_moves_the_running_statistics():
     recipe = FuelRecipe(widths=(4,))
     fit = recipe.fit("network", Scaler(("x",), (0,), (1,)), LITRES)
     start = Start(adam_state(fit.objective.initial(np.random.default_rng(0))), 100, 0.001, 0, False)
-    sums = learn_from(fit, recipe.schedule, start, recipe.schedule.shards, np.ones((1, 1)), np.ones(1))
+    sums = learn_from(fit, recipe.schedule, start, recipe.schedule.shards, np.ones((1, 2)))
     *_, variance = fit.objective.network.parameters(sums.state[0])[1]
     assert variance == pytest.approx(np.ones(4), abs=0.001)
 

@@ -1,12 +1,16 @@
 """Laws that the pieces of distributed computations obey for any way of cutting up the rows."""
 
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulcast.models.bookkeeping import within_budget
-from haulcast.models.recipes import Recipe
+from haulcast.models.dealing import Deck
+from haulcast.models.schedule import Schedule
 from haulcast.models.shards import batches
 from haulcast.operators.scaling import Scaler, Spread
 
@@ -25,11 +29,15 @@ def test_pooled_spreads_are_those_of_all_values(left, right):
 
 
 @repeatable
-@given(st.integers(0, 2000), st.integers(1, 300))
-def test_batches_cover_every_usable_row_once_and_all_but_the_last_are_full(rows, size):
-    numbers, fit = np.arange(rows), Recipe().fit("network", Scaler(("x",), (0,), (1,)), Spread())
-    found = [y.tolist() for _, y in batches(fit, size, np.where(numbers % 7, 1.0, np.nan)[:, None], numbers)]
-    assert [row for batch in found for row in batch] == [row for row in range(rows) if row % 7]
+@given(st.integers(0, 2000), st.integers(1, 300), st.lists(st.integers(0, 2000)))
+def test_batches_cover_every_row_once_and_all_but_the_last_are_full(count, size, cuts):
+    deck = Deck(0, Scaler(("x",), (0,), (2,)), Schedule(batch_size=size, shards=4), count, 0)
+    rows, parts = np.arange(count).repeat(2).reshape(-1, 2), pairwise([0, *sorted(cuts), 2000])
+    pieces = [piece for start, stop in parts for piece in deck.pieces(rows[start:stop], start, trains=True)]
+    hands = [deck.rows_of([piece["piece"] for piece in own]) for _, own in groupby(pieces, itemgetter("hand"))]
+    found = [list(zip(2 * x[:, 0], y, strict=True)) for hand in hands for x, y in batches(hand, size)]
+    assert [row for batch in found for row in batch] == [(row, row) for row in range(count)]
+    assert all(piece["volume"] in deck.volumes(range(piece["pass"], piece["pass"] + 1)) for piece in pieces)
     assert all(len(batch) == size for batch in found[:-1]) and all(0 < len(batch) <= size for batch in found)
 
 

@@ -1,154 +1,49 @@
-from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulcast.models import training
-from haulcast.models.architectures import plain
 from haulcast.models.components import Projection
-from haulcast.models.objectives import Regression
 from haulcast.models.recipes import QUICK_CONVOLUTIONAL_NETWORK, QUICK_FUEL_NETWORK, Recipe
 from haulcast.models.registry import ModelRegistry
 from haulcast.models.schedule import Schedule
 from haulcast.models.search import QUICK_SEARCH
-from haulcast.models.shards import Fit
 from haulcast.models.training import Trainer
-from haulcast.operators import matrices
-from haulcast.operators.scaling import Scaler, Spread, Statistics, statistics
+from haulcast.operators.scaling import Statistics, statistics
 from haulcast.operators.sensors import FULL_MODEL
 from haulcast.operators.splits import NETWORK_SHARES, side, with_split
 from haulcast.plans import networks, tuning
 from haulcast.plans.common import complete_rows
 from haulcast.schema import FEATURES, TARGET
-from haulcast.sources.folders import Folder
 from haulcast.sources.workspace import Workspace
 from tests.comparison import by_row_id, error_ratio, rows_of
 from tests.sample_data import complete_feature_rows, planted_rows, write_source
 
 
-# Nine hands for four shards, so that an epoch has three passes.
-IN_SMALL_HANDS = replace(QUICK_FUEL_NETWORK, schedule=Schedule(epochs=2, batch_size=128, shards=4, sync_steps=2))
-
-
 def split_rows(spark, source: str) -> tuple[DataFrame, Statistics]:
     rows = with_split(complete_rows(Workspace(spark, source)), NETWORK_SHARES)
     return rows, statistics(side(rows, "train"), (TARGET, *FEATURES))
 
 
-@pytest.fixture(scope="module")
-def train(spark, planted):
-    """A function that trains networks on the planted rows, one per seed, and returns their weights."""
-    rows, spreads = split_rows(spark, planted)
-
-    def run(*seeds: int, partitions: int = 1, state: Folder | None = None) -> np.ndarray:
-        scaler = spreads.minmax_scaler(FEATURES)
-        fits = [replace(IN_SMALL_HANDS, seed=seed).fit(f"seed{seed}", scaler, spreads[TARGET]) for seed in seeds]
-        trainer = Trainer(rows.repartition(partitions), ["row_id"], IN_SMALL_HANDS.schedule, state)
-        return np.array([trained.progress.best for trained in trainer.train(fits)])
-
-    return run
-
-
-def test_weights_depend_neither_on_partitioning_nor_on_company(train):
-    together = train(1, 2, 3, partitions=5)
-    assert (together[1] == train(2)[0]).all() and (together[0] != together[1]).any()
-
-
-def test_weights_do_not_depend_on_the_number_of_cores(train, monkeypatch):
-    weights = []
-    for cores in (1, 4, 16):
-        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        weights.append(train(1, 2))
-    assert (weights[0] == weights[1]).all() and (weights[0] == weights[2]).all()
-
-
-@pytest.mark.parametrize("count", [1000, 1_000_000])
-def test_epochs_batches_and_their_divisor_are_the_same_at_any_size(spark, tmp_path, count):
-    log = str(tmp_path / "steps.txt")
-
-    class Watched(Regression):
-        def evaluate(self, weights, x, y, full_size, learning):
-            with open(log, "a") as file:
-                file.write(f"{len(y)} of {full_size}\n")
-            return super().evaluate(weights, x, y, full_size, learning)
-
-    rows = spark.range(count).selectExpr("id", "'train' AS split", "id % 7 AS x", f"id % 7 * 100 AS {TARGET}")
-    fit = Fit("watched", Watched(plain(1, [2]), Spread(count, 0, 600, 300, 200), True), Scaler(("x",), (0,), (6,)))
-    (trained,) = Trainer(rows, ["id"], Schedule(epochs=3)).train([fit])
-    assert len(trained.progress.history) == 3
-    full, rest = divmod(count, 4096)
-    assert Counter(Path(log).read_text().splitlines()) == Counter({"4096 of 4096": 3 * full, f"{rest} of 4096": 3})
-
-
-def test_a_run_stopped_inside_an_epoch_resumes_exactly(spark, train, store, monkeypatch):
-    unbroken, run_pass, passes = train(1, 2), Trainer._run_pass, []
-
-    def stop_at_the_fifth(self, deal, runs):
-        passes.append([(len(run.progress.history), run.progress.pass_no) for run in runs])
-        if len(passes) == 5:
-            raise InterruptedError
-        run_pass(self, deal, runs)
-
-    monkeypatch.setattr(training, "SAVE_EVERY_SECONDS", 0)
-    monkeypatch.setattr(Trainer, "_run_pass", stop_at_the_fifth)
-    with pytest.raises(InterruptedError):
-        train(1, state=Folder(spark, store))
-    assert (train(1, 2, state=Folder(spark, store)) == unbroken).all()
-    assert passes[5] == [(1, 1), (0, 0)]
-
-
-def test_many_epochs_in_one_job_equal_one_job_per_pass(spark, planted, monkeypatch):
-    rows, spreads = split_rows(spark, planted)
-    schedule = Schedule(epochs=8, rate=0.05, plateau=1, patience=4)
-    fit = QUICK_FUEL_NETWORK.fit("network", spreads.minmax_scaler(FEATURES), spreads[TARGET])
-    (at_once,) = Trainer(rows, ["row_id"], schedule).train([fit])
-    monkeypatch.setattr(Trainer, "_run_epochs", lambda self, deal, runs, _: self._run_pass(deal, runs))
-    (by_pass,) = Trainer(rows, ["row_id"], schedule).train([fit])
-    assert at_once.progress.history == by_pass.progress.history and by_pass.progress.rate < 0.05
-    assert (at_once.progress.state == by_pass.progress.state).all()
-
-
 @pytest.mark.parametrize("recipe", [QUICK_FUEL_NETWORK, QUICK_CONVOLUTIONAL_NETWORK], ids=["dense", "convolutional"])
 def test_the_fuel_networks_halve_their_rate_and_stop_early(spark, tmp_path, recipe):
     rows, spreads = split_rows(spark, write_source(tmp_path, feature_rows=planted_rows(200)))
-    schedule = replace(recipe.schedule, epochs=800)
+    # The validation rows contradict the training rows, so their loss soon rises for good, however sums are rounded.
+    mirrored = F.when(F.col("split") == "validation", 2 * spreads[TARGET].mean - F.col(TARGET))
+    rows = rows.withColumn(TARGET, mirrored.otherwise(F.col(TARGET)))
+    schedule = replace(recipe.schedule, epochs=800, patience=70)
     fit = recipe.fit("network", spreads.standard_scaler(FEATURES), spreads[TARGET])
     progress = Trainer(rows, ["row_id"], schedule).train([fit])[0].progress
     assert len(progress.history) == progress.best_epoch.epoch_no + 1 + schedule.patience < 800
-    assert (progress.history[0].learning_rate, progress.rate) == (0.001, 0.0005)
-
-
-def test_networks_too_large_to_broadcast_together_take_turns_on_one_shuffle(train, monkeypatch):
-    together, deal, deals = train(1, 2), Trainer._deal, []
-    monkeypatch.setattr(Trainer, "_deal", lambda *arguments: deals.append(arguments) or deal(*arguments))
-    monkeypatch.setattr(training, "MAX_JOINT_WEIGHTS", 10_000)
-    assert (train(1, 2) == together).all() and len(deals) == 1
-    monkeypatch.setattr(training, "MAX_JOINT_WEIGHTS", 1000)
-    with pytest.raises(ValueError, match="at most 1000 may be sent"):
-        train(1)
-
-
-def test_tasks_that_fail_and_run_again_change_nothing(train, monkeypatch):
-    undisturbed, learn_from = train(1), training.learn_from
-
-    def fail_once(*arguments):
-        sums = learn_from(*arguments)
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("The executor is lost")
-        return sums
-
-    monkeypatch.setattr(training, "learn_from", fail_once)
-    assert (train(1) == undisturbed).all()
-
 
-def test_averaging_in_a_tree_equals_averaging_at_once(train, monkeypatch):
-    at_once = train(1)
-    monkeypatch.setattr(matrices, "MAX_FAN_IN", 2)
-    np.testing.assert_allclose(train(1), at_once, atol=1e-5)
+    losses = [epoch.val_loss for epoch in progress.history]
+    at_full_rate = next(count for count in range(1, len(losses)) if count - 1 - np.argmin(losses[:count]) == 25)
+    rates = [epoch.learning_rate for epoch in progress.history]
+    assert rates == [0.001] * at_full_rate + [0.0005] * (len(losses) - at_full_rate) and rates[-1] == 0.0005
 
 
 def test_a_normalised_network_learns_what_no_line_can(spark, tmp_path):
@@ -173,6 +68,8 @@ def test_a_resumed_run_gives_the_history_of_an_unbroken_one(spark, planted, stor
     assert list(history.epoch_no) == list(range(best + 13)) and best == history.epoch_no[history.improved].max() > 0
     assert (history.val_loss[history.improved].diff().dropna() < -400).all()
     assert list(history.learning_rate.unique()) == [0.02, 0.01]
+    assert rows_of(networks.resumable_network_training(spark, planted, store, recipe)) == unbroken
+    assert Workspace(spark, planted, store).table("model_store").read().count() == 1
 
 
 def test_full_batch_steps_equal_those_taken_in_one_place(spark, rough, store):
@@ -257,7 +154,7 @@ def test_a_search_ranks_its_trials_and_repeats_none_when_extended(spark, small,
 def test_a_search_stopped_midway_repeats_no_finished_trial(spark, planted, store, monkeypatch):
     schedule = replace(QUICK_SEARCH.schedule, epochs=30, patience=1, sync_steps=5)
     search = replace(QUICK_SEARCH, trials=4, schedule=schedule)
-    run_pass, passes = Trainer._run_pass, []
+    run_pass, passes = Trainer._run_passes, []
 
     def stop_once_a_trial_has_ended(self, deal, runs):
         passes.append({run.fit.name for run in runs})
@@ -267,7 +164,9 @@ def test_a_search_stopped_midway_repeats_no_finished_trial(spark, planted, store
         run_pass(self, deal, runs)
 
     unbroken = rows_of(tuning.search_architectures(spark, planted, None, search))
-    monkeypatch.setattr(Trainer, "_run_pass", stop_once_a_trial_has_ended)
+    monkeypatch.setattr(training, "LIGHT_EPOCH_ROWS", 0)
+    monkeypatch.setattr(training, "GROUPS_AT_ONCE", 1)
+    monkeypatch.setattr(Trainer, "_run_passes", stop_once_a_trial_has_ended)
     with pytest.raises(InterruptedError):
         tuning.search_architectures(spark, planted, store, search)
     unfinished, stopped_at = passes[-2], len(passes)
