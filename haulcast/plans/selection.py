@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.clock import SEASON_END, RunClock
-from haulcast.models.trees import Boosting, feature_usage, fit_boosted
+from haulcast.models.boosting import Boosting, fit_boosted
+from haulcast.models.ensembles import Ensemble
 from haulcast.operators.correlation import REDUNDANT, as_lookup, correlations, prune, ranked_pairs
 from haulcast.operators.rules import clean, cycle_training_rules
 from haulcast.operators.scaling import statistics
@@ -14,6 +15,7 @@ from haulcast.session import concurrently, local_frame, materialized
 from haulcast.sources.workspace import Workspace
 
 CANDIDATES = ("prev_quantity", *FLAGS, *CORE_MEASURES)
+RANKING_SCHEMA = "feature string, importance double, importance_rank int, kept boolean"
 
 
 def ranked_correlations(
@@ -42,6 +44,13 @@ def prune_correlated_features(
     return local_frame(spark, verdicts, schema)
 
 
+def pruned_ranking(trees: Ensemble, lookup: dict[tuple[str, str], float], threshold: float) -> list[tuple]:
+    """Rows of `RANKING_SCHEMA`: the features by gain, each kept unless an earlier kept one correlates with it."""
+    importance = {name: gain for name, _, gain in trees.usage()}
+    verdicts = prune(lookup, list(importance), threshold)
+    return [(verdict.feature, importance[verdict.feature], verdict.priority, verdict.kept) for verdict in verdicts]
+
+
 def select_features(
     spark: SparkSession,
     source_dir: str,
@@ -58,26 +67,21 @@ def select_features(
     cycles = workspace.read("cycle_history", *CYCLE_KEY, TARGET, *CANDIDATES)
     rows = materialized(with_split(clean(cycles, cycle_training_rules(clock.cycles_since)), BOOSTING_SHARES, CYCLE_KEY))
 
-    def rank() -> tuple[dict[str, float], float | None]:
+    def boost() -> tuple[Ensemble, float | None]:
         ranges = statistics(side(rows, "train"), CANDIDATES)
         workspace.table("selection_scaler").replace(ranges.to_table(spark))
         scaled = ranges.minmax_scaler(CANDIDATES).transform(rows)
-        model, _ = fit_boosted(side(scaled, "train"), side(scaled, "validation"), CANDIDATES, boosting)
-        model.save(workspace.store / "selection_model")
-        gains = {name: gain for name, _, gain in feature_usage(workspace.store / "selection_model")}
-        workspace.report_values("feature_importance", gains.items(), "feature string, importance double")
-        tested = model.transform(side(scaled, "test"), "predicted")
-        return gains, tested.agg(F.avg(F.abs(F.col("predicted") - F.col(TARGET)))).first()[0]
+        trees = fit_boosted(scaled, CANDIDATES, boosting).best()
+        workspace.table("selection_model").replace(trees.to_table(spark))
+        errors = side(scaled, "test").select(F.abs(trees.prediction() - F.col(TARGET)).alias("error"))
+        return trees, errors.agg(F.avg("error")).first()[0]
 
     def correlate() -> dict[tuple[str, str], float]:
         matrix = materialized(correlations(rows, CANDIDATES))
         workspace.report("correlated_features", ranked_pairs(matrix, threshold).where("is_high").drop("is_high"))
         return as_lookup(matrix)
 
-    (importance, test_mae), lookup = concurrently(spark, rank, correlate)
-    ranking = [
-        (verdict.feature, importance[verdict.feature], verdict.priority, verdict.kept, test_mae)
-        for verdict in prune(lookup, list(importance), threshold)
-    ]
-    schema = "feature string, importance double, importance_rank int, kept boolean, test_mae double"
-    return local_frame(spark, ranking, schema)
+    (trees, test_mae), lookup = concurrently(spark, boost, correlate)
+    ranking = pruned_ranking(trees, lookup, threshold)
+    workspace.report_values("feature_importance", (row[:2] for row in ranking), "feature string, importance double")
+    return local_frame(spark, ((*row, test_mae) for row in ranking), f"{RANKING_SCHEMA}, test_mae double")

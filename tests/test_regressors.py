@@ -1,19 +1,15 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
 
-from haulcast.models import trees as trees_module
 from haulcast.models.components import Projection
 from haulcast.models.linear import LinearModel, fit_support_vectors
-from haulcast.models.trees import Boosting, TreeModel, feature_usage, fit_boosted
+from haulcast.models.trees import TreeModel
 from haulcast.operators.scaling import statistics
 from haulcast.plans import preparation, regressors, selection
 from haulcast.plans.cleaning_sql import CLEAN_CYCLES
 from haulcast.plans.common import complete_rows
 from haulcast.schema import FEATURES, MEASURES, TARGET
-from haulcast.session import local_frame
-from haulcast.sources.folders import Folder
 from haulcast.sources.workspace import Workspace
 from tests.comparison import by_row_id, error_ratio, rows_of, run_sql
 from tests.sample_data import complete_feature_rows, planted_rows, write_source
@@ -93,52 +89,13 @@ def test_a_tree_predicts_the_training_mean_of_each_leaf(spark, planted, store):
     assert scored.index.equals(complete_feature_rows(planted).index) and error_ratio(scored) < 0.3
     leaf_means = scored[scored.split == "train"].groupby("leaf_id").actual.mean()
     np.testing.assert_allclose(scored.predicted, leaf_means[scored.leaf_id])
-
-
-def test_boosting_stops_early_and_keeps_the_best_trees(spark, planted, store):
-    boosting = Boosting(max_trees=60, depth=5, step_size=0.45, patience=2)
-    scored = by_row_id(regressors.fit_boosted_trees(spark, planted, store, boosting))
     workspace = Workspace(spark, planted, store)
-    curve = [error for _, error in rows_of(workspace.report_table("boosting_curve").read())]
-    assert set(scored.n_trees) == {np.argmin(curve) + 1} == {len(curve) - 2}
-    validation = scored[scored.split == "validation"]
-    assert np.square(validation.predicted - validation.actual).mean() == pytest.approx(min(curve))
-    assert error_ratio(scored) < 0.3
-
-    reloaded = TreeModel.load(workspace.store / "boosted_model").transform(complete_rows(workspace), "predicted")
+    reloaded = TreeModel.load(workspace.store / "tree_model").transform(complete_rows(workspace), "predicted")
     assert by_row_id(reloaded).predicted.equals(scored.predicted)
 
 
-def test_boosting_grows_on_from_its_residuals_and_fits_no_tree_twice(spark, planted, store, monkeypatch):
-    assert Boosting().max_trees > 2 * Boosting().patience
-    fit, sizes = GBTRegressor.fit, []
-    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: sizes.append(self.getMaxIter()) or fit(self, rows))
-    monkeypatch.setattr(trees_module, "MIN_INSTALMENT_TREES", 1)
-    scored = by_row_id(regressors.fit_boosted_trees(spark, planted, store, Boosting(max_trees=14, depth=2, patience=4)))
-    curve = [error for _, error in rows_of(Workspace(spark, planted, store).report_table("boosting_curve").read())]
-    assert len(sizes) > 2 and sum(sizes) == len(curve) == 14
-    validation = scored[scored.split == "validation"]
-    assert np.square(validation.predicted - validation.actual).mean() == pytest.approx(min(curve))
-
-
-def test_the_gains_of_two_trees_are_in_one_unit(spark, store):
-    # The first stump explains a variance of 9 by `a`, and the second the remaining 1 by `b`.
-    cells = [(a, b, 6.0 * a + 2 * b) for a in (0, 1) for b in (0, 1)]
-    rows, folder = local_frame(spark, cells * 5, f"a int, b int, {TARGET} double"), Folder(spark, store)
-    fit_boosted(rows, rows, ["a", "b"], Boosting(max_trees=2, depth=1))[0].save(folder)
-    assert feature_usage(folder) == [("a", 1, pytest.approx(90)), ("b", 1, pytest.approx(10))]
-
-
-def test_feature_usage_finds_the_planted_signal(spark, planted, store):
-    usage = regressors.boosted_feature_usage(spark, planted, store, Boosting(max_trees=3)).toPandas()
-    assert list(usage.gain_rank) == list(range(1, 28)) and usage.gain_pct.is_monotonic_decreasing
-    assert usage.gain_pct.sum() == pytest.approx(100) and usage.gain_pct[usage.feature.isin(FEATURES[1::2])].sum() > 95
-    trees = TreeModel.load(Workspace(spark, planted, store).store / "boosted_model").fitted
-    assert trees.totalNumNodes == 2 * usage.n_splits.sum() + trees.getNumTrees
-
-
 def test_every_family_learns_and_is_ranked_on_real_test_cycles(spark, small, store):
-    scored = by_row_id(regressors.compare_regressors(spark, small, store, Boosting(max_trees=5)))
+    scored = by_row_id(regressors.compare_regressors(spark, small, store))
     families = ["linear", "tree", "svr", "boosted", "network"]
     assert max(error_ratio(scored, f"predicted_{name}") for name in families) < 0.3
     real = scored[(scored.split == "test") & (complete_feature_rows(small).origin == "cycle")]
@@ -148,7 +105,7 @@ def test_every_family_learns_and_is_ranked_on_real_test_cycles(spark, small, sto
 
 
 def test_selection_keeps_the_most_important_of_correlated_features(spark, small, store):
-    result = selection.select_features(spark, small, store, boosting=Boosting(max_trees=5)).toPandas()
+    result = selection.select_features(spark, small, store).toPandas()
     cycles = run_sql(CLEAN_CYCLES, small).to_pandas()
     matrix = cycles.join(pd.DataFrame(list(cycles.measures), columns=MEASURES))[result.feature].corr()
     assert len(result) == 59 and result.importance.sum() == pytest.approx(100)
