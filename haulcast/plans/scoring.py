@@ -2,13 +2,14 @@
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcast.clock import SEASON_END, RunClock
 from haulcast.functions.values import pick, vector
 from haulcast.functions.wallclock import local_day
 from haulcast.models.registry import ModelRegistry, Version, load_models, n_parameters
+from haulcast.models.reliance import UNSCRAMBLED, scrambled_errors
 from haulcast.models.scoring import Model, estimate_litres, score_with_each
 from haulcast.operators.metrics import absolute_error, is_real_cycle
 from haulcast.operators.profiles import melt
@@ -65,6 +66,35 @@ def production_error_by_month(
     return named.join(recorded, "model_name").withColumn("within_limit", F.col("mae") < F.col("mae_limit"))
 
 
+def production_input_reliance(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rank each production network's inputs by its error on real cycles when that input alone is scrambled.
+
+    An input whose `scrambled_mae` is far above `mae` is a reading that the network cannot do without, so its sensor
+    deserves watching. One near `mae` could fail unnoticed. Errors that agree to three decimals rank by name.
+    """
+    workspace = Workspace(spark, source_dir, store_dir)
+    production = ModelRegistry(workspace).production()
+    inputs = [
+        (model_no, input_no, name, feature, version)
+        for model_no, (name, (version, model)) in enumerate(production.items())
+        for input_no, feature in enumerate((None, *model.features), start=UNSCRAMBLED)
+    ]
+    schema = "model_no int, input_no int, model_name string, feature string, model_version bigint"
+    cycles = workspace.read("feature_rows").where(is_real_cycle())
+    errors = scrambled_errors(cycles, [model for _, model in production.values()], "row_id")
+    scored = local_frame(spark, inputs, schema).join(errors, ["model_no", "input_no"], "left")
+
+    of_model, is_scrambled = Window.partitionBy("model_no"), F.col("input_no") != UNSCRAMBLED
+    intact = F.max(F.when(~is_scrambled, F.col("mae"))).over(of_model)
+    by_error = of_model.orderBy(F.round("scrambled_mae", 3).desc_nulls_last(), "feature")
+    return (
+        scored.withColumns({"mae": intact, "scrambled_mae": F.col("mae"), "n_rows": F.coalesce("n_rows", F.lit(0))})
+        .where(is_scrambled)
+        .withColumn("reliance_rank", F.row_number().over(by_error))
+        .drop("model_no", "input_no")
+    )
+
+
 def _errors_on_real_cycles(workspace: Workspace, versions: DataFrame) -> DataFrame:
     """`n_rows`, `mae` and `mse` of each version that can score a real cycle.
 

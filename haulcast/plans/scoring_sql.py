@@ -127,3 +127,29 @@ JOIN (SELECT * FROM bounds QUALIFY model_version = max(model_version) OVER ()) c
 JOIN (SELECT * FROM bounds SEMI JOIN model_ledger USING (model_name, model_version)) incumbent USING (name)
 WHERE origin = 'cycle' AND value IS NOT NULL
 """
+
+INPUT_RELIANCE = f"""
+WITH inputs AS (
+    SELECT model_name, model_version, unnest(features) AS feature, generate_subscripts(features, 1) AS scrambled
+    FROM model_store SEMI JOIN model_ledger USING (model_name, model_version)),
+cycles AS (
+    SELECT row_id, quantity, model_name, model_version, {SCALED_INPUTS} AS own
+    FROM (SELECT row_id, quantity, {CELLS}, unnest((SELECT list(model_name) FROM model_ledger)) AS model_name
+          FROM {finite("feature_rows")} WHERE origin = 'cycle' AND quantity IS NOT NULL)
+    JOIN model_ledger USING (model_name) JOIN model_store USING (model_name, model_version)),
+paired AS (
+    SELECT *, coalesce(lead(own) OVER by_id, first(own) OVER by_id) AS following FROM cycles
+    WHERE list_count(own) = len(own) WINDOW by_id AS (PARTITION BY model_name ORDER BY row_id)),
+cases AS (
+    SELECT struct_pack(quantity, scrambled) AS item, model_name, model_version,
+           list_transform(own, lambda value, place: if(place = scrambled, following[place], value)) AS signal
+    FROM (SELECT *, unnest(range(len(own) + 1)) AS scrambled FROM paired)),
+errors AS MATERIALIZED (
+    SELECT model_name, item.scrambled, count(*) AS n_rows, avg(abs(signal[1] - item.quantity)) AS error
+    FROM {network_outputs("FROM cases")} GROUP BY ALL)
+SELECT model_name, feature, model_version, coalesce(intact.n_rows, 0) AS n_rows, intact.error AS mae,
+       errors.error AS scrambled_mae,
+       (row_number() OVER (PARTITION BY model_name ORDER BY round(errors.error, 3) DESC, feature))::INT AS reliance_rank
+FROM inputs LEFT JOIN errors USING (model_name, scrambled)
+LEFT JOIN (FROM errors WHERE scrambled = 0) intact USING (model_name)
+"""

@@ -72,6 +72,7 @@ STATEMENTS = {
     scoring.score_with_production_model: scoring_sql.PRODUCTION_SCORES,
     scoring.score_by_available_sources: scoring_sql.SNAPSHOT_ESTIMATES,
     scoring.production_error_by_month: scoring_sql.MONTHLY_PRODUCTION_ERRORS,
+    scoring.production_input_reliance: scoring_sql.INPUT_RELIANCE,
     scoring.compare_with_incumbent: scoring_sql.CANDIDATES_AGAINST_INCUMBENTS,
     scoring.rescale_to_incumbent: scoring_sql.RESCALED_CYCLES,
     scoring.model_store_round_trip: scoring_sql.STORED_VERSIONS,
@@ -95,6 +96,7 @@ CROWDED_FROM = {
     exploration.live_input_drift: 1000,
     tuning.loss_history_tails: 40,
     tuning.replay_early_stopping: 40,
+    scoring.production_input_reliance: 100,
     evaluation.error_metrics: 100,
     evaluation.asymmetric_batch_loss: 100,
     evaluation.holdout_originals: 1,

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from haulcast.clock import SEASON_END, RunClock
 from haulcast.models import registry as registry_module
+from haulcast.models import training
 from haulcast.models.recipes import QUICK_FUEL_NETWORK
 from haulcast.models.registry import ModelRegistry
-from haulcast.models.training import Trainer
 from haulcast.operators.sensors import FULL_MODEL
 from haulcast.plans import backtesting, backtesting_sql, evaluation, networks, retraining, scoring, scoring_sql
 from haulcast.plans.cleaning_sql import TRAINING_SET
@@ -71,7 +71,7 @@ def test_a_stopped_run_leaves_production_alone_and_a_rerun_promotes_once(spark,
     assert rows_of(registry.ledger()) == ledger
 
     with monkeypatch.context() as patch:
-        patch.setattr(Trainer, "_run_pass", stop)
+        patch.setattr(training, "Deal", stop)
         result = run()
         assert run() == result
     assert [row[:4] for row in result] == [
@@ -139,6 +139,7 @@ def test_a_fleet_without_any_promoted_model(spark, tiny, tmp_path, store):
         scoring.score_with_production_model: scoring_sql.PRODUCTION_SCORES,
         scoring.score_by_available_sources: scoring_sql.SNAPSHOT_ESTIMATES,
         scoring.production_error_by_month: scoring_sql.MONTHLY_PRODUCTION_ERRORS,
+        scoring.production_input_reliance: scoring_sql.INPUT_RELIANCE,
         scoring.compare_with_incumbent: scoring_sql.CANDIDATES_AGAINST_INCUMBENTS,
         scoring.rescale_to_incumbent: scoring_sql.RESCALED_CYCLES,
     }.items():
@@ -150,6 +151,17 @@ def test_a_fleet_without_any_promoted_model(spark, tiny, tmp_path, store):
     assert list(ModelRegistry(Workspace(spark, source, store)).production()) == [FULL_MODEL]
 
 
+def test_scrambling_a_constant_input_or_a_single_row_changes_no_error(spark, tiny, tmp_path):
+    rows = planted_rows(40).assign(t_final=7.0, presion_total=np.nan, rpm=lambda own: own.rpm.where(own.index == 4))
+    source = write_source(tmp_path, tiny, feature_rows=rows)
+    result = scoring.production_input_reliance(spark, source)
+    assert_matches_sql(result, scoring_sql.INPUT_RELIANCE, source)
+    found = result.toPandas()
+    assert set(found.n_rows) == {0, 1, 19} and found.mae.isna().equals(found.n_rows == 0)
+    unmoved = found.query("n_rows == 1 or (n_rows > 1 and feature == 't_final')")
+    assert unmoved.scrambled_mae.equals(unmoved.mae)
+
+
 def test_a_half_written_version_is_never_loaded(spark, tiny, store, monkeypatch):
     registry = ModelRegistry(Workspace(spark, tiny, store))
     model = registry.latest([FULL_MODEL])[FULL_MODEL]
