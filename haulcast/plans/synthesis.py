@@ -11,8 +11,10 @@ from haulcast.models.linear import LeastSquares
 from haulcast.models.registry import ModelRegistry
 from haulcast.models.schedule import Schedule
 from haulcast.models.training import Trainer
+from haulcast.operators.merge import union_tagged
 from haulcast.operators.metrics import is_real_cycle
 from haulcast.operators.oversampling import NEIGHBOURS, interpolate, similar_rows
+from haulcast.operators.resemblance import resemblance
 from haulcast.operators.scaling import statistics
 from haulcast.operators.splits import HOLDOUT_SHARES, side, with_split
 from haulcast.plans.common import as_scored, complete_rows, errors_by_model
@@ -112,6 +114,24 @@ def oversample_minority(
     return workspace.table("interpolated_rows").replace(synthetic)
 
 
+def audit_synthetic_rows(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Make both kinds of synthetic rows, and measure column by column how well they imitate their sources.
+
+    The `decoded` rows are held against all small refuellings, and the `interpolated` ones against the small real ones.
+    A large `distance` shows a distribution that was not kept, and a large `correlation_gap` a relation between two
+    columns that was lost or invented. The result is also reported as `synthetic_audit`.
+    """
+    workspace, columns = Workspace(spark, source_dir, store_dir), (TARGET, *FEATURES)
+    small, place = complete_rows(workspace).where(_is_small()), (spark, source_dir, workspace.store.path)
+    decoded, interpolated = concurrently(
+        spark,
+        lambda: resemblance(small, generate_synthetic_rows(*place), columns),
+        lambda: resemblance(small.where(is_real_cycle()), oversample_minority(*place), columns),
+    )
+    audit = union_tagged({"decoded": decoded, "interpolated": interpolated}, "method")
+    return workspace.report("synthetic_audit", audit.select("method", *decoded.columns))
+
+
 def oversampling_gain(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Score the real cycles with least squares fitted on real cycles alone, and with each kind of extra row.
 

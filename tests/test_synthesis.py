@@ -5,6 +5,7 @@ import pytest
 from haulcast.models.autoencoder import Autoencoder
 from haulcast.models.registry import ModelRegistry
 from haulcast.operators.neighbours import nearest_neighbours
+from haulcast.operators.resemblance import resemblance
 from haulcast.plans import synthesis
 from haulcast.schema import FEATURES, FLAGS, TARGET
 from haulcast.session import local_frame
@@ -131,3 +132,37 @@ def test_each_oversampling_variant_learns_from_its_own_rows(spark, small, store)
     sizes = dict(rows_of(report, "model", "n_train"))
     assert report.count() == 8 and sizes["real"] == len(train) < sizes["snapshots"]
     assert sizes["interpolated"] == sizes["decoded"] == len(train) + (train.actual <= 2000).sum()
+
+
+def resemblance_of(source: pd.DataFrame, synthetic: pd.DataFrame) -> pd.DataFrame:
+    """The audit's figures by brute force."""
+
+    def distance(name: str) -> float:
+        values = np.append(source[name], synthetic[name])[:, None]
+        shares = [(rows[name].to_numpy() <= values).mean(axis=1) for rows in (source, synthetic)]
+        return np.abs(shares[0] - shares[1]).max()
+
+    varying = [name for name in source if min(source[name].nunique(), synthetic[name].nunique()) > 1]
+    gaps = (source[varying].corr() - synthetic[varying].corr()).abs().mask(np.eye(len(varying), dtype=bool))
+    figures = [source.count(), synthetic.count(), source.mean(), source.std(ddof=0), synthetic.mean()]
+    figures += [synthetic.std(ddof=0), source.columns.to_series().map(distance), gaps.max()]
+    return pd.concat(figures, axis=1).sort_index()
+
+
+def test_the_audit_is_exact_for_the_rows_that_both_methods_stored(spark, rough, store):
+    audit = synthesis.audit_synthetic_rows(spark, rough, store).toPandas()
+    small = complete_feature_rows(rough).query("quantity <= 2000")
+    assert len(audit) == 56
+    for method, source in {"decoded": small, "interpolated": small.query("origin == 'cycle'")}.items():
+        synthetic = Workspace(spark, rough, store).table(f"{method}_rows").read().toPandas()
+        found = audit[audit.method == method].set_index("column_name").sort_index().drop(columns="method")
+        np.testing.assert_allclose(found, resemblance_of(source[COLUMNS], synthetic[COLUMNS]), atol=1e-9)
+
+
+def test_resemblance_with_ties_constants_and_an_empty_side(spark):
+    source = local_frame(spark, [(1, 1, 5), (1, 2, 6), (2, 3, 7), (4, 4, 8)], "a double, b double, c double")
+    synthetic = local_frame(spark, [(1, 4, 0), (3, 2, 0)], source.schema)
+    found = rows_of(resemblance(source, synthetic, "abc"), "column_name", "distance", "correlation_gap")
+    gap = pytest.approx(1 + np.corrcoef([1, 1, 2, 4], [1, 2, 3, 4])[0, 1])
+    assert found == [("a", 0.25, gap), ("b", 0.25, gap), ("c", 1.0, None)]
+    assert rows_of(resemblance(source.limit(0), synthetic, "a")) == [("a", 0, 2, None, None, 2.0, 1.0, None, None)]
