@@ -16,6 +16,7 @@ from haulcast.plans import (
     backtesting,
     cleaning,
     collection,
+    development,
     evaluation,
     exploration,
     imports,
@@ -48,6 +49,7 @@ _MODULES = (
     networks,
     regressors,
     tuning,
+    development,
     scoring,
     evaluation,
     synthesis,

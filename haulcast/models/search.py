@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from haulcast.functions.draws import SEED
 from haulcast.models.architectures import DROPOUT, normalised
+from haulcast.models.network import Network
 from haulcast.models.objectives import Regression
 from haulcast.models.schedule import Schedule
 from haulcast.models.shards import Fit
@@ -32,6 +33,13 @@ class Trial(NamedTuple):
     activations: str
     dropout: float
 
+    @property
+    def units(self) -> tuple[int, int, int]:
+        return self.units_1, self.units_2, self.units_3
+
+    def network(self, inputs: int) -> Network:
+        return normalised(inputs, self.units, self.activations.split(","), (self.dropout, DROPOUT, DROPOUT))
+
 
 def _lowest_val_loss(fit: Trained) -> float:
     """Infinite for a fit that was never validated or diverged at once."""
@@ -66,8 +74,7 @@ class Search:
         return list(drawn.values())
 
     def _fits_of(self, trial: Trial, scaler: Scaler, target: Spread) -> list[Fit]:
-        units, dropouts = (trial.units_1, trial.units_2, trial.units_3), (trial.dropout, DROPOUT, DROPOUT)
-        objective = Regression(normalised(len(scaler.features), units, trial.activations.split(","), dropouts), target)
+        objective = Regression(trial.network(len(scaler.features)), target)
         return [Fit(f"trial_{trial.trial_no}_{no}", objective, scaler, self.seed + no) for no in range(self.fits)]
 
     def run(

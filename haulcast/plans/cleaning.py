@@ -1,6 +1,6 @@
 """From histories and labels to clean tables and the training set."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +44,17 @@ def _store_clean_snapshots(workspace: Workspace, clock: RunClock) -> DataFrame:
     return _store(workspace, clock, "clean_snapshots", clean(labels, training_rules()))
 
 
-def _store_training_set(workspace: Workspace, clock: RunClock) -> DataFrame:
+def _clean_rows(workspace: Workspace, features: Sequence[str]) -> DataFrame:
     def examples(table: str, time: str) -> DataFrame:
-        values = (f"double({name}) AS {name}" for name in (TARGET, *FEATURES))
+        values = (f"double({name}) AS {name}" for name in (TARGET, *features))
         return workspace.table(table).read().selectExpr("entity", f"{time} AS row_ts", "end_ts", *values)
 
     origins = {"cycle": examples("clean_cycles", "end_ts"), "snapshot": examples("clean_snapshots", "snap_ts")}
-    return _store(workspace, clock, "training_set", union_tagged(origins, "origin"))
+    return union_tagged(origins, "origin")
+
+
+def _store_training_set(workspace: Workspace, clock: RunClock) -> DataFrame:
+    return _store(workspace, clock, "training_set", _clean_rows(workspace, FEATURES))
 
 
 # Each table on the way to the training set, and the step that stores it. Those in one group are independent.
@@ -67,13 +71,23 @@ def _ensure(workspace: Workspace, clock: RunClock, name: str, store: Callable[[W
         store(workspace, clock)
 
 
+def _ensure_all(workspace: Workspace, clock: RunClock, stages: Sequence[dict]) -> None:
+    for group in stages:
+        concurrently(workspace.spark, *(partial(_ensure, workspace, clock, *stage) for stage in group.items()))
+
+
 def current_training_set(workspace: Workspace, clock: RunClock, collect: bool = False) -> DataFrame:
     """`training_set`, after redoing every stale stage. With `collect`, the run's files join the histories first."""
-    for group in _STAGES if collect else _STAGES[1:]:
-        concurrently(workspace.spark, *(partial(_ensure, workspace, clock, *stage) for stage in group.items()))
+    _ensure_all(workspace, clock, _STAGES if collect else _STAGES[1:])
     return workspace.table("training_set").read()
 
 
+def current_clean_rows(workspace: Workspace, clock: RunClock, features: Sequence[str]) -> DataFrame:
+    """The rows of the training set with any `features` of the clean tables, which are redone first if they are stale."""
+    _ensure_all(workspace, clock, _STAGES[1:-1])
+    return _clean_rows(workspace, features)
+
+
 def _report_sizes(workspace: Workspace, report: str, *names: str) -> None:
     """Report the row count and columns of stored tables. Counting reads only the files' footers."""
     tables = {name: workspace.table(name).read() for name in names}

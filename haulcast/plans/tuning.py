@@ -1,6 +1,8 @@
 """Searching for architectures, and learning from the epoch logs of earlier searches."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +42,7 @@ class _Finished(NamedTuple):
         return self.val_mse is None, self.val_mse, self.trial.trial_no
 
 
-def _store_verified(registry: ModelRegistry, model: Model, test: DataFrame, run: str) -> tuple[float | None, int]:
+def _store_verified(registry: ModelRegistry, test: DataFrame, model: Model, run: str) -> tuple[float | None, int]:
     """Store a model, and return its test error and version once a reloaded copy has given the same error."""
     versions = registry.add({SEARCHED_MODEL: model}, run)
     both = (model, registry.load(versions)[SEARCHED_MODEL])
@@ -51,31 +53,32 @@ def _store_verified(registry: ModelRegistry, model: Model, test: DataFrame, run:
     return after, versions[SEARCHED_MODEL]
 
 
-def search_architectures(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, search: Search = Search()
+def ranked_trials(
+    workspace: Workspace,
+    rows: DataFrame,
+    key: Sequence[str],
+    features: Sequence[str],
+    search: Search,
+    report: str,
+    store_leader: Callable[[Model, str], tuple[float | None, int]] | None = None,
 ) -> DataFrame:
-    """Try random three-layer architectures on the real cycles, and rank them by validation error.
+    """Run those trials of a search that the store has no record of, rank all, and report the best ten.
 
-    Trials are recorded as they end, so a search that is started again on the same store and the same rows, also with
-    more trials, repeats none. Each new leader is added to the registry as `searched_network`, so the highest version
-    is the best model. The report `best_architectures` lists the top ten.
+    `store_leader` is given the model of each trial that takes the lead, and returns its test error and version.
     """
-    workspace = Workspace(spark, source_dir, store_dir)
-    rows = with_split(complete_rows(workspace).where(is_real_cycle()), NETWORK_SHARES)
-    spreads = statistics(side(rows, "train"), (TARGET, *FEATURES))
-    trainer = Trainer(rows, ["row_id"], search.schedule, workspace.store / "training_state")
+    spark, spreads = workspace.spark, statistics(side(rows, "train"), (TARGET, *features))
+    trainer = Trainer(rows, key, search.schedule, workspace.store / "training_state")
     work = fingerprint(replace(search, trials=0), content_digest(rows))
     record = workspace.table(f"search_trials/{work}")
     finished = [_Finished(Trial(*row[:-3]), *row[-3:]) for row in record.read().collect()] if record.exists() else []
 
     untried = sorted(set(search.draw()) - {each.trial for each in finished})
-    for outcomes in search.run(untried, trainer, spreads.standard_scaler(FEATURES), spreads[TARGET]):
+    for outcomes in search.run(untried, trainer, spreads.standard_scaler(features), spreads[TARGET]):
         latest = {trial: _Finished(trial, val_mse) for trial, (val_mse, _) in outcomes.items()}
         leader = min([*finished, *latest.values()], key=_Finished.standing).trial
-        if leader in latest:
-            (val_mse, best), run = outcomes[leader], f"{work}-{leader.trial_no}"
-            stored = _store_verified(ModelRegistry(workspace), best.model(), side(rows, "test"), run)
-            latest[leader] = _Finished(leader, val_mse, *stored)
+        if store_leader and leader in latest:
+            val_mse, best = outcomes[leader]
+            latest[leader] = _Finished(leader, val_mse, *store_leader(best.model(), f"{work}-{leader.trial_no}"))
         entries = [(*trial, *rest) for trial, *rest in latest.values()]
         record.append(local_frame(spark, entries, _RECORD_SCHEMA).coalesce(1))
         finished += latest.values()
@@ -84,10 +87,25 @@ def search_architectures(
         (each.trial.trial_no, rank, *each.trial[1:], each.val_mse, each.test_mse if rank == 1 else None)
         for rank, each in enumerate(sorted(finished, key=_Finished.standing), start=1)
     ]
-    workspace.report_values("best_architectures", ranking[:REPORTED_TRIALS], _RANKING_SCHEMA)
+    workspace.report_values(report, ranking[:REPORTED_TRIALS], _RANKING_SCHEMA)
     return local_frame(spark, ranking, _RANKING_SCHEMA)
 
 
+def search_architectures(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, search: Search = Search()
+) -> DataFrame:
+    """Try random three-layer architectures on the real cycles, and rank them by validation error.
+
+    Trials are recorded as they end, so a search that is started again on the same store and the same rows, also with
+    more trials, repeats none. Each new leader is added to the registry as `searched_network`, so the highest version
+    is the best model. The report `best_architectures` lists the top ten.
+    """
+    workspace = Workspace(spark, source_dir, store_dir)
+    rows = with_split(complete_rows(workspace).where(is_real_cycle()), NETWORK_SHARES)
+    store_leader = partial(_store_verified, ModelRegistry(workspace), side(rows, "test"))
+    return ranked_trials(workspace, rows, ["row_id"], FEATURES, search, "best_architectures", store_leader)
+
+
 def quick_architecture_search(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """A rehearsal of `search_architectures` with few trials, fits and epochs, in the store's folder `rehearsal`."""
     return search_architectures(spark, source_dir, rehearsal_store(store_dir), QUICK_SEARCH)
