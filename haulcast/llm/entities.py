@@ -1,7 +1,8 @@
 """The kinds of personal data and secrets that are detected, and what a replacement for each must look like.
 
-A *template* has one character per letter or digit to replace: either a key of `ALPHABETS`, or the character itself
-where it has to stay. Patterns are Java regular expressions.
+A *template* has one character per *slot*: a letter, a digit, or a three-digit number of an IP address. That is either
+a key of `ALPHABETS` or, where the slot has to stay, its own character. Whatever fills a template has that very template
+again, so values of different templates never meet. Patterns are Java regular expressions.
 """
 
 from collections.abc import Callable
@@ -10,57 +11,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. A name is replaced by another from its own list.
-GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Anna Barbara Camille Carmen Claudia Elizabeth Emily Emma Isabel Jane Jennifer Jessica
-        Julia Karen Katharina Laura Linda Lucía Margaret Maria María Marie Mary Monika Nathalie Olivia Patricia Sabine
-        Sarah Sophie Susan Ursula""",
-    ("Latin", "male"): """Andreas Antonio Carlos Charles Daniel David François Hans Jacques James Javier John José
-        Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Nicolas Paul Peter Philippe Pierre Richard Robert
-        Stefan Thomas William Wolfgang""",
-    ("Cyrillic", "female"): "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-    ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
-    ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος",
-}
-# Forms of address that announce a name.
-TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra Srta господин госпожа"
-# Endings that tell the gender of a name, and stay when the rest of it is replaced.
-NAME_ENDINGS = "a o а ая ев ева ий ин ина ов ова α ας η ης ος ου"
+from haulcast.llm.names import CLAN_PREFIX
 
 ALPHABETS = {
     "#": "0123456789",
     "!": "123456789",
+    "*": "23456789",
+    "@": [str(octet) for octet in range(100, 256)],
     "%": "0123456789abcdef",
     "_": "abcdefghijklmnopqrstuvwxyz",
     "(": "aeiou",
-    ")": "bdfghklmnprstvz",
-    "[": "аеиоу",
-    "]": "бвгдзклмнпрст",
-    "{": "αεηιο",
-    "}": "βγδθκλμνπρτφχ",
-    # Last letters that complete none of the `NAME_ENDINGS`.
-    "<": "eiu",
-    ">": "еиоу",
-    "^": "бгдзклмпрст",
-    "~": "ειο",
+    ")": "bcdfghjklmnpqrstvwxyz",
+    "<": "àáâãäåèéêëìíîïòóôõöùúûü",
+    "[": "аеёиоуыэюя",
+    "]": "бвгджзйклмнпрстфхцчшщ",
+    "{": "αάεέηήιίοόυύωώ",
+    "}": "βγδζθκλμνξπρστφχψ",
 }
+# The template of a syllable in each script.
+SYLLABLES = {"Latin": ")(", "Cyrillic": "][", "Greek": "}{"}
+
+
+def _slots_of(keys: str) -> tuple[tuple[str, str], ...]:
+    """Replacements, to be applied in order to lower-case text, that turn the members of some alphabets into slots."""
+    return tuple((f"[{ALPHABETS[key]}]", key) for key in keys)
 
-# Replacements, applied in order to the lower-case text, that turn it into a template.
-_DIGITS = ((r"\d", "#"),)
-_RANDOM = (*_DIGITS, ("[a-z]", "_"))
-_HEXADECIMAL = (("[0-9a-f]", "%"),)
-_PRONOUNCEABLE = (
-    *_DIGITS,
-    ("[аеёиоуыэюя]", "["),
-    (r"\p{IsCyrillic}", "]"),
-    ("[αάεέηήιίοόυύωώ]", "{"),
-    (r"\p{IsGreek}", "}"),
-    ("[aeiouyà-åè-ïò-öù-ü]", "("),
-    (r"\p{L}", ")"),
-)
-# A stem with an ending of its own would suggest another gender, and could equal a shorter stem with its kept ending.
-_NAME_STEM = (*_PRONOUNCEABLE, (r"\($", "<"), (r"\[$", ">"), (r"\]$", "^"), (r"\{$", "~"))
+
+_DIGITS, _HEXADECIMAL, _RANDOM, _PRONOUNCEABLE = map(_slots_of, ("#", "%", "#_", "#()<[]{}"))
 
 
 def _with_luhn_digit(digits: Column) -> Column:
@@ -87,8 +64,8 @@ def _with_iban_checksum(code: Column) -> Column:
 class Kind:
     """Text that matches `pattern`, where `context` holds. A matching `head` and `tail` of it are left as they are.
 
-    `finish` repairs the check digits of a filled template. Where `grouping_counts`, the same characters are another
-    entity if they are punctuated otherwise.
+    `finish` sets the check digits of a filled template, and text whose own are wrong is not of this kind. Where
+    `grouping_counts`, the same characters are another entity if they are punctuated otherwise.
     """
 
     name: str
@@ -99,6 +76,7 @@ class Kind:
     context: str = ""
     finish: Callable[[Column], Column] | None = None
     grouping_counts: bool = False
+    slot: str = r"\S"
 
 
 _LETTER = r"A-Za-zÀ-ÖØ-öø-ɏΈ-ώЀ-џ"
@@ -108,51 +86,53 @@ _KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[opsur]_|sk-|[ps]k_(?:live|test)_|xox[abp]-)"
 _AFTER_SIGN = r"""(?<=[=:"']|[=:] )"""
 _SECRET_NAME = r"""(?i:passwd|password|pwd|secret|token|apikey|[_-]key)["']? ?"""
 _NO_DECIMALS = r"(?=\d)(?<!\d\.)"
-NAME_WORD = r"(?<!\p{L})\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?(?!\p{L})"
-
-IDENTIFIERS = (
-    Kind(
-        "email",
-        rf"[{_LETTER}0-9][{_LETTER}0-9._%+-]{{0,63}}+@(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}",
-        _PRONOUNCEABLE,
-        tail=r"\.[^.]+",
-    ),
+_SIGN = r"""[=:] ?["']?"""
+
+# Its sign belongs to it, which tells a secret of digits alone from a number that merely looks like a card's.
+_HEX_SECRET = Kind(
+    "hex_secret",
+    _SIGN + r"[0-9A-Fa-f]{12,512}+(?![_+/.~!@#$%^&*=-]{1,8}[A-Za-z0-9])",
+    _HEXADECIMAL,
+    head=_SIGN,
+    context=f"(?=[=:])(?<={_SECRET_NAME})",
+)
+EMAIL = Kind(
+    "email", rf"[{_LETTER}0-9][{_LETTER}0-9._%+-]{{0,63}}+@(?:[{_LETTER}0-9-]{{1,63}}+\.){{1,8}}[{_LETTER}]{{2,24}}", ()
+)
+_FREE_STANDING = (
+    EMAIL,
     Kind("access_key", rf"{_KEY_PREFIX}[A-Za-z0-9_-]{{15,200}}[A-Za-z0-9]", _RANDOM, head=_KEY_PREFIX),
     Kind(
         "iban",
         r"[A-Z]{2}\d\d(?:[A-Z0-9]{4}\d{7}[A-Z0-9]{0,19}| [A-Z0-9]{4}(?: \d{4}){2,6}(?: \d{1,3})?)",
-        (*_DIGITS, ("(?<=..)[a-z]", "_")),
+        ((r"(?<=^..)\d\d", "=="), *_DIGITS, ("(?<=..)[a-z]", "_")),
         finish=_with_iban_checksum,
     ),
     Kind(
         "card",
-        r"\d{4}(?:\d{10,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
-        ((r"(?<=.)\d", "#"),),
+        r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{10,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
+        ((r"\d$", "="), (r"(?<=..)\d", "#")),
         context=_NO_DECIMALS,
         finish=_with_luhn_digit,
     ),
     Kind(
         "ip_address",
         rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-        ((r"\d\d\d", "x##"), (r"\d\d", "!#"), *_DIGITS, ("x", "1")),
+        ((r"[12]\d\d", "@"), (r"\b[1-9](?=\d)", "!"), (r"(?!(?<!\S)0\d)\d", "#")),
         context=_NO_DECIMALS,
         grouping_counts=True,
+        slot=r"[12]\d\d|\d",
     ),
     Kind("ipv6_address", rf"[0-9A-Fa-f]{{4}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})", _HEXADECIMAL),
     Kind("social_security", r"\d{3}-\d\d-\d{4}", _DIGITS),
     Kind(
         "phone",
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
-        ((r"\b[1-9]", "!"), *_DIGITS),
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-]|[2-9]\d\d (?=[2-9]))\d{3}[ .-]\d{4}"
+        r"|\+\d(?:[ .()-]{0,2}\d){7,14}",
+        ((r"(?<=^|^...)[2-9]", "*"), (r"(?<!^|^...)\d", "#")),
         head=r"\+(?:\d{1,3}\b|[17]|\d\d)",
         context=r"(?=[\d(+])",
     ),
-    Kind(
-        "hex_secret",
-        r"[0-9A-Fa-f]{12,512}+(?![_+/.~!@#$%^&*=-]{1,8}[A-Za-z0-9])",
-        _HEXADECIMAL,
-        context=rf"""{_AFTER_SIGN}(?<={_SECRET_NAME}[=:] ?["']?)""",
-    ),
     Kind(
         "secret",
         r"[A-Za-z0-9][\w+/.~!@#$%^&*=-]{4,4096}[A-Za-z0-9]",
@@ -160,15 +140,18 @@ IDENTIFIERS = (
         context=rf"""{_AFTER_SIGN}(?:(?<={_SECRET_NAME}(?:= ?["']?|: ?["']))|(?<={_SECRET_NAME}: ?)(?=\w*\d))""",
     ),
 )
-NAME = Kind("name", NAME_WORD, _NAME_STEM, tail=f"(?<=..)(?:{'|'.join(NAME_ENDINGS.split())})")
-
-IDENTIFIER = "(?<![A-Za-z0-9])(?:{})(?![A-Za-z0-9])".format(
-    "|".join(f"{kind.context}(?:{kind.pattern})" for kind in IDENTIFIERS)
+IDENTIFIERS = (*_FREE_STANDING, _HEX_SECRET)
+IDENTIFIER = "(?:(?<![A-Za-z0-9])(?:{})|{})(?![A-Za-z0-9])".format(
+    "|".join(f"{kind.context}(?:{kind.pattern})" for kind in _FREE_STANDING), _HEX_SECRET.context + _HEX_SECRET.pattern
 )
-_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
-# The first group holds a person's names: up to three after a title, or else a listed given name and one or two more.
-PERSON = (
-    r"(?<![a-z])(?<!\p{L})(?=\p{L}++\.? \p{Lu})"
-    rf"(?:(?:(?:{'|'.join(TITLES.split())})\.? ){{1,3}}|(?=(?:{_GIVEN_NAME}) {NAME_WORD}))"
-    rf"({NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}})"
+
+# Names and addresses are replaced part by part, so that a name fares alike in both. A part of an address begins with
+# the punctuation before it.
+_PUNCTUATION = "[._%+-]*"
+WORD = Kind("word", rf"{_PUNCTUATION}{CLAN_PREFIX}\p{{L}}{{2,}}", _PRONOUNCEABLE, head=_PUNCTUATION + CLAN_PREFIX)
+PARTS = (
+    WORD,
+    Kind("initial", rf"{_PUNCTUATION}\p{{L}}", _PRONOUNCEABLE),
+    Kind("number", rf"{_PUNCTUATION}\d+", _DIGITS),
+    Kind("domain", f"{_PUNCTUATION}@.*", _PRONOUNCEABLE, tail=r"\.[^.]+"),
 )

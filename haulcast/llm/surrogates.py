@@ -1,16 +1,20 @@
 """Replacing personal data and secrets by keyed surrogates of the same kind, in built-in Spark functions only.
 
-A *mention* is reduced to its *core*: the letters and digits to replace, in lower case. Mentions of one kind with the
-same core are one *entity*, however they are spaced or capitalised and in whichever document; only in an IPv4 address
-do the dots count too. Every entity gets one surrogate core, which is set back into the punctuation and capitals of
-each mention.
+A *mention* has one *part*, or in an address several. A part is reduced to its *core*: the letters and digits to
+replace, in lower case. Parts of one *form* with the same core are one *entity*, however they are spaced or capitalised
+and in whichever document; only in an IPv4 address do the dots count too. Every entity gets one surrogate core, which
+is set back into the punctuation and capitals of each mention.
 
-Intermediate tables hold keyed digests and templates, never the entities themselves.
+An entity's first choice is its image under a keyed permutation of all values of its template. If that is a real
+entity too, it draws again. A template so crowded that some draws keep colliding falls back on the permutation for
+all its entities, which keeps them apart even if every possible value occurs.
+
+Intermediate tables hold keyed digests, templates and surrogates, never the entities themselves.
 """
 
 import hashlib
 import hmac
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
@@ -18,15 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import distinct_documents, let
-from haulcast.llm.entities import ALPHABETS, GIVEN_NAMES, IDENTIFIER, IDENTIFIERS, NAME, NAME_WORD, PERSON, Kind
+from haulcast.llm.entities import ALPHABETS, EMAIL, IDENTIFIER, IDENTIFIERS, PARTS, SYLLABLES, WORD, Kind
 from haulcast.llm.frames import join_decisions, sized
+from haulcast.llm.mentions import NAME, find_mentions, ordinary_words
+from haulcast.llm.names import ENDINGS, GIVEN_NAMES, NAME_PART, STAND_INS, any_of
 from haulcast.session import materialized
 
-# After this many collisions a format counts as exhausted, and each further attempt is one character longer.
-ATTEMPTS_IN_FORMAT = 6
+# After this many collisions a template counts as crowded. A word has no fixed length, and grows by syllables instead.
+ATTEMPTS_IN_FORMAT = 4
+# After this many, a name gets syllables in front of a real one.
+ATTEMPTS_AT_REAL_NAMES = 2
+FEISTEL_ROUNDS = 6
 
-_KINDS = (NAME, *IDENTIFIERS)
+_FORMS = (*PARTS, *(kind for kind in IDENTIFIERS if kind is not EMAIL))
 _REPLACED = r"[\p{L}\d]"
+_FORMAT = ["form", "template"]
 
 
 def keyed_digest(key: str, message: Column) -> Column:
@@ -40,18 +50,19 @@ def given_name_swaps(key: str) -> dict[str, str]:
     """A keyed cycle through each list of given names, so that no two share a surrogate and none keeps itself."""
     swaps = {}
     for names in GIVEN_NAMES.values():
-        cycle = sorted(names.split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        cycle = sorted(names.lower().split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         swaps.update(zip(cycle, cycle[1:] + cycle[:1], strict=True))
     return swaps
 
 
-def _lookup(table: dict[str, str], key: Column) -> Column:
-    entries = " ".join(f"{name}={value}" for name, value in table.items())
-    return F.try_element_at(F.str_to_map(F.lit(entries), F.lit(" "), F.lit("=")), key)
+def _lookup(table: Mapping[str, Sequence[str]], key: Column | str) -> Column:
+    """The array under a key in a constant table whose strings hold no quotes."""
+    entries = (f"'{name}', array({', '.join(map(repr, values))})" for name, values in table.items())
+    return F.try_element_at(F.expr(f"map({', '.join(entries)})"), key)
 
 
-def _by_kind(value: Callable[[Kind], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("kind") == kind.name, value(kind)) for kind in _KINDS))
+def _by_form(value: Callable[[Kind], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("form") == kind.name, value(kind)) for kind in _FORMS))
 
 
 def _interleaved(gaps: Column, fillings: Column) -> Column:
@@ -63,125 +74,205 @@ def _handle(key: str, mention: Column) -> Column:
     return F.xxhash64(F.lit(hashlib.sha256(f"handle:{key}".encode()).digest()), mention)
 
 
-def _entity(key: str, core: Column) -> Column:
-    return keyed_digest(key, F.concat_ws(":", "kind", core))
+def _entity(key: str, core: Column | str) -> Column:
+    return keyed_digest(key, F.concat_ws(":", "form", core))
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `kind` and the text of each distinct `mention`. Every word of a person's name is a mention."""
-    names = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(PERSON), 1), lambda name: F.split(name, "[ -]")))
-    identifiers = F.array_distinct(F.regexp_extract_all("text", F.lit(IDENTIFIER), 0))
-    both = let(identifiers, lambda found: F.array(found, F.array_except(names, found)))
-    mentions = docs.select("doc_id", F.posexplode(both).alias("is_name", "found"))
-    mentions = mentions.select("doc_id", "is_name", F.explode("found").alias("mention"))
-    by_shape = (F.when(F.col("mention").rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in IDENTIFIERS)
-    kind = F.when(F.col("is_name") == 1, NAME.name).otherwise(F.coalesce(*by_shape))
-    return mentions.select("doc_id", kind.alias("kind"), "mention")
+def _alphabets(template: Column) -> Column:
+    """For each slot of a template, all that may fill it."""
+    slots = F.regexp_extract_all(template, F.lit(r"\S"), 0)
+    return F.transform(slots, lambda slot: F.coalesce(_lookup(ALPHABETS, slot), F.array(slot)))
 
 
-def _described(mentions: DataFrame, key: str) -> DataFrame:
-    """Exchange each mention for its `entity`, the `claim` and `template` of its core, and what restores its form."""
-    mention, body = F.col("mention"), F.col("body")
-    parts = mentions.withColumns(
-        {
-            "swap": F.when(F.col("kind") == NAME.name, _lookup(given_name_swaps(key), mention)),
-            "head": _by_kind(lambda kind: F.regexp_extract(mention, f"^{kind.head}", 0)),
-            "tail": _by_kind(lambda kind: F.regexp_extract(mention, f"{kind.tail}$", 0)),
-        }
-    )
-    length = F.length(mention) - F.length("head") - F.length("tail")
-    parts = parts.withColumn("body", F.substr(mention, F.length("head") + 1, length))
-    parts = parts.withColumn("spaced", F.regexp_replace(F.lower(body), r"[^\p{L}\d]", " "))
-    core = F.replace("spaced", F.lit(" "))
-    grouping_counts = F.col("kind").isin([kind.name for kind in _KINDS if kind.grouping_counts])
+def _finished(name: str) -> Column:
+    repaired = (F.when(F.col("form") == kind.name, kind.finish(F.col(name))) for kind in _FORMS if kind.finish)
+    return F.coalesce(*repaired, name)
+
+
+def _permuted(key: str) -> Column:
+    """The image of the `symbols` under a keyed permutation of all that their `alphabets` can spell.
+
+    A Feistel network shifts every other slot by a digest of those between. It is run backwards, every slot is moved on
+    by one, and it is run forwards again. So no value is its own image.
+    """
+    alphabets = F.col("alphabets")
+
+    def turn(places: Column, step: Column) -> Column:
+        def moved(digest: Column, place: Column, no: Column) -> Column:
+            shift = F.signum(step).cast("long") * F.pmod(F.xxhash64(no, digest), F.size(alphabets[no]))
+            shift = F.when(step == 0, 1).when((no + step) % 2 == 0, shift).otherwise(0)
+            return F.pmod(place + shift, F.size(alphabets[no]))
+
+        held = F.filter(places, lambda _, no: (no + step) % 2 != 0).cast("array<string>")
+        digest = _entity(key, F.concat_ws(":", "template", F.abs(step), held))
+        return let(digest, lambda known: F.transform(places, lambda place, no: moved(known, place, no)))
+
+    places = F.zip_with(alphabets, "symbols", lambda alphabet, symbol: F.array_position(alphabet, symbol) - 1)
+    places = F.aggregate(F.sequence(F.lit(-FEISTEL_ROUNDS), F.lit(FEISTEL_ROUNDS)), places, turn)
+    return F.array_join(F.zip_with(alphabets, places, lambda alphabet, place: alphabet[place]), "")
+
+
+def _parts(mentions: DataFrame) -> DataFrame:
+    """One row per `part` of each mention, with its `part_no` and `form`."""
+    mention, kind = F.col("mention"), F.col("kind")
+    of_address = F.regexp_extract_all(mention, F.lit("|".join(part.pattern for part in PARTS)), 0)
+    parts = F.posexplode(F.when(kind == EMAIL.name, of_address).otherwise(F.array(mention))).alias("part_no", "part")
+    by_shape = F.coalesce(*(F.when(F.col("part").rlike(f"^{part.pattern}$"), part.name) for part in PARTS))
+    return mentions.select("*", parts).withColumn("form", F.when(kind.isin(NAME, EMAIL.name), by_shape).otherwise(kind))
+
+
+def _described(parts: DataFrame, key: str) -> DataFrame:
+    """Exchange each part for its `entity`, what is needed to choose a surrogate, and what restores the part's form."""
+    part, body, core, is_word = F.col("part"), F.col("body"), F.col("core"), F.col("form") == WORD.name
+    grouping_counts = F.col("form").isin([kind.name for kind in _FORMS if kind.grouping_counts])
 
     def template(kind: Kind) -> Column:
-        return reduce(lambda text, rule: F.regexp_replace(text, *rule), kind.template, F.col("spaced"))
+        return reduce(lambda text, rule: F.regexp_replace(text, *rule), kind.template, F.col("grouped"))
 
     def is_capital(char: Column) -> Column:
         return (char != F.lower(char)) | ((body != F.lower(body)) & (body == F.upper(body)))
 
-    return parts.select(
-        "doc_id",
-        "kind",
-        "swap",
-        "head",
-        "tail",
-        _handle(key, mention).alias("handle"),
-        _entity(key, F.when(grouping_counts, F.col("spaced")).otherwise(core)).alias("entity"),
+    steps = {
+        "head": _by_form(lambda kind: F.regexp_extract(part, f"^{kind.head}", 0)),
+        "tail": _by_form(lambda kind: F.regexp_extract(part, f"{kind.tail}$", 0)),
+        "body": F.substr(part, F.length("head") + 1, F.length(part) - F.length("head") - F.length("tail")),
+        "grouped": F.regexp_replace(F.lower(body), F.lit(r"[^\p{L}\d]"), F.when(grouping_counts, " ").otherwise("")),
+        "core": F.replace("grouped", F.lit(" ")),
+        "template": _by_form(template),
+        "ending": F.when(is_word, F.regexp_extract(core, f"(?<=..){any_of(ENDINGS)}$", 0)).otherwise(""),
+        "symbols": F.regexp_extract_all("grouped", _by_form(lambda kind: F.lit(kind.slot)), 0),
+        "alphabets": _alphabets(F.col("template")),
+        "image": _permuted(key),
+    }
+    swaps = {name: [other] for name, other in given_name_swaps(key).items()}
+    script = F.coalesce(*(F.when(core.rlike(rf"^\p{{Is{name}}}"), name) for name in SYLLABLES), F.lit("Latin"))
+    return reduce(lambda rows, step: rows.withColumn(*step), steps.items(), parts).select(
+        *("doc_id", "kind", "part_no", "gender", "is_sure", "head", "tail", "ending", *_FORMAT),
+        _handle(key, F.col("mention")).alias("handle"),
+        _handle(key, core).alias("word"),
+        _entity(key, "grouped").alias("entity"),
         _entity(key, core).alias("claim"),
-        F.replace(_by_kind(template), F.lit(" ")).alias("template"),
+        # Names that differ only in their ending draw alike, so that a family keeps one stem.
+        _entity(key, F.left("grouped", F.length("grouped") - F.length("ending"))).alias("seed"),
+        _finished("image").alias("image"),
+        F.when(is_word, _lookup(swaps, core)[0]).alias("swap"),
+        script.alias("script"),
         F.split(body, _REPLACED).alias("gaps"),
         F.transform(F.regexp_extract_all(body, F.lit(_REPLACED), 0), is_capital).alias("capitals"),
     )
 
 
+def _without_ordinary_words(parts: DataFrame, docs: DataFrame, key: str) -> DataFrame:
+    """Leave out words that merely stand next to a name. The corpus is counted only if there is any to doubt."""
+    is_doubtful = ~F.col("is_sure") & (F.col("form") == WORD.name) & F.col("swap").isNull()
+    doubtful = parts.where(is_doubtful).select("word").distinct()
+    if doubtful.isEmpty():
+        return parts
+    ordinary = doubtful.join(ordinary_words(docs).select(_handle(key, F.col("word")).alias("word")), "word")
+    return parts.join(sized(ordinary.toDF("ordinary")), is_doubtful & (F.col("word") == F.col("ordinary")), "left_anti")
+
+
 def _candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
-    """Add a `surrogate` drawn from each entity's digest, and its `claim`: the digest that it would have itself."""
+    """Add a `surrogate` for each entity, and its `claim`: the digest that it would have if it were real."""
+
+    def drawn(choices: Column, place: Column) -> Column:
+        return choices[F.pmod(F.xxhash64("seed", F.lit(attempt), place), F.size(choices))]
 
-    def fill(slot: Column, place: Column) -> Column:
-        alphabet = F.coalesce(_lookup(ALPHABETS, slot), slot)
-        draw = F.pmod(F.xxhash64("entity", F.lit(attempt), place), F.length(alphabet))
-        return F.substr(alphabet, draw.cast("int") + 1, F.lit(1))
+    def filled(template: Column) -> Column:
+        return F.array_join(F.transform(_alphabets(template), drawn), "")
 
-    longer = F.concat("template", F.repeat(F.right("template", F.lit(1)), max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)))
-    filled = entities.withColumn("surrogate", F.array_join(F.transform(F.split(longer, ""), fill), ""))
-    finished = _by_kind(lambda kind: kind.finish(F.col("surrogate")) if kind.finish else F.col("surrogate"))
-    return filled.withColumn("surrogate", finished).withColumn("claim", _entity(key, F.col("surrogate")))
+    def syllables(after: int) -> Column:
+        return F.repeat(F.array_join(_lookup(SYLLABLES, "script"), ""), max(attempt + 1 - after, 0))
 
+    stand_ins = _lookup({pool: names.split() for pool, names in STAND_INS.items()}, F.concat_ws(" ", "script", "role"))
+    ending = F.when(F.col("role") == "stem", F.col("ending")).otherwise("")
+    name = F.concat(filled(syllables(ATTEMPTS_AT_REAL_NAMES)), drawn(stand_ins, F.lit(-1)), ending)
+    other = filled(F.concat(syllables(ATTEMPTS_IN_FORMAT), "template")) if attempt else F.col("image")
+    chosen = entities.withColumn("surrogate", F.when(F.col("role").isNull(), other).otherwise(name))
+    return chosen.withColumn("surrogate", _finished("surrogate")).withColumn("claim", _entity(key, "surrogate"))
 
-def _assign(mentions: DataFrame, key: str) -> DataFrame:
-    """A `surrogate` per `entity` that equals no real entity and no other surrogate, and spells no listed name.
+
+def _entities(parts: DataFrame) -> DataFrame:
+    """One row per entity. A word that is a name anywhere in the corpus gets the `role` that most mentions suggest."""
+    gender, has_ending = F.sum("gender"), F.col("ending") != ""
+    role = F.when(gender > 0, "female").when(gender < 0, "male").when(has_ending, "stem").otherwise("family")
+    unlisted = parts.where(F.col("swap").isNull())
+    entities = unlisted.groupBy("entity", "claim", "seed", "image", "script", "ending", *_FORMAT)
+    return entities.agg(F.when(F.bool_or(F.col("kind") == NAME) & (F.col("form") == WORD.name), role).alias("role"))
+
+
+def _assign(parts: DataFrame, key: str) -> DataFrame:
+    """A `surrogate` per `entity` that no other has. Unless its template is crowded, it is no real entity either.
 
     All entities draw at once. Of those that draw the same free value the least digest wins, and the rest draw again.
     """
-    entities = mentions.where(F.col("swap").isNull()).groupBy("entity", "kind", "claim")
-    waiting = materialized(entities.agg(F.min("template").alias("template")))
-    taken, settled = waiting.select("claim"), []
-    stems = {name.lower()[:stop] for name in given_name_swaps(key) for stop in (-3, -2, -1, None)}
-    is_listed = (F.col("kind") == NAME.name) & F.col("surrogate").isin(sorted(stems))
+    entities = waiting = materialized(_entities(parts))
+    taken, settled, crowded, is_word = entities.select("claim"), [], None, F.col("form") == WORD.name
+    is_listed = is_word & F.col("surrogate").isin(list(given_name_swaps(key)))
     for attempt in count():
+        if attempt == ATTEMPTS_IN_FORMAT:
+            crowded, waiting = waiting.where(~is_word).select(*_FORMAT).distinct(), waiting.where(is_word)
         drawn = materialized(_candidates(waiting, key, attempt))
         free = drawn.where(~is_listed).join(taken, "claim", "left_anti")
         winners = materialized(free.groupBy("claim", "surrogate").agg(F.min("entity").alias("entity")))
         settled.append(winners.select("entity", "surrogate"))
         if winners.count() == drawn.count():
-            return reduce(DataFrame.union, settled)
+            break
         taken = taken.union(winners.select("claim"))
-        waiting = drawn.join(winners, "entity", "left_anti").select(*waiting.columns)
+        waiting = drawn.join(winners, "entity", "left_anti").select(*entities.columns)
+    chosen = reduce(DataFrame.union, settled)
+    if crowded is None:
+        return chosen
+    permuted = entities.join(sized(crowded, F.octet_length("template")), _FORMAT).select("entity", "image")
+    return chosen.join(permuted, "entity", "left_anti").union(permuted)
 
 
 def _replacement() -> Column:
-    """The surrogate in the form of the mention."""
+    """The surrogate in the form of the part. A name may be longer than the one it replaces."""
+    surrogate, capitals = F.coalesce("swap", "surrogate"), F.col("capitals")
+    as_name = F.when(F.array_min(capitals), F.upper(surrogate)).when(capitals[0], F.initcap(surrogate))
     characters = F.zip_with(
-        F.split("surrogate", ""), "capitals", lambda char, capital: F.when(capital, F.upper(char)).otherwise(char)
+        F.split(surrogate, ""), capitals, lambda char, capital: F.when(capital, F.upper(char)).otherwise(char)
+    )
+    body = F.when(F.col("form") == WORD.name, as_name.otherwise(surrogate))
+    return F.concat("head", body.otherwise(_interleaved(F.col("gaps"), characters)), "tail")
+
+
+def _plans(parts: DataFrame, key: str) -> DataFrame:
+    """Per document, a map from the handle of each mention to its replacement, and the kinds of them all."""
+    resolved = parts.join(sized(_assign(parts, key), 32 + F.octet_length("surrogate")), "entity", "left")
+    resolved = resolved.withColumn("part", F.struct("part_no", _replacement().alias("new")))
+    whole = F.array_join(F.sort_array(F.collect_set("part"))["new"], "").alias("new")
+    mentions = resolved.repartition("doc_id").groupBy("doc_id", "handle", "kind").agg(whole)
+    # One spelling can be both a name and a password.
+    mentions = mentions.groupBy("doc_id", "handle").agg(F.min(F.struct("kind", "new")).alias("one"))
+    return mentions.groupBy("doc_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("handle", "one.new"))).alias("plan"),
+        F.sort_array(F.collect_set("one.kind")).alias("kinds"),
     )
-    return F.coalesce("swap", F.concat("head", _interleaved(F.col("gaps"), characters), "tail"))
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Per document: the `text` with surrogates, how many mentions were replaced as `n_replaced`, and their `kinds`.
 
-    Surrogates keep punctuation, capitals, script, the gender of names, and country and key prefixes, and have valid
-    check digits. Once a person is named in a document, each of their names is replaced wherever it stands there.
-    Texts without mentions, null and empty ones included, are unchanged.
+    Numbers, keys and secrets keep their length, punctuation, capitals and prefixes, and stay valid, however many there
+    are. A name becomes one of the same script and, where a title, its ending or the list of given names tells it, the
+    same gender. Once a person is named in a document, each of their names is replaced wherever it stands there, in
+    capitals too. It becomes the same name in every address of the corpus. Texts without mentions, null and empty ones
+    included, are unchanged.
 
     The same key gives the same surrogates, except where an entity collides with one that another corpus lacks. Whoever
-    holds the key can test guesses against them, and it is part of the query plan, so guard Spark's event logs too.
+    holds the key can undo them, and it is part of the query plan, so guard Spark's event logs too.
     """
     if not key:
         raise ValueError("Surrogates need a secret key")
     docs = distinct_documents(docs)
-    mentions = materialized(_described(find_mentions(docs), key))
-    resolved = mentions.join(sized(_assign(mentions, key), 32 + F.octet_length("surrogate")), "entity", "left")
-    plans = resolved.groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("handle", _replacement()))).alias("plan"),
-        F.sort_array(F.collect_set("kind")).alias("kinds"),
-    )
+    parts = materialized(_described(_parts(find_mentions(docs)), key))
+    plans = _plans(_without_ordinary_words(parts, docs, key), key)
     plan_bytes = F.aggregate(F.map_values("plan"), F.lit(200), lambda n, text: n + 24 + F.octet_length(text))
 
     # Any capitalised word is looked up, but only those in the document's plan change.
-    pattern, plan = f"{IDENTIFIER}|{NAME_WORD}", F.col("plan")
+    pattern, plan = f"{IDENTIFIER}|{NAME_PART}", F.col("plan")
     found = F.transform(
         F.regexp_extract_all("text", F.lit(pattern), 0),
         lambda old: F.struct(old.alias("old"), F.try_element_at(plan, _handle(key, old)).alias("new")),
