@@ -30,8 +30,9 @@ WINDOW_WORDS = 50
 SHARD_BYTES = 1 << 20
 # An automaton takes about 70 bytes per letter of its passages.
 AUTOMATON_BYTES = 1 << 19
-# Passages break where their owner's windows reach a multiple of this, which bounds their length and their number.
-_PASSAGE_WINDOWS = 512
+# Passages break at the first stretch after their owner's windows reach a multiple of this. A stretch has no more
+# windows than a window has words, so together the two bound a passage's length.
+PASSAGE_WINDOWS = 512
 
 _STRETCHES = "doc_id long, start int, n_windows int, anchor long, fingerprint long"
 _SAME = ["anchor", "fingerprint"]
@@ -55,7 +56,9 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
             words = Words(chunk["text"].to_pylist())
             starts, rows = words.windows(width)
             anchors, hashes = (values[starts] for values in _window_hashes(words, width))
-            firsts = run_starts(rows, anchors)
+            # In a periodic text all windows have the same anchor, so stretches are also cut by their length.
+            into_stretch = ranges(0, np.diff(run_starts(rows, anchors), append=len(starts)))
+            firsts = np.flatnonzero(into_stretch % width == 0)
             rows, sizes = rows[firsts], np.diff(firsts, append=len(starts))
             starts = starts[firsts] - words.bounds[rows]
             yield _stretch_rows(chunk["doc_id"].take(rows), starts, sizes, anchors[firsts], run_hashes(hashes, sizes))
@@ -116,7 +119,7 @@ def _recurring_passages(texts: DataFrame, width: int) -> DataFrame:
     alignment = ["borrower", "doc_id", "shift"]
     so_far = Window.partitionBy(*alignment).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
     skipped = F.col("start") + F.col("n_windows") - F.sum("n_windows").over(so_far)
-    runs = borrowed.withColumn("run", skipped).groupBy(*alignment, "run", F.floor(F.col("start") / _PASSAGE_WINDOWS))
+    runs = borrowed.withColumn("run", skipped).groupBy(*alignment, "run", F.floor(F.col("start") / PASSAGE_WINDOWS))
     merged = runs.agg(F.min("start").alias("start"), F.sum("n_windows").cast("int").alias("n_windows"))
     return merged.select("borrower", "doc_id", "start", "n_windows")
 
@@ -177,7 +180,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, shard_b
 
     Returns per document `n_words`, `n_removed`, the removed `spans` as half-open ranges of word numbers, and the
     remaining `text`. All windows are judged on the input. Repeats within one document stay, and so do null, empty and
-    short texts. `shard_bytes` sizes the tasks and has no effect on the result.
+    short texts. A text that repeats one phrase throughout takes time in proportion to its length, like any other.
+    `shard_bytes` sizes the tasks and has no effect on the result.
     """
     docs = distinct_documents(docs)
     texts = for_python(docs, "doc_id")

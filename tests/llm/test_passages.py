@@ -1,6 +1,10 @@
 import random
+import time
+
+from pyspark.sql import functions as F
 
 from haulcast.llm import passages, queries, queries_sql
+from haulcast.llm.corpus import for_python
 from haulcast.llm.passages import remove_repeated_passages
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpora import ODD_ROWS, Doc, distinct, frame, numbered, words_of
@@ -69,5 +73,20 @@ def test_a_patchwork_of_owners_with_hot_passages_and_many_automata(spark, nothin
     assert_equals_brute_force(spark, numbered(texts), 15)
 
 
+def test_periodic_texts_give_bounded_passages(spark):
+    periods = ["a ", "b c d ", f"{span(0, 33)} "]
+    shapes = [("", 6000), ("", 6000), ("x ", 7013), ("y ", 90)]
+    docs = numbered(lead + period * (size // len(period.split())) for period in periods for lead, size in shapes)
+    found = passages._recurring_passages(for_python(frame(spark, docs), "doc_id"), 50)
+    assert found.agg(F.max("n_windows")).first()[0] < passages.PASSAGE_WINDOWS + 50
+    assert_equals_brute_force(spark, docs, 50)
+
+
+def test_two_copies_of_a_million_equal_words_take_no_quadratic_time(spark):
+    began, cleaned = time.monotonic(), remove_repeated_passages(frame(spark, numbered(["a " * 1_000_000] * 2)))
+    assert rows_of(cleaned, "doc_id", "n_removed") == [(0, 0), (1, 1_000_000)]
+    assert time.monotonic() - began < 300
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeated_passages(frame(spark, []))) == []
