@@ -5,8 +5,9 @@ to the shard that holds most of its neighbours, and the moves are granted as far
 without links are poured in last, to level the shards.
 """
 
+import logging
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 from haulcast.functions.draws import SEED
 from haulcast.llm.corpus import one_per_id
 from haulcast.llm.frames import running_total, sized
-from haulcast.session import local_frame, materialized
+from haulcast.session import local_frame, materialized, release
+
+log = logging.getLogger(__name__)
 
 # Moves are granted in lots. These two bound the lots, which are all that is collected.
 MAX_SHARDS = 256
 MAX_LOTS = MAX_SHARDS**2
+# Moves that bring no new lowest cut in this many sweeps are going round in circles.
+PATIENCE = 5
 
 
 def links_within_groups(members: DataFrame, group: str) -> DataFrame:
@@ -43,7 +48,7 @@ def _pour(nodes: DataFrame, amount: int, loads: list[int]) -> DataFrame:
 
 
 def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
-    """The placed nodes, each with the `target` that holds most of its neighbours and the `gain` of moving there."""
+    """The placed nodes with their `cut` links, the `target` with most of their neighbours, and the `gain` there."""
     # Without the rebalance this join would reuse the partitions of `placed`, and Spark could not split a hub's.
     labels = placed.select("doc_id", "shard").toDF("neighbour", "target").hint("rebalance")
     votes = edges.join(labels, "neighbour").groupBy("doc_id", "target").agg(F.count("*").alias("votes"))
@@ -52,8 +57,9 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
         F.max_by("target", F.struct("votes", F.xxhash64("doc_id", "target"))).alias("target"),
         F.sum("votes").alias("degree"),
     )
-    gain = F.try_element_at("tally", "target") - F.coalesce(F.try_element_at("tally", "shard"), F.lit(0))
-    return placed.join(tallies, "doc_id").withColumn("gain", gain).drop("tally")
+    at_home = F.coalesce(F.try_element_at("tally", "shard"), F.lit(0))
+    figures = {"gain": F.try_element_at("tally", "target") - at_home, "cut": F.col("degree") - at_home}
+    return placed.join(tallies, "doc_id").withColumns(figures).drop("tally")
 
 
 def _without_waiting(wishes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -87,31 +93,42 @@ def grant_moves(lots: list[Row], loads: list[int], capacity: float) -> tuple[lis
     return [lot for lots in arriving.values() for lot in lots], loads
 
 
-def _propagate(placed: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_sweeps: int) -> DataFrame:
+def _propagate(start: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_sweeps: int | None) -> DataFrame:
     """A node whose move is refused rests for a sweep, which lets its neighbours come to it instead."""
-    loads, columns, lot_key = _loads(placed, n_shards), placed.columns, ["shard", "target", "lot"]
-    placed, idle_sweeps = placed.withColumn("rests", F.lit(False)), 0
-    for sweep in range(max_sweeps):
+    loads, columns, lot_key = _loads(start, n_shards), start.columns, ["shard", "target", "lot"]
+    placed, spent, cuts, idle_sweeps = start.withColumn("rests", F.lit(False)), [start], [], 0
+    for sweep in count():
         placed = materialized(_wishes(placed, edges))
+        for table in spent:
+            release(table)
         wishes = placed.where(F.col("gain") > 0)
-        if idle_sweeps == 2 or wishes.count() == 0:
-            break
+        n_wishes, cut_ends = placed.agg(F.count_if(F.col("gain") > 0), F.sum("cut")).first()
+        cuts.append((cut_ends or 0) // 2)
+        has_settled = n_wishes == 0 or idle_sweeps == 2
+        if has_settled or sweep == max_sweeps or sweep - cuts.index(min(cuts)) == PATIENCE:
+            level, outcome = (logging.INFO, "settled") if has_settled else (logging.WARNING, "did not settle")
+            log.log(level, "Shards %s in %d sweeps: %d links cut, %d moves left", outcome, sweep, cuts[-1], n_wishes)
+            return placed.select(*columns)
         lot_no = F.pmod(F.xxhash64("draw", F.lit(sweep)), MAX_LOTS // n_shards**2)
         moves = materialized(_without_waiting(wishes.where(~F.col("rests")), edges).withColumn("lot", lot_no))
         lots = moves.groupBy(*lot_key).agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).collect()
         granted, loads = grant_moves(lots, loads, capacity)
-        idle_sweeps = 0 if granted else idle_sweeps + 1
+        spent, idle_sweeps = [placed, moves], 0 if granted else idle_sweeps + 1
 
         rows = [(lot.shard, lot.target, lot.lot, lot.target) for lot in granted]
         permits = local_frame(placed.sparkSession, rows, "shard int, target int, lot long, goes_to int")
         answers = moves.join(F.broadcast(permits), lot_key, "left").select("doc_id", "lot", "goes_to")
         placed = placed.join(answers, "doc_id", "left").withColumn("shard", F.coalesce("goes_to", "shard"))
         placed = placed.select(*columns, (F.col("lot").isNotNull() & F.col("goes_to").isNull()).alias("rests"))
-    return placed.select(*columns)
 
 
 def assign_shards(
-    nodes: DataFrame, links: DataFrame, n_shards: int = 8, slack: float = 0.005, max_sweeps: int = 20, seed: int = SEED
+    nodes: DataFrame,
+    links: DataFrame,
+    n_shards: int = 8,
+    slack: float = 0.005,
+    max_sweeps: int | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
     """Give each of the `nodes` (`doc_id`, `size`) a `shard`, and a `slot` that counts from 0 in seeded random order.
 
@@ -119,7 +136,11 @@ def assign_shards(
     itself, to null or to unknown nodes are ignored. A null size is 0, and of repeated nodes the largest stands.
 
     A shard exceeds the mean size by at most `slack` of it, or else by one node. So a group of linked documents that
-    is too large for one shard is cut. Propagation ends when no move is left, or after `max_sweeps`.
+    is too large for one shard is cut. A node whose own shard ties for most neighbours stays; a tie between other
+    shards is drawn by a hash of its id.
+
+    Propagation runs until no move is granted any more. If moves stop lowering the cut before that, or `max_sweeps` is
+    given and reached, it ends with a warning that says how many were left.
     """
     if not 1 <= n_shards <= MAX_SHARDS:
         raise ValueError(f"The number of shards must lie between 1 and {MAX_SHARDS}")

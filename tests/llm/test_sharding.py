@@ -1,13 +1,17 @@
+import logging
 import random
 import zlib
+from collections import Counter, defaultdict
+from itertools import accumulate, count
 
 import pandas as pd
 from pyspark.sql import Row
 
 from haulcast.llm import queries
-from haulcast.llm.sharding import assign_shards, grant_moves
+from haulcast.llm.sharding import MAX_LOTS, assign_shards, grant_moves
 from haulcast.session import local_frame
 from tests.llm.corpora import ODD_ROWS, distinct, frame, numbered, prose
+from tests.llm.spark_hashes import as_int, xxhash64
 
 
 def shards_of(spark, sizes: list[tuple], links: list[tuple], **settings) -> pd.DataFrame:
@@ -29,7 +33,49 @@ def test_full_shards_trade_but_refuse_the_least_gain_first():
     assert grant_moves([good, lot(1, 2, 0, 10, 1)], [100, 100, 100], 100) == ([], [100, 100, 100])
 
 
-def test_propagation_uncuts_most_links_of_a_fully_linked_graph(spark):
+def plain_shards(sizes: dict[int, int], links: list[tuple], n_shards: int, slack: float) -> dict[int, int]:
+    """Balanced label propagation node by node, for a graph in which every node has a link."""
+    draw, neighbours = {node: xxhash64(b"sharding:20", node) for node in sizes}, defaultdict(set)
+    for left, right in links:
+        neighbours[left].add(right)
+        neighbours[right].add(left)
+    order, level = sorted(sizes, key=draw.get), sum(sizes.values()) / n_shards
+    through = dict(zip(order, accumulate(map(sizes.get, order)), strict=True))
+    shard, resting, idle = {node: int((through[node] - size / 2) // level) for node, size in sizes.items()}, set(), 0
+    rank = {node: (len(neighbours[node]), draw[node]) for node in sizes}
+    for sweep in count():
+        wishes, lots = {}, defaultdict(list)
+        for node in sizes:
+            votes = Counter(shard[other] for other in neighbours[node])
+            *_, target = max((n, xxhash64(node, as_int(target)), target) for target, n in votes.items())
+            if votes[target] > votes[shard[node]]:
+                wishes[node] = target, votes[target] - votes[shard[node]]
+        if not wishes or idle == 2:
+            return shard
+        awake = wishes.keys() - resting
+        for node in awake:
+            target = wishes[node][0]
+            if all(rank[node] > rank[other] for other in neighbours[node] & awake if shard[other] == target):
+                lots[shard[node], target, xxhash64(draw[node], as_int(sweep)) % (MAX_LOTS // n_shards**2)].append(node)
+        lot = Row("shard", "target", "lot", "size", "gain")
+        asked = [lot(*key, sum(map(sizes.get, own)), sum(wishes[no][1] for no in own)) for key, own in lots.items()]
+        loads = [sum(size for node, size in sizes.items() if shard[node] == no) for no in range(n_shards)]
+        granted, _ = grant_moves(asked, loads, (1 + slack) * level)
+        moved = {node: each.target for each in granted for node in lots[each[:3]]}
+        shard, idle = shard | moved, 0 if granted else idle + 1
+        resting = {node for own in lots.values() for node in own} - moved.keys()
+
+
+def test_propagation_settles_where_plain_python_does(spark, caplog):
+    rng = random.Random(5)
+    links = [(no, no - no % 5 + rng.randrange(no % 5)) for no in range(40) if no % 5] + [(0, 7), (12, 33), (21, 38)]
+    sizes = {no: rng.randint(5, 15) for no in range(40)}
+    with caplog.at_level(logging.INFO, "haulcast"):
+        placed = shards_of(spark, list(sizes.items()), links, n_shards=3, slack=0.1)
+    assert placed.shard.to_dict() == plain_shards(sizes, links, 3, 0.1) and "Shards settled" in caplog.text
+
+
+def test_propagation_uncuts_most_links_and_warns_if_it_is_cut_short(spark, caplog):
     rng = random.Random(2)
     links = [(no, no - no % 6 + other) for no in range(600) for other in range(no % 6)]
     links += [(rng.randrange(600), rng.randrange(600)) for _ in range(60)]
@@ -38,6 +84,8 @@ def test_propagation_uncuts_most_links_of_a_fully_linked_graph(spark):
     cut = sum(placed.shard[left] != placed.shard[right] for left, right in links) / len(links)
     loads = placed.groupby("shard")["size"].sum()
     assert cut < 0.15 and loads.max() <= 1.05 * loads.mean()
+    shards_of(spark, sizes, links, n_shards=4, max_sweeps=0)
+    assert "did not settle in 0 sweeps" in caplog.text
     assert_gapless_slots(placed)
 
 
