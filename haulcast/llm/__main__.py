@@ -8,6 +8,7 @@ from haulcast.llm import queries
 from haulcast.session import build_session
 
 JOBS = {name: job for name, job in inspect.getmembers(queries, inspect.isfunction) if inspect.getmodule(job) is queries}
+_FOLDERS = {"store_dir": "folder that keeps the totals between runs", "copy": "folder of the copy to check"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -18,8 +19,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("--source", required=True, help="folder of documents.parquet or embeddings.parquet")
         command.add_argument("--output", required=True, help="new folder for the result as Parquet")
+        for parameter in _FOLDERS.keys() & inspect.signature(job).parameters:
+            command.add_argument(f"--{parameter.removesuffix('_dir')}", dest=parameter, help=_FOLDERS[parameter])
     options = parser.parse_args(argv)
-    JOBS[options.job](build_session(), options.source).write.parquet(options.output)
+    folders = {name: value for name, value in vars(options).items() if name in _FOLDERS}
+    JOBS[options.job](build_session(), options.source, **folders).write.parquet(options.output)
 
 
 if __name__ == "__main__":

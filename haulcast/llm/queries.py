@@ -23,12 +23,14 @@ from haulcast.llm.passages import remove_repeated_passages
 from haulcast.llm.quality import judge_quality
 from haulcast.llm.sharding import assign_shards, links_within_groups
 from haulcast.llm.surrogates import replace_entities
+from haulcast.llm.token_rollups import TokenRollup, count_tokens
 from haulcast.llm.tokens import tokenizer_file
-from haulcast.session import materialized
+from haulcast.session import materialized, scratch_folder
 
 log = logging.getLogger(__name__)
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTED_TOKENIZERS = ("byte_bpe_50k.json", "word_bpe_49k.json")
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 KEY_SETTING = "spark.haulcast.surrogateSecret"
 _PUBLIC_KEY = "haulcast"
@@ -66,6 +68,20 @@ def balanced_shards(spark: SparkSession, source_dir: str, n_shards: int = 8) ->
     )
 
 
+def token_totals(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Bring the token totals by source, language and tokenizer in `store_dir` up to date with the documents.
+
+    New documents are inserted, changed ones revised and vanished ones deleted, in one batch. Only these differences
+    reach the journal.
+    """
+    docs, rollup = read_documents(spark, source_dir), TokenRollup(spark, store_dir or scratch_folder(spark))
+    counts = count_tokens(docs, [tokenizer_file(name, tokenizer_dir) for name in COUNTED_TOKENIZERS])
+    rollup.apply(f"update after {rollup.version()}", counts, rollup.documents().join(docs, "doc_id", "left_anti"))
+    return rollup.totals()
+
+
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group documents that share 80% of their two-word shingles, directly or through others."""
     return near_duplicates(read_documents(spark, source_dir), Similarity(shingle_words=2))

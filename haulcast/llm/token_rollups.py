@@ -1,20 +1,26 @@
 """Token totals by source, language and tokenizer version, kept current by signed changes instead of recounts."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import distinct_documents, for_python
 from haulcast.llm.frames import map_batches
 from haulcast.llm.tokens import SLAB_BYTES, Vocabulary
 from haulcast.llm.words import chunks
-from haulcast.session import materialized
+from haulcast.session import materialized, scratch_scope
 from haulcast.sources.folders import Folder
 from haulcast.sources.store import Commits
 
 CELL = ("source", "lang", "tokenizer")
+# A batch that finds this many folders in the journal compacts them first.
+MAX_JOURNAL_FOLDERS = 8
+# A batch reads only the parts of the journal that lie in this many ranges around its ids.
+_MAX_ID_RANGES = 64
+
 _COUNTS = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 _JOURNAL = f"doc_id long, {_TOTALS}"
@@ -42,21 +48,46 @@ def _net(entries: DataFrame, *keys: str) -> DataFrame:
     return sums.where((F.col("n_docs") != 0) | (F.col("n_tokens") != 0))
 
 
+def _receipt(batch_id: str) -> str:
+    return hashlib.sha256(batch_id.encode()).hexdigest()
+
+
+def _near(ids: DataFrame) -> Column:
+    """Holds for every `doc_id` in the table, as ranges by which Parquet can skip the others' pages."""
+    lowest, highest = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright("doc_id", ((highest - lowest) // _MAX_ID_RANGES).bit_length())
+    ranges = ids.groupBy(cell).agg(F.min("doc_id"), F.max("doc_id")).collect()
+    return F.expr(" OR ".join(f"doc_id >= {first} AND doc_id <= {last}" for _, first, last in ranges))
+
+
 class TokenRollup:
     """Totals in a folder, beside the journal of signed per-document entries from which they add up.
 
     A batch writes its entries and the new totals to new folders, and then publishes both with its own name in one
-    commit file. So a batch counts once or not at all, however often it is stopped or sent again.
+    commit file. So a batch counts once or not at all, however often it is stopped or sent again. Before a commit is
+    superseded, its batch gets a receipt, so commits stay small and a batch is recognised without reading them all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._commits = Commits(Folder(spark, path))
+        self._receipts = Folder(spark, path) / "receipts"
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return (self._commits.latest() or {}).get("number", 0)
 
     def totals(self) -> DataFrame:
         """`n_docs` and `n_tokens` for every `source`, `lang` and `tokenizer` that has documents."""
         return self._read(self._commits.latest(), "totals", _TOTALS)
 
+    def documents(self) -> DataFrame:
+        """The `doc_id` of every document that is counted under some tokenizer."""
+        return self._live(self._commits.latest()).select("doc_id").distinct()
+
+    @scratch_scope()
     def apply(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Commit a batch of changes. Returns False, and changes nothing, if `batch_id` has been committed before.
 
@@ -66,23 +97,35 @@ class TokenRollup:
         Deleting an unknown document does nothing, and neither does a row without `doc_id`.
         """
         state = self._commits.latest()
-        batches, journal = (state["batches"], state["journal"]) if state else ([], [])
-        if batch_id in batches:
+        if (state and batch_id in state["batches"]) or (self._receipts / _receipt(batch_id)).exists():
             return False
+        if state and len(state["journal"]) >= MAX_JOURNAL_FOLDERS:
+            self.compact()
+            state = self._commits.latest()
         nothing = self._spark.read.schema(_COUNTS).parquet()
         changes = self._changes(state, nothing if counts is None else counts, nothing if deleted is None else deleted)
         written = {"journal": [self._write(changes.sortWithinPartitions("doc_id"))]}
         entries = self._read(written, "journal", _TOTALS)
         totals = self._write(_net(self._read(state, "totals", _TOTALS).unionByName(entries), *CELL))
-        self._commits.commit(state, batches=[*batches, batch_id], journal=journal + written["journal"], totals=[totals])
+        journal = state["journal"] if state else []
+        self._commit(state, batches=[batch_id], journal=journal + written["journal"], totals=[totals])
         return True
 
     def compact(self) -> None:
         """Replace the journal by one entry per live count, in ranges of `doc_id`, so that later batches read less."""
         state = self._commits.latest()
         if state:
-            live = _net(self._read(state, "journal", _JOURNAL), "doc_id", *CELL).orderBy("doc_id")
-            self._commits.commit(state, batches=state["batches"], journal=[self._write(live)], totals=state["totals"])
+            live = self._write(self._live(state).orderBy("doc_id"))
+            self._commit(state, batches=[], journal=[live], totals=state["totals"])
+
+    def _live(self, state: dict | None) -> DataFrame:
+        return _net(self._read(state, "journal", _JOURNAL), "doc_id", *CELL)
+
+    def _commit(self, state: dict | None, **facts) -> None:
+        for receipt in map(_receipt, state["batches"] if state else ()):
+            if not (self._receipts / receipt).exists():
+                self._receipts.publish(receipt, b"")
+        self._commits.commit(state, **facts)
 
     def _changes(self, state: dict | None, counts: DataFrame, deleted: DataFrame) -> DataFrame:
         """The signed entries that take back what the journal holds for the batch's documents, and add what is new."""
@@ -96,9 +139,7 @@ class TokenRollup:
         is_deletion = F.col("row").isNull()
         added = requests.where(~is_deletion).join(requests.where(is_deletion), "doc_id", "left_anti")
         added = added.select("doc_id", "tokenizer", "row.*", F.lit(1).alias("n_docs"))
-        # A batch of fresh ids lies outside the ranges of the older files, which are then skipped unread.
-        lowest, highest = requests.agg(F.min("doc_id"), F.max("doc_id")).first()
-        journal = self._read(state, "journal", _JOURNAL).where(F.col("doc_id").between(lowest, highest))
+        journal = self._read(state, "journal", _JOURNAL).where(_near(requests))
         targets = requests.select(F.col("doc_id").alias("target"), F.col("tokenizer").alias("under"), "row")
         is_hit = (F.col("doc_id") == F.col("target")) & (is_deletion | F.col("tokenizer").eqNullSafe(F.col("under")))
         taken_back = journal.join(targets, is_hit, "left_semi")

@@ -1,14 +1,18 @@
+import random
 from collections import Counter
 
 import pytest
 from tokenizers import Tokenizer
 
+from haulcast.llm import queries, token_rollups
 from haulcast.llm.token_rollups import TokenRollup, count_tokens
 from haulcast.llm.tokens import Vocabulary, tokenizer_file
 from haulcast.session import local_frame
+from haulcast.sources.folders import Folder
 from haulcast.sources.store import Commits
 from tests.comparison import rows_of
-from tests.llm.corpora import ODD_ROWS, distinct, frame
+from tests.llm.corpora import ODD_ROWS, Doc, distinct, frame
+from tests.plan_shapes import scratch_tables
 
 
 def counts(spark, *rows):
@@ -50,6 +54,32 @@ def test_inserts_revisions_and_deletions_add_up(spark, store):
     assert rows_of(TokenRollup(spark, store).totals()) == [("web", "fr", "v1", 2, 6)]
 
 
+def test_the_job_follows_a_changing_corpus(spark, tmp_path, store):
+    def totals(folder: str, *docs: Doc) -> list[tuple]:
+        frame(spark, docs).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        return rows_of(queries.token_totals(spark, f"{tmp_path}/{folder}", store), "lang", "n_docs", "n_tokens")
+
+    assert totals("before", Doc(1, "one two"), Doc(2, "one"), Doc(3, "one two three")) == [("en", 3, 6)] * 2
+    after = totals("after", Doc(1, "one two", "de"), Doc(3, "one"), Doc(4, None))
+    assert after == [("de", 1, 2)] * 2 + [("en", 2, 1)] * 2
+
+
+def test_journal_commits_and_scratch_stay_small_over_many_batches(spark, store, monkeypatch):
+    monkeypatch.setattr(token_rollups, "MAX_JOURNAL_FOLDERS", 3)
+    rollup, rng, live, before = TokenRollup(spark, store), random.Random(4), {}, scratch_tables(spark)
+    known_ids = [-(2**63), -5, 0, 1, 70, 10**6, 2**63 - 1]
+    for number in range(10):
+        changed, gone = {doc_id: rng.randrange(99) for doc_id in rng.sample(known_ids, 3)}, rng.choice(known_ids)
+        rows = counts(spark, *((doc_id, "web", "en", "v1", n_tokens) for doc_id, n_tokens in changed.items()))
+        assert rollup.apply(f"batch/{number}", rows, ids(spark, gone))
+        live = {doc_id: n_tokens for doc_id, n_tokens in (live | changed).items() if doc_id != gone}
+        commit = Commits(Folder(spark, store)).latest()
+        assert len(commit["journal"]) <= 3 and len(commit["batches"]) == 1
+    assert not any(rollup.apply(f"batch/{number}", rows) for number in range(10))
+    assert rows_of(rollup.totals(), "n_docs", "n_tokens") == [(len(live), sum(live.values()))]
+    assert scratch_tables(spark) == before
+
+
 def test_a_batch_that_stops_before_its_commit_counts_once(spark, store, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError
