@@ -86,6 +86,8 @@ def pack_pieces(
     Documents are dealt at random into groups of about `group_pieces` pieces, and each group is packed by itself,
     longest piece first and ties in random order. Only lengths take part in that. `copy` tells repeated rows apart,
     and lets them go to different groups. The result depends on the seed but not on the partitioning.
+
+    Further columns are carried along, except that those with one of the three new names are replaced.
     """
     stored = materialized(pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("piece")))
     n_groups = max(math.ceil(stored.count() / group_pieces), 1)

@@ -13,6 +13,7 @@ from haulcast.llm import packing, queries
 from haulcast.llm.packing import assemble_sequences, cut_pieces, first_fit, pack_pieces
 from haulcast.llm.tokens import tokenizer_file
 from haulcast.llm.words import chunks
+from haulcast.session import local_frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, Doc, frame, numbered, prose
 
@@ -90,3 +91,16 @@ def test_the_job_wastes_little_and_checksums_every_piece(spark, small, vocabular
 
 def test_no_documents_give_no_sequences(spark, vocabulary):
     assert rows_of(assemble_sequences(pack_pieces(cut_pieces(frame(spark, []), vocabulary)))) == []
+
+
+def test_a_group_is_packed_longest_first_and_clashing_columns_are_replaced(spark):
+    lengths = [no * 37 % 101 for no in range(1, 60)]
+    rows = [(no, no, 0, length, "old", "old", "old", -no) for no, length in enumerate(lengths)]
+    clashing = "copy string, sequence_id string, offset string, row long"
+    pieces = local_frame(spark, rows, f"doc_id long, text_hash long, start long, length long, {clashing}")
+    filled, expected = [0] * len(lengths), []
+    for length in sorted(lengths, reverse=True):
+        chosen = next(no for no, used in enumerate(filled) if used + length <= 128)
+        expected.append((-lengths.index(length), 0, chosen, filled[chosen]))
+        filled[chosen] += length
+    assert rows_of(pack_pieces(pieces, capacity=128), "row", "copy", "sequence_id", "offset") == sorted(expected)
