@@ -47,5 +47,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(left != right).select(F.greatest(left, right), F.least(left, right)).toDF("node", "parent")
     edges = materialized(edges.distinct())
     while not _are_stars(edges):
-        edges = materialized(small_star(large_star(edges)))
+        edges = materialized(small_star(large_star(edges)), replacing=edges)
     return edges.toDF("node", "component")

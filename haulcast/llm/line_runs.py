@@ -120,3 +120,27 @@ def delete_repeated_runs(
         F.coalesce(F.col("n_lines") - F.array_size("left"), F.lit(0)).alias("n_deleted"),
         F.coalesce("runs", F.array()).alias("runs"),
     )
+
+
+def restore_near_copies(docs: DataFrame, cleaned: DataFrame, classes: DataFrame) -> DataFrame:
+    """In `cleaned`, give each near copy back those of its deleted lines that another member of its class still has.
+
+    Deleting shared lines leaves of a near copy only the lines that were edited, and that remnant resembles nothing.
+    Restored, it is as close to its original as before, since both lack the same boilerplate, and can go as a whole.
+    `classes` is what `near_duplicates` says of `docs`. Documents that it keeps are not changed.
+    """
+
+    def lines_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+        lines = F.posexplode(F.array_distinct(F.split("text", "\n"))).alias("line_no", "line")
+        listed = join_decisions(texts, members).select("doc_id", "component_id", lines)
+        return listed.withColumn("key", F.xxhash64("component_id", "line"))
+
+    copies = materialized(classes.where(~F.col("kept")).select("doc_id", "component_id"))
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    held = lines_of(cleaned, members).select("key").distinct()
+    surviving = copies.join(cleaned.select("doc_id"), "doc_id", "left_semi")
+    restored = lines_of(distinct_documents(docs), surviving).join(sized(held), "key").groupBy("doc_id")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    restored = restored.agg(F.array_join(in_order, "\n").alias("_restored"))
+    whole = join_decisions(cleaned, restored, "left", F.octet_length("_restored"))
+    return whole.withColumn("text", F.coalesce("_restored", "text")).drop("_restored")
