@@ -4,19 +4,21 @@ Every stage takes (spark, docs, sf_dir) and works on all of `docs`. All but the
 `documents` and drop any others. Odd rows fare as the docstrings of `haulcast.llm` and its operators say.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import DOCUMENT_COLUMNS, WORD, one_per_id, read_documents
 from haulcast.llm.frames import join_decisions
-from haulcast.llm.line_runs import delete_repeated_runs
+from haulcast.llm.line_runs import delete_repeated_runs, restore_near_copies
 from haulcast.llm.minhash import near_duplicates
 from haulcast.llm.mixing import mix_sources
 from haulcast.llm.packing import cut_pieces, pack_pieces
-from haulcast.llm.quality import judge_quality
+from haulcast.llm.quality import MIN_WORDS, judge_quality
 from haulcast.llm.queries import PACKING_TOKENIZER
 from haulcast.llm.tokens import tokenizer_file
-from haulcast.session import materialized
+from haulcast.session import distilled, materialized
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -30,9 +32,15 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and recount `n_chars`. A document left wordless goes."""
+    """Delete later copies of repeated runs of lines, and recount `n_chars`. A document cut to under ten words goes.
+
+    Exact copies go that way. A near copy keeps the lines that it shares with its original, or the next stage could not
+    tell it from a document of its own.
+    """
     cleaned = delete_repeated_runs(docs, carry=("lang", "source"))
-    left = cleaned.where((F.size("runs") == 0) | F.col("text").rlike(WORD))
+    is_long_enough = F.col("text").rlike(rf"^\s*+(?:{WORD}+\s*+){{{MIN_WORDS}}}")
+    left = materialized(cleaned.where((F.size("runs") == 0) | is_long_enough).select(*DOCUMENT_COLUMNS[:-1]))
+    left = restore_near_copies(docs, left, near_duplicates(docs))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*DOCUMENT_COLUMNS)
 
 
@@ -66,8 +74,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each reads its predecessor's Parquet from the shared folder."""
+    """Apply the stages to the folder's `documents`. Each reads its predecessor's Parquet from the shared folder.
+
+    Once a stage's result is written, its scratch tables and its predecessor's result are removed.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+        docs = distilled(partial(stage, spark, docs, sf_dir), replacing=docs)
     return docs
