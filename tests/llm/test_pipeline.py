@@ -2,18 +2,27 @@ from collections import Counter
 
 import corpus_pipeline
 from haulcast.llm.corpus import DOCUMENT_COLUMNS
+from haulcast.session import materialized
 from tests.llm.corpora import ODD_ROWS, Doc, frame, prose, words_of
+from tests.plan_shapes import scratch_tables
 
 
 def run_watched(spark, docs: list[Doc], folder, monkeypatch) -> list[list]:
     """The rows that each stage hands on."""
-    outputs, store = [], corpus_pipeline.materialized
-    monkeypatch.setattr(corpus_pipeline, "materialized", lambda rows: outputs.append(store(rows)) or outputs[-1])
-    table = frame(spark, docs)
+    table, outputs, store = frame(spark, docs), [], corpus_pipeline.distilled
+
+    def watched(*arguments, **options):
+        rows = store(*arguments, **options)
+        outputs.append((rows, rows.collect()))
+        return rows
+
+    monkeypatch.setattr(corpus_pipeline, "distilled", watched)
     table.write.parquet(str(folder / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(folder)) is outputs[-1]
-    assert all(rows.dtypes == table.select(*DOCUMENT_COLUMNS).dtypes for rows in outputs[:-1])
-    return [rows.collect() for rows in outputs]
+    before = scratch_tables(spark)
+    assert corpus_pipeline.run(spark, str(folder)) is outputs[-1][0]
+    assert all(rows.dtypes == table.select(*DOCUMENT_COLUMNS).dtypes for rows, _ in outputs[:-1])
+    assert len(scratch_tables(spark) - before) == 1 and (folder / "documents.parquet").exists()
+    return [collected for _, collected in outputs]
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
@@ -37,15 +46,31 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
 
 def test_footers_of_one_to_four_lines_stay_only_in_their_first_document(spark):
     footers = ["\n".join(" ".join(words_of(prose(30, (size, no)))) for no in range(size)) for size in range(1, 5)]
-    docs = [Doc(no, f"body {no}\n{footers[no % 4]}") for no in range(12)]
+    bodies = [" ".join(f"w{no}.{at}" for at in range(10 if no < 12 else 9)) for no in range(13)]
+    docs = [Doc(no, f"{body}\n{footers[no % 4]}") for no, body in enumerate(bodies)]
     left = sorted(corpus_pipeline.dedup_lines(spark, frame(spark, docs), "").collect())
-    assert [row.text for row in left] == [doc.text for doc in docs[:4]] + [f"body {no}" for no in range(4, 12)]
+    assert [row.text for row in left] == [doc.text for doc in docs[:4]] + bodies[4:12]
+
+
+def test_near_copies_of_many_lines_go_whole_and_leave_no_remnant(spark):
+    def line(n_words: int, seed: object) -> str:
+        return " ".join(words_of(prose(n_words, seed)))
+
+    footer, original = line(150, "footer"), [line(20, no) for no in range(20)]
+    edited = [f"{text} edited" if no % 4 == 0 else text for no, text in enumerate(original)]
+    edited_again = [f"{text} again" if no % 4 == 2 else text for no, text in enumerate(edited)]
+    quoting = [original[0], line(300, "own")]
+    texts = [[line(50, "first")], original, edited, edited_again, original, quoting]
+    docs = frame(spark, [Doc(no, "\n".join([*lines, footer])) for no, lines in enumerate(texts)])
+    left = corpus_pipeline.dedup_near_copies(spark, materialized(corpus_pipeline.dedup_lines(spark, docs, "")), "")
+    expected = {0: [*texts[0], footer], 1: original, 5: quoting[1:]}
+    assert {row.doc_id: row.text.split("\n") for row in left.collect()} == expected
 
 
 def test_later_stages_take_odd_rows_that_the_first_would_have_rejected(spark):
-    docs = frame(spark, [doc for doc in ODD_ROWS if len(doc.text or "") < 1000])
+    docs = frame(spark, ODD_ROWS)
     unique = sorted(row.doc_id for row in corpus_pipeline.dedup_near_copies(spark, docs, "").collect())
-    assert unique == [-7, 9001, 9002, 9003, 9004, 9005, 9008, 9009, 2**62]
+    assert unique == [-7, 9001, 9002, 9003, 9004, 9005, 9008, 9009, 9010, 9011, 2**62]
     unrepeated = sorted(row.doc_id for row in corpus_pipeline.dedup_lines(spark, docs, "").collect())
     assert unrepeated == sorted([*unique, 9006])
     mixed = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
