@@ -1,13 +1,14 @@
-"""The saved states of one network's training."""
+"""The saved states of one model's training."""
 
 import logging
 import time
 
-from haulcast.models.schedule import Progress
 from haulcast.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+SAVE_EVERY_SECONDS = 30
+
 
 class Saves:
     """Numbered files in a folder with the `name` of the work, of which the highest counts.
@@ -22,20 +23,19 @@ class Saves:
         self._saved_at = time.monotonic()
 
     @property
-    def age(self) -> float:
-        """Seconds since the last save, or since the run began."""
-        return time.monotonic() - self._saved_at
+    def is_due(self) -> bool:
+        return time.monotonic() - self._saved_at >= SAVE_EVERY_SECONDS
 
-    def latest(self) -> Progress | None:
+    def latest(self) -> bytes | None:
         if not (names := self._folder.names()):
             return None
         log.info("Resuming from %s/%s", self._folder.path, names[-1])
-        return Progress.from_bytes(self._folder.read_bytes(names[-1]))
+        return self._folder.read_bytes(names[-1])
 
-    def add(self, progress: Progress) -> None:
+    def add(self, state: bytes) -> None:
         number = max((int(name.removesuffix(".npz")) for name in self._folder.names()), default=0) + 1
         superseded, name = self._own, f"{number:09d}.npz"
-        self._folder.publish(name, progress.to_bytes())
+        self._folder.publish(name, state)
         self._own, self._saved_at = name, time.monotonic()
         if superseded:
             (self._folder / superseded).remove()

@@ -51,7 +51,7 @@ def _choose_features(workspace: Workspace, cycles: DataFrame, settings: Developm
     def rank() -> DataFrame:
         trees, lookup = concurrently(
             workspace.spark,
-            lambda: fit_boosted(cycles, CANDIDATES, settings.boosting).best(),
+            lambda: fit_boosted(cycles, CANDIDATES, settings.boosting, workspace.training_state).best(),
             lambda: as_lookup(correlations(side(cycles, "train"), CANDIDATES)),
         )
         ranking = pruned_ranking(trees, lookup, settings.threshold)
@@ -80,7 +80,7 @@ def _train(
     def train() -> DataFrame:
         spreads = statistics(side(rows, "train"), (TARGET, *features))
         objective = Regression(winner.network(len(features)), spreads[TARGET], FuelRecipe.penalised)
-        trainer = Trainer(rows, TRAINING_SET.key, schedule, workspace.store / "training_state")
+        trainer = Trainer(rows, TRAINING_SET.key, schedule, workspace.training_state)
         trained = trainer.train([Fit(DEVELOPED_MODEL, objective, spreads.minmax_scaler(features))])
         workspace.report_values("development_history", history_rows(trained), HISTORY_SCHEMA)
         versions = registry.add({DEVELOPED_MODEL: trained[0].model()}, run)

@@ -71,7 +71,7 @@ def select_features(
         ranges = statistics(side(rows, "train"), CANDIDATES)
         workspace.table("selection_scaler").replace(ranges.to_table(spark))
         scaled = ranges.minmax_scaler(CANDIDATES).transform(rows)
-        trees = fit_boosted(scaled, CANDIDATES, boosting).best()
+        trees = fit_boosted(scaled, CANDIDATES, boosting, workspace.training_state).best()
         workspace.table("selection_model").replace(trees.to_table(spark))
         errors = side(scaled, "test").select(F.abs(trees.prediction() - F.col(TARGET)).alias("error"))
         return trees, errors.agg(F.avg("error")).first()[0]

@@ -67,7 +67,7 @@ def ranked_trials(
     `store_leader` is given the model of each trial that takes the lead, and returns its test error and version.
     """
     spark, spreads = workspace.spark, statistics(side(rows, "train"), (TARGET, *features))
-    trainer = Trainer(rows, key, search.schedule, workspace.store / "training_state")
+    trainer = Trainer(rows, key, search.schedule, workspace.training_state)
     work = fingerprint(replace(search, trials=0), content_digest(rows))
     record = workspace.table(f"search_trials/{work}")
     finished = [_Finished(Trial(*row[:-3]), *row[-3:]) for row in record.read().collect()] if record.exists() else []

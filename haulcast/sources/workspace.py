@@ -31,6 +31,7 @@ class Workspace:
         self.spark = spark
         self._source = Folder(spark, source_dir)
         self.store = Folder(spark, store_dir or scratch_folder(spark))
+        self.training_state = self.store / "training_state"
 
     def has_source(self, name: str) -> bool:
         return (self._source / f"{name}.parquet").exists()

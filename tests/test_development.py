@@ -10,7 +10,7 @@ from haulcast.models.boosting import Boosting
 from haulcast.models.registry import ModelRegistry
 from haulcast.operators.splits import NETWORK_SHARES, with_split
 from haulcast.plans import development
-from haulcast.plans.cleaning_sql import TRAINING_SET
+from haulcast.plans.cleaning_sql import CLEAN_CYCLES, CLEAN_SNAPSHOTS
 from haulcast.plans.development import DEVELOPED_MODEL, QUICK_DEVELOPMENT, develop_fuel_model
 from haulcast.schema import CYCLE_KEY, TARGET
 from haulcast.sources.workspace import Workspace
@@ -44,7 +44,9 @@ def report(workspace: Workspace, name: str) -> pd.DataFrame:
 
 def test_every_clean_row_is_scored_and_real_test_cycles_beat_the_baseline(workspace, small):
     result = workspace.table("development_predictions").read()
-    expected = f"SELECT origin, entity, row_ts, end_ts, {TARGET} AS actual FROM ({TRAINING_SET})"
+    expected = f"""
+        SELECT 'cycle' AS origin, entity, end_ts AS row_ts, end_ts, {TARGET} AS actual FROM ({CLEAN_CYCLES})
+        UNION ALL SELECT 'snapshot', entity, snap_ts, end_ts, {TARGET} FROM ({CLEAN_SNAPSHOTS})"""
     assert_matches_sql(result.select("origin", "entity", "row_ts", "end_ts", "actual"), expected, small)
     scored = result.toArrow().to_pandas()
     assert scored.groupby(list(CYCLE_KEY), dropna=False).split.nunique().max() == 1

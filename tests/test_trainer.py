@@ -189,7 +189,7 @@ def test_tasks_that_fail_and_run_again_change_nothing(train, in_one_task, monkey
     assert train(1) == in_one_task[:1]
 
 
-def test_a_run_stopped_inside_an_epoch_resumes_exactly_from_its_one_save(spark, train, in_one_task, store, monkeypatch):
+def test_a_run_stopped_inside_an_epoch_resumes_from_its_one_save(spark, train, in_one_task, store, monkeypatch):
     run_passes, add, jobs, n_files = Trainer._run_passes, Saves.add, [], []
 
     def stop_at_the_fifth(self, deal, runs):
@@ -198,12 +198,13 @@ def test_a_run_stopped_inside_an_epoch_resumes_exactly_from_its_one_save(spark,
             raise InterruptedError
         run_passes(self, deal, runs)
 
-    def add_and_count(self, progress):
-        add(self, progress)
+    def add_and_count(self, state):
+        add(self, state)
         n_files.append(len(list(Path(store).glob("*/*.npz"))))
 
-    for setting, value in dict(SAVE_EVERY_SECONDS=0, PASSES_PER_JOB=1, GROUPS_AT_ONCE=1).items():
-        monkeypatch.setattr(training, setting, value)
+    monkeypatch.setattr(Saves, "is_due", True)
+    monkeypatch.setattr(training, "PASSES_PER_JOB", 1)
+    monkeypatch.setattr(training, "GROUPS_AT_ONCE", 1)
     monkeypatch.setattr(Trainer, "_run_passes", stop_at_the_fifth)
     monkeypatch.setattr(Saves, "add", add_and_count)
     with pytest.raises(InterruptedError):
