@@ -38,6 +38,11 @@ _LAYOUT = {"partitionBy": "volume", "compression": "none", "parquet.block.row.co
 _READING = {
     # Replanning would turn every stage into a job of its own, and has nothing to improve here.
     "spark.sql.adaptive.enabled": "false",
+    # Rows are few and large, so they go one at a time, and code generated for each new plan would not pay.
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1",
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
     # Every file is one hand's work per pass, so tasks get equal numbers of whole files.
     "spark.sql.files.openCostInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "4g",
@@ -133,13 +138,16 @@ class Deal:
 
         self.decks = {deck.scaler: deck for deck in decks}
         self._folder = write_scratch(hands, **_LAYOUT)
-        self._spark = twin_session(spark, _READING)
-        self._open = lru_cache(lambda *paths: self._spark.read.schema(_HANDS).parquet(*paths))
+        self.spark = twin_session(spark, _READING)
+        self._open = lru_cache(lambda *paths: self.spark.read.schema(_HANDS).parquet(*paths))
+        self._cached: set[DataFrame] = set()
 
     def __enter__(self) -> "Deal":
         return self
 
     def __exit__(self, *_) -> None:
+        for hands in self._cached:
+            hands.unpersist()
         self._folder.remove()
 
     def hands(self, decks: Iterable[Deck], pass_no: int | None = None) -> DataFrame:
@@ -147,6 +155,9 @@ class Deal:
         passes = {deck: range(deck.passes) if pass_no is None else range(pass_no, pass_no + 1) for deck in decks}
         names = (name for deck, own in passes.items() for name in deck.volumes(own))
         hands = self._open(*((self._folder / f"volume={name}").path for name in names))
+        if pass_no == 0 and all(deck.passes == 1 for deck in passes) and hands not in self._cached:
+            # Every job reads these same few hands, and opening their files would take as long as playing them.
+            self._cached.add(hands.persist())
         return (hands if pass_no is None else hands.where(f"pass = {pass_no}")).drop("pass")
 
 

@@ -13,6 +13,7 @@ from pyspark import SparkContext, TaskContext
 from haulcast.models import averaging, dealing, training
 from haulcast.models.architectures import plain
 from haulcast.models.autoencoder import autoencoder_fit
+from haulcast.models.averaging import Passes
 from haulcast.models.dealing import Deal
 from haulcast.models.objectives import Regression
 from haulcast.models.recipes import QUICK_FUEL_NETWORK, ConvolutionalRecipe
@@ -124,13 +125,13 @@ def test_a_pass_reads_only_its_own_hands_and_an_epoch_each_row_once(spark, prepa
 
 
 def test_the_error_bound_holds_when_all_256_shards_have_rows(spark, tmp_path, monkeypatch):
-    run_passes, shards = training.run_passes, set()
+    run_passes, shards = Passes.run, set()
 
-    def watched(deal, *arguments):
-        shards.update(deck.shards for deck in deal.decks.values())
-        return run_passes(deal, *arguments)
+    def watched(self, *arguments):
+        shards.update(deck.shards for deck in self.deal.decks.values())
+        return run_passes(self, *arguments)
 
-    monkeypatch.setattr(training, "run_passes", watched)
+    monkeypatch.setattr(Passes, "run", watched)
     planted_rows(70_000).to_parquet(tmp_path / "feature_rows.parquet")
     rows, spreads = split_rows(spark, str(tmp_path))
     fit = QUICK_FUEL_NETWORK.fit("network", spreads.minmax_scaler(FEATURES), spreads[TARGET])
@@ -161,13 +162,13 @@ def test_many_passes_share_a_job_and_give_the_same_weights(prepared, monkeypatch
 
 
 def test_groups_run_side_by_side_on_one_deal(train, in_one_task, monkeypatch):
-    run_passes, both_groups, deals = training.run_passes, threading.Barrier(2, timeout=120), []
+    run_passes, both_groups, deals = Passes.run, threading.Barrier(2, timeout=120), []
 
     def in_step(*arguments):
         both_groups.wait()
         return run_passes(*arguments)
 
-    monkeypatch.setattr(training, "run_passes", in_step)
+    monkeypatch.setattr(Passes, "run", in_step)
     monkeypatch.setattr(training, "Deal", lambda *arguments: deals.append(Deal(*arguments)) or deals[-1])
     monkeypatch.setattr(training, "MAX_JOINT_WEIGHTS", 10_000)
     assert train(1, 2) == in_one_task[:2] and len(deals) == 1
