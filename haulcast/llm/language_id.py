@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from haulcast.llm.corpus import distinct_documents, for_python
 from haulcast.llm.frames import map_batches
 from haulcast.llm.scripts import N_SCRIPTS, ScriptWords, character_table
-from haulcast.llm.words import chunks, offsets, pair_hashes, run_starts
+from haulcast.llm.words import chunks, offsets, pair_hashes
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -90,7 +90,7 @@ def _counts(texts: list[bytes], table: np.ndarray, n_buckets: int) -> np.ndarray
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Learn from the whole `text` of every document whose `lang` is not null. A language without letters is left out."""
+    """Learn from the whole `text` of every document that has a `lang`. A language without letters is left out."""
     labelled = distinct_documents(docs, "lang").withColumn("lang", F.col("lang").cast("string")).dropna(subset="lang")
     names = sorted(name for (name,) in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(names) > MAX_LANGUAGES:

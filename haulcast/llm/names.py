@@ -17,7 +17,7 @@ GIVEN_NAMES = {
 # `ENDINGS`, and otherwise family names without such an ending.
 STAND_INS = {
     "Latin female": "agnes beatrice celia doris edith frances greta helen irene judith lois mabel nora rosa tessa vera",
-    "Latin male": "arthur bernard colin dennis edgar felix gordon harold ian jasper lionel neil oscar ralph simon walter",
+    "Latin male": "arthur bernard colin dennis edgar felix gordon harold jasper lionel neil oscar ralph simon walter",
     "Latin stem": "adrian albert alessandr august emili fabi fernand flavi lucian marcell octavi renat silvi valentin",
     "Latin family": "abbott barker conway dalton ellis foster gibson hayes ingram keller lambert mercer nolan osborne",
     "Cyrillic female": "алла варвара вера галина дарья зоя ксения лариса нина полина",

@@ -107,10 +107,15 @@ def test_each_language_has_its_own_band_with_two_sides(spark):
     common = ["ka", "to", "mi", "ra", "lu", "do", "pe", "ni"]
     clean = [Doc(no, prose(200, no)) for no in range(60)] + [Doc(100 + no, noise(), "xx") for no in range(20)]
     copies = [Doc(200 + no, prose(200, 0)) for no in range(3)]
-    odd = [Doc(300, noise()), Doc(301, " ".join(rng.choices(common, k=600)))]
+    odd = [Doc(300, noise()), Doc(301, " ".join(rng.choices(common, k=600))), Doc(302, prose(50, "short"))]
     verdicts = judge_quality(frame(spark, clean + copies + odd)).toPandas().set_index("doc_id")
     assert not verdicts.base_failed.any() and sorted(verdicts.index[~verdicts.kept]) == [300, 301]
     assert verdicts.log_perplexity[300] > verdicts.upper[300] and verdicts.log_perplexity[301] < verdicts.lower[301]
+    for _, own in verdicts.groupby("lang"):
+        first, median, third = own.log_perplexity.quantile([0.25, 0.5, 0.75])
+        widening = np.sqrt((own.word_chars.median() + 1) / (own.word_chars + 1)).clip(lower=1)
+        reach = 3.5 * max(third - first, 0.05 * median) * widening
+        np.testing.assert_allclose([own.lower, own.upper], [median - reach, median + reach], rtol=0.01)
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_sees(spark, small):
