@@ -83,7 +83,7 @@ def current_training_set(workspace: Workspace, clock: RunClock, collect: bool =
 
 
 def current_clean_rows(workspace: Workspace, clock: RunClock, features: Sequence[str]) -> DataFrame:
-    """The rows of the training set with any `features` of the clean tables, which are redone first if they are stale."""
+    """The rows of the training set with any `features` of the clean tables, which are redone first if stale."""
     _ensure_all(workspace, clock, _STAGES[1:-1])
     return _clean_rows(workspace, features)
 

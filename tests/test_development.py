@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulcast.models import training
 from haulcast.models.boosting import Boosting
 from haulcast.models.registry import ModelRegistry
+from haulcast.models.search import QUICK_SEARCH
 from haulcast.operators.splits import NETWORK_SHARES, with_split
 from haulcast.plans import development
 from haulcast.plans.cleaning_sql import CLEAN_CYCLES, CLEAN_SNAPSHOTS
@@ -17,7 +18,7 @@ from haulcast.sources.workspace import Workspace
 from tests.comparison import assert_matches_sql, error_ratio, rows_of
 from tests.sample_data import cycle, snapshot, write_source
 
-SETTINGS = replace(QUICK_DEVELOPMENT, boosting=Boosting(patience=20), search=replace(QUICK_DEVELOPMENT.search, trials=3))
+SETTINGS = replace(QUICK_DEVELOPMENT, boosting=Boosting(patience=20), search=replace(QUICK_SEARCH, trials=3))
 
 
 def stop(*_, **__):

@@ -1,4 +1,6 @@
+import threading
 from dataclasses import replace
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -176,6 +178,20 @@ def test_a_search_stopped_midway_repeats_no_finished_trial(spark, planted, store
     assert set().union(*passes[stopped_at:]) == unfinished
 
 
+def test_groups_of_trials_overlap_and_leave_the_ranking_unchanged(spark, planted, monkeypatch):
+    search = replace(QUICK_SEARCH, trials=4, schedule=replace(QUICK_SEARCH.schedule, epochs=3))
+    in_one_group = rows_of(tuning.search_architectures(spark, planted, None, search))
+    run_epochs, both_groups = Trainer._run_epochs, threading.Barrier(2, timeout=120)
+
+    def once_the_other_group_has_begun(*arguments):
+        both_groups.wait()
+        run_epochs(*arguments)
+
+    monkeypatch.setattr(Trainer, "_run_epochs", once_the_other_group_has_begun)
+    monkeypatch.setattr(training, "within_budget", lambda sized, _: batched((fit for fit, _ in sized), 2))
+    assert rows_of(tuning.search_architectures(spark, planted, None, search)) == in_one_group
+
+
 def test_a_search_notices_changes_that_keep_counts_and_ranges(spark, tmp_path, store):
     search = replace(QUICK_SEARCH, trials=1, schedule=replace(QUICK_SEARCH.schedule, epochs=4))
     rows = planted_rows(1500)
