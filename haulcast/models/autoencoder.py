@@ -62,11 +62,13 @@ class Autoencoder:
 
     def with_losses(self, rows: DataFrame) -> DataFrame:
         """Add `mu`, the divergence `kl`, and the cross-entropy `nll` of decoding `mu` without noise."""
-        size, width = len(self.latent_names), len(self.encoder.features)
+        # Tasks get the two models alone. This class would bring the registry and the whole store along.
+        encoder, decoder = self.encoder, self.decoder
+        size, width = len(self.latent_names), len(encoder.features)
 
         def there_and_back(matrix: np.ndarray) -> np.ndarray:
-            encoded = self.encoder.run(matrix)
-            return np.hstack([encoded, self.decoder.run_unscaled(encoded[:, :size]), self.encoder.scaler.scale(matrix)])
+            encoded = encoder.run(matrix)
+            return np.hstack([encoded, decoder.run_unscaled(encoded[:, :size]), encoder.scaler.scale(matrix)])
 
         mu, log_var = F.slice("_values", 1, size), F.slice("_values", size + 1, size)
         decoded, scaled = F.slice("_values", 2 * size + 1, width), F.slice("_values", -width, width)
