@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from haulcast.llm import queries
 from haulcast.session import build_session
 
-JOBS = {name: job for name, job in inspect.getmembers(queries, inspect.isfunction) if inspect.getmodule(job) is queries}
+JOBS = {
+    name: job
+    for name, job in inspect.getmembers(queries, inspect.isfunction)
+    if inspect.getmodule(job) is queries and not name.startswith("_")
+}
 _FOLDERS = {"store_dir": "folder that keeps the totals between runs", "copy": "folder of the copy to check"}
 
 
