@@ -98,6 +98,11 @@ def materialized(rows: DataFrame, replacing: DataFrame | None = None) -> DataFra
     return stored
 
 
+def is_stored(table: DataFrame) -> bool:
+    """Whether a table that `materialized` returned is still there."""
+    return table in _FOLDERS and _FOLDERS[table].exists()
+
+
 def release(table: DataFrame) -> None:
     """Remove a table that `materialized` returned and that nothing will read again. Other frames are left alone."""
     if table in _FOLDERS:
