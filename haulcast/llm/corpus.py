@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.llm.frames import join_decisions
-from haulcast.session import materialized
+from haulcast.session import is_stored, materialized
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,7 +28,7 @@ def read_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _repeated_ids(rows: DataFrame, key: str) -> DataFrame | None:
     known = _REPEATED.setdefault(rows, {})
-    if key not in known:
+    if key not in known or not (known[key] is None or is_stored(known[key])):
         repeated = rows.select(F.col(key).cast("long")).dropna().groupBy(key).count().where(F.col("count") > 1)
         known[key] = materialized(repeated.select(key)) if repeated.count() else None
     return known[key]

@@ -1,4 +1,5 @@
 from haulcast.llm.corpus import distinct_documents
+from haulcast.session import scratch_scope
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, Doc, distinct, frame, numbered, prose, text_shuffles
 
@@ -12,3 +13,10 @@ def test_repeated_ids_are_settled_once_and_move_no_other_text(spark):
 
 def test_more_repeated_ids_than_can_be_broadcast(spark, nothing_broadcast):
     assert rows_of(distinct_documents(frame(spark, DOCS), "lang", "source")) == distinct(DOCS)
+
+
+def test_repeated_ids_are_counted_again_once_their_scratch_scope_has_ended(spark):
+    docs = frame(spark, [Doc(1, "a"), Doc(1, "b")])
+    for _ in range(2):
+        with scratch_scope():
+            assert distinct_documents(docs).collect() == [(1, "b")]
