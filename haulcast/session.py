@@ -4,12 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,7 +44,9 @@ def twin_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A session like the given one but for some settings, which thus reach no other work."""
     twin = spark.newSession()
     for key, value in (spark.conf.getAll | settings).items() - twin.conf.getAll.items():
-        twin.conf.set(key, value)
+        # A builder can leave settings of the whole application in a running session. They have no effect there.
+        with suppress(AnalysisException):
+            twin.conf.set(key, value)
     return twin
 
 

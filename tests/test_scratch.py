@@ -37,6 +37,7 @@ def test_a_state_table_removes_only_what_it_wrote_itself(spark, store):
 
 
 def test_a_twin_session_inherits_settings_and_keeps_its_own(spark):
+    assert spark.builder.config("spark.eventLog.compress", "true").getOrCreate() is spark
     twin = twin_session(spark, {"spark.sql.adaptive.enabled": "false"})
     assert twin.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
     assert [each.conf.get("spark.sql.adaptive.enabled") for each in (spark, twin)] == ["true", "false"]
