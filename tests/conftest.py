@@ -67,8 +67,13 @@ def written(spark, monkeypatch) -> list:
 def jobs_run(spark, request):
     """A function that tells how many Spark jobs the test has started so far."""
     context = spark.sparkContext
+
+    def count() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+        return len(context.statusTracker().getJobIdsForGroup(request.node.nodeid))
+
     context.setJobGroup(request.node.nodeid, "")
-    yield lambda: len(context.statusTracker().getJobIdsForGroup(request.node.nodeid))
+    yield count
     context.setLocalProperty("spark.jobGroup.id", None)
 
 
