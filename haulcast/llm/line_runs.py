@@ -130,16 +130,16 @@ def restore_near_copies(docs: DataFrame, cleaned: DataFrame, classes: DataFrame)
     `classes` is what `near_duplicates` says of `docs`. Documents that it keeps are not changed.
     """
 
-    def lines_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    def lines_of(texts: DataFrame) -> DataFrame:
         lines = F.posexplode(F.array_distinct(F.split("text", "\n"))).alias("line_no", "line")
-        listed = join_decisions(texts, members).select("doc_id", "component_id", lines)
-        return listed.withColumn("key", F.xxhash64("component_id", "line"))
+        return texts.select("doc_id", "component_id", lines).withColumn("key", F.xxhash64("component_id", "line"))
 
-    copies = materialized(classes.where(~F.col("kept")).select("doc_id", "component_id"))
+    copies = classes.where(~F.col("kept")).select("doc_id", "component_id")
     members = copies.union(copies.select("component_id", "component_id").distinct())
-    held = lines_of(cleaned, members).select("key").distinct()
-    surviving = copies.join(cleaned.select("doc_id"), "doc_id", "left_semi")
-    restored = lines_of(distinct_documents(docs), surviving).join(sized(held), "key").groupBy("doc_id")
+    survivors = materialized(join_decisions(cleaned.select("doc_id", "text"), members))
+    held = sized(lines_of(survivors).select("key").distinct())
+    wanted = survivors.where(F.col("doc_id") != F.col("component_id")).drop("text")
+    restored = lines_of(join_decisions(distinct_documents(docs), wanted)).join(held, "key").groupBy("doc_id")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     restored = restored.agg(F.array_join(in_order, "\n").alias("_restored"))
     whole = join_decisions(cleaned, restored, "left", F.octet_length("_restored"))

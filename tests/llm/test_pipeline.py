@@ -11,9 +11,10 @@ def run_watched(spark, docs: list[Doc], folder, monkeypatch) -> list[list]:
     """The rows that each stage hands on."""
     table, outputs, store = frame(spark, docs), [], corpus_pipeline.distilled
 
-    def watched(*arguments, **options):
-        rows = store(*arguments, **options)
-        outputs.append((rows, rows.collect()))
+    def watched(build, replacing=None):
+        rows = store(build, replacing)
+        if replacing is not None:
+            outputs.append((rows, rows.collect()))
         return rows
 
     monkeypatch.setattr(corpus_pipeline, "distilled", watched)
@@ -46,7 +47,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypat
 
 def test_footers_of_one_to_four_lines_stay_only_in_their_first_document(spark):
     footers = ["\n".join(" ".join(words_of(prose(30, (size, no)))) for no in range(size)) for size in range(1, 5)]
-    bodies = [" ".join(f"w{no}.{at}" for at in range(10 if no < 12 else 9)) for no in range(13)]
+    bodies = [" ".join(f"w{no}.{at}" for at in range({8: 10, 12: 9}.get(no, 40))) for no in range(13)]
     docs = [Doc(no, f"{body}\n{footers[no % 4]}") for no, body in enumerate(bodies)]
     left = sorted(corpus_pipeline.dedup_lines(spark, frame(spark, docs), "").collect())
     assert [row.text for row in left] == [doc.text for doc in docs[:4]] + bodies[4:12]
