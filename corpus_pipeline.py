@@ -4,6 +4,7 @@ Every stage takes (spark, docs, sf_dir) and works on all of `docs`. All but the
 `documents` and drop any others. Odd rows fare as the docstrings of `haulcast.llm` and its operators say.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,19 @@ from haulcast.llm.packing import cut_pieces, pack_pieces
 from haulcast.llm.quality import MIN_WORDS, judge_quality
 from haulcast.llm.queries import PACKING_TOKENIZER
 from haulcast.llm.tokens import tokenizer_file
-from haulcast.session import distilled, materialized
+from haulcast.session import distilled
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rejected = verdicts.where(~F.col("kept")).select("doc_id")
-    return join_decisions(one_per_id(docs, *DOCUMENT_COLUMNS), rejected, "left_anti")
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that a judge marks `kept`. Of all its scratch tables, only the rejected ids stay."""
+    docs = one_per_id(docs, *DOCUMENT_COLUMNS)
+    rejected = distilled(lambda: judge(docs).where(~F.col("kept")).select("doc_id"))
+    return join_decisions(docs, rejected, "left_anti")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and their language's perplexity band. Null and empty texts go."""
-    return _kept(docs, judge_quality(docs))
+    return _kept(docs, judge_quality)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +42,14 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     cleaned = delete_repeated_runs(docs, carry=("lang", "source"))
     is_long_enough = F.col("text").rlike(rf"^\s*+(?:{WORD}+\s*+){{{MIN_WORDS}}}")
-    left = materialized(cleaned.where((F.size("runs") == 0) | is_long_enough).select(*DOCUMENT_COLUMNS[:-1]))
-    left = restore_near_copies(docs, left, near_duplicates(docs))
+    left = cleaned.where((F.size("runs") == 0) | is_long_enough)
+    left = restore_near_copies(docs, left, distilled(partial(near_duplicates, docs)))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*DOCUMENT_COLUMNS)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles. Wordless texts all stay."""
-    return _kept(docs, near_duplicates(docs))
+    return _kept(docs, near_duplicates)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
