@@ -1,6 +1,6 @@
 """Using and auditing exported boosted trees in DuckDB SQL. The statements expect their table as `nodes`."""
 
-from haulcast.plans.common_sql import by_name, finite
+from haulcast.plans.common_sql import by_name, finite, long_form, present
 from haulcast.schema import FEATURES
 
 _COLUMNS = ("quantity", *FEATURES)
@@ -37,3 +37,49 @@ SELECT tree_no, node_no, feature, threshold, reduction AS gain,
        n AS n_rows, step_size, mse AS val_mse
 FROM nodes JOIN reached USING (tree_no, node_no) LEFT JOIN splits USING (tree_no, node_no) JOIN errors USING (tree_no)
 """
+
+# Each feature's Shapley value for each complete row, by going through every set of known features on every path.
+_CONTRIBUTIONS = f"""
+complete AS (SELECT * FROM {finite("feature_rows")} WHERE {present(_COLUMNS)}),
+cells AS (SELECT * RENAME (name AS feature) FROM {long_form("complete", FEATURES, "row_id, quantity")}),
+leaves AS (SELECT tree_no, node_no AS leaf_no, leaf_value, n_rows FROM nodes WHERE feature IS NULL),
+paths AS (SELECT * EXCLUDE (n_rows), leaf_no >> unnest(range(length(bin(leaf_no)))) AS node_no FROM leaves),
+steps AS (
+    SELECT paths.*, parent.feature, parent.threshold, child.n_rows / parent.n_rows AS share
+    FROM paths JOIN nodes AS child USING (tree_no, node_no)
+    JOIN nodes AS parent ON parent.tree_no = child.tree_no AND parent.node_no = child.node_no // 2),
+conditions AS (
+    SELECT row_id, tree_no, leaf_no, leaf_value, feature, product(share) AS share,
+           bool_and((value > threshold) = (node_no % 2 = 1))::INT AS holds
+    FROM steps JOIN cells USING (feature) GROUP BY ALL),
+numbered AS (
+    SELECT *, row_number() OVER leaf - 1 AS bit_no, count(*) OVER leaf AS n
+    FROM conditions WINDOW leaf AS (PARTITION BY row_id, tree_no, leaf_no)),
+subsets AS (
+    SELECT *, bit_count(known) AS k, ((known >> bit_no) & 1) = 1 AS is_known
+    FROM (SELECT *, unnest(range(1 << n)) AS known FROM numbered)),
+terms AS (
+    SELECT row_id, feature,
+           leaf_value * product(if(is_known, holds, share)) OVER (PARTITION BY row_id, tree_no, leaf_no, known)
+           * if(is_known, 1 / k, -1 / (n - k)) * gamma(k + 1) * gamma(n - k + 1) / gamma(n + 1) AS term
+    FROM subsets),
+parts AS (
+    SELECT row_id, quantity, feature, place, value, coalesce(sum(term), 0) AS part
+    FROM cells LEFT JOIN terms USING (row_id, feature) GROUP BY ALL),
+explained AS (
+    SELECT row_id, (SELECT sum(leaf_value * n_rows) / max(n_rows) FROM leaves) + sum(part) AS predicted,
+           list(part ORDER BY place) AS contributions, first(feature ORDER BY abs(part) DESC, place) AS main_feature
+    FROM parts GROUP BY row_id)"""
+
+EXPLAINED_PREDICTIONS = f"WITH {_CONTRIBUTIONS} SELECT * FROM explained"
+
+# This one also expects the `split` of each `row_id`, as `sides`.
+HELD_OUT_IMPORTANCE = f"""
+WITH {_CONTRIBUTIONS},
+gains AS (SELECT feature, 100 * sum(gain) / (SELECT sum(gain) FROM nodes) AS gain_share FROM nodes GROUP BY feature)
+SELECT feature, split, avg(abs(part)) AS mean_effect, nullif(corr(part, value), 'NaN'::DOUBLE) AS direction,
+       avg((quantity - predicted + part) ** 2 - (quantity - predicted) ** 2) AS error_rise,
+       coalesce(any_value(gain_share), 0) AS gain_pct
+FROM parts JOIN explained USING (row_id) JOIN sides USING (row_id) LEFT JOIN gains USING (feature)
+GROUP BY feature, split
+"""
