@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from haulcast.clock import SEASON_END
 from haulcast.operators.labelling import eligible_cycles
 from haulcast.plans.scoring_sql import snapshot_estimates
-from haulcast.schema import TABLES
 from haulcast.sources.histories import CYCLE_HISTORY
 from haulcast.sources.store import StoredTable
 from haulcast.sources.workspace import Workspace
@@ -110,15 +109,19 @@ def test_late_and_overlong_cycles_find_their_old_snapshots(spark, tmp_path, stor
 
 def test_live_labels_stay_in_few_folders_and_leave_nothing_behind(spark, tmp_path, store, monkeypatch):
     monkeypatch.setattr(labelling, "MAX_FOLDERS_PER_MONTH", 2)
-    source = write_source(tmp_path, snapshot_history=[snapshot(entity, 5, 4.0) for entity in range(5)])
+    # Each of 50 batches brings one cycle, and ten of them settle together in every tenth batch.
+    cycles = [cycle(entity, entity // 10, entity // 10 + 10) for entity in range(50)]
+    snapshots = [snapshot(entity, 5, 4.0) for entity in range(50)]
+    source = write_source(tmp_path, cycle_history=cycles, snapshot_history=snapshots)
     workspace, period = Workspace(spark, source, store), SEASON_END.label_period
-    live = labelling.LiveLabels(workspace, period, lambda: hour(100))
-    before = scratch_tables(spark)
-    for entity in range(5):
-        live.advance(eligible_cycles(spark.createDataFrame([cycle(entity, 0, 10)], TABLES["cycle_history"]), period))
+    run_times = (hour(81 + number // 10) for number in range(1, 51))
+    live = labelling.LiveLabels(workspace, period, lambda: next(run_times))
+    eligible, before = eligible_cycles(workspace.read("cycle_history"), period), scratch_tables(spark)
+    for entity in range(50):
+        live.advance(eligible.where(f"entity = {entity}"))
         assert len(workspace.table("live_labels").data_folders()) <= 2
         assert scratch_tables(spark) == before and len(list(Path(store, "waiting_cycles", "data").iterdir())) == 1
-    assert rows_of(live.read(), "entity", "quantity") == [(entity, 500) for entity in range(5)]
+    assert rows_of(live.read(), "entity", "quantity") == [(entity, 500) for entity in range(50)]
 
 
 def test_every_arriving_snapshot_is_scored_once_across_restarts(spark, tiny, store, landing):
