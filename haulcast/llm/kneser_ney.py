@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from haulcast.llm.corpus import distinct_documents, for_python
 from haulcast.llm.frames import map_batches, sized
+from haulcast.llm.key_filter import build_filter, may_hold
 from haulcast.llm.words import MIN_ROW_BYTES, chunks, mix, octets, offsets, ranges, run_starts
 from haulcast.session import materialized
 
@@ -40,8 +41,10 @@ ALPHABET = 256
 
 # An n-gram and the number of its text within a chunk share one 64-bit integer.
 _ROW_BITS = 64 - 8 * MAX_ORDER
+_ROW_MASK = (1 << _ROW_BITS) - 1
 _CHUNK_BYTES = MIN_ROW_BYTES << (_ROW_BITS - 1)
 _PENDING_COUNTS = 2_000_000
+_PARTIAL_SCORES = "doc_id long, known double, rest array<struct<keys: long, uses: long>>"
 
 
 @dataclass(frozen=True)
@@ -196,15 +199,15 @@ def _frequent_entries(model: NGramModel) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _score_chunk(
-    chunk: pa.RecordBatch, language: int, order: int, keys: np.ndarray, weights: np.ndarray
+    chunk: pa.RecordBatch, language: int, order: int, keys: np.ndarray, weights: np.ndarray, rare: np.ndarray
 ) -> pa.RecordBatch:
-    """Add up each text's entries among the given ones, and list the keys of the rest, once per use."""
+    """Add up each text's entries among the given ones, and count its uses of each other key that may be `rare`."""
     grams, sizes = _ngrams(chunk["text"].to_pylist(), order)
     uses = np.sort((grams << _ROW_BITS) | np.repeat(np.arange(len(chunk), dtype=np.uint64), sizes))
-    rows, starts = (uses & ((1 << _ROW_BITS) - 1)).view(np.int64), run_starts(uses >> _ROW_BITS)
+    rows, starts = (uses & _ROW_MASK).view(np.int64), run_starts(uses >> _ROW_BITS)
     distinct, n_uses = uses[starts] >> _ROW_BITS, np.diff(starts, append=len(uses))
 
-    sums, absent_rows, absent_keys = np.full(len(distinct), -math.log(ALPHABET)), [], []
+    sums, requests = np.full(len(distinct), -math.log(ALPHABET)), []
     for n in range(1, order + 1):
         suffixes, which = np.unique(distinct & ((1 << 8 * n) - 1), return_inverse=True)
         for is_backoff, parts in ((True, suffixes >> 8), (False, suffixes)):
@@ -212,13 +215,19 @@ def _score_chunk(
             places = np.searchsorted(keys, wanted)
             found = keys[places] == wanted
             sums += (weights[places] * found)[which]
-            absent = np.flatnonzero(~found[which])
-            absent_rows.append(rows[ranges(starts[absent], n_uses[absent])])
-            absent_keys.append(np.repeat(wanted[which[absent]], n_uses[absent]))
-
-    absent_rows, absent_keys = np.concatenate(absent_rows), np.concatenate(absent_keys)
-    bounds = offsets(np.bincount(absent_rows, minlength=len(chunk))).astype(np.int32)
-    rest = pa.ListArray.from_arrays(bounds, absent_keys[np.argsort(absent_rows, kind="stable")])
+            is_sought = ~found
+            is_sought[is_sought] = may_hold(rare, wanted[is_sought])
+            sought = np.flatnonzero(is_sought[which])
+            # N-grams with one context share its key, for which the first of them stands.
+            key_no = np.repeat(np.searchsorted(parts, parts[which[sought]]), n_uses[sought])
+            users = rows[ranges(starts[sought], n_uses[sought])]
+            pairs, times = np.unique((key_no << _ROW_BITS) | users, return_counts=True)
+            requests.append((pairs & _ROW_MASK, wanted[pairs >> _ROW_BITS], times))
+
+    users, *columns = map(np.concatenate, zip(*requests, strict=True))
+    by_user, bounds = np.argsort(users, kind="stable"), offsets(np.bincount(users, minlength=len(chunk)))
+    counted = pa.StructArray.from_arrays([column[by_user] for column in columns], ["keys", "uses"])
+    rest = pa.ListArray.from_arrays(bounds.astype(np.int32), counted)
     known = np.bincount(rows, np.repeat(sums, n_uses), len(chunk))
     return pa.record_batch([chunk["doc_id"], known, rest], ["doc_id", "known", "rest"])
 
@@ -226,17 +235,21 @@ def _score_chunk(
 def log_probabilities(docs: DataFrame, model: NGramModel) -> DataFrame:
     """`doc_id` and the natural `log_probability` of each text, its end included. A null text counts as empty.
 
-    Frequent entries are found by binary search where the text lies. Only the keys of rare ones are sent on to meet
-    the other shards. In a language that the model has never seen, all bytes are equally likely.
+    Frequent entries are found by binary search where the text lies. The keys of rare ones are sent on to meet the
+    other shards, once per text with a count, and a filter keeps back nearly all keys that the model lacks. In a
+    language that the model has never seen, all bytes are equally likely.
     """
-    frequent, order = docs.sparkSession.sparkContext.broadcast(_frequent_entries(model)), model.order
+    rare, order = model.shards.where(~F.col("frequent")), model.order
+    rare_keys = build_filter(rare.select(F.explode("keys").alias("key")))
+    shared = docs.sparkSession.sparkContext.broadcast((*_frequent_entries(model), rare_keys))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, chunk in _by_language(batches):
-            yield _score_chunk(chunk, language, order, *frequent.value)
+            yield _score_chunk(chunk, language, order, *shared.value)
 
-    partial = materialized(map_batches(_texts(docs), score, "doc_id long, known double, rest array<long>"))
-    rare = model.shards.where(~F.col("frequent")).select(F.inline(F.arrays_zip("keys", "weights")))
-    found = partial.select("doc_id", F.explode("rest").alias("keys")).join(rare, "keys")
-    whole = partial.join(found.groupBy("doc_id").agg(F.sum("weights").alias("rare")), "doc_id", "left")
+    partial = materialized(map_batches(_texts(docs), score, _PARTIAL_SCORES))
+    entries = rare.select(F.inline(F.arrays_zip("keys", "weights")))
+    found = partial.select("doc_id", F.inline("rest")).join(entries, "keys")
+    sums = found.groupBy("doc_id").agg(F.sum(F.col("uses") * F.col("weights")).alias("rare"))
+    whole = partial.join(sums, "doc_id", "left")
     return whole.select("doc_id", (F.col("known") + F.coalesce("rare", F.lit(0.0))).alias("log_probability"))

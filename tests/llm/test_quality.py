@@ -73,6 +73,17 @@ def test_scores_equal_the_recursive_definition(spark, order, max_broadcast):
     assert sum(textbook["en"].probability(context + bytes([byte])) for byte in range(256)) == pytest.approx(1)
 
 
+def test_a_text_asks_once_for_a_rare_entry_and_hardly_ever_for_a_missing_one(spark, written):
+    texts = [prose(80, no) for no in range(6)]
+    model = fit_model(frame(spark, numbered(texts)), 3, max_broadcast=0)
+    docs = [Doc(1, " ".join([texts[0]] * 40)), Doc(2, texts[0], "never seen")]
+    scores = dict(rows_of(log_probabilities(frame(spark, docs), model)))
+    expected = [TextbookModel(own, 3).log_probability(doc.text) for own, doc in zip((texts, []), docs, strict=True)]
+    assert [scores[1], scores[2]] == pytest.approx(expected, rel=1e-9)
+    asked = {doc_id: [each["keys"] for each in rest] for doc_id, rest in rows_of(written[-1], "doc_id", "rest")}
+    assert len(asked[1]) == len(set(asked[1])) > 20 * len(asked[2])
+
+
 def measures(text: str | None) -> tuple:
     words = words_of(text)
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
