@@ -64,18 +64,18 @@ def test_the_job_follows_a_changing_corpus(spark, tmp_path, store):
     assert after == [("de", 1, 2)] * 2 + [("en", 2, 1)] * 2
 
 
-def test_journal_commits_and_scratch_stay_small_over_many_batches(spark, store, monkeypatch):
+def test_journal_commits_and_scratch_stay_small_over_fifty_batches(spark, store, monkeypatch):
     monkeypatch.setattr(token_rollups, "MAX_JOURNAL_FOLDERS", 3)
     rollup, rng, live, before = TokenRollup(spark, store), random.Random(4), {}, scratch_tables(spark)
     known_ids = [-(2**63), -5, 0, 1, 70, 10**6, 2**63 - 1]
-    for number in range(10):
+    for number in range(50):
         changed, gone = {doc_id: rng.randrange(99) for doc_id in rng.sample(known_ids, 3)}, rng.choice(known_ids)
         rows = counts(spark, *((doc_id, "web", "en", "v1", n_tokens) for doc_id, n_tokens in changed.items()))
         assert rollup.apply(f"batch/{number}", rows, ids(spark, gone))
         live = {doc_id: n_tokens for doc_id, n_tokens in (live | changed).items() if doc_id != gone}
         commit = Commits(Folder(spark, store)).latest()
         assert len(commit["journal"]) <= 3 and len(commit["batches"]) == 1
-    assert not any(rollup.apply(f"batch/{number}", rows) for number in range(10))
+    assert not any(rollup.apply(f"batch/{number}", rows) for number in range(50))
     assert rows_of(rollup.totals(), "n_docs", "n_tokens") == [(len(live), sum(live.values()))]
     assert scratch_tables(spark) == before
 
