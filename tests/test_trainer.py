@@ -161,6 +161,18 @@ def test_many_passes_share_a_job_and_give_the_same_weights(prepared, monkeypatch
     assert chained.progress.to_bytes() == one_by_one.progress.to_bytes()
 
 
+def test_hands_that_outweigh_the_network_are_never_shuffled_again(prepared, monkeypatch):
+    (rows, spreads), seated, shuffled = prepared, Passes._seated, []
+    fit = Fit("narrow", Regression(plain(len(FEATURES), [4]), spreads[TARGET]), spreads.minmax_scaler(FEATURES))
+    trainer = Trainer(rows, ["row_id"], IN_SMALL_HANDS.schedule)
+    monkeypatch.setattr(Passes, "_seated", lambda *arguments: shuffled.append(None) or seated(*arguments))
+    (in_place,) = trainer.train([fit])
+    assert not shuffled
+    monkeypatch.setattr(training, "_passes_per_job", lambda *_: training.PASSES_PER_JOB)
+    (chained,) = trainer.train([fit])
+    assert shuffled and chained.progress.to_bytes() == in_place.progress.to_bytes()
+
+
 def test_groups_run_side_by_side_on_one_deal(train, in_one_task, monkeypatch):
     run_passes, both_groups, deals = Passes.run, threading.Barrier(2, timeout=120), []
 
