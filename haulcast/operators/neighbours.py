@@ -27,6 +27,8 @@ MAX_CELL_SITES = 1024
 # The most pivots per cell and level, and the most sites that one task assigns to them.
 _MAX_PIVOTS = 1024
 _ASSIGNMENT_SITES = 32_768
+# A task ranks this many pairs of sites at a time, and keeps only the closest of them.
+_RANKED_PAIRS = 1 << 17
 # Sites that this many levels could not tell apart differ only by rounding errors, and are divided at random.
 _MAX_LEVELS = 12
 _AUDITED_SITES = 400
@@ -37,15 +39,18 @@ _FOUND = "site long, nearest array<struct<distance: double, id: long>>"
 
 def _closest_sites(queries: np.ndarray, sites: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the positions of its closest sites and their exact squared distances, in no particular order."""
-    width, shifted, centred = min(count, len(sites)), queries - queries[0], sites - queries[0]
+    width, centred = min(count, len(sites)), sites - queries[0]
     # Squared distances less a constant per query are enough to rank sites, and cost only a matrix product.
     lengths = np.square(centred).sum(axis=1)
-    chunks = np.array_split(-2 * shifted, math.ceil(len(queries) / 256))
-    closest = np.concatenate([np.argpartition(chunk @ centred.T + lengths, width - 1)[:, :width] for chunk in chunks])
-    squares = np.square(sites[closest] - queries[:, None, :]).sum(axis=2)
+    closest, squares = np.empty((len(queries), width), np.intp), np.empty((len(queries), width))
+    offsets, step = np.empty(len(queries)), max(_RANKED_PAIRS // max(len(sites), width * sites.shape[1]), 1)
+    for own in (slice(first, first + step) for first in range(0, len(queries), step)):
+        shifted = queries[own] - queries[0]
+        closest[own] = np.argpartition(-2 * shifted @ centred.T + lengths, width - 1)[:, :width]
+        squares[own] = np.square(sites[closest[own]] - queries[own, None, :]).sum(axis=2)
+        offsets[own] = np.square(shifted).sum(axis=1)
 
     # Far from the first query, rounding blurs that ranking among near copies. They are ranked again from close by.
-    offsets = np.square(shifted).sum(axis=1)
     blurred = np.flatnonzero((squares.max(axis=1) < 1e-12 * offsets) & (width < len(sites)))
     while len(blurred):
         near = np.square(queries[blurred] - queries[blurred[0]]).sum(axis=1) <= 1e-6 * offsets[blurred[0]]

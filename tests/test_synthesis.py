@@ -1,10 +1,12 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from haulcast.models.autoencoder import Autoencoder
 from haulcast.models.registry import ModelRegistry
-from haulcast.operators.neighbours import nearest_neighbours
+from haulcast.operators.neighbours import _closest_sites, nearest_neighbours
 from haulcast.operators.resemblance import resemblance
 from haulcast.plans import synthesis
 from haulcast.schema import FEATURES, FLAGS, TARGET
@@ -64,6 +66,20 @@ def test_cells_keep_the_recall_among_copies_near_copies_and_outliers(spark, limi
     assert is_true[:1200].mean() > 0.9 and is_true[1200:2200].all() and is_true[2200:].mean() > 0.9
 
 
+def test_ranking_sites_does_not_hold_a_number_for_every_pair():
+    queries, sites = np.split(np.random.default_rng(3).random((21_000, 27)), [20_000])
+    tracemalloc.start()
+    try:
+        closest, squares = _closest_sites(queries, sites, 2)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < len(queries) * len(sites) / 2
+    exact = np.square(queries[::199, None] - sites).sum(axis=2)
+    np.testing.assert_array_equal(np.sort(closest[::199]), np.sort(np.argsort(exact)[:, :2]))
+    np.testing.assert_allclose(np.sort(squares[::199]), np.sort(exact)[:, :2])
+
+
 @pytest.mark.parametrize("count", [1, 3])
 def test_few_rows_have_few_neighbours(spark, tmp_path, count):
     source = write_source(tmp_path, feature_rows=planted_rows(20)[-count:].assign(origin="cycle", quantity=100.0))
