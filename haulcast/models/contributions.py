@@ -9,6 +9,7 @@ the integral of a short polynomial (Owen, 1972), which a few Gauss-Legendre poin
 """
 
 from collections import defaultdict
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -68,10 +69,13 @@ class _Paths(NamedTuple):
 
 def _kinds(tree: Tree, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows that all splits of a tree treat alike are of one kind. Returns a row of each kind, and each row's kind."""
-    splits = np.flatnonzero(tree.feature >= 0)
-    sides = np.packbits(columns[tree.feature[splits]] > tree.threshold[splits, None], axis=0)
-    codes = pa.Array.from_buffers(pa.binary(len(sides)), sides.shape[1], [None, pa.py_buffer(sides.T.tobytes())])
-    kinds = codes.dictionary_encode().indices.to_numpy()
+    kinds = np.zeros(columns.shape[1], np.intp)
+    for splits in batched(np.flatnonzero(tree.feature >= 0).tolist(), 16):
+        sides = np.zeros(len(kinds), np.uint16)
+        for node in splits:
+            sides += sides
+            sides += columns[tree.feature[node]] > tree.threshold[node]
+        kinds = pa.array(kinds << 16 | sides).dictionary_encode().indices.to_numpy().astype(np.intp)
     examples = np.empty(kinds.max() + 1, np.int64)
     examples[kinds] = np.arange(len(kinds))
     return examples, kinds
