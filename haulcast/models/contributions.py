@@ -125,7 +125,8 @@ def contribution_summary(explained: DataFrame, model: Ensemble) -> DataFrame:
     """
     cells = F.arrays_zip(vector(model.features).alias("value"), F.col("contributions").alias("part"))
     error = (F.col(TARGET) - F.col("predicted")).alias("error")
-    long = explained.select("split", error, cells.alias("cells")).select("split", "error", F.posexplode("cells"))
+    # A plain explode makes Spark filter out empty arrays first, for which it would explain every row a second time.
+    long = explained.select("split", error, cells.alias("cells")).select("split", "error", F.posexplode_outer("cells"))
     value, part = F.col("col.value"), F.col("col.part")
     spreads = F.sqrt(F.regr_sxx(part, value) * F.regr_syy(part, value))
     summary = long.groupBy("split", "pos").agg(
