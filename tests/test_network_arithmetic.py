@@ -1,10 +1,13 @@
 """Gradients against finite differences, and the schedule against worked sequences."""
 
+import tracemalloc
+from collections.abc import Callable
+
 import numpy as np
 import pytest
 
 from haulcast.models import architectures
-from haulcast.models.network import Dense, Learning, MaxPool, Network, Reshape, RowPairs, adam_state
+from haulcast.models.network import Dense, Learning, MaxPool, Network, Reshape, RowPairs, adam_state, adam_step
 from haulcast.models.objectives import Regression, Variational
 from haulcast.models.recipes import ConvolutionalRecipe, FuelRecipe
 from haulcast.models.schedule import Progress, Schedule
@@ -84,6 +87,26 @@ def test_a_last_hand_of_one_row_hardly_moves_the_running_statistics():
     assert variance == pytest.approx(np.ones(4), abs=0.001)
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("nesterov", [False, True])
+def test_the_optimiser_makes_no_copies_of_a_large_network(nesterov):
+    rng = np.random.default_rng(1)
+    state, gradient = rng.random((3, 1_000_003), np.float32), rng.standard_normal(1_000_003, np.float32)
+    first, second = 0.9 * state[1] + 0.1 * gradient, 0.999 * state[2] + 0.001 * gradient**2
+    direction = 0.9 * first / (1 - 0.9**3) + 0.1 * gradient / (1 - 0.9**2) if nesterov else first / (1 - 0.9**2)
+    weights = state[0] - 0.01 * direction / (np.sqrt(second / (1 - 0.999**2)) + 1e-7)
+    assert peak_bytes(lambda: adam_step(state, gradient, 0.01, 2, nesterov)) < gradient.nbytes / 4
+    np.testing.assert_allclose(state, [weights, first, second], atol=1e-6)
+
+
 def walked(val_losses: list[float], schedule: Schedule) -> Progress:
     """The progress after epochs with these validation losses, in each of which the weight is the epoch's number."""
     progress = Progress(adam_state(np.zeros(1)), np.zeros(1), schedule.rate)
