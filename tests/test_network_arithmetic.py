@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pytest
 
-from haulcast.models import architectures
+from haulcast.models import architectures, network
 from haulcast.models.network import Dense, Learning, MaxPool, Network, Reshape, RowPairs, adam_state, adam_step
 from haulcast.models.objectives import Regression, Variational
 from haulcast.models.recipes import ConvolutionalRecipe, FuelRecipe
@@ -107,6 +107,39 @@ def test_the_optimiser_makes_no_copies_of_a_large_network(nesterov):
     np.testing.assert_allclose(state, [weights, first, second], atol=1e-6)
 
 
+def layer_outputs_held(depth: int, learning: Learning | None) -> float:
+    """The most memory that a batch takes in a network of equally wide layers, in outputs of one layer."""
+    objective, rng = Regression(architectures.fuel_network(32, [32] * depth), LITRES), np.random.default_rng(2)
+    weights, x = objective.initial(rng).astype(np.float32), rng.random((4096, 32), np.float32)
+    return peak_bytes(lambda: objective.evaluate(weights, x, x[:, 0], 4096, learning)) / x.nbytes
+
+
+def test_validation_keeps_no_outputs_of_earlier_layers():
+    assert layer_outputs_held(6, None) < 3
+
+
+def test_a_training_step_keeps_two_matrices_and_their_masks_per_layer():
+    assert layer_outputs_held(6, Learning(np.random.default_rng(0), blend=1.0)) < 6 * 2.75
+
+
+@pytest.mark.parametrize("inputs", [1, 27])
+@pytest.mark.parametrize("n_rows", [4096, 4095, 2560])
+def test_bands_of_rows_give_the_loss_and_gradient_of_whole_batches(monkeypatch, inputs, n_rows):
+    objective, rng = Regression(architectures.fuel_network(inputs, [64, 48, 16]), LITRES), np.random.default_rng(3)
+    weights, rows = objective.initial(rng), rng.random((n_rows, inputs + 1))
+    rows.flags.writeable = False
+
+    def evaluate() -> np.ndarray:
+        batch = weights.copy(), rows[:, :-1], rows[:, -1], 4096
+        learned = objective.evaluate(*batch, Learning(np.random.default_rng(0), blend=1.0))
+        return np.hstack([*learned, objective.evaluate(*batch, None)[0]])
+
+    in_bands = evaluate()
+    monkeypatch.setattr(network, "_by_unit", lambda operation, *operands, out=None: operation(*operands, out=out))
+    monkeypatch.setattr(network, "_product", np.matmul)
+    np.testing.assert_allclose(in_bands, evaluate(), rtol=1e-10, atol=1e-12)
+
+
 def walked(val_losses: list[float], schedule: Schedule) -> Progress:
     """The progress after epochs with these validation losses, in each of which the weight is the epoch's number."""
     progress = Progress(adam_state(np.zeros(1)), np.zeros(1), schedule.rate)
