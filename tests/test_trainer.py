@@ -1,5 +1,6 @@
 """How training is laid out, shared among tasks, averaged and saved. None of that may change the weights."""
 
+import gc
 import threading
 from collections import Counter
 from dataclasses import replace
@@ -173,6 +174,19 @@ def test_hands_that_outweigh_the_network_are_never_shuffled_again(prepared, monk
     assert shuffled and chained.progress.to_bytes() == in_place.progress.to_bytes()
 
 
+def test_workers_do_not_search_their_libraries_for_garbage_after_every_pass(train, in_one_task, tmp_path, monkeypatch):
+    log, play = str(tmp_path / "objects.txt"), averaging.play
+
+    def watched(*arguments):
+        with open(log, "a") as file:
+            file.write(f"{len(gc.get_objects())}\n")
+        return play(*arguments)
+
+    monkeypatch.setattr(averaging, "play", watched)
+    assert train(1) == in_one_task[:1]
+    assert np.median(np.loadtxt(log)) < 15_000
+
+
 def test_groups_run_side_by_side_on_one_deal(train, in_one_task, monkeypatch):
     run_passes, both_groups, deals = Passes.run, threading.Barrier(2, timeout=120), []
 
